@@ -1,0 +1,114 @@
+"""Publish change records to a partitioned log: a Kafka cluster, or a folder of Parquet files."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.operators.sequences import Sequences, sum_before
+from rowtide.operators.skew import lookup
+from rowtide.schemas import RECORD_SCHEMA
+from rowtide.storage.parquet import no_rows
+from rowtide.storage.paths import OwnFolder, SharedPath
+from rowtide.storage.scratch import materialize_observing
+
+DEFAULT_PARTITIONS = 3
+
+
+class TopicTarget(Protocol):
+    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
+        """Append the output of `capture.to_records`, keeping each key's records in order."""
+
+
+@dataclass(frozen=True)
+class FolderLog:
+    """A log in a folder, which `FolderSource` can follow as a stream.
+
+    Besides the record columns it stores each record's `id`, `lsn` and `snapshot` flag. From those
+    it knows what it holds, so publishing the same changes again adds nothing.
+    """
+
+    path: str
+    partitions: int = DEFAULT_PARTITIONS
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder if need be, so that consumers can start before the first record."""
+        SharedPath(spark, self.path).make_folder()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = f"{RECORD_SCHEMA}, id BIGINT, lsn BIGINT, snapshot BOOLEAN"
+        if not SharedPath(spark, self.path).exists():
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+
+    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
+        """Give each new record the next offset of its partition, and make all visible at once."""
+        spark = records.sparkSession
+        partition = ["topic", "partition_no"]
+        placed = records.selectExpr(
+            "*", f"CAST(coalesce(pmod(id, {self.partitions}), 0) AS INT) AS partition_no"
+        )
+        ends = self.read(spark).groupBy(*partition)
+        ends = ends.agg(
+            F.expr("max(log_offset) AS last_offset"),
+            F.expr("max(IF(snapshot, NULL, lsn)) AS last_lsn"),
+            F.expr("bool_or(snapshot) AS has_snapshot"),
+        )
+        is_known = "has_snapshot" if snapshot else "lsn <= last_lsn"
+        fresh = lookup(placed, ends, partition).where(f"NOT coalesce({is_known}, false)")
+        fresh, found = materialize_observing(fresh, count="count(*)")
+        if not found["count"]:
+            return
+        order = ["id"] if snapshot else ["lsn", "seq"]
+        numbered = Sequences.of(fresh, partition, order, found["count"]).scan(earlier=sum_before("1"))
+        # Readers skip names that start with an underscore, so the files appear with the rename.
+        pending = OwnFolder(spark, self.path, "_pending")
+        numbered.rows.selectExpr(
+            "CAST(msg_key AS BINARY) AS msg_key",
+            "CAST(msg_value AS BINARY) AS msg_value",
+            *partition,
+            "coalesce(last_offset + 1, 0) + earlier AS log_offset",
+            "record_ts",
+            "0 AS ts_type",
+            "CAST(id AS BIGINT) AS id",
+            "lsn",
+            f"{snapshot} AS snapshot",
+        ).write.parquet(str(pending))
+        pending.publish_as(OwnFolder(spark, self.path, "records"))
+
+
+@dataclass(frozen=True)
+class KafkaTarget:
+    """A Kafka cluster, which assigns offsets itself. Delivery is at least once.
+
+    A broker orders a key's records only if one producer sends them all, so one call sends each
+    key's log records from one task. `CaptureSettings.max_lsn_span` bounds how many those can be.
+    """
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
+        writer = to_kafka_columns(records, in_order=not snapshot).write.format("kafka")
+        writer.options(**{"kafka.bootstrap.servers": self.servers, **self.options}).save()
+
+
+def open_target(location: str) -> TopicTarget:
+    """`kafka://host:port[,host:port]` names a Kafka cluster; anything else is a folder."""
+    if location.startswith("kafka://"):
+        return KafkaTarget(location.removeprefix("kafka://"))
+    return FolderLog(location)
+
+
+def to_kafka_columns(records: DataFrame, in_order: bool) -> DataFrame:
+    if in_order:
+        # Records without a key have no order to keep, and spread by position instead.
+        sender = F.expr("coalesce(id, lsn)")
+        records = records.repartition("topic", sender).sortWithinPartitions("lsn", "seq")
+    return records.selectExpr(
+        "topic", "CAST(msg_key AS BINARY) AS key", "CAST(msg_value AS BINARY) AS value"
+    )
