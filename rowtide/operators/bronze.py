@@ -57,7 +57,7 @@ def trim_history(bronze: DataFrame, cutoff: datetime) -> DataFrame:
     rows = with_log_position(bronze).selectExpr(*BRONZE_COLUMNS, f"IF({is_old}, lsn, NULL) AS _old_lsn")
     baselines = rows.where("_old_lsn IS NOT NULL").groupBy("id").agg(F.expr("max(_old_lsn) AS _kept"))
     return (
-        lookup(rows, baselines, ["id"])
+        lookup(rows, baselines, ["id"], keys_from=bronze)
         .where("_old_lsn IS NULL OR _old_lsn = _kept")
         .selectExpr(*BRONZE_COLUMNS, "_old_lsn IS NOT NULL AS is_baseline")
     )

@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import Measured, lookup
 from rowtide.storage.scratch import materialize, materialize_observing
 
+# A task holds this many Arrow batches at a time: a million links at Spark's default batch size.
+BATCHES_PER_BLOCK = 100
+
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `group_id` (the least node) and `group_size` of each `node`'s connected component.
 
-    `links` has the integer columns `a` and `b`. Uses randomised contraction (Bögeholz, Brand and
+    `links` has the BIGINT columns `a` and `b`. Uses randomised contraction (Bögeholz, Brand and
     Todor, ICDE 2020): every node merges into the neighbour with the least hash, which removes a
     constant share of the nodes per pass whatever the graph's shape, so the work shrinks as it goes.
+    Nodes that one task can connect count as neighbours, which saves the many small passes at the end.
     """
     merges: list[Measured] = []
     links, remaining = _distinct_links(links)
     for step in itertools.count():
         if not remaining:
             break
-        ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        leader = F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS leader")
-        merges.append(Measured.of(ends.groupBy("node").agg(leader)))
-        links = lookup(links, merges[-1].renamed("a", "a_leader"), ["a"], "inner")
-        links = lookup(links, merges[-1].renamed("b", "b_leader"), ["b"], "inner")
-        links, remaining = _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
+        leader = F.expr(f"min_by(leader, xxhash64({step}, leader)) AS leader")
+        merges.append(Measured.of(_local_leaders(links, step).groupBy("node").agg(leader)))
+        merged = links
+        for end in ("a", "b"):
+            merged = lookup(merged, merges[-1].renamed(end, f"{end}_leader"), [end], "inner", keys_from=links)
+        links, remaining = _distinct_links(merged.selectExpr("a_leader AS a", "b_leader AS b"))
 
     # Resolved from the last pass backwards, so that each join is only as large as its own pass.
     leaders = None
@@ -60,6 +67,28 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     return reach.rows.drop("successor")
 
 
+def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Per block of links, each `node` with the `leader` of least hash that the block connects it to."""
+
+    # Nested, so that it travels with its task and executors need not have this package installed.
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(itertools.islice(batches, BATCHES_PER_BLOCK)):
+            a, b, a_hash, b_hash = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+            _, first, ranks = np.unique(np.append(a_hash, b_hash), return_index=True, return_inverse=True)
+            nodes, ends = np.append(a, b)[first], ranks.reshape(2, -1)
+            parent = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(parent, grandparent := parent[parent]):
+                    parent = grandparent
+                ends = parent[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[parent]], names=["node", "leader"])
+
+    hashed = links.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in ("a", "b")))
+    return hashed.mapInArrow(lead, "node BIGINT, leader BIGINT")
+
+
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     stored, found = materialize_observing(ordered, count="count(*)")

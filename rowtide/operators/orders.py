@@ -11,6 +11,7 @@ from rowtide.operators.events import COMMIT_MS, LOG_ORDER, accepted_events, row_
 from rowtide.operators.sequences import Sequences, last_before
 from rowtide.operators.skew import first_per_key, last_per_key, lookup
 from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC
+from rowtide.storage.scratch import materialize
 
 _ORDER_FIELDS = {
     "customer_id": integer("after.customer_id"),
@@ -50,7 +51,7 @@ def orders_with_customer_as_of(records: DataFrame, exported_customers: DataFrame
     # At an equal position the order comes first, so it sees only strictly earlier changes.
     merged = merged.selectExpr("*", "order_id IS NULL AS is_customer")
     return (
-        Sequences.of(merged, ["customer_id"], ["lsn", "is_customer"])
+        Sequences.of(merged, ["customer_id"], ["lsn", "is_customer", "order_id"])
         .scan(known=last_before("customer"))
         .rows.where("NOT is_customer")
         .selectExpr(
@@ -68,6 +69,7 @@ def orders_with_customer_as_of(records: DataFrame, exported_customers: DataFrame
 def orphan_orders(records: DataFrame, exported_customers: DataFrame) -> DataFrame:
     """Existing orders that name no customer, an unknown one or a deleted one."""
     orders = last_per_key(_order_changes(records), ["order_id"], LOG_ORDER).where("op <> 'd'")
+    orders = materialize(orders.select("order_id", *_ORDER_FIELDS))
     edits = row_changes(records.where(F.col("topic") == CUSTOMERS_TOPIC))
     edits = edits.selectExpr("id AS customer_id", "op = 'd' AS deleted", *LOG_ORDER)
     exported = exported_customers.selectExpr("id AS customer_id", "false AS deleted")

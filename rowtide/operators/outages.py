@@ -152,8 +152,9 @@ def outage_backlog(probes: DataFrame, connector: str, bronze: DataFrame) -> Data
     commits = live_changes(bronze).groupBy("id", "lsn", F.col("commit_ms").alias("at_ms"))
     commits = commits.agg(F.expr("max(ts_ms) AS handled_ms"))
     timeline = outages.unionByName(commits, True).selectExpr("*", "outage IS NULL AS is_commit")
+    # The changes of a bulk transaction share one commit time; `lsn` and `id` let them be split.
     covered = (
-        Sequences.of(timeline, [], ["at_ms", "is_commit", "outage"])
+        Sequences.of(timeline, [], ["at_ms", "is_commit", "lsn", "id", "outage"])
         .scan(last_outage=last_before("outage"))
         .rows.selectExpr("coalesce(outage, last_outage) AS outage", "is_commit", "at_ms", "id", "lsn", "handled_ms")
         .where(

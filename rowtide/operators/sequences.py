@@ -7,18 +7,22 @@ arrives through one summary row per chunk. Other keys are a single chunk and cos
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import HotKeys, Measured
+from rowtide.operators.skew import HotKeys, Measured, Position
 from rowtide.storage.scratch import materialize_observing
 
 _WHOLE_KEY = -1
 
+# The column types along which chunks can be cut, each with the function that makes it an integer.
+_AS_INTEGER = {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BIGINT", "timestamp": "unix_micros"}
+
 
 class Scan(NamedTuple):
     """An aggregate of a SQL expression over the rows on one side of the current row."""
@@ -67,15 +71,17 @@ class Sequences:
     ) -> Sequences:
         """Order `rows` by the `order` columns, nulls first; null is a key like any other.
 
-        The first order column must be an integer or a timestamp. Chunks are cut along it, so drop
-        repeated rows beforehand. The rows are read more than once and are therefore materialized,
-        unless their `count` is given to say that they are stored already.
+        Chunks are cut along the leading integer, boolean and timestamp columns of the order. Rows
+        that agree in all of those stay together, so drop repeated rows beforehand. The rows are read
+        more than once and are therefore materialized, unless their `count` is given to say that they
+        are stored already.
         """
         if count is None:
             rows, found = materialize_observing(rows, count="count(*)")
             count = found["count"]
-        is_time = dict(rows.dtypes)[order[0]] == "timestamp"
-        position = f"unix_micros({order[0]})" if is_time else order[0]
+        types = dict(rows.dtypes)
+        leading = takewhile(lambda name: types[name] in _AS_INTEGER, order)
+        position = [f"{_AS_INTEGER[types[name]]}({name})" for name in leading]
         hot = HotKeys.find(rows, keys, position, count)
         chunk = f"IF({hot.is_hot()}, {_cuts_reached(position, hot.cuts)}, {_WHOLE_KEY})"
         chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
@@ -122,14 +128,18 @@ class Sequences:
         return Measured.of(carries).for_join()
 
 
-def _cuts_reached(position: str, cuts: list[int]) -> str:
+def _cuts_reached(position: Sequence[str], cuts: list[Position]) -> str:
     """How many of the sorted `cuts` are at or below `position`, by binary search."""
     if not cuts:
         return "0"
-    listed = ", ".join(f"{cut}L" for cut in cuts)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    return f"""aggregate(array({steps}), 0, (_reached, _step) ->
-        IF(get(array({listed}), _reached + _step - 1) <= {position}, _reached + _step, _reached))"""
+    listed = _array(_array("NULL" if part is None else f"{part}L" for part in cut) for cut in cuts)
+    steps = _array(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    return f"""aggregate({steps}, 0, (_reached, _step) ->
+        IF(get({listed}, _reached + _step - 1) <= {_array(position)}, _reached + _step, _reached))"""
+
+
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
 def _running(scan: Scan, value: str, groups: Sequence[str], order: Sequence[str]) -> str:

@@ -19,35 +19,44 @@ SHARES_PER_TASK = 4
 MAX_SHARES = 4096
 SAMPLED_ROWS_PER_SHARE = 32
 
+# Splitting a key costs extra passes, which only pay off for inputs with more rows than this.
+SPLIT_FROM_SETTING = "spark.rowtide.splitHotKeysFromRows"
+DEFAULT_SPLIT_FROM_ROWS = 65_536
+
+Position = tuple[int | None, ...]
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than one task's share of the rows, found in a sample.
 
-    The sample has about `MAX_SHARES * SAMPLED_ROWS_PER_SHARE` pairs of integers at most, whatever
-    the input's size. It steers only how work is split; results never depend on it.
+    The sample has about `MAX_SHARES * SAMPLED_ROWS_PER_SHARE` rows of a few integers at most,
+    whatever the input's size. It steers only how work is split; results never depend on it.
     """
 
     key_hash: str
     shares: dict[int, int]
-    cuts: list[int]
+    cuts: list[Position]
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], position: str = "0", count: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], position: Sequence[str] = (), count: int | None = None
     ) -> HotKeys:
-        """Sample `rows`. `cuts` divide the hot rows into equal shares along the `position`."""
+        """Sample `rows`. `cuts` divide the hot rows into equal shares along the integers in `position`."""
+        spark = rows.sparkSession
         key_hash = f"xxhash64({', '.join(keys) or 0})"
-        wanted = _share_count(rows.sparkSession) * SAMPLED_ROWS_PER_SHARE
-        fraction = min(1.0, wanted / max(1, rows.count() if count is None else count))
-        sample = rows.selectExpr(key_hash, position).sample(fraction, seed=0).collect()
+        count = rows.count() if count is None else count
+        if count <= int(spark.conf.get(SPLIT_FROM_SETTING, str(DEFAULT_SPLIT_FROM_ROWS))):
+            return cls(key_hash, {}, [])
+        fraction = min(1.0, _share_count(spark) * SAMPLED_ROWS_PER_SHARE / count)
+        sample = rows.selectExpr(key_hash, *position).sample(fraction, seed=0).collect()
         shares = {
             hashed: math.ceil(sampled / SAMPLED_ROWS_PER_SHARE)
-            for hashed, sampled in Counter(hashed for hashed, _ in sample).items()
+            for hashed, sampled in Counter(row[0] for row in sample).items()
             if sampled > SAMPLED_ROWS_PER_SHARE
         }
-        positions = sorted(at for hashed, at in sample if hashed in shares and at is not None)
-        cuts = sorted(set(positions[SAMPLED_ROWS_PER_SHARE::SAMPLED_ROWS_PER_SHARE]))
+        positions = sorted((row[1:] for row in sample if row[0] in shares), key=_nulls_first)
+        cuts = list(dict.fromkeys(positions[SAMPLED_ROWS_PER_SHARE::SAMPLED_ROWS_PER_SHARE]))
         return cls(key_hash, shares, cuts)
 
     def is_hot(self) -> str:
@@ -86,18 +95,23 @@ class Measured:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a few keys may dominate, to a `table` with few rows per key.
 
     A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Otherwise the hot keys of
     `rows` are salted, and the table's rows for just those keys are repeated once per salt.
-    `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
+    `how` is one of `inner`, `left`, `left_semi` and `left_anti`. Where `rows` are costly to
+    compute, `keys_from` names the stored rows they come from, to find the hot keys in.
     """
     measured = table if isinstance(table, Measured) else Measured.of(table)
     if measured.fits_broadcast():
         return rows.join(measured.for_join(), list(on), how)
-    fan_out = HotKeys.find(rows, on).fan_out()
+    fan_out = HotKeys.find(rows if keys_from is None else keys_from, on).fan_out()
     # The input partition splits exact copies too, and is the same when a lost task runs again.
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {fan_out}) AS _salt")
     repeated = measured.rows.selectExpr("*", f"explode(sequence(0, {fan_out} - 1)) AS _salt")
@@ -131,6 +145,10 @@ def _extreme_per_key(
     )
 
 
+def _nulls_first(position: Position) -> list[tuple[bool, int]]:
+    return [(part is not None, part or 0) for part in position]
+
+
 def _share_count(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     tasks = max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)

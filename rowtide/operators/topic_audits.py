@@ -105,7 +105,8 @@ def out_of_order_events(records: DataFrame) -> DataFrame:
     repeated = events.groupBy(*row, "lsn").agg(
         F.expr("min(log_offset) AS first_offset"), F.expr("count(*) AS copies")
     )
-    return lookup(late, repeated.where("copies > 1").drop("copies"), [*row, "lsn"]).selectExpr(
+    repeated = repeated.where("copies > 1").drop("copies")
+    return lookup(late, repeated, [*row, "lsn"], keys_from=events).selectExpr(
         *POSITION_COLUMNS,
         "id",
         "lsn",
