@@ -1,0 +1,259 @@
+"""Capture database changes, ingest them into bronze, and watch the connectors."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture
+from rowtide.operators.events import Envelope
+from rowtide.operators.health import health_check, latest_probes, readiness_check
+from rowtide.plans import all_plans
+from rowtide.schemas import POSITION_COLUMNS, PROBE_SCHEMA
+from rowtide.session import build_session, object_store_settings
+from rowtide.sources.database import Database
+from rowtide.sources.topics import open_source, stream_folder
+from rowtide.storage.topics import open_target
+from rowtide.streaming.alerts import HealthAlerts, HealthVerdicts
+from rowtide.streaming.archive import start_archive
+from rowtide.streaming.console import labelled_lines, start_printing, value_lines
+from rowtide.streaming.ingest import INGEST_HOUR, BronzeIngest
+from rowtide.streaming.replica import Replica
+from rowtide.streaming.runner import TRIGGER_INTERVAL, Checkpoint
+
+SHOWN_ROWS = 20
+
+# Credentials come from the environment, because anyone can read a process's arguments.
+CREDENTIAL_VARIABLES = {"user": "ROWTIDE_DB_USER", "password": "ROWTIDE_DB_PASSWORD"}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a check fails, and 2 if the settings are refused."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rowtide").setLevel(logging.INFO)
+    try:
+        return args.handler(args) or 0
+    except ValueError as error:
+        parser.exit(2, f"rowtide: {error}\n")
+
+
+def _ingest(args: Namespace) -> None:
+    """Append the change events of topics to a bronze Parquet folder."""
+    columns = POSITION_COLUMNS if args.positions else []
+    if "topic" in args.partition_by and not args.positions:
+        columns = ["topic"]
+    if "ingest_hour" in args.partition_by:
+        columns = [*columns, INGEST_HOUR]
+    ingest = BronzeIngest(
+        open_source(args.source),
+        args.topic,
+        args.output,
+        args.quarantine,
+        Envelope(args.envelope),
+        args.key,
+        extra_columns=columns,
+        partition_by=args.partition_by,
+    )
+    ingest.start(_session(args), _checkpoint(args)).wait()
+
+
+def _archive(args: Namespace) -> None:
+    """Append every value of topics, unparsed, to text files."""
+    start_archive(_session(args), open_source(args.source), args.topic, args.output, _checkpoint(args)).wait()
+
+
+def _follow(args: Namespace) -> None:
+    """Print some records of each batch."""
+    records = open_source(args.source).stream(_session(args), args.topic)
+    lines = labelled_lines(records) if args.labelled else value_lines(records)
+    start_printing(lines, _checkpoint(args), lines_per_batch=args.lines).wait()
+
+
+def _replicate(args: Namespace) -> None:
+    """Keep the latest image of every row of topics in a stored table."""
+    spark = _session(args)
+    records = open_source(args.source).stream(spark, args.topic)
+    Replica(spark, args.output).start(records, _checkpoint(args)).wait()
+
+
+def _capture(args: Namespace) -> None:
+    """Publish a snapshot of the included tables once, then what is new in their log."""
+    settings = CaptureSettings(
+        args.database, args.include, args.topic_prefix, Envelope(args.envelope), args.key, args.max_lsn_span
+    )
+    spark = _session(args)
+    if args.jdbc_url:
+        login = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+        database = Database(args.jdbc_url, login)
+        tables = {table: database.read_table(spark, table, args.key) for table in settings.tables}
+    else:
+        tables = {table: spark.read.parquet(path) for table, path in args.export}
+    source = SourceDatabase(tables, args.taken_at, spark.read.parquet(args.log))
+    run_capture(settings, source, open_target(args.target), args.progress)
+
+
+def _health(args: Namespace) -> int:
+    """Fail unless the service, the connector and all tasks were running at each connector's last probe."""
+    return _report(health_check(_latest_probes(args)), passed="verdict = 'healthy'")
+
+
+def _ready(args: Namespace) -> int:
+    """Fail unless the connector and its first task were running at each connector's last probe."""
+    return _report(readiness_check(_latest_probes(args)), passed="ready")
+
+
+def _watch(args: Namespace) -> None:
+    """Follow a folder of probes, and keep tables of verdicts and of alerts."""
+    spark, checkpoint = _session(args), _checkpoint(args)
+    probes = stream_folder(spark, args.probes, PROBE_SCHEMA)
+    verdicts = HealthVerdicts(spark, f"{args.output}/verdicts").start(probes, checkpoint / "verdicts")
+    (verdicts + HealthAlerts(spark, args.output).start(probes, checkpoint / "alerts")).wait()
+
+
+def _list(args: Namespace) -> None:
+    """List the plans that `run` knows."""
+    for name, plan in sorted(all_plans().items()):
+        print(f"{name}: {inspect.getdoc(plan)}")
+
+
+def _run(args: Namespace) -> None:
+    """Run a plan over a folder of tables, and write its result or show the first rows."""
+    plans = all_plans()
+    if args.plan not in plans:
+        raise ValueError(f"there is no plan named {args.plan}; see `rowtide list`")
+    result = plans[args.plan](_session(args), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS)
+
+
+def _session(args: Namespace) -> SparkSession:
+    store = object_store_settings(args.object_store) if args.object_store else {}
+    return build_session(args.master, {**store, **dict(args.conf)})
+
+
+def _checkpoint(args: Namespace) -> Checkpoint:
+    return Checkpoint(args.checkpoint, args.drain, args.interval)
+
+
+def _latest_probes(args: Namespace) -> DataFrame:
+    reader = _session(args).read.schema(PROBE_SCHEMA).option("recursiveFileLookup", True)
+    probes = reader.parquet(args.probes)
+    return latest_probes(probes.where(F.col("connector") == args.connector) if args.connector else probes)
+
+
+def _report(checks: DataFrame, passed: str) -> int:
+    """Print the outcome of a check. It fails also if there was nothing to check."""
+    total, failed = checks.selectExpr("count(*)", f"count_if(NOT {passed})").first()
+    print(f"{total - failed} of {total} connectors passed")
+    if failed:
+        checks.where(f"NOT {passed}").orderBy("connector").show(SHOWN_ROWS, truncate=False)
+    return 1 if failed or not total else 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rowtide", description=__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_pair, help="a Spark setting as KEY=VALUE")
+    parser.add_argument("--object-store", metavar="URL", help="endpoint that serves s3a:// paths")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, handler: Callable, *options: Callable[[ArgumentParser], None]) -> None:
+        summary = inspect.getdoc(handler)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(handler=handler)
+        for add_to in options:
+            add_to(subparser)
+
+    command("ingest", _ingest, _topic_options, _output_option, _stream_options, _ingest_options)
+    command("archive", _archive, _topic_options, _output_option, _stream_options)
+    command("follow", _follow, _topic_options, _stream_options, _follow_options)
+    command("replicate", _replicate, _topic_options, _output_option, _stream_options)
+    command("capture", _capture, _capture_options)
+    command("health", _health, _probes_option, _connector_option)
+    command("ready", _ready, _probes_option, _connector_option)
+    command("watch", _watch, _probes_option, _output_option, _stream_options)
+    command("list", _list)
+    command("run", _run, _run_options)
+    return parser
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="kafka://host:port, or a folder of Parquet records")
+    parser.add_argument("--topic", action="append", default=[], help="may be repeated; all topics by default")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder to write to")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="durable folder for this job's progress")
+    parser.add_argument("--drain", action="store_true", help="take in what has arrived, then stop")
+    parser.add_argument("--interval", default=TRIGGER_INTERVAL, help="time between commits (%(default)s)")
+
+
+def _ingest_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--quarantine", help="folder for malformed records; without it they are skipped")
+    parser.add_argument("--envelope", default="auto", choices=[form.value for form in Envelope])
+    parser.add_argument("--key", default="id", help="the image member that identifies a row")
+    parser.add_argument("--positions", action="store_true", help="also store topic, partition and offset")
+    parser.add_argument("--partition-by", action="append", default=[], choices=["topic", "ingest_hour"])
+
+
+def _follow_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--labelled", action="store_true", help="show tombstones instead of skipping them")
+    parser.add_argument("--lines", type=int, default=SHOWN_ROWS, help="records to print per batch")
+
+
+def _capture_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", required=True, help="name of the database in the log")
+    parser.add_argument("--include", required=True, help="schema.table names between commas")
+    parser.add_argument("--topic-prefix", required=True, help="topics are named prefix.schema.table")
+    parser.add_argument("--target", required=True, help="kafka://host:port, or a folder")
+    parser.add_argument("--progress", required=True, help="durable folder for this job's progress")
+    parser.add_argument("--log", required=True, help="the decoded database log, as Parquet")
+    rows = parser.add_mutually_exclusive_group()
+    rows.add_argument("--export", action="append", default=[], type=_pair, help="snapshot as TABLE=PATH")
+    rows.add_argument("--jdbc-url", help="take the snapshot from the database itself")
+    parser.add_argument("--taken-at", type=_moment, default=datetime.now(timezone.utc), help="snapshot time")
+    parser.add_argument("--envelope", default="flat", choices=["flat", "wrapped"])
+    parser.add_argument("--key", default="id", help="the column that identifies a row")
+    parser.add_argument("--max-lsn-span", type=int, help="publish a backlog in steps of this many positions")
+
+
+def _probes_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--probes", required=True, help="recorded probes, as Parquet")
+
+
+def _connector_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--connector", help="check only this connector")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("plan")
+    parser.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
+    parser.add_argument("--output", help="new folder for the result")
+
+
+def _pair(argument: str) -> tuple[str, str]:
+    name, equals, value = argument.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{argument!r} lacks an equals sign")
+    return name, value
+
+
+def _moment(argument: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(argument)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

@@ -55,6 +55,12 @@ def hour_number(millis: str) -> str:
     return floor_div(millis, HOUR_MS)
 
 
+def hour_name(millis: str) -> str:
+    """The hour as a folder name, such as `2025-03-04-07`."""
+    hour_of_day = f"lpad(STRING(pmod({hour_number(millis)}, 24)), 2, '0')"
+    return f"concat(STRING({day_of_millis(millis)}), '-', {hour_of_day})"
+
+
 def hour_start(hour: str) -> str:
     """The timestamp at which an hour, counted from the epoch, begins."""
     return f"timestamp_millis(({hour}) * {HOUR_MS}L)"

@@ -9,15 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.capture import (
-    TableName,
-    include_tables,
-    logged_changes,
-    route_topics,
-    snapshot_changes,
-    to_records,
-)
+from rowtide.operators.capture import TableName, logged_changes, snapshot_changes, to_records
 from rowtide.operators.events import Envelope
+from rowtide.operators.routing import include_tables, route_topics
 from rowtide.sources.topics import FolderSource
 from rowtide.storage.journal import Journal
 from rowtide.storage.topics import FolderLog, TopicTarget

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import DAY_MS, HOUR_MS, day_of_millis, epoch_micros, plausible
+from rowtide.functions.times import epoch_micros, hour_name, plausible
 from rowtide.operators.changes import positioned_changes, with_log_position
 from rowtide.operators.events import IS_ROW_CHANGE, LSN, TIMES, accepted_events
 from rowtide.operators.skew import Measured, first_per_key, lookup
@@ -20,10 +20,7 @@ _SAMPLE_RESOLUTION = 2**32
 
 def with_hour_folder(bronze: DataFrame) -> DataFrame:
     """Add the UTC handling hour as `2025-03-04-07`, or `unknown` without a plausible time."""
-    millis = plausible("ts_ms")
-    hour = f"lpad(CAST(({millis} % {DAY_MS}) DIV {HOUR_MS} AS STRING), 2, '0')"
-    name = f"concat(CAST({day_of_millis(millis)} AS STRING), '-', {hour})"
-    return bronze.selectExpr("*", f"coalesce({name}, 'unknown') AS hour_folder")
+    return bronze.selectExpr("*", f"coalesce({hour_name(plausible('ts_ms'))}, 'unknown') AS hour_folder")
 
 
 def list_hour_folders(hourly: DataFrame) -> DataFrame:

@@ -6,18 +6,16 @@ row images `before` and `after` as structs of the table's own schema.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.documents import quote
 from rowtide.functions.images import compact_json, with_epoch_times
 from rowtide.functions.times import timestamp_literal
 from rowtide.operators.events import Envelope
-from rowtide.operators.skew import lookup
 
 TABLE_COLUMNS = ["db_name", "schema_name", "table_name"]
 
@@ -30,7 +28,6 @@ _TIMES = [
     "unix_micros(commit_ts) AS ts_us",
     "try_multiply(unix_micros(commit_ts), 1000L) AS ts_ns",
 ]
-_QUALIFIED_TABLE = "concat(schema_name, '.', table_name)"
 
 
 class TableName(NamedTuple):
@@ -38,15 +35,19 @@ class TableName(NamedTuple):
     schema_name: str
     table_name: str
 
+    def as_columns(self) -> dict[str, Column]:
+        return {column: F.lit(name) for column, name in self._asdict().items()}
+
 
 def snapshot_changes(rows: DataFrame, table: TableName, taken_at: datetime, lsn: int = 0) -> DataFrame:
     """One `r` change per row, which is how a table's history starts."""
-    return rows.selectExpr("struct(*) AS after").select(
-        *(F.lit(name).alias(column) for column, name in table._asdict().items()),
-        F.expr(f"{lsn}L AS lsn"),
-        F.expr(f"{timestamp_literal(taken_at)} AS commit_ts"),
-        F.expr("'r' AS op"),
-        F.expr("IF(false, after, NULL) AS before"),
+    named = rows.selectExpr("struct(*) AS after").withColumns(table.as_columns())
+    return named.selectExpr(
+        *TABLE_COLUMNS,
+        f"{lsn}L AS lsn",
+        f"{timestamp_literal(taken_at)} AS commit_ts",
+        "'r' AS op",
+        "IF(false, after, NULL) AS before",
         "after",
     )
 
@@ -64,43 +65,6 @@ def logged_changes(log: DataFrame) -> DataFrame:
     ).dropDuplicates(["lsn"])
 
 
-def include_tables(changes: DataFrame, db_name: str, tables: Iterable[str]) -> DataFrame:
-    """Keep the changes of one database's listed `schema.table` names. Case matters."""
-    return changes.where((F.col("db_name") == db_name) & F.expr(_QUALIFIED_TABLE).isin(*tables))
-
-
-def route_topics(changes: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Add `topic`, named `prefix.schema.table`. The prefix defaults to the database's name."""
-    start = F.col("db_name") if prefix is None else F.lit(prefix)
-    return changes.withColumn("topic", F.concat_ws(".", start, "schema_name", "table_name"))
-
-
-def included_tables(connectors: DataFrame) -> DataFrame:
-    """One row per connector and distinct entry (`qualified_table`) of its include list."""
-    entries = "transform(split(table_include_list, ','), entry -> trim(entry))"
-    return connectors.selectExpr(
-        "connector",
-        "db_name",
-        "topic_prefix",
-        f"explode(array_remove(array_distinct({entries}), '')) AS qualified_table",
-    )
-
-
-def route_by_connector(log: DataFrame, connectors: DataFrame, key: str = "id") -> DataFrame:
-    """One row per connector and log entry that its include list keeps, with the entry's topic."""
-    entries = log.selectExpr(
-        "lsn",
-        "db_name",
-        f"{_QUALIFIED_TABLE} AS qualified_table",
-        "change_kind",
-        f"coalesce(new_row.{quote(key)}, old_row.{quote(key)}) AS id",
-    ).distinct()
-    routed = lookup(entries, included_tables(connectors), ["db_name", "qualified_table"], "inner")
-    return routed.selectExpr(
-        "connector", "lsn", "concat(topic_prefix, '.', qualified_table) AS topic", "change_kind", "id"
-    )
-
-
 def to_records(
     changes: DataFrame,
     envelope: Envelope = Envelope.WRAPPED,

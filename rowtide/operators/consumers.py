@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import Measured, last_per_key, lookup
+from rowtide.schemas import PARTITION_COLUMNS
 from rowtide.storage.scratch import materialize
 
-PARTITION_COLUMNS = ["topic", "partition_no"]
-
 # The broker keeps records for 168 hours; those within a day of that are about to be lost.
 AT_RISK_AGE = timedelta(hours=144)
 

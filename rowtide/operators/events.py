@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from rowtide.functions.documents import (
     Member,
-    as_integer,
     as_text,
     bind,
     integer,
@@ -87,18 +86,23 @@ def accepted_events(
         Envelope.FLAT: as_strings,
         Envelope.AUTO: f"payload STRUCT<{as_strings}>, {as_strings}",
     }[Envelope(envelope)]
+    # Everything is taken from the parsed document here, so that it is not carried any further.
     accepted = opened.where("reason IS NULL").selectExpr(
-        "*", f"from_json(_text, '{layout}', map('mode', 'PERMISSIVE')) AS _images"
-    )
-    imaged = accepted.selectExpr("*", *(f"{_image(n, envelope)} AS _{n}" for n in IMAGES))
-    return imaged.selectExpr(
         *map(quote, records.columns),
-        "IF(_wrapped, 'wrapped', 'flat') AS envelope",
-        f"{as_integer(_key_value(key))} AS id",
-        *(f"{plain_escapes(f'_{name}')} AS {name}_json" for name in IMAGES),
-        f"{as_text('_event.op')} AS op",
+        "_wrapped",
+        f"try_cast({_key_value(key)} AS BIGINT) AS id",
+        "try_cast(_event.op AS STRING) AS op",
         *(f"try_cast(_event.{name} AS BIGINT) AS {name}" for name in TIMES),
         *(f"{member.of('_event')} AS {quote(name)}" for name, member in members.items()),
+        *(f"{_if_string(name, envelope)} AS _{name}" for name in IMAGES),
+        f"from_json(_text, '{layout}', map('mode', 'PERMISSIVE')) AS _images",
+    )
+    return accepted.selectExpr(
+        *map(quote, records.columns),
+        "IF(_wrapped, 'wrapped', 'flat') AS envelope",
+        "id",
+        *(f"{_image(name, envelope)} AS {name}_json" for name in IMAGES),
+        *map(quote, ["op", *TIMES, *members]),
     )
 
 
@@ -172,12 +176,15 @@ def _raw(name: str, envelope: Envelope, data_type: str = "VARIANT") -> str:
     return _by_envelope(envelope, wrapped, value_at("_document", name, data_type))
 
 
-def _image(name: str, envelope: Envelope) -> str:
-    """`from_json` gives compact JSON for every kind of value but a string, whose quotes it drops."""
+def _if_string(name: str, envelope: Envelope) -> str:
+    """An image that is a JSON string, with its quotes, which `from_json` would drop."""
     raw = _raw(name, envelope)
+    return f"IF(_event.{name} IS NULL AND schema_of_variant({raw}) = 'STRING', to_json({raw}), NULL)"
+
+
+def _image(name: str, envelope: Envelope) -> str:
     compact = _by_envelope(envelope, f"_images.payload.{name}", f"_images.{name}")
-    is_string = f"_event.{name} IS NULL AND schema_of_variant({raw}) = 'STRING'"
-    return f"IF({is_string}, to_json({raw}), {compact})"
+    return plain_escapes(f"coalesce(_{name}, {compact})")
 
 
 def _image_key(image: str, key: str) -> str:

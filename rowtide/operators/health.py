@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowtide.functions.documents import as_integer, as_text, bind, value_at, with_document
+from rowtide.operators.skew import last_per_key
 
 RUNNING = "'RUNNING'"
+PROBE_ORDER = ["ts", "probe_id"]
 
 
 def answered_well(http_code: str) -> str:
@@ -80,6 +82,11 @@ def readiness_check(probes: DataFrame) -> DataFrame:
     return states.distinct().selectExpr("*", f"{ready} AS ready")
 
 
+def latest_probes(probes: DataFrame) -> DataFrame:
+    """Each connector's last probe."""
+    return last_per_key(probes, ["connector"], PROBE_ORDER)
+
+
 def probe_outcomes(probes: DataFrame, *extra: str) -> DataFrame:
     """`probe_id`, `connector`, `ts`, `healthy` and `extra` columns. Repeats are still in."""
     return with_verdicts(probes).select("probe_id", "connector", "ts", "healthy", *extra)

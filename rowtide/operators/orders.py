@@ -1,27 +1,47 @@
-"""Questions that join the orders topic to the customers topic."""
+"""What became of each order, and how the orders topic relates to the customers topic."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.documents import integer, text
-from rowtide.functions.times import HOUR_MS, floor_div
+from rowtide.functions.documents import Member, integer, text
+from rowtide.functions.times import HOUR_MS, floor_div, plausible
 from rowtide.operators.events import COMMIT_MS, LOG_ORDER, accepted_events, row_changes
 from rowtide.operators.sequences import Sequences, last_before
 from rowtide.operators.skew import first_per_key, last_per_key, lookup
 from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC
 from rowtide.storage.scratch import materialize
 
+ORDER_MILESTONES = ("placed", "paid", "shipped", "cancelled")
+
 _ORDER_FIELDS = {
     "customer_id": integer("after.customer_id"),
     "total_cents": integer("after.total_cents"),
 }
 
 
-def _order_changes(records: DataFrame) -> DataFrame:
-    events = row_changes(records.where(F.col("topic") == ORDERS_TOPIC), **_ORDER_FIELDS)
-    return events.selectExpr("id AS order_id", "op", *LOG_ORDER, *_ORDER_FIELDS)
+def _order_changes(records: DataFrame, **members: Member) -> DataFrame:
+    events = row_changes(records.where(F.col("topic") == ORDERS_TOPIC), **_ORDER_FIELDS, **members)
+    return events.selectExpr("id AS order_id", "op", *LOG_ORDER, *_ORDER_FIELDS, *members)
+
+
+def order_lifecycles(records: DataFrame, milestones: Sequence[str] = ORDER_MILESTONES) -> DataFrame:
+    """One row per order: its last stored values, and when it first had each of the `milestones`.
+
+    A deleted order keeps the values that it had, and is marked as `is_deleted`.
+    """
+    events = _order_changes(records, status=text("after.status"), commit_ms=COMMIT_MS)
+    position = f"struct({', '.join(LOG_ORDER)})"
+    committed_at = F.expr(f"timestamp_millis({plausible('commit_ms')})")
+    facts = events.groupBy("order_id").agg(
+        F.expr(f"max_by(struct(customer_id, total_cents, status), IF(op = 'd', NULL, {position})) AS stored"),
+        F.expr(f"max_by(op = 'd', {position}) AS is_deleted"),
+        *(F.min(F.when(F.col("status") == name, committed_at)).alias(f"{name}_at") for name in milestones),
+    )
+    return facts.select("order_id", "stored.*", *facts.drop("order_id", "stored").columns)
 
 
 def orders_with_customer_as_of(records: DataFrame, exported_customers: DataFrame) -> DataFrame:

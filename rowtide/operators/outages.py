@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.documents import as_text
 from rowtide.functions.times import day_of, floor_div, whole_seconds
 from rowtide.operators.changes import live_changes
-from rowtide.operators.health import answered_well, probe_outcomes, with_status
+from rowtide.operators.health import PROBE_ORDER, answered_well, probe_outcomes, with_status
 from rowtide.operators.sequences import Sequences, first_after, last_before
 from rowtide.operators.skew import last_per_key, lookup
 
-PROBE_ORDER = ["ts", "probe_id"]
 STALE_AFTER = timedelta(hours=6)
 CAUSE_PREFIX = "Caused by: "
 

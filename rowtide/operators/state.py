@@ -152,8 +152,7 @@ def replay_log(log: DataFrame, exports: Mapping[TableName, DataFrame], key: str
     ).where("_key IS NOT NULL")
     for table, rows in exports.items():
         exported = rows.selectExpr(f"{key} AS _key", "struct(*) AS _row")
-        names = {column: F.lit(name) for column, name in table._asdict().items()}
-        steps = steps.unionByName(exported.withColumns(names), allowMissingColumns=True)
+        steps = steps.unionByName(exported.withColumns(table.as_columns()), allowMissingColumns=True)
     last = last_per_key(steps, [*TABLE_COLUMNS, "_key"], ["last_lsn", "_row IS NOT NULL"])
     truncates = log.where("change_kind = 'truncate'").groupBy(*TABLE_COLUMNS)
     truncates = truncates.agg(F.expr("max(lsn) AS _emptied_at"))

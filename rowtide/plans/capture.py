@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture, run_capture_and_ingest
-from rowtide.operators import capture, transactions
+from rowtide.operators import capture, routing, transactions
 from rowtide.operators.events import Envelope
 from rowtide.plans import inputs
 from rowtide.schemas import POSITION_COLUMNS
@@ -54,13 +54,19 @@ def capture_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_changes_by_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each connector's include list to the log, and name the topic of each kept change."""
     log = load_table(spark, data_dir, "wal_changes")
-    return capture.route_by_connector(log, load_table(spark, data_dir, "connectors"))
+    return routing.route_by_connector(log, load_table(spark, data_dir, "connectors"))
+
+
+def capture_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find logged tables that no connector captures, or that two publish to the same topic."""
+    log = load_table(spark, data_dir, "wal_changes")
+    return routing.capture_coverage(log, load_table(spark, data_dir, "connectors"))
 
 
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the log of all tables as wrapped, keyed records, with key changes split in two."""
     changes = capture.logged_changes(load_table(spark, data_dir, "wal_changes")).where("op IS NOT NULL")
-    records = capture.to_records(capture.route_topics(changes), split_key_changes=True)
+    records = capture.to_records(routing.route_topics(changes), split_key_changes=True)
     return records.select("lsn", "seq", "topic", "msg_key", "msg_value")
 
 
@@ -69,7 +75,7 @@ def topic_append_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderLog(new_folder(spark, "topics"))
     write_parquet(load_table(spark, data_dir, "topic_records"), f"{topics.path}/retained")
     changes = capture.logged_changes(load_table(spark, data_dir, "wal_changes"))
-    topics.publish(capture.to_records(capture.route_topics(changes)))
+    topics.publish(capture.to_records(routing.route_topics(changes)))
     appended = topics.read(spark).where("lsn IS NOT NULL")
     return appended.selectExpr(*POSITION_COLUMNS, "lsn", "id", "msg_value IS NULL AS is_tombstone")
 

@@ -61,6 +61,23 @@ SELECT connector, lsn, topic_prefix || '.' || schema_name || '.' || table_name A
 FROM log JOIN connectors USING (db_name)
 WHERE list_contains([trim(e, ' ') FOR e IN string_split(table_include_list, ',')], schema_name || '.' || table_name)"""
 
+CAPTURE_COVERAGE_AUDIT = f"""
+WITH {_LOG},
+    logged AS (SELECT {TABLE}, count(*) AS change_count FROM log GROUP BY ALL),
+    entries AS (
+        SELECT DISTINCT connector, db_name, topic_prefix, trim(entry, ' ') AS entry
+        FROM (SELECT *, unnest(string_split(table_include_list, ',')) AS entry FROM connectors)),
+    compared AS (
+        SELECT *, entry = schema_name || '.' || table_name AS exact,
+            lower(entry) = lower(schema_name || '.' || table_name) AS alike
+        FROM logged LEFT JOIN entries USING (db_name))
+SELECT {TABLE}, change_count, count(*) FILTER (exact) AS connector_count,
+    count(DISTINCT topic_prefix) FILTER (exact) AS topic_count,
+    count(*) FILTER (alike AND NOT exact) AS miscased_entries,
+    CASE WHEN connector_count > topic_count THEN 'published_twice' WHEN connector_count > 0 THEN 'captured'
+        WHEN miscased_entries > 0 THEN 'wrong_case' ELSE 'not_captured' END AS finding
+FROM compared GROUP BY {TABLE}, change_count"""
+
 ENCODE_CHANGE_RECORDS = f"""
 WITH {_LOG},
     marked AS (SELECT *, coalesce(op = 'u' AND old_row.id <> new_row.id, false) AS moved FROM log),

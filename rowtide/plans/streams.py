@@ -17,7 +17,7 @@ from rowtide.sources.replay import Replay
 from rowtide.sources.tables import load_table
 from rowtide.sources.topics import FolderSource, stream_folder
 from rowtide.streaming.activity import KeyBursts, TopicSilences
-from rowtide.streaming.alerts import HealthAlerts
+from rowtide.streaming.alerts import HealthAlerts, HealthVerdicts
 from rowtide.streaming.counters import WindowTable, change_counts, reject_rates
 from rowtide.streaming.exactly_once import DistinctChanges, OrdersAfterStatusChange
 from rowtide.streaming.hot_keys import DominantKeys
@@ -32,6 +32,9 @@ class _LiveTable(Protocol):
     def read(self) -> DataFrame: ...
 
 
+_OpenTable = Callable[[SparkSession, str], _LiveTable]
+
+
 def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of every keyed table that late and repeated events cannot corrupt."""
     return _follow_topics(spark, data_dir, Replica)
@@ -84,16 +87,25 @@ def typed_table_with_schema_evolution(spark: SparkSession, data_dir: str) -> Dat
     return _follow_topics(spark, data_dir, partial(EvolvingTable, bronze=bronze), CUSTOMERS_TOPIC)
 
 
+def connector_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the two-step health check on probes as they arrive, and store one verdict per probe."""
+    return _follow_probes(spark, data_dir, HealthVerdicts)
+
+
 def health_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per lasting failure of a connector, and resolve it after a steady recovery."""
+    return _follow_probes(spark, data_dir, HealthAlerts)
+
+
+def _follow_probes(spark: SparkSession, data_dir: str, open_table: _OpenTable) -> DataFrame:
     replay = Replay.in_time_order(inputs.probes(spark, data_dir), "ts")
-    return _follow(replay, stream_folder(spark, replay.inbox, PROBE_SCHEMA), HealthAlerts)
+    return _follow(replay, stream_folder(spark, replay.inbox, PROBE_SCHEMA), open_table)
 
 
 def _follow_topics(
     spark: SparkSession,
     data_dir: str,
-    open_table: Callable[[SparkSession, str], _LiveTable],
+    open_table: _OpenTable,
     *topics: str,
     aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -102,9 +114,7 @@ def _follow_topics(
     return _follow(replay, aggregate(records) if aggregate else records, open_table)
 
 
-def _follow(
-    replay: Replay, stream: DataFrame, open_table: Callable[[SparkSession, str], _LiveTable]
-) -> DataFrame:
+def _follow(replay: Replay, stream: DataFrame, open_table: _OpenTable) -> DataFrame:
     folder, checkpoint = inputs.work_folder(stream.sparkSession, "stream")
     table = open_table(stream.sparkSession, f"{folder}/table")
     for _ in replay.deliveries():

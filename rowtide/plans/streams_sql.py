@@ -1,5 +1,6 @@
 """What the exact streaming plans must return once they have seen all input, in DuckDB SQL."""
 
+from rowtide.plans import health_sql
 from rowtide.plans.sql_parts import (
     EVENTS,
     IS_CHANGE,
@@ -88,6 +89,8 @@ SELECT segment, count(*) AS customers, count(*) FILTER (status = 'active') AS ac
     CAST(sum(coalesce(balance_cents, 0)) AS DECIMAL(38, 0)) AS balance_cents
 FROM existing GROUP BY ALL"""
 
+CONNECTOR_HEALTH_STREAM = health_sql.CONNECTOR_HEALTH_CHECK
+
 HEALTH_ALERTS_STREAM = f"""
 WITH {PROBES},
     seconds AS (SELECT * FROM probes QUALIFY healthy = lag(healthy) OVER (PARTITION BY connector ORDER BY ts, probe_id))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.times import utc
 from rowtide.jobs.merges import MergedTable, VersionedHistory
-from rowtide.operators import history, identities, orders, state
+from rowtide.operators import corrections, history, identities, orders, state
 from rowtide.operators.capture import TABLE_COLUMNS
 from rowtide.plans import inputs
 from rowtide.schemas import CUSTOMERS_TOPIC
@@ -97,6 +97,30 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.orders_with_customer_as_of(inputs.records(spark, data_dir), export)
 
 
+def order_lifecycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a fact table with each order's last state and the time it first reached each status."""
+    facts = orders.order_lifecycles(inputs.records(spark, data_dir))
+    return write_parquet(facts, new_folder(spark, "order_facts"))
+
+
+def normalized_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite bronze as a clean change feed in which every update and delete has its before image."""
+    feed = corrections.normalize_changes(inputs.bronze(spark, data_dir))
+    return write_parquet(feed, new_folder(spark, "changelog"))
+
+
+def customers_rollback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fewest changes that take the customers back to the start of 10 March 2025."""
+    return corrections.rollback_changes(inputs.bronze(spark, data_dir), utc(2025, 3, 10))
+
+
+def replica_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bronze events that bring a drifted replica in line with the older export."""
+    bronze, export = inputs.bronze(spark, data_dir), load_table(spark, data_dir, "customers_old")
+    repairs = corrections.repair_events(bronze, export, inputs.CUSTOMERS_TABLE, inputs.OLD_EXPORT_TIME)
+    return write_parquet(repairs, new_folder(spark, "repairs"))
+
+
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each retired customer id to the id that its row ended up with."""
     return identities.key_change_lineage(inputs.bronze(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the plans for derived tables must return, in DuckDB SQL."""
 
+from rowtide.plans.audits_sql import REPLICA_RECONCILIATION
 from rowtide.plans.sql_parts import (
     CHANGES,
     COMPONENTS,
@@ -12,9 +13,11 @@ from rowtide.plans.sql_parts import (
     TIMED_CHANGES,
     YEAR_2100_MS,
     day,
+    image,
     in_range,
     integer,
     kind,
+    moment,
     text,
     texts,
 )
@@ -169,6 +172,57 @@ SELECT placed.*,
 FROM placed ASOF LEFT JOIN edits ON customer_id = edits.id AND order_lsn > edits.lsn
     LEFT JOIN customers_old exported ON customer_id = exported.id"""
 
+_MILESTONES = ", ".join(
+    f"min(committed_at) FILTER (status = '{status}') AS {status}_at"
+    for status in ("placed", "paid", "shipped", "cancelled")
+)
+
+ORDER_LIFECYCLE_FACTS = f"""
+WITH {EVENTS},
+    steps AS (
+        SELECT id AS order_id, op, {integer("after_json", "customer_id")} AS customer_id,
+            {integer("after_json", "total_cents")} AS total_cents, {texts("after_json", "status")},
+            CASE WHEN {in_range("commit_ms")} THEN {moment("commit_ms")} END AS committed_at,
+            row_number() OVER (PARTITION BY id ORDER BY lsn, partition_no, log_offset) AS place
+        FROM events WHERE {ON_ORDERS} AND {IS_CHANGE}),
+    stored AS (
+        SELECT order_id, customer_id, total_cents, status FROM steps WHERE op <> 'd'
+        QUALIFY place = max(place) OVER (PARTITION BY order_id)),
+    reached AS (SELECT order_id, arg_max(op, place) = 'd' AS is_deleted, {_MILESTONES} FROM steps GROUP BY ALL)
+SELECT * FROM stored RIGHT JOIN reached USING (order_id)"""
+
+NORMALIZED_CHANGELOG = f"""
+WITH {CHANGES},
+    kept AS (SELECT * FROM changes QUALIFY place = max(place) OVER (PARTITION BY id, lsn)),
+    compared AS (
+        SELECT id, lsn, op <> 'd' AS alive, after_json, lag(op <> 'd', 1, false) OVER w AS was_alive,
+            lag(after_json) OVER w AS previous_json
+        FROM kept WINDOW w AS (PARTITION BY id ORDER BY lsn))
+SELECT id, lsn, CASE WHEN NOT alive THEN 'd' WHEN was_alive THEN 'u' ELSE 'c' END AS op,
+    CASE WHEN was_alive THEN previous_json END AS before_json, CASE WHEN alive THEN after_json END AS after_json
+FROM compared WHERE alive <> was_alive OR (alive AND after_json IS DISTINCT FROM previous_json)"""
+
+CUSTOMERS_ROLLBACK_CHANGES = f"""
+WITH {TIMED_CHANGES},
+    present AS (SELECT * FROM changes QUALIFY place = max(place) OVER (PARTITION BY id) AND op <> 'd'),
+    past AS ({CUSTOMERS_AS_OF})
+SELECT id, CASE WHEN past.lsn IS NULL THEN 'd' WHEN present.lsn IS NULL THEN 'c' ELSE 'u' END AS op,
+    present.after_json AS before_json, past.after_json
+FROM present FULL JOIN past USING (id)
+WHERE past.lsn IS NULL OR present.lsn IS NULL OR present.after_json IS DISTINCT FROM past.after_json"""
+
+REPLICA_REPAIR_EVENTS = f"""
+WITH drift AS MATERIALIZED ({REPLICA_RECONCILIATION}),
+    drifted AS (SELECT * FROM (SELECT id FROM drift) LEFT JOIN customers_old USING (id)),
+    images AS (SELECT id, CAST({image("drifted")} AS VARCHAR) AS row_json FROM drifted)
+SELECT id, CASE WHEN problem = 'extra' THEN row_json END AS before_json,
+    CASE WHEN problem <> 'extra' THEN row_json END AS after_json,
+    CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers', 'lsn', coalesce(last_lsn + 1, 0))
+        AS VARCHAR) AS source_json,
+    CASE problem WHEN 'missing' THEN 'c' WHEN 'extra' THEN 'd' ELSE 'u' END AS op,
+    epoch_ms(TIMESTAMP '2025-03-15 23:59:59.999') AS ts_ms, ts_ms * 1000 AS ts_us, ts_us * 1000 AS ts_ns
+FROM drift JOIN images USING (id)"""
+
 KEY_CHANGE_LINEAGE = f"""
 WITH RECURSIVE {HISTORY},
     key_changes AS (

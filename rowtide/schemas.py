@@ -4,7 +4,8 @@ RECORD_SCHEMA = (
     "msg_key BINARY, msg_value BINARY, topic STRING, partition_no INT, log_offset BIGINT, "
     "record_ts TIMESTAMP, ts_type INT"
 )
-POSITION_COLUMNS = ["topic", "partition_no", "log_offset"]
+PARTITION_COLUMNS = ["topic", "partition_no"]
+POSITION_COLUMNS = [*PARTITION_COLUMNS, "log_offset"]
 
 BRONZE_SCHEMA = (
     "id BIGINT, before_json STRING, after_json STRING, source_json STRING, op STRING, "

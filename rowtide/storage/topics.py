@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequences import Sequences, sum_before
-from rowtide.operators.skew import lookup
-from rowtide.schemas import RECORD_SCHEMA
-from rowtide.storage.parquet import no_rows
+from rowtide.operators.skew import Measured, lookup
+from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_SCHEMA
+from rowtide.storage.parquet import no_rows, write_parquet
 from rowtide.storage.paths import OwnFolder, SharedPath
 from rowtide.storage.scratch import materialize_observing
 
 DEFAULT_PARTITIONS = 3
 
+_PUBLICATION_PREFIX = "records-"
+# Readers of the log skip this folder of a publication, like every name with a leading underscore.
+_ENDS_FOLDER = "_ends/partitions"
+_ENDS_SCHEMA = "topic STRING, partition_no INT, log_offset BIGINT, lsn BIGINT, snapshot BOOLEAN"
+
 
 class TopicTarget(Protocol):
     def publish(self, records: DataFrame, snapshot: bool = False) -> None:
@@ -28,8 +33,9 @@ class TopicTarget(Protocol):
 class FolderLog:
     """A log in a folder, which `FolderSource` can follow as a stream.
 
-    Besides the record columns it stores each record's `id`, `lsn` and `snapshot` flag. From those
-    it knows what it holds, so publishing the same changes again adds nothing.
+    Besides the record columns it stores each record's `id`, `lsn` and `snapshot` flag. Each
+    publication is a numbered folder that also notes where every partition ends. So the next one need
+    not read the log, and publishing the same changes again adds nothing.
     """
 
     path: str
@@ -48,37 +54,54 @@ class FolderLog:
     def publish(self, records: DataFrame, snapshot: bool = False) -> None:
         """Give each new record the next offset of its partition, and make all visible at once."""
         spark = records.sparkSession
-        partition = ["topic", "partition_no"]
-        placed = records.selectExpr(
-            "*", f"CAST(coalesce(pmod(id, {self.partitions}), 0) AS INT) AS partition_no"
-        )
-        ends = self.read(spark).groupBy(*partition)
-        ends = ends.agg(
-            F.expr("max(log_offset) AS last_offset"),
-            F.expr("max(IF(snapshot, NULL, lsn)) AS last_lsn"),
-            F.expr("bool_or(snapshot) AS has_snapshot"),
-        )
-        is_known = "has_snapshot" if snapshot else "lsn <= last_lsn"
-        fresh = lookup(placed, ends, partition).where(f"NOT coalesce({is_known}, false)")
-        fresh, found = materialize_observing(fresh, count="count(*)")
+        folder = SharedPath(spark, self.path)
+        published = [name for name in folder.names() if name.startswith(_PUBLICATION_PREFIX)]
+        if published:
+            ends = spark.read.schema(_ENDS_SCHEMA).parquet(f"{folder}/{published[-1]}/{_ENDS_FOLDER}")
+        else:
+            ends = _partition_ends(self.read(spark))
+        ends = Measured.of(ends)
+        fresh, found = materialize_observing(self._unpublished(records, ends, snapshot), count="count(*)")
         if not found["count"]:
             return
-        order = ["id"] if snapshot else ["lsn", "seq"]
-        numbered = Sequences.of(fresh, partition, order, found["count"]).scan(earlier=sum_before("1"))
-        # Readers skip names that start with an underscore, so the files appear with the rename.
         pending = OwnFolder(spark, self.path, "_pending")
-        numbered.rows.selectExpr(
-            "CAST(msg_key AS BINARY) AS msg_key",
-            "CAST(msg_value AS BINARY) AS msg_value",
-            *partition,
-            "coalesce(last_offset + 1, 0) + earlier AS log_offset",
-            "record_ts",
-            "0 AS ts_type",
-            "CAST(id AS BIGINT) AS id",
-            "lsn",
-            f"{snapshot} AS snapshot",
-        ).write.parquet(str(pending))
-        pending.publish_as(OwnFolder(spark, self.path, "records"))
+        written = write_parquet(_with_offsets(fresh, found["count"], snapshot), str(pending))
+        _partition_ends(written, ends.rows).write.parquet(f"{pending}/{_ENDS_FOLDER}")
+        number = int(published[-1].removeprefix(_PUBLICATION_PREFIX)) + 1 if published else 1
+        pending.publish_as(folder / f"{_PUBLICATION_PREFIX}{number:012d}")
+
+    def _unpublished(self, records: DataFrame, ends: Measured, snapshot: bool) -> DataFrame:
+        """The records that the log lacks, with their `partition_no` and its `last_offset`."""
+        placed = records.selectExpr("*", f"INT(coalesce(pmod(id, {self.partitions}), 0)) AS partition_no")
+        ends = ends.renamed(*PARTITION_COLUMNS, "last_offset", "last_lsn", "has_snapshot")
+        is_known = "has_snapshot" if snapshot else "lsn <= last_lsn"
+        return lookup(placed, ends, PARTITION_COLUMNS).where(f"NOT coalesce({is_known}, false)")
+
+
+def _with_offsets(records: DataFrame, count: int, snapshot: bool) -> DataFrame:
+    order = ["id"] if snapshot else ["lsn", "seq"]
+    numbered = Sequences.of(records, PARTITION_COLUMNS, order, count).scan(earlier=sum_before("1"))
+    return numbered.rows.selectExpr(
+        "BINARY(msg_key) AS msg_key",
+        "BINARY(msg_value) AS msg_value",
+        *PARTITION_COLUMNS,
+        "coalesce(last_offset + 1, 0) + earlier AS log_offset",
+        "record_ts",
+        "0 AS ts_type",
+        "BIGINT(id) AS id",
+        "lsn",
+        f"{snapshot} AS snapshot",
+    )
+
+
+def _partition_ends(records: DataFrame, earlier_ends: DataFrame | None = None) -> DataFrame:
+    """Per partition: its last offset, its last logged change, and whether it holds a snapshot."""
+    marks = records.selectExpr(*POSITION_COLUMNS, "IF(snapshot, NULL, lsn) AS lsn", "snapshot")
+    if earlier_ends is not None:
+        marks = marks.unionByName(earlier_ends)
+    return marks.groupBy(*PARTITION_COLUMNS).agg(
+        *(F.max(name).alias(name) for name in ("log_offset", "lsn", "snapshot"))
+    )
 
 
 @dataclass(frozen=True)

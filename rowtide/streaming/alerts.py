@@ -1,18 +1,35 @@
-"""Alerts over a stream of health probes: one per lasting failure, resolved after a steady recovery."""
+"""The health rules on a stream of probes: a verdict for each, and an alert for each lasting failure."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.health import probe_outcomes
-from rowtide.operators.outages import PROBE_ORDER, alert_changes
+from rowtide.operators.health import PROBE_ORDER, health_check, probe_outcomes
+from rowtide.operators.outages import alert_changes
 from rowtide.operators.skew import Measured, last_per_key, lookup
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
+from rowtide.streaming.exactly_once import append_unseen
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
 
+class HealthVerdicts:
+    """A stored table with the verdict of every probe, once, however late the probe is repeated."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = VersionedTable(spark, folder)
+
+    def start(self, probes: DataFrame, checkpoint: Checkpoint) -> StreamJob:
+        return start_applying(probes, self._apply, [self._table], checkpoint)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        append_unseen(self._table, health_check(batch), batch_id, identity="probe_id", along="probe_id")
+
+
 class HealthAlerts:
     """A stored table of alerts that stays right when probes come late or twice.
 

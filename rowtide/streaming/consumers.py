@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.consumers import PARTITION_COLUMNS, group_positions, skip_consumed
+from rowtide.operators.consumers import group_positions, skip_consumed
+from rowtide.schemas import PARTITION_COLUMNS
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 

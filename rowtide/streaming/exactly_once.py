@@ -21,6 +21,20 @@ from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 CHANGE_IDENTITY = ["topic", "id", "lsn", "op", "before_json", "after_json"]
 
 
+def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int, identity: str, along: str) -> None:
+    """Append those of a batch's distinct `rows` whose `identity` the table lacks.
+
+    Copies agree in the column `along`, which should roughly follow time: only stored rows within the
+    batch's range of it are read.
+    """
+    if table.has_batch(batch_id):
+        return
+    rows, span = materialize_observing(rows, first=f"min({along})", last=f"max({along})")
+    seen = table.read(or_empty_like=rows).where(F.col(along).between(span["first"], span["last"]))
+    fresh = rows.join(seen.select(identity), identity, "left_anti")
+    table.append(fresh.select(*rows.columns), batch_id=batch_id)
+
+
 class DistinctChanges:
     """Delivers each change once. Events without an `lsn` cannot be told apart and all pass."""
 
@@ -37,12 +51,7 @@ class DistinctChanges:
         return self._table.read().select(*CHANGE_IDENTITY)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._table.has_batch(batch_id):
-            return
-        events, span = materialize_observing(batch.distinct(), first="min(lsn)", last="max(lsn)")
-        seen = self._table.read(or_empty_like=events).where(F.col("lsn").between(span["first"], span["last"]))
-        fresh = events.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-        self._table.append(fresh.select(*events.columns), batch_id=batch_id)
+        append_unseen(self._table, batch.distinct(), batch_id, identity="fingerprint", along="lsn")
 
 
 class OrdersAfterStatusChange:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.times import hour_name
 from rowtide.operators.events import Envelope, rejected_records, to_bronze
 from rowtide.schemas import RECORD_SCHEMA
 from rowtide.sources.topics import TopicSource
@@ -20,6 +21,9 @@ from rowtide.streaming.runner import Checkpoint, StreamJob, start_appending
 
 QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
 
+# An extra column to partition by. Unlike the hour of an event, it gives a batch only one folder.
+INGEST_HOUR = f"{hour_name('unix_millis(current_timestamp())')} AS ingest_hour"
+
 
 class Balance(NamedTuple):
     records: int
