@@ -1,6 +1,6 @@
 """What the capture plans must return, in DuckDB SQL."""
 
-from rowtide.plans.sql_parts import COMPONENTS, TABLE, floored, image
+from rowtide.plans.sql_parts import COMPONENTS, TABLE, floored, image, written
 
 _OP = "CASE change_kind WHEN 'insert' THEN 'c' WHEN 'update' THEN 'u' WHEN 'delete' THEN 'd' WHEN 'truncate' THEN 't' END"
 _TOPIC = "db_name || '.' || schema_name || '.' || table_name"
@@ -11,8 +11,8 @@ _ENVELOPE = f"""json_object('before', {image("old_row")}, 'after', {image("new_r
 _ID = "coalesce(new_row.id, old_row.id)"
 _KEY = f"""'{{"id":' || {_ID} || '}}'"""
 _PARTITION = f"CAST(coalesce((({_ID} % 3) + 3) % 3, 0) AS INT)"
-_BRONZE = f"""{_ID} AS id, CAST({image("old_row")} AS VARCHAR) AS before_json,
-    CAST({image("new_row")} AS VARCHAR) AS after_json, CAST({_SOURCE} AS VARCHAR) AS source_json, op,
+_BRONZE = f"""{_ID} AS id, {written(image("old_row"))} AS before_json,
+    {written(image("new_row"))} AS after_json, CAST({_SOURCE} AS VARCHAR) AS source_json, op,
     {_MILLIS} AS ts_ms, micros AS ts_us, micros * 1000 AS ts_ns"""
 
 _LOG = f"log AS (SELECT DISTINCT *, {_OP} AS op, epoch_us(commit_ts) AS micros FROM wal_changes)"
@@ -35,7 +35,7 @@ CAPTURE_TO_TOPIC = f"""
 WITH {_CAPTURED}
 SELECT {_TOPIC} AS topic, {_PARTITION} AS partition_no,
     row_number() OVER (PARTITION BY {_PARTITION} ORDER BY op <> 'r', lsn, {_ID}, tombstone) - 1 AS log_offset,
-    {_KEY} AS msg_key, CASE WHEN NOT tombstone THEN CAST({_ENVELOPE} AS VARCHAR) END AS msg_value, lsn
+    {_KEY} AS msg_key, CASE WHEN NOT tombstone THEN {written(_ENVELOPE)} END AS msg_value, lsn
 FROM captured, (VALUES (false), (true)) parts(tombstone) WHERE op = 'd' OR NOT tombstone"""
 
 CAPTURE_TO_BRONZE = f"WITH {_CAPTURED} SELECT {_BRONZE} FROM captured"
@@ -51,7 +51,7 @@ CAPTURE_TABLE_DIFF = f"""
 WITH olds AS (SELECT id, exported AS old_row FROM customers_old exported),
     news AS (SELECT id, exported AS new_row FROM customers_new exported)
 SELECT id, CASE WHEN old_row IS NULL THEN 'c' WHEN new_row IS NULL THEN 'd' ELSE 'u' END AS op,
-    CAST({image("old_row")} AS VARCHAR) AS before_json, CAST({image("new_row")} AS VARCHAR) AS after_json,
+    {written(image("old_row"))} AS before_json, {written(image("new_row"))} AS after_json,
     CASE WHEN old_row IS NOT NULL AND new_row IS NOT NULL THEN concat_ws(',', {_CHANGED}) END AS changed_columns
 FROM olds FULL JOIN news USING (id) WHERE old_row IS DISTINCT FROM new_row"""
 
@@ -87,7 +87,7 @@ WITH {_LOG},
         UNION ALL SELECT * REPLACE ('d' AS op, NULL AS new_row), unnest([1, 2]) FROM marked WHERE moved
         UNION ALL SELECT * REPLACE ('c' AS op, NULL AS old_row), 3 FROM marked WHERE moved)
 SELECT lsn, seq, {_TOPIC} AS topic, {_KEY} AS msg_key,
-    CASE WHEN seq <> 2 THEN CAST(json_object('payload', {_ENVELOPE}) AS VARCHAR) END AS msg_value
+    CASE WHEN seq <> 2 THEN {written(f"json_object('payload', {_ENVELOPE})")} END AS msg_value
 FROM parts"""
 
 TOPIC_APPEND_OFFSETS = f"""

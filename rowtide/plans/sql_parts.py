@@ -32,6 +32,14 @@ def document(json_text: str) -> str:
     return f"CASE WHEN json_valid({json_text}) AND {standard} THEN {json_text} END"
 
 
+def written(json_value: str) -> str:
+    """JSON as text with its `\\u` escapes in lower case, as compact JSON has them; DuckDB writes capitals."""
+    json_text = f"CAST({json_value} AS VARCHAR)"
+    pieces = rf"regexp_extract_all({json_text}, '\\u....|\\.|[^\\]+')"
+    lowered = rf"array_to_string([CASE WHEN starts_with(p, '\u') THEN lower(p) ELSE p END FOR p IN {pieces}], '')"
+    return rf"CASE WHEN contains({json_text}, '\u') THEN {lowered} ELSE {json_text} END"
+
+
 def kind(doc: str, path: str = "") -> str:
     """The JSON type at a path, 'NULL' also if there is nothing."""
     return f"coalesce(json_type({doc}, '${path}'), 'NULL')"
@@ -82,9 +90,8 @@ def events(records: str = "topic_records", envelope: str = "auto") -> str:
         f"({kind('env', f'.{name}')} <> 'NULL' AND {integer('env', name)} IS NULL)"
         for name in ("ts_ms", "ts_us", "ts_ns")
     )
-    images = ", ".join(
-        f"nullif(CAST(env->'{name}' AS VARCHAR), 'null') AS {name}_json" for name in ("before", "after", "source")
-    )
+    members = {name: written(f"env->'{name}'") for name in ("before", "after", "source")}
+    images = ", ".join(f"nullif({member}, 'null') AS {name}_json" for name, member in members.items())
     return f"""
     decoded AS MATERIALIZED (SELECT *, try(decode(msg_value)) AS value_text FROM {records}),
     parsed AS MATERIALIZED (SELECT *, {document("value_text")} AS doc FROM decoded),

@@ -20,6 +20,7 @@ from rowtide.plans.sql_parts import (
     moment,
     text,
     texts,
+    written,
 )
 
 _TEXT_FIELDS = ("full_name", "email", "country", "segment", "status")
@@ -214,7 +215,7 @@ WHERE past.lsn IS NULL OR present.lsn IS NULL OR present.after_json IS DISTINCT
 REPLICA_REPAIR_EVENTS = f"""
 WITH drift AS MATERIALIZED ({REPLICA_RECONCILIATION}),
     drifted AS (SELECT * FROM (SELECT id FROM drift) LEFT JOIN customers_old USING (id)),
-    images AS (SELECT id, CAST({image("drifted")} AS VARCHAR) AS row_json FROM drifted)
+    images AS (SELECT id, {written(image("drifted"))} AS row_json FROM drifted)
 SELECT id, CASE WHEN problem = 'extra' THEN row_json END AS before_json,
     CASE WHEN problem <> 'extra' THEN row_json END AS after_json,
     CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers', 'lsn', coalesce(last_lsn + 1, 0))

@@ -32,9 +32,14 @@ class Replay:
         return cls(rows, f"({micros} - {first}L) DIV {(last - first) // count + 1}L", count)
 
     def deliveries(self) -> Iterator[int]:
-        """Put the next delivery into the inbox at each step, and yield how many have been made."""
+        """Put the next delivery into the inbox at each step, and yield how many have been made.
+
+        The first one is made even if it is empty, so that a job always gets to create its outputs.
+        """
         waiting = self._folder / "waiting"
         self._rows.write.partitionBy("delivery").parquet(str(waiting))
+        if not (waiting / "delivery=0").exists():
+            self._rows.drop("delivery").limit(0).write.parquet(f"{waiting}/delivery=0")
         for number in range(self._count):
             files = waiting / f"delivery={number}"
             if files.exists():
