@@ -27,6 +27,11 @@ def epoch_millis(moment: datetime) -> int:
     return epoch_micros(moment) // 1000
 
 
+def first_millisecond(moment: datetime) -> int:
+    """The first epoch millisecond that does not lie before the moment."""
+    return (epoch_micros(moment) + 999) // 1000
+
+
 def timestamp_literal(moment: datetime) -> str:
     return f"timestamp_micros({epoch_micros(moment)}L)"
 

@@ -25,7 +25,8 @@ ROW_CHANGE_KINDS = ("insert", "update", "delete")
 class CaptureSettings:
     """What to capture. `table_include_list` holds `schema.table` names between commas.
 
-    `max_lsn_span` publishes a long backlog in steps of that many log positions.
+    `max_lsn_span` publishes a long backlog in steps of that many log positions. Without
+    `timed_source`, an event's `source` names only its table and log position.
     """
 
     database: str
@@ -34,6 +35,7 @@ class CaptureSettings:
     envelope: Envelope = Envelope.FLAT
     key: str = "id"
     max_lsn_span: int | None = None
+    timed_source: bool = True
 
     def __post_init__(self) -> None:
         for name in ("database", "table_include_list", "topic_prefix", "key"):
@@ -75,7 +77,8 @@ def run_capture(
 
     def publish(changes: DataFrame, snapshot: bool, **reached: object) -> None:
         routed = route_topics(changes, settings.topic_prefix)
-        target.publish(to_records(routed, settings.envelope, settings.key), snapshot)
+        records = to_records(routed, settings.envelope, settings.key, timed_source=settings.timed_source)
+        target.publish(records, snapshot)
         progress.update(reached)
         journal.add(dict(progress))
 

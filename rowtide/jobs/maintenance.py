@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from rowtide.operators.events import rejected_records, to_bronze
 from rowtide.operators.records import repair_rejects
 from rowtide.operators.skew import Measured
 from rowtide.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, POSITION_COLUMNS
+from rowtide.sources.bronze import read_bronze
 from rowtide.storage.parquet import append_parquet, read_parquet, write_parquet
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
@@ -56,9 +58,16 @@ def trim_bronze(bronze: DataFrame, cutoff: datetime, output: str) -> Trimmed:
     return trimmed
 
 
-def backfill_bronze(folder: str, records: DataFrame) -> DataFrame:
-    """Append the topic's events that the bronze folder lacks, and return them with their position."""
-    stored = read_parquet(records.sparkSession, folder, BRONZE_SCHEMA)
+def backfill_bronze(folder: str, records: DataFrame, other_folders: Sequence[str] = ()) -> DataFrame:
+    """Append to `folder` the topic's events that bronze lacks, and return them with their position.
+
+    Only a stream can add to its own output. To fill its holes, name that output among the
+    `other_folders`, and read bronze from both places.
+    """
+    spark = records.sparkSession
+    stored = read_parquet(spark, folder, BRONZE_SCHEMA)
+    if other_folders:
+        stored = stored.unionByName(read_bronze(spark, *other_folders))
     missing = materialize(missing_events(stored, records))
     if not missing.isEmpty():
         append_parquet(missing.select(*BRONZE_COLUMNS), folder)
@@ -75,16 +84,13 @@ def replay_archive(spark: SparkSession, archive: str, output: str, rejects: str)
     return write_parquet(to_bronze(lines), output)
 
 
-def redrive_rejects(quarantine: VersionedTable, bronze: VersionedTable) -> None:
-    """Move the rejected records that can be repaired from quarantine into bronze.
+def redrive_rejects(rejects: DataFrame, bronze: VersionedTable, quarantine: VersionedTable) -> None:
+    """Append the rejected records that can be repaired to `bronze`; `quarantine` gets the others.
 
-    Repaired rows keep their position, by which a second run, or one after a crash between the two
-    commits, knows them.
+    `rejects` may come from an ingest job or from `quarantine` itself. Repaired rows keep their
+    position, by which a second run, or one after a crash between the two commits, knows them.
     """
-    rejects = quarantine.read()
     repaired = materialize(repair_rejects(rejects))
-    if bronze.exists() and repaired.isEmpty():
-        return
     known = bronze.read(or_empty_like=repaired).select(*POSITION_COLUMNS)
     bronze.append(repaired.join(known, POSITION_COLUMNS, "left_anti"))
     quarantine.replace(rejects.join(repaired, POSITION_COLUMNS, "left_anti").select(*rejects.columns))

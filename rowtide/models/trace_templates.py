@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.documents import bind
 from rowtide.operators.outages import failed_tasks, root_cause_line
 from rowtide.operators.skew import Measured, lookup
 from rowtide.storage.scratch import materialize
@@ -19,26 +20,18 @@ NO_TRACE = "(no trace)"
 
 
 def learn_templates(messages: DataFrame) -> DataFrame:
-    """The `template` of each distinct `message`. Words with digits always count as values."""
-    words = messages.distinct().selectExpr("message", r"split(trim(message), r'\s+') AS words")
-    placed = materialize(
-        words.selectExpr(
-            "message",
-            "words[0] AS opening",
-            "size(words) AS length",
-            "posexplode(words) AS (place, word)",
-        )
-    )
-    slot = ["opening", "length", "place", "word"]
+    """The `digest` and `template` of each distinct `message`. Words with digits always count as values."""
+    lines = messages.distinct().selectExpr(f"{_digest('message')} AS digest", r"split(trim(message), r'\s+') AS words")
+    lines = bind(lines, "family", "xxhash64(words[0], size(words))")
+    placed = materialize(lines.selectExpr("digest", "family", "posexplode(words) AS (place, word)"))
+    slot = ["family", "place", "word"]
     counted = lookup(placed, placed.groupBy(*slot).count(), slot, "inner")
     # One group per message, so a group is as long as one line.
-    lines = counted.groupBy("message").agg(
-        F.expr("sort_array(collect_list(struct(place, word, count))) AS words")
-    )
-    typical = "sort_array(words.count)[size(words) DIV 2]"
+    lines = counted.groupBy("digest").agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS words"))
+    lines = bind(lines, "typical", "sort_array(words.count)[size(words) DIV 2]")
     is_value = "w.place > 0 AND (2 * w.count <= typical OR w.word RLIKE '[0-9]')"
-    return lines.selectExpr("*", f"{typical} AS typical").selectExpr(
-        "message", f"array_join(transform(words, w -> IF({is_value}, '{WILDCARD}', w.word)), ' ') AS template"
+    return lines.selectExpr(
+        "digest", f"array_join(transform(words, w -> IF({is_value}, '{WILDCARD}', w.word)), ' ') AS template"
     )
 
 
@@ -61,9 +54,10 @@ def assign_failure_kinds(probes: DataFrame) -> DataFrame:
         .distinct()
     )
     templates = Measured.of(learn_templates(sightings.selectExpr("explode(array(message, cause)) AS message")))
-    labelled = lookup(sightings, templates.renamed("message", "message_template"), ["message"])
-    labelled = lookup(labelled, templates.renamed("cause", "cause_template"), ["cause"])
-    return labelled.selectExpr("xxhash64(message_template, cause_template) AS kind_id", "*")
+    for line in ("message", "cause"):
+        keyed = sightings.selectExpr("*", f"{_digest(line)} AS digest")
+        sightings = lookup(keyed, templates.renamed("digest", f"{line}_template"), ["digest"]).drop("digest")
+    return sightings.selectExpr("xxhash64(message_template, cause_template) AS kind_id", "*")
 
 
 def summarize_failure_kinds(assigned: DataFrame) -> DataFrame:
@@ -75,3 +69,8 @@ def summarize_failure_kinds(assigned: DataFrame) -> DataFrame:
         F.expr("max(ts) AS last_seen"),
         F.expr("max(struct(ts, message)).message AS latest_message"),
     )
+
+
+def _digest(line: str) -> str:
+    """SQL: what stands for a line beside each of its words, where a long line would multiply."""
+    return f"unhex(sha1({line}))"

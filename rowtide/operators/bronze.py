@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import epoch_micros, hour_name, plausible
+from rowtide.functions.documents import quote
+from rowtide.functions.times import first_millisecond, hour_name, plausible
 from rowtide.operators.changes import positioned_changes, with_log_position
 from rowtide.operators.events import IS_ROW_CHANGE, LSN, TIMES, accepted_events
 from rowtide.operators.skew import Measured, first_per_key, lookup
@@ -50,7 +51,7 @@ def trim_history(bronze: DataFrame, cutoff: datetime) -> DataFrame:
 
     A baseline delete stays as well, or a late, older event could bring the row back.
     """
-    is_old = f"{IS_ROW_CHANGE} AND commit_ms < {-(-epoch_micros(cutoff) // 1000)}L"
+    is_old = f"{IS_ROW_CHANGE} AND commit_ms < {first_millisecond(cutoff)}L"
     rows = with_log_position(bronze).selectExpr(*BRONZE_COLUMNS, f"IF({is_old}, lsn, NULL) AS _old_lsn")
     baselines = rows.where("_old_lsn IS NOT NULL").groupBy("id").agg(F.expr("max(_old_lsn) AS _kept"))
     return (
@@ -82,13 +83,13 @@ def erase_images(bronze: DataFrame, ids: Measured) -> DataFrame:
     """
     flags = Measured(ids.rows.selectExpr("id", "true AS _erase"), ids.count, ids.size)
     was_erased = "coalesce(erased, false)" if "erased" in bronze.columns else "false"
-    columns = {name: name for name in BRONZE_COLUMNS} | {
+    images = {
         name: f"IF(_erase AND {name} IS NOT NULL, to_json(struct(id)), {name})"
         for name in ("before_json", "after_json")
     }
-    bare = "before_json <=> {before_json} AND after_json <=> {after_json}".format(**columns)
+    bare = " AND ".join(f"{name} <=> {image}" for name, image in images.items())
     return lookup(bronze, flags, ["id"]).selectExpr(
-        *(f"{value} AS {name}" for name, value in columns.items()),
+        *(f"{images.get(name, quote(name))} AS {quote(name)}" for name in bronze.drop("erased").columns),
         f"_erase IS NOT NULL OR {was_erased} AS erased",
         f"_erase IS NOT NULL AND NOT ({was_erased} AND {bare}) AS changed",
     )

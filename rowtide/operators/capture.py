@@ -22,7 +22,6 @@ TABLE_COLUMNS = ["db_name", "schema_name", "table_name"]
 # The event code of each kind of log entry; a snapshot row has the code `r`.
 OP_CODES = {"insert": "c", "update": "u", "delete": "d", "truncate": "t"}
 
-_SOURCE = "named_struct('db', db_name, 'schema', schema_name, 'table', table_name, 'lsn', lsn)"
 _TIMES = [
     "unix_millis(commit_ts) AS ts_ms",
     "unix_micros(commit_ts) AS ts_us",
@@ -41,14 +40,14 @@ class TableName(NamedTuple):
 
 def snapshot_changes(rows: DataFrame, table: TableName, taken_at: datetime, lsn: int = 0) -> DataFrame:
     """One `r` change per row, which is how a table's history starts."""
-    named = rows.selectExpr("struct(*) AS after").withColumns(table.as_columns())
-    return named.selectExpr(
-        *TABLE_COLUMNS,
-        f"{lsn}L AS lsn",
-        f"{timestamp_literal(taken_at)} AS commit_ts",
-        "'r' AS op",
-        "IF(false, after, NULL) AS before",
-        "after",
+    images = rows.selectExpr("'r' AS op", "IF(false, struct(*), NULL) AS before", "struct(*) AS after")
+    return as_changes(images, table, taken_at, lsn)
+
+
+def as_changes(images: DataFrame, table: TableName, seen_at: datetime, lsn: int) -> DataFrame:
+    """Place rows with `op`, `before` and `after`, such as those of `diff_tables`, in a table's history."""
+    return images.withColumns(table.as_columns()).selectExpr(
+        *TABLE_COLUMNS, f"{lsn}L AS lsn", f"{timestamp_literal(seen_at)} AS commit_ts", "op", "before", "after"
     )
 
 
@@ -71,12 +70,14 @@ def to_records(
     key: str = "id",
     split_key_changes: bool = False,
     tombstones: bool = True,
+    timed_source: bool = True,
 ) -> DataFrame:
     """Encode routed changes as records with a JSON `msg_key` and `msg_value`, both text.
 
     `seq` numbers the records of one change. A tombstone follows each delete, so that a compacting
     broker can forget the key. With `split_key_changes`, an update that moves a row to another key
-    becomes a delete and an insert; otherwise consumers would keep the old key forever.
+    becomes a delete and an insert; otherwise consumers would keep the old key forever. With
+    `timed_source`, `source` also holds the commit time, which restoring a past state relies on.
     """
     old_key, new_key = f"before.{quote(key)}", f"after.{quote(key)}"
     moved = f"coalesce(op = 'u' AND {old_key} <> {new_key}, false)" if split_key_changes else "false"
@@ -94,7 +95,7 @@ def to_records(
         "commit_ts",
         "IF(moved AND part = 'c', NULL, before) AS before",
         "IF(moved AND part <> 'c', NULL, after) AS after",
-        f"{_SOURCE} AS source",
+        f"{_source(timed_source)} AS source",
         "part AS op",
         *_TIMES,
     )
@@ -113,13 +114,13 @@ def to_records(
     )
 
 
-def changes_to_bronze(changes: DataFrame, key: str = "id") -> DataFrame:
+def changes_to_bronze(changes: DataFrame, key: str = "id", timed_source: bool = True) -> DataFrame:
     """The bronze rows that publishing and ingesting these changes would give, without the detour."""
     return _with_json_times(changes).selectExpr(
         f"CAST(coalesce(after.{quote(key)}, before.{quote(key)}) AS BIGINT) AS id",
         f"{compact_json('before')} AS before_json",
         f"{compact_json('after')} AS after_json",
-        f"{compact_json(_SOURCE)} AS source_json",
+        f"{compact_json(_source(timed_source))} AS source_json",
         "op",
         *_TIMES,
     )
@@ -155,6 +156,11 @@ def with_json_images(changes: DataFrame) -> DataFrame:
     return _with_json_times(changes).selectExpr("*", *images)
 
 
+def _source(timed: bool) -> str:
+    commit_time = ", 'ts_ms', unix_millis(commit_ts)" if timed else ""
+    return f"named_struct('db', db_name, 'schema', schema_name, 'table', table_name, 'lsn', lsn{commit_time})"
+
+
 def _with_json_times(changes: DataFrame) -> DataFrame:
     return changes.withColumns(
         {

@@ -87,8 +87,8 @@ class Measured:
         return self.size <= _broadcast_limit(self.rows.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they were measured to be small enough."""
-        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+        """The rows, marked for the join that suits their size, whatever the optimizer estimates."""
+        return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
 
     def renamed(self, *columns: str) -> Measured:
         return Measured(self.rows.toDF(*columns), self.count, self.size)
@@ -114,7 +114,7 @@ def lookup(
     fan_out = HotKeys.find(rows if keys_from is None else keys_from, on).fan_out()
     # The input partition splits exact copies too, and is the same when a lost task runs again.
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {fan_out}) AS _salt")
-    repeated = measured.rows.selectExpr("*", f"explode(sequence(0, {fan_out} - 1)) AS _salt")
+    repeated = measured.for_join().selectExpr("*", f"explode(sequence(0, {fan_out} - 1)) AS _salt")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.documents import Member, array_length, integer, quote, text, with_members
-from rowtide.functions.times import epoch_micros, epoch_millis, plausible
+from rowtide.functions.times import epoch_millis, first_millisecond, plausible
 from rowtide.operators.capture import TABLE_COLUMNS, TableName
 from rowtide.operators.changes import (
     CHANGE_ORDER,
@@ -122,7 +122,7 @@ def reconcile(
     fields: Mapping[str, Member] = CUSTOMER_FIELDS,
 ) -> DataFrame:
     """The ids on which an export and the state replayed from bronze up to that time disagree."""
-    committed = timed_changes(bronze).where(f"commit_ms < {-(-epoch_micros(exported_at) // 1000)}L")
+    committed = timed_changes(bronze).where(f"commit_ms < {first_millisecond(exported_at)}L")
     last = with_members(last_per_key(committed, ["id"], TIMED_CHANGE_ORDER), "after_json", **fields)
     values = f"struct({', '.join(fields)})"
     replica = last.selectExpr("id", "lsn AS last_lsn", f"IF(op = 'd', NULL, {values}) AS replayed")

@@ -16,7 +16,9 @@ from rowtide.storage.parquet import write_parquet
 from rowtide.storage.scratch import new_folder
 from rowtide.storage.topics import FolderLog
 
-_CUSTOMERS = CaptureSettings(database="sales", table_include_list="public.customers", topic_prefix="sales")
+_CUSTOMERS = CaptureSettings(
+    database="sales", table_include_list="public.customers", topic_prefix="sales", timed_source=False
+)
 
 
 def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def initial_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a bronze history with one snapshot event per row of the older customers export."""
     export = load_table(spark, data_dir, "customers_old")
     changes = capture.snapshot_changes(export, inputs.CUSTOMERS_TABLE, inputs.OLD_EXPORT_TIME)
-    return write_parquet(capture.changes_to_bronze(changes), new_folder(spark, "snapshot"))
+    return write_parquet(capture.changes_to_bronze(changes, timed_source=False), new_folder(spark, "snapshot"))
 
 
 def capture_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def capture_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the log of all tables as wrapped, keyed records, with key changes split in two."""
     changes = capture.logged_changes(load_table(spark, data_dir, "wal_changes")).where("op IS NOT NULL")
-    records = capture.to_records(routing.route_topics(changes), split_key_changes=True)
+    records = capture.to_records(routing.route_topics(changes), split_key_changes=True, timed_source=False)
     return records.select("lsn", "seq", "topic", "msg_key", "msg_value")
 
 

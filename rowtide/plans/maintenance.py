@@ -59,7 +59,7 @@ def rejected_events_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "redrive")
     quarantine, bronze = (VersionedTable(spark, f"{folder}/{name}") for name in ("quarantine", "bronze"))
     quarantine.append(rejected_records(inputs.records(spark, data_dir)))
-    maintenance.redrive_rejects(quarantine, bronze)
+    maintenance.redrive_rejects(quarantine.read(), bronze, quarantine)
     return bronze.read()
 
 

@@ -218,7 +218,8 @@ WITH drift AS MATERIALIZED ({REPLICA_RECONCILIATION}),
     images AS (SELECT id, {written(image("drifted"))} AS row_json FROM drifted)
 SELECT id, CASE WHEN problem = 'extra' THEN row_json END AS before_json,
     CASE WHEN problem <> 'extra' THEN row_json END AS after_json,
-    CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers', 'lsn', coalesce(last_lsn + 1, 0))
+    CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers', 'lsn', coalesce(last_lsn + 1, 0),
+        'ts_ms', 1742083199999)
         AS VARCHAR) AS source_json,
     CASE problem WHEN 'missing' THEN 'c' WHEN 'extra' THEN 'd' ELSE 'u' END AS op,
     epoch_ms(TIMESTAMP '2025-03-15 23:59:59.999') AS ts_ms, ts_ms * 1000 AS ts_us, ts_us * 1000 AS ts_ns

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from rowtide.storage.paths import SharedPath
-from rowtide.storage.scratch import new_folder
+from rowtide.storage.paths import OwnFolder
+from rowtide.storage.scratch import shared_root
 
 
 class Replay:
@@ -19,7 +19,7 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: str, count: int):
         self._rows = rows.selectExpr("*", f"{delivery} AS delivery")
         self._count = count
-        self._folder = SharedPath(rows.sparkSession, new_folder(rows.sparkSession, "replay"))
+        self._folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "replay")
         self.inbox = f"{self._folder}/inbox"
         (self._folder / "inbox").make_folder()
 
@@ -35,6 +35,7 @@ class Replay:
         """Put the next delivery into the inbox at each step, and yield how many have been made.
 
         The first one is made even if it is empty, so that a job always gets to create its outputs.
+        The copy of the rows is removed after the last step.
         """
         waiting = self._folder / "waiting"
         self._rows.write.partitionBy("delivery").parquet(str(waiting))
@@ -45,3 +46,4 @@ class Replay:
             if files.exists():
                 files.publish_as(self._folder / f"inbox/delivery-{number}")
             yield number + 1
+        self._folder.remove()

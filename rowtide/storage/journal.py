@@ -15,7 +15,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._length = 0
         self._newest: dict[str, Any] = {}
 
@@ -45,4 +45,4 @@ class Journal:
         self._length, self._newest = self._length + 1, entry
 
     def _file(self, number: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self._folder}/{number:012d}.json")
+        return SharedPath(self._spark, f"{self.folder}/{number:012d}.json")

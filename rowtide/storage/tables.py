@@ -93,6 +93,8 @@ class VersionedTable:
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Write one folder per value of `column`; each replaces the earlier folder of its value."""
         base = self._journal.newest()
+        if base and self.get_property("partitioned_by") != column:
+            raise ValueError(f"{self.path} is not laid out by {column}")
         # Rebalancing gives a small partition one file and splits a large one across tasks.
         written = self._write(rows.hint("rebalance", column), column)
         names = SharedPath(self.spark, f"{self.path}/{written.folder}").names()
@@ -102,7 +104,8 @@ class VersionedTable:
             for segment in _segments(base)
             if (remaining := set(segment.partitions or []) - fresh)
         ]
-        self._commit(base, [*kept, written._replace(partitions=sorted(fresh))], rows.schema, {})
+        segments = [*kept, written._replace(partitions=sorted(fresh))]
+        self._commit(base, segments, rows.schema, {"partitioned_by": column})
 
     def discard_own_superseded(self, keep_versions: int = 1) -> None:
         """Remove the segments that this object wrote and none of the last few versions lists."""
@@ -141,7 +144,7 @@ class VersionedTable:
     def _commit(
         self, base: dict[str, Any], segments: list[_Segment], schema: StructType, properties: dict
     ) -> None:
-        properties = {**base.get("properties", {}), **properties}
+        properties = {**base.get("properties", {}), "partitioned_by": None, **properties}
         self._journal.add({"segments": segments, "schema": schema.jsonValue(), "properties": properties})
 
 

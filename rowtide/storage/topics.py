@@ -41,6 +41,10 @@ class FolderLog:
     path: str
     partitions: int = DEFAULT_PARTITIONS
 
+    def __post_init__(self) -> None:
+        if not (self.path or "").strip() or self.partitions < 1:
+            raise ValueError("a log needs a folder and at least one partition")
+
     def create(self, spark: SparkSession) -> None:
         """Make the folder if need be, so that consumers can start before the first record."""
         SharedPath(spark, self.path).make_folder()

@@ -116,9 +116,10 @@ def bronze_of(spark, *envelopes):
 
 
 def deliver(folder, rows, schema=RECORDS):
-    """Add a file to a folder that a stream follows."""
+    """Add a file to a folder that a stream follows. It gets a visible name only once it is whole."""
     Path(folder).mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{folder}/{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{folder}/_arriving")
+    Path(folder, "_arriving").rename(f"{folder}/{uuid.uuid4().hex}.parquet")
 
 
 def bag(rows, *columns):
