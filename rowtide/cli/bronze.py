@@ -6,12 +6,22 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from rowtide.cli.options import NEW_OUTPUT, OUTPUT, SOURCE, command, moment, optional, repeated, required, session
+from rowtide.cli.options import (
+    NEW_OUTPUT,
+    OUTPUT,
+    SOURCE,
+    command,
+    moment,
+    optional,
+    repeated,
+    required,
+    session,
+    source,
+)
 from rowtide.jobs import maintenance
 from rowtide.operators.bronze import sample_by_id
 from rowtide.operators.state import rows_as_of
 from rowtide.sources.bronze import read_bronze
-from rowtide.sources.topics import open_source
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.ingest import QUARANTINE_SCHEMA
@@ -49,10 +59,10 @@ def sample(args: Namespace) -> None:
     write_parquet(sample_by_id(_history(args), args.share, args.seed), args.output)
 
 
-@command("backfill", SOURCE, required("--topic", "the table's topic"), BRONZE, OUTPUT)
+@command("backfill", *SOURCE, required("--topic", "the table's topic"), BRONZE, OUTPUT)
 def backfill(args: Namespace) -> None:
     """Append a topic's events that neither bronze nor the output holds to the output."""
-    records = open_source(args.source).read(session(args), [args.topic])
+    records = source(args).read(session(args), [args.topic])
     print(f"added {maintenance.backfill_bronze(args.output, records, args.bronze).count()} events")
 
 
@@ -71,7 +81,11 @@ def redrive(args: Namespace) -> None:
     maintenance.redrive_rejects(rejects, repaired, remaining)
 
 
-@command("erase", required("--table", "the output of the compact command"), required("--audit", "folder for erased ids"))
+@command(
+    "erase",
+    required("--table", "the output of the compact command"),
+    required("--audit", "folder for the erased ids and their row counts"),
+)
 def erase(args: Namespace) -> None:
     """Cut the images of deleted rows down to their key, and print the older folders that must be dropped."""
     spark = session(args)

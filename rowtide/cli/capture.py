@@ -12,9 +12,9 @@ from rowtide.cli.options import KEY, NEW_OUTPUT, command, moment, optional, pair
 from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture
 from rowtide.operators.capture import TableName, as_changes, changes_to_bronze, diff_tables
 from rowtide.operators.events import Envelope
+from rowtide.sinks.topics import open_target
 from rowtide.sources.database import Database
 from rowtide.storage.parquet import write_parquet
-from rowtide.storage.topics import open_target
 
 # Credentials come from the environment, because anyone can read a process's arguments.
 CREDENTIAL_VARIABLES = {"user": "ROWTIDE_DB_USER", "password": "ROWTIDE_DB_PASSWORD"}

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import SparkSession
 
 from rowtide.session import build_session, object_store_settings
+from rowtide.sources.topics import TopicSource, open_source
 from rowtide.streaming.runner import TRIGGER_INTERVAL, Checkpoint
 
 SHOWN_ROWS = 20
@@ -47,7 +48,10 @@ def switch(flag: str, meaning: str) -> Option:
     return optional(flag, meaning, action="store_true")
 
 
-SOURCE = required("--source", "kafka://host:port, or a folder of Parquet records")
+SOURCE = (
+    required("--source", "kafka://host:port, or a folder of Parquet records"),
+    repeated("--source-option", "a reader option as KEY=VALUE, such as maxOffsetsPerTrigger", type=pair),
+)
 OUTPUT = required("--output", "folder to write to")
 NEW_OUTPUT = required("--output", "folder to write to, which must not exist yet")
 KEY = optional("--key", "the integer column that identifies a row (%(default)s)", default="id")
@@ -63,6 +67,10 @@ def session(args: Namespace) -> SparkSession:
     return build_session(args.master, {**store, **dict(args.conf)})
 
 
+def source(args: Namespace) -> TopicSource:
+    return open_source(args.source, **dict(args.source_option))
+
+
 def checkpoint(args: Namespace) -> Checkpoint:
     return Checkpoint(args.checkpoint, args.drain, args.interval)
 

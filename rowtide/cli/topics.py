@@ -15,11 +15,11 @@ from rowtide.cli.options import (
     optional,
     repeated,
     session,
+    source,
     switch,
 )
 from rowtide.operators.events import Envelope
 from rowtide.schemas import POSITION_COLUMNS
-from rowtide.sources.topics import open_source
 from rowtide.streaming.archive import start_archive
 from rowtide.streaming.console import labelled_lines, start_printing, value_lines
 from rowtide.streaming.ingest import INGEST_HOUR, BronzeIngest
@@ -30,7 +30,7 @@ TOPICS = repeated("--topic", "a topic to read, instead of all")
 
 @command(
     "ingest",
-    SOURCE,
+    *SOURCE,
     TOPICS,
     OUTPUT,
     *STREAM,
@@ -46,7 +46,7 @@ def ingest(args: Namespace) -> None:
     if "ingest_hour" in args.partition_by:
         columns.append(INGEST_HOUR)
     job = BronzeIngest(
-        open_source(args.source),
+        source(args),
         args.topic,
         args.output,
         quarantine=args.quarantine or f"{args.output.rstrip('/')}_rejects",
@@ -58,15 +58,15 @@ def ingest(args: Namespace) -> None:
     job.start(session(args), checkpoint(args)).wait()
 
 
-@command("archive", SOURCE, TOPICS, OUTPUT, *STREAM)
+@command("archive", *SOURCE, TOPICS, OUTPUT, *STREAM)
 def archive(args: Namespace) -> None:
     """Append every value of topics, unparsed, to text files."""
-    start_archive(session(args), open_source(args.source), args.topic, args.output, checkpoint(args)).wait()
+    start_archive(session(args), source(args), args.topic, args.output, checkpoint(args)).wait()
 
 
 @command(
     "follow",
-    SOURCE,
+    *SOURCE,
     TOPICS,
     *STREAM,
     switch("--labelled", "show tombstones instead of skipping them"),
@@ -74,14 +74,14 @@ def archive(args: Namespace) -> None:
 )
 def follow(args: Namespace) -> None:
     """Print some records of each batch."""
-    records = open_source(args.source).stream(session(args), args.topic)
+    records = source(args).stream(session(args), args.topic)
     lines = labelled_lines(records) if args.labelled else value_lines(records)
     start_printing(lines, checkpoint(args), lines_per_batch=args.lines).wait()
 
 
-@command("replicate", SOURCE, TOPICS, OUTPUT, *STREAM)
+@command("replicate", *SOURCE, TOPICS, OUTPUT, *STREAM)
 def replicate(args: Namespace) -> None:
     """Keep the latest image of every row of topics in a stored table."""
     spark = session(args)
-    records = open_source(args.source).stream(spark, args.topic)
+    records = source(args).stream(spark, args.topic)
     Replica(spark, args.output).start(records, checkpoint(args)).wait()

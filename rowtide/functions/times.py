@@ -43,7 +43,7 @@ def plausible(epoch_time: str, units_per_ms: int = 1) -> str:
 
 
 def floor_div(value: str, divisor: int) -> str:
-    """Integer division that rounds down, also below zero, and cannot overflow."""
+    """Integer division towards minus infinity, which cannot overflow."""
     return f"(({value}) DIV {divisor} - IF(({value}) % {divisor} < 0, 1, 0))"
 
 

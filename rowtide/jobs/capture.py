@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rowtide.operators.capture import TableName, logged_changes, snapshot_changes, to_records
 from rowtide.operators.events import Envelope
 from rowtide.operators.routing import include_tables, route_topics
+from rowtide.sinks.topics import FolderLog, TopicTarget
 from rowtide.sources.topics import FolderSource
 from rowtide.storage.journal import Journal
-from rowtide.storage.topics import FolderLog, TopicTarget
 from rowtide.streaming.ingest import Balance, BronzeIngest
 from rowtide.streaming.runner import Checkpoint
 

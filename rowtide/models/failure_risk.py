@@ -84,6 +84,7 @@ def score(examples: DataFrame, model_folder: str) -> DataFrame:
 def measure(scored: DataFrame) -> Quality:
     """How well the risks rank and fit the outcomes; None where that cannot be said."""
     labelled = scored.selectExpr("DOUBLE(fails_soon) AS label", "risk")
-    probes, positives, brier = labelled.selectExpr("count(*)", "count_if(label = 1)", "avg(pow(risk - label, 2))").first()
+    totals = labelled.selectExpr("count(*)", "count_if(label = 1)", "avg(pow(risk - label, 2))")
+    probes, positives, brier = totals.first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     return Quality(probes, positives, evaluator.evaluate(labelled) if 0 < positives < probes else None, brier)

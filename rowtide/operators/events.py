@@ -8,6 +8,7 @@ run unchanged on tables and streams.
 from __future__ import annotations
 
 from enum import Enum
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -119,6 +120,12 @@ def row_changes(records: DataFrame, **members: Member) -> DataFrame:
     return events.where(f"{IS_ROW_CHANGE} AND lsn IS NOT NULL")
 
 
+def may_have_op(op: Literal["r", "c", "u", "d"]) -> str:
+    """SQL: a quick test that all events with this `op` pass, so that other records need no parsing."""
+    plain, escaped = f'"{op}"', rf'"\u00{ord(op):x}"'
+    return f"(contains(STRING(msg_value), '{plain}') OR contains(STRING(msg_value), r'{escaped}'))"
+
+
 def _open_envelopes(
     records: DataFrame, envelope: Envelope, key: str, members: dict[str, Member]
 ) -> DataFrame:

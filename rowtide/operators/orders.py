@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.documents import Member, integer, text
 from rowtide.functions.times import HOUR_MS, floor_div, plausible
-from rowtide.operators.events import COMMIT_MS, LOG_ORDER, accepted_events, row_changes
+from rowtide.operators.events import COMMIT_MS, LOG_ORDER, accepted_events, may_have_op, row_changes
 from rowtide.operators.sequences import Sequences, last_before
 from rowtide.operators.skew import first_per_key, last_per_key, lookup
 from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC
@@ -50,7 +50,8 @@ def orders_with_customer_as_of(records: DataFrame, exported_customers: DataFrame
     Orders and customer changes are merged into one sequence per customer, so that no order is ever
     paired with more than the one change it needs. The export stands before all changes.
     """
-    placed = first_per_key(_order_changes(records).where("op = 'c'"), ["order_id"], LOG_ORDER)
+    inserts = _order_changes(records.where(may_have_op("c"))).where("op = 'c'")
+    placed = first_per_key(inserts, ["order_id"], LOG_ORDER)
     orders = placed.select("customer_id", "lsn", "order_id", "total_cents")
 
     edits = row_changes(

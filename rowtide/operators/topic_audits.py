@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.documents import integer, with_members
 from rowtide.functions.text import strict_text
-from rowtide.operators.events import COMMIT_MS, LSN, accepted_events, classify_records
+from rowtide.operators.events import COMMIT_MS, LSN, accepted_events, classify_records, may_have_op
 from rowtide.operators.sequences import Sequences, first_after, last_before, max_before
 from rowtide.operators.skew import last_per_key, lookup
 from rowtide.schemas import POSITION_COLUMNS
@@ -51,8 +51,14 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def unpaired_deletes(records: DataFrame) -> DataFrame:
     """Deletes that the key's next record does not tombstone, and tombstones that follow no delete."""
-    kinds = classify_records(records).selectExpr(
-        *POSITION_COLUMNS, "msg_key", "op <=> 'd' AS is_delete", "msg_value IS NULL AS is_tombstone"
+    suspects = records.selectExpr(
+        *POSITION_COLUMNS,
+        "msg_key",
+        "msg_value IS NULL AS is_tombstone",
+        f"IF({may_have_op('d')}, msg_value, NULL) AS msg_value",
+    )
+    kinds = classify_records(suspects).selectExpr(
+        *POSITION_COLUMNS, "msg_key", "op <=> 'd' AS is_delete", "is_tombstone"
     )
     kinds = kinds.where("msg_key IS NOT NULL OR is_delete OR is_tombstone")
     neighbours = Sequences.of(kinds, ["topic", "partition_no", "msg_key"], ["log_offset"]).scan(

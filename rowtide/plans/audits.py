@@ -13,59 +13,100 @@ from rowtide.storage.scratch import new_folder
 
 
 def topic_record_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record as tombstone, wrapped, flat or rejected."""
+    """Account for every record as tombstone, wrapped, flat or rejected.
+
+    Returns one row per partition. Flat events on a topic that is ingested as wrapped would be stored as
+    nulls without any error, and this is where they show.
+    """
     return topic_audits.record_census(inputs.records(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets that are missing from each partition."""
+    """Find the ranges of offsets that are missing from each partition.
+
+    A gap means that records were lost or compacted away. The times of its two neighbours tell when.
+    """
     return topic_audits.offset_gaps(load_table(spark, data_dir, "topic_records"))
 
 
 def tombstone_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find deletes that no tombstone follows, and tombstones that follow no delete."""
+    """Find deletes that no tombstone follows, and tombstones that follow no delete.
+
+    Without its tombstone a deleted key stays on a compacted topic forever, and a lone tombstone points
+    to a lost delete.
+    """
     return topic_audits.unpaired_deletes(inputs.records(spark, data_dir))
 
 
 def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events with a wrong key or partition, which breaks ordering and compaction."""
+    """Find events with a wrong key or partition, which breaks ordering and compaction.
+
+    A row's right partition is the one that most of its events use. Returns one row per faulty event,
+    with the first problem found.
+    """
     return topic_audits.misplaced_events(inputs.records(spark, data_dir))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that arrived after a newer change of the same row."""
+    """List the events that arrived after a newer change of the same row.
+
+    A consumer that trusts the last arrival would store stale data for these. `is_repeat` tells harmless
+    re-sends from events that were really late.
+    """
     return topic_audits.out_of_order_events(inputs.records(spark, data_dir))
 
 
 def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lost events from impossible sequences and before images that do not match."""
+    """Detect lost events from impossible sequences and before images that do not match.
+
+    Returns each change that cannot follow its row's previous one, such as an update of a deleted row.
+    """
     return bronze_audits.sequence_faults(inputs.bronze(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when source columns appeared, vanished or changed type."""
+    """Show when source columns appeared, vanished or changed type.
+
+    Capture sends no events for schema changes, so the images are the only trace. Returns one row per
+    member name and JSON type.
+    """
     return bronze_audits.schema_drift(inputs.bronze(spark, data_dir))
 
 
 def bronze_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run data tests over bronze, store the rows that fail, and sum them up per test."""
+    """Run data tests over bronze, store the rows that fail, and sum them up per test.
+
+    Ingest accepts any well-formed event, so unknown operations, missing positions and impossible times
+    are caught here.
+    """
     bronze = load_table(spark, data_dir, "bronze_history")
     failures = write_parquet(bronze_audits.failing_rows(bronze), new_folder(spark, "failures"))
     return bronze_audits.summarize_failures(failures, bronze.count())
 
 
 def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids on which the state replayed from bronze and the older export disagree."""
+    """List the ids on which the state replayed from bronze and the older export disagree.
+
+    Drift comes from lost events and from edits that bypassed the log. Each id is missing, extra or
+    different, with the columns that differ.
+    """
     export = load_table(spark, data_dir, "customers_old")
     return state.reconcile(inputs.bronze(spark, data_dir), export, inputs.OLD_EXPORT_TIME)
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List existing orders whose customer is missing or was deleted."""
+    """List existing orders whose customer is missing or was deleted.
+
+    The source enforces its foreign keys, but two topics that are replicated apart do not.
+    """
     export = load_table(spark, data_dir, "customers_old")
     return orders.orphan_orders(inputs.records(spark, data_dir), export)
 
 
 def unusual_change_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each customer's day for runaway writers, odd edits and extreme balance jumps."""
+    """Score each customer's day for runaway writers, odd edits and extreme balance jumps.
+
+    What is normal is learned from the history itself. Returns the evidence, a score per signal, and a
+    `finding` for the days that stand out.
+    """
     return score_customer_days(inputs.bronze(spark, data_dir))

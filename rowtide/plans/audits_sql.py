@@ -39,8 +39,10 @@ WITH {EVENTS},
             WHEN reason IS NULL AND {text("env", "op")} = 'd' THEN 'delete' ELSE 'other' END AS kind
         FROM judged)
 SELECT {POSITION},
-    CASE WHEN kind = 'delete' AND (msg_key IS NULL OR lead(kind) OVER w IS DISTINCT FROM 'tombstone') THEN 'missing_tombstone'
-        WHEN kind = 'tombstone' AND (msg_key IS NULL OR lag(kind) OVER w IS DISTINCT FROM 'delete') THEN 'orphan_tombstone'
+    CASE WHEN kind = 'delete' AND (msg_key IS NULL OR lead(kind) OVER w IS DISTINCT FROM 'tombstone')
+        THEN 'missing_tombstone'
+        WHEN kind = 'tombstone' AND (msg_key IS NULL OR lag(kind) OVER w IS DISTINCT FROM 'delete')
+            THEN 'orphan_tombstone'
     END AS problem
 FROM kinds WINDOW w AS (PARTITION BY topic, partition_no, msg_key ORDER BY log_offset) QUALIFY problem IS NOT NULL"""
 
@@ -49,9 +51,11 @@ WITH {EVENTS},
     key_texts AS MATERIALIZED (SELECT *, try(decode(msg_key)) AS key_text FROM events WHERE id IS NOT NULL),
     key_docs AS MATERIALIZED (SELECT *, {document("key_text")} AS key_doc FROM key_texts),
     usage AS (SELECT topic, id, partition_no, count(*) AS uses FROM key_docs GROUP BY ALL),
-    homes AS (SELECT topic, id, first(partition_no ORDER BY uses DESC, partition_no) AS home_partition FROM usage GROUP BY ALL)
+    homes AS (SELECT topic, id, first(partition_no ORDER BY uses DESC, partition_no) AS home_partition
+        FROM usage GROUP BY ALL)
 SELECT {POSITION}, id, {integer("key_doc", "id")} AS key_id, home_partition,
-    CASE WHEN msg_key IS NULL THEN 'null_key' WHEN key_id IS NULL THEN 'unreadable_key' WHEN key_id <> id THEN 'wrong_key'
+    CASE WHEN msg_key IS NULL THEN 'null_key' WHEN key_id IS NULL THEN 'unreadable_key' WHEN key_id <> id
+        THEN 'wrong_key'
         WHEN partition_no <> home_partition THEN 'stray_partition' END AS problem
 FROM key_docs JOIN homes USING (topic, id) WHERE problem IS NOT NULL"""
 
@@ -61,14 +65,16 @@ SELECT {POSITION}, id, lsn, max(lsn) OVER forerunners AS newest_lsn,
     log_offset > min(log_offset) OVER (PARTITION BY topic, partition_no, id, lsn) AS is_repeat,
     try_cast(max(commit_ms::HUGEINT) OVER forerunners - commit_ms AS BIGINT) AS behind_ms
 FROM events WHERE id IS NOT NULL AND lsn IS NOT NULL
-WINDOW forerunners AS (PARTITION BY topic, partition_no, id ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW forerunners AS (PARTITION BY topic, partition_no,
+    id ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY lsn < newest_lsn"""
 
 CHANGE_SEQUENCE_AUDIT = f"""
 WITH {HISTORY},
     kept AS (
         SELECT * FROM history WHERE {IS_CHANGE}
-        QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY op DESC, after_json DESC NULLS LAST, before_json DESC NULLS LAST) = 1),
+        QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY op DESC, after_json DESC NULLS LAST,
+            before_json DESC NULLS LAST) = 1),
     compared AS (
         SELECT id, lsn, op, lag(lsn) OVER w AS previous_lsn, lag(op) OVER w AS previous_op,
             {integer("before_doc", "updated_at")} <> lag({integer("after_doc", "updated_at")}) OVER w AS mismatch
@@ -82,11 +88,13 @@ FROM compared WHERE problem IS NOT NULL"""
 SCHEMA_DRIFT_REPORT = f"""
 WITH {HISTORY},
     images AS (SELECT lsn, after_doc FROM history WHERE {kind("after_doc")} = 'OBJECT'),
-    members AS (SELECT lsn, unnest(json_keys(after_doc)) AS field_name, unnest(json_type(after_doc, '$.*')) AS found FROM images)
+    members AS (SELECT lsn, unnest(json_keys(after_doc)) AS field_name,
+        unnest(json_type(after_doc, '$.*')) AS found FROM images)
 SELECT field_name,
     CASE WHEN found = 'VARCHAR' THEN 'string' WHEN found IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(found) END AS json_type,
-    count(*) AS row_count, min(lsn) AS first_lsn, max(lsn) AS last_lsn, count(*) / (SELECT count(*) FROM images) AS share
+    count(*) AS row_count, min(lsn) AS first_lsn, max(lsn) AS last_lsn,
+        count(*) / (SELECT count(*) FROM images) AS share
 FROM members GROUP BY 1, 2"""
 
 BRONZE_QUALITY_TESTS = f"""
@@ -97,7 +105,8 @@ WITH {HISTORY},
                 AND coalesce(before_json, after_json, source_json, op) IS NULL) AS all_null,
             count(*) - count(id) AS null_id,
             count(*) FILTER (coalesce(op, '') NOT IN ('r', 'c', 'u', 'd')) AS unknown_op,
-            count(*) FILTER (op IN ('r', 'c', 'u') AND after_json IS NULL OR op = 'd' AND before_json IS NULL) AS missing_image,
+            count(*) FILTER (op IN ('r', 'c', 'u') AND after_json IS NULL OR op = 'd'
+                AND before_json IS NULL) AS missing_image,
             count(*) - count(lsn) AS missing_lsn,
             count(*) FILTER ({floored("ts_us", 1000)} <> ts_ms OR {floored("ts_ns", 1000)} <> ts_us) AS times_disagree,
             count(*) FILTER (ts_ms < commit_ms) AS negative_lag,
@@ -115,8 +124,10 @@ _UNEQUAL = ", ".join(
 REPLICA_RECONCILIATION = f"""
 WITH {TIMED_CHANGES},
     replica AS (
-        SELECT id, lsn, op, {texts("after_doc", *_TEXT_FIELDS)}, {integer("after_doc", "balance_cents")} AS balance_cents
-        FROM changes WHERE commit_ms < epoch_ms(TIMESTAMP '2025-03-16') QUALIFY place = max(place) OVER (PARTITION BY id)),
+        SELECT id, lsn, op, {texts("after_doc", *_TEXT_FIELDS)},
+            {integer("after_doc", "balance_cents")} AS balance_cents
+        FROM changes WHERE commit_ms < epoch_ms(TIMESTAMP '2025-03-16')
+            QUALIFY place = max(place) OVER (PARTITION BY id)),
     compared AS (
         SELECT coalesce(replica.id, exported.id) AS id, coalesce(op <> 'd', false) AS replayed,
             exported.id IS NOT NULL AS in_export, concat_ws(',', {_UNEQUAL}) AS unequal, lsn

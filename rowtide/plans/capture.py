@@ -11,10 +11,10 @@ from rowtide.operators import capture, routing, transactions
 from rowtide.operators.events import Envelope
 from rowtide.plans import inputs
 from rowtide.schemas import POSITION_COLUMNS
+from rowtide.sinks.topics import FolderLog
 from rowtide.sources.tables import load_table
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.scratch import new_folder
-from rowtide.storage.topics import FolderLog
 
 _CUSTOMERS = CaptureSettings(
     database="sales", table_include_list="public.customers", topic_prefix="sales", timed_source=False
@@ -22,7 +22,11 @@ _CUSTOMERS = CaptureSettings(
 
 
 def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the customers table, follow its log, and publish both to a partitioned topic."""
+    """Snapshot the customers table, follow its log, and publish both to a partitioned topic.
+
+    Returns the records as read back. Each key stays in one partition, in log order, and a tombstone
+    follows each delete.
+    """
     folder = new_folder(spark, "capture")
     topic = FolderLog(f"{folder}/topic")
     run_capture(_CUSTOMERS, _source_database(spark, data_dir), topic, f"{folder}/progress")
@@ -32,7 +36,10 @@ def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system: table and database log, through the change topic, into bronze."""
+    """Run the whole system: table and database log, through the change topic, into bronze.
+
+    Returns bronze, after checking that every published record is either in it or a tombstone.
+    """
     settings = replace(_CUSTOMERS, envelope=Envelope.WRAPPED)
     source = _source_database(spark, data_dir)
     bronze, _ = run_capture_and_ingest(settings, source, new_folder(spark, "system"))
@@ -40,40 +47,63 @@ def capture_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def initial_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a bronze history with one snapshot event per row of the older customers export."""
+    """Start a bronze history with one snapshot event per row of the older customers export.
+
+    A log only tells of rows that change; the snapshot gives all others a first event.
+    """
     export = load_table(spark, data_dir, "customers_old")
     changes = capture.snapshot_changes(export, inputs.CUSTOMERS_TABLE, inputs.OLD_EXPORT_TIME)
     return write_parquet(capture.changes_to_bronze(changes, timed_source=False), new_folder(spark, "snapshot"))
 
 
 def capture_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture inserts, updates and deletes by comparing the two customers exports."""
+    """Capture inserts, updates and deletes by comparing the two customers exports.
+
+    This serves databases whose log cannot be read, but sees only net changes. Returns one row per id
+    that differs, with both images and the changed columns.
+    """
     old, new = (load_table(spark, data_dir, name) for name in ("customers_old", "customers_new"))
     changes = capture.with_json_images(capture.diff_tables(old, new))
     return changes.select("id", "op", "before_json", "after_json", "changed_columns")
 
 
 def route_changes_by_connector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each connector's include list to the log, and name the topic of each kept change."""
+    """Apply each connector's include list to the log, and name the topic of each kept change.
+
+    Returns one row per connector and log position. Entries must match a table exactly, so a change may
+    go to several connectors or to none.
+    """
     log = load_table(spark, data_dir, "wal_changes")
     return routing.route_by_connector(log, load_table(spark, data_dir, "connectors"))
 
 
 def capture_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logged tables that no connector captures, or that two publish to the same topic."""
+    """Find logged tables that no connector captures, or that two publish to the same topic.
+
+    Neither fault makes a connector fail, so no health check shows it. Returns one row per logged table,
+    with a finding.
+    """
     log = load_table(spark, data_dir, "wal_changes")
     return routing.capture_coverage(log, load_table(spark, data_dir, "connectors"))
 
 
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the log of all tables as wrapped, keyed records, with key changes split in two."""
+    """Encode the log of all tables as wrapped, keyed records, with key changes split in two.
+
+    An update that moves a row to another id becomes a delete, a tombstone and an insert; otherwise
+    consumers would keep the old row. `seq` numbers the records of a change.
+    """
     changes = capture.logged_changes(load_table(spark, data_dir, "wal_changes")).where("op IS NOT NULL")
     records = capture.to_records(routing.route_topics(changes), split_key_changes=True, timed_source=False)
     return records.select("lsn", "seq", "topic", "msg_key", "msg_value")
 
 
 def topic_append_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the log to a stored copy of the topics, continuing each partition's offsets."""
+    """Append the log to a stored copy of the topics, continuing each partition's offsets.
+
+    Returns the position of each new record. Existing gaps stay as they are, since consumers may already
+    have passed them.
+    """
     topics = FolderLog(new_folder(spark, "topics"))
     write_parquet(load_table(spark, data_dir, "topic_records"), f"{topics.path}/retained")
     changes = capture.logged_changes(load_table(spark, data_dir, "wal_changes"))
@@ -83,12 +113,20 @@ def topic_append_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble transactions from the log, to find bulk operations and those that span tables."""
+    """Reassemble transactions from the log, to find bulk operations and those that span tables.
+
+    Returns one row per transaction: its extent in the log, its changes by kind, and how many tables and
+    rows it touched.
+    """
     return transactions.transaction_summary(load_table(spark, data_dir, "wal_changes"))
 
 
 def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the log into groups of transactions that can be applied to a target in parallel."""
+    """Split the log into groups of transactions that can be applied to a target in parallel.
+
+    Transactions that share a row, or a table that one of them truncates, must keep their order. Returns
+    each transaction's group and its place in that group.
+    """
     return transactions.replay_groups(load_table(spark, data_dir, "wal_changes"))
 
 

@@ -2,7 +2,8 @@
 
 from rowtide.plans.sql_parts import COMPONENTS, TABLE, floored, image, written
 
-_OP = "CASE change_kind WHEN 'insert' THEN 'c' WHEN 'update' THEN 'u' WHEN 'delete' THEN 'd' WHEN 'truncate' THEN 't' END"
+_OP = """CASE change_kind WHEN 'insert' THEN 'c' WHEN 'update' THEN 'u'
+    WHEN 'delete' THEN 'd' WHEN 'truncate' THEN 't' END"""
 _TOPIC = "db_name || '.' || schema_name || '.' || table_name"
 _SOURCE = "json_object('db', db_name, 'schema', schema_name, 'table', table_name, 'lsn', lsn)"
 _MILLIS = f"CAST({floored('micros', 1000)} AS BIGINT)"

@@ -20,49 +20,82 @@ log = logging.getLogger(__name__)
 
 
 def connector_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each probe: the service must answer, then the connector and all its tasks must run."""
+    """Judge each probe: the service must answer, then the connector and all its tasks must run.
+
+    Returns one verdict per probe, with the first fault found. An unreadable answer is a fault like any
+    other.
+    """
     return health.health_check(inputs.probes(spark, data_dir))
 
 
 def connector_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each probe as after registration: the connector and its first task must run."""
+    """Judge each probe as after registration: the connector and its first task must run.
+
+    Only the status document counts. A state that it lacks is `UNKNOWN`, so a connector without tasks is
+    not ready.
+    """
     return health.readiness_check(inputs.probes(spark, data_dir))
 
 
 def connector_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each connector's daily availability and flapping."""
+    """Measure each connector's daily availability and flapping.
+
+    Availability is the share of healthy probes. Flips tell one long outage from many short ones.
+    """
     return outages.daily_availability(inputs.probes(spark, data_dir))
 
 
 def connector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn runs of failing probes into outages with a time to recover."""
+    """Turn runs of failing probes into outages with a time to recover.
+
+    An outage ends at the connector's next healthy probe; one that still lasts has no recovery time.
+    """
     return outages.connector_outages(inputs.probes(spark, data_dir))
 
 
 def service_outages_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages of a whole connector service, and count the connectors that were hit."""
+    """Find outages of a whole connector service, and count the connectors that were hit.
+
+    The probes of all of a cluster's connectors are pooled, which dates an outage more closely than any
+    one of them could.
+    """
     probes = load_table(spark, data_dir, "health_probes")
     return outages.service_outages(probes, load_table(spark, data_dir, "connectors"))
 
 
 def connector_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fleet's status, with connectors that are unregistered, unprobed or stale."""
+    """Show the fleet's status, with connectors that are unregistered, unprobed or stale.
+
+    A connector that is no longer probed would otherwise look healthy forever. It is stale six hours
+    behind the latest probe of any.
+    """
     return outages.status_board(inputs.probes(spark, data_dir), load_table(spark, data_dir, "connectors"))
 
 
 def task_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count failed tasks by the root cause in their stack traces."""
+    """Count failed tasks by the root cause in their stack traces.
+
+    The outer exception is usually just a wrapper, so the innermost `Caused by` line names the cause.
+    """
     return outages.failure_causes(inputs.probes(spark, data_dir))
 
 
 def outage_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each outage of the customers connector by the changes that had to wait."""
+    """Measure each outage of the customers connector by the changes that had to wait.
+
+    An outage at night may hold back nothing. Returns the changes and customers committed during each,
+    and their longest wait.
+    """
     probes = inputs.probes(spark, data_dir)
     return outages.outage_backlog(probes, "sales-main", inputs.bronze(spark, data_dir))
 
 
 def connector_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the probes before 19 March 2025, and score each later healthy probe's risk."""
+    """Learn from the probes before 19 March 2025, and score each later healthy probe's risk.
+
+    The risk is that of a failing probe within six hours. The model is saved, and its measured quality
+    is stored beside it.
+    """
     folder, cutoff = new_folder(spark, "failure_risk"), utc(2025, 3, 19)
     examples = materialize(failure_risk.probe_examples(inputs.probes(spark, data_dir)))
     failure_risk.train(examples, cutoff, f"{folder}/model")
@@ -75,6 +108,10 @@ def connector_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_trace_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the kind of failure of each failed task, and list the kinds with their templates."""
+    """Store the kind of failure of each failed task, and list the kinds with their templates.
+
+    Names and numbers make nearly every trace unique. The templates are learned from the traces, so a
+    new fault forms a kind of its own.
+    """
     assigned = trace_templates.assign_failure_kinds(inputs.probes(spark, data_dir))
     return trace_templates.summarize_failure_kinds(write_parquet(assigned, new_folder(spark, "failure_kinds")))

@@ -10,7 +10,8 @@ SELECT probe_id, connector, service_ok,
         WHEN len(bad_tasks) > 0 THEN 'task' END AS fault,
     CASE WHEN fault = 'task' THEN {integer("bad_tasks[1]", "id")} END AS bad_task_id,
     CASE fault WHEN 'task' THEN {text("bad_tasks[1]", "state")} WHEN 'connector' THEN connector_state END AS bad_state,
-    CASE WHEN NOT service_ok THEN 'service_unavailable' WHEN healthy THEN 'healthy' ELSE 'connector_unhealthy' END AS verdict
+    CASE WHEN NOT service_ok THEN 'service_unavailable' WHEN healthy
+        THEN 'healthy' ELSE 'connector_unhealthy' END AS verdict
 FROM probes"""
 
 CONNECTOR_READINESS_CHECK = f"""

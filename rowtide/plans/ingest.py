@@ -24,7 +24,12 @@ from rowtide.streaming.ingest import BronzeIngest
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the wrapped events of the customers topic into an append-only bronze history."""
+    """Stream the wrapped events of the customers topic into an append-only bronze history.
+
+    The topic forgets records after a week; bronze is the lasting copy that all tables are rebuilt from.
+    Returns one row per accepted record. Malformed ones go to a quarantine, and a flat event lands as
+    nulls.
+    """
     folder, checkpoint = inputs.work_folder(spark, "ingest")
     ingest = BronzeIngest(
         inputs.topic_source(spark, data_dir),
@@ -38,7 +43,11 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest in three runs on one checkpoint; every record lands once, marked with its run."""
+    """Ingest in three runs on one checkpoint; every record lands once, marked with its run.
+
+    The first run gets the records from before 19 March 2025, the second all others, and the third
+    nothing. Rows keep their partition and offset, so a loss or a double would show.
+    """
     folder, checkpoint = inputs.work_folder(spark, "restart")
     delivery = f"IF(record_ts < {timestamp_literal(utc(2025, 3, 19))}, 0, 1)"
     replay = Replay(inputs.records(spark, data_dir, CUSTOMERS_TOPIC), delivery, count=3)
@@ -51,18 +60,30 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_from_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the customers topic into bronze rows, reading every event as flat."""
+    """Turn the customers topic into bronze rows, reading every event as flat.
+
+    This is the form that a connector sends when schemas are switched off. Returns one row per accepted
+    record, with its position; a `payload` member is ignored.
+    """
     records = inputs.records(spark, data_dir, CUSTOMERS_TOPIC)
     return to_bronze(records, "partition_no", "log_offset", envelope=Envelope.FLAT)
 
 
 def bronze_from_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest wrapped and flat events of all topics in one job, into one bronze folder per topic."""
+    """Ingest wrapped and flat events of all topics in one job, into one bronze folder per topic.
+
+    A newly captured table then needs no new job. Returns one row per well-formed event, with its
+    position and the form that it came in.
+    """
     return _ingest_all_topics(spark, data_dir).bronze(spark)
 
 
 def rejected_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed records that ingest set aside, after checking that no record went missing."""
+    """The malformed records that ingest set aside, after checking that no record went missing.
+
+    Returns one row per reject with its position, reason, size and text. The quarantine itself keeps the
+    original bytes, so that a reject can be repaired later.
+    """
     ingest = _ingest_all_topics(spark, data_dir)
     ingest.check_balance(spark)
     return ingest.rejects(spark).selectExpr(
@@ -74,7 +95,11 @@ def rejected_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every value of the customers topic as text, and read the lines back."""
+    """Archive every value of the customers topic as text, and read the lines back.
+
+    Nothing is parsed, so the archive also holds what ingest rejects. A value with line feeds in it
+    gives several lines.
+    """
     folder, checkpoint = inputs.work_folder(spark, "archive")
     source = inputs.topic_source(spark, data_dir)
     start_archive(spark, source, [CUSTOMERS_TOPIC], f"{folder}/archive", checkpoint).wait()
@@ -82,19 +107,31 @@ def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def print_values_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers topic on the console without its tombstones; returns all lines."""
+    """Follow the customers topic on the console without its tombstones; returns all lines.
+
+    This is the quickest check that events flow. Each batch prints a few values at full length, with bad
+    bytes replaced.
+    """
     records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
     return _print(spark, value_lines(records))
 
 
 def print_labelled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers topic on the console with tombstones labelled; returns all lines."""
+    """Follow the customers topic on the console with tombstones labelled; returns all lines.
+
+    An empty value and a tombstone look alike as text, but only the tombstone lets a broker forget the
+    key.
+    """
     records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
     return _print(spark, labelled_lines(records))
 
 
 def independent_consumers_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let three consumers replay the customers topic on their own, and compare their ledgers."""
+    """Let three consumers replay the customers topic on their own, and compare their ledgers.
+
+    Each has its own checkpoint and output, and the third starts late, yet all must read the same
+    records. Returns what each one read and delivered per partition.
+    """
     folder, checkpoint = inputs.work_folder(spark, "consumers")
     records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
     deliveries = {"bronze": _positioned_bronze, "archive": value_lines, "inspect": labelled_lines}
@@ -107,7 +144,11 @@ def independent_consumers_replay(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def resume_from_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over the group `bronze-writer`, and ingest only what it has not read yet."""
+    """Take over the group `bronze-writer`, and ingest only what it has not read yet.
+
+    This replaces a running consumer without a gap or a replay. Partitions for which the group never
+    committed are read from their start.
+    """
     folder, checkpoint = inputs.work_folder(spark, "takeover")
     consumer = Consumer(spark, f"{folder}/bronze", _positioned_bronze)
     consumer.take_over(load_table(spark, data_dir, "consumer_offsets"), "bronze-writer")

@@ -20,34 +20,54 @@ from rowtide.streaming.archive import start_archive
 
 
 def bronze_hourly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay bronze out in one folder per handling hour, and list what each folder holds."""
+    """Lay bronze out in one folder per handling hour, and list what each folder holds.
+
+    Readers of a time range can then skip all other files. Rows without a plausible time go to the
+    folder `unknown`.
+    """
     hourly = VersionedTable(spark, new_folder(spark, "hourly"))
     hourly.replace_partitions(with_hour_folder(load_table(spark, data_dir, "bronze_history")), "hour_folder")
     return list_hour_folders(hourly.read())
 
 
 def bronze_dedupe_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite bronze into few files, without re-sent events and all-null rows."""
+    """Rewrite bronze into few files, without re-sent events and all-null rows.
+
+    Ingest leaves a small file every few seconds, and connectors send events again after a restart.
+    Returns each event's earliest copy and its number of copies.
+    """
     compacted = VersionedTable(spark, new_folder(spark, "compacted"))
     maintenance.compact_bronze(inputs.bronze(spark, data_dir), compacted)
     return compacted.read()
 
 
 def bronze_retention_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire history from before 10 March 2025, but for what later states are rebuilt from."""
+    """Expire history from before 10 March 2025, but for what later states are rebuilt from.
+
+    Each id keeps its last old change as a baseline, even a delete, so that a late event cannot bring
+    the row back. Returns the kept rows.
+    """
     bronze = inputs.bronze(spark, data_dir)
     return maintenance.trim_bronze(bronze, utc(2025, 3, 10), new_folder(spark, "trimmed")).rows
 
 
 def bronze_backfill_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the retained customers topic into a copy of bronze; returns the events it lacked."""
+    """Replay the retained customers topic into a copy of bronze; returns the events it lacked.
+
+    This closes the holes that an ingest outage left. An event is known by its id and log position, so
+    nothing is added twice.
+    """
     folder = new_folder(spark, "backfilled")
     write_parquet(inputs.bronze(spark, data_dir), folder)
     return maintenance.backfill_bronze(folder, inputs.records(spark, data_dir, CUSTOMERS_TOPIC))
 
 
 def archive_replay_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the customers topic as text, then rebuild bronze from the archive alone."""
+    """Archive the customers topic as text, then rebuild bronze from the archive alone.
+
+    This is the way back once the topic has dropped its records. Each line is taken as one value, so an
+    event that spans lines is set aside as rejects.
+    """
     folder, checkpoint = inputs.work_folder(spark, "archive")
     source = inputs.topic_source(spark, data_dir)
     start_archive(spark, source, [CUSTOMERS_TOPIC], f"{folder}/archive", checkpoint).wait()
@@ -55,7 +75,11 @@ def archive_replay_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_events_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair rejects that were sent in Latin-1 or encoded twice, and feed them into bronze."""
+    """Repair rejects that were sent in Latin-1 or encoded twice, and feed them into bronze.
+
+    Returns the repaired events with their position and the name of the repair. Anything that would need
+    guessing stays in quarantine.
+    """
     folder = new_folder(spark, "redrive")
     quarantine, bronze = (VersionedTable(spark, f"{folder}/{name}") for name in ("quarantine", "bronze"))
     quarantine.append(rejected_records(inputs.records(spark, data_dir)))
@@ -64,7 +88,11 @@ def rejected_events_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase deleted customers' images from a copy of bronze, keeping the events themselves."""
+    """Erase deleted customers' images from a copy of bronze, keeping the events themselves.
+
+    A delete at the source leaves personal data in an append-only history. Returns all rows; the images
+    of erased ones hold nothing but the id.
+    """
     folder = new_folder(spark, "erasure")
     bronze, audit = (VersionedTable(spark, f"{folder}/{name}") for name in ("bronze", "audit"))
     bronze.append(inputs.bronze(spark, data_dir))
@@ -73,13 +101,21 @@ def bronze_erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def change_log_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a tenth of the customers with their whole histories, as a log for testing consumers."""
+    """Draw a tenth of the customers with their whole histories, as a log for testing consumers.
+
+    A sample of rows would leave updates without their inserts. The same ids are drawn in every run,
+    also after bronze has grown.
+    """
     sample = sample_by_id(load_table(spark, data_dir, "bronze_history"), share=0.1, seed=42)
     return write_parquet(sample, new_folder(spark, "sample"))
 
 
 def topic_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the topics to the last value of each key, from which a new consumer can start."""
+    """Compact the topics to the last value of each key, from which a new consumer can start.
+
+    Keys whose last record is a tombstone are gone. Values are not parsed, and `superseded` counts the
+    records that a consumer is spared.
+    """
     survivors = latest_by_key(load_table(spark, data_dir, "topic_records"))
     return write_parquet(survivors, new_folder(spark, "compacted_topics")).selectExpr(
         *POSITION_COLUMNS,

@@ -28,7 +28,8 @@ QUALIFY row_number() OVER (copies ORDER BY ts_ms NULLS LAST, ts_us NULLS LAST, t
 
 BRONZE_RETENTION_TRIM = f"""
 WITH {HISTORY},
-    aged AS (SELECT *, coalesce({IS_CHANGE} AND commit_ms < epoch_ms(TIMESTAMP '2025-03-10'), false) AS old FROM history)
+    aged AS (SELECT *, coalesce({IS_CHANGE} AND commit_ms < epoch_ms(TIMESTAMP '2025-03-10'), false) AS old
+        FROM history)
 SELECT {BRONZE}, old AS is_baseline FROM aged QUALIFY NOT old OR lsn = max(lsn) OVER (PARTITION BY id, old)"""
 
 BRONZE_BACKFILL_FROM_TOPIC = f"""

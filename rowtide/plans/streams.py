@@ -36,64 +36,110 @@ _OpenTable = Callable[[SparkSession, str], _LiveTable]
 
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a replica of every keyed table that late and repeated events cannot corrupt."""
+    """Keep a replica of every keyed table that late and repeated events cannot corrupt.
+
+    Returns the latest image of each row that exists. An older event never overwrites a newer one or
+    brings a deleted row back.
+    """
     return _follow_topics(spark, data_dir, Replica)
 
 
 def dedupe_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver each change once, however late its repeats come."""
+    """Deliver each change once, however late its repeats come.
+
+    Connectors deliver at least once, which would double any sum. A repeat is known by its content and
+    log position, not by its offset.
+    """
     return _follow_topics(spark, data_dir, DistinctChanges)
 
 
 def change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each topic's events by operation in five-minute windows of commit time."""
+    """Count each topic's events by operation in five-minute windows of commit time.
+
+    The counts are kept in a stored table, in which a late event corrects its own window.
+    """
     return _follow_topics(spark, data_dir, WindowTable, aggregate=change_counts)
 
 
 def reject_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the share of malformed records in sliding hours, and alert when it is high."""
+    """Watch the share of malformed records in sliding hours, and alert when it is high.
+
+    Ingest carries on past rejects, so a broken producer would go unnoticed. An alert takes at least
+    three rejects and more than 5%.
+    """
     return _follow_topics(spark, data_dir, WindowTable, aggregate=reject_rates)
 
 
 def change_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each key's records into bursts with pauses of at most ten minutes."""
+    """Group each key's records into bursts with pauses of at most ten minutes.
+
+    Long, dense bursts show rows that are rewritten in a loop. A late record can join two bursts into
+    one.
+    """
     return _follow_topics(spark, data_dir, KeyBursts)
 
 
 def topic_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect stretches of more than 30 minutes in which a topic got no record."""
+    """Detect stretches of more than 30 minutes in which a topic got no record.
+
+    Capture can stall while its connector reports that it runs. A late record shortens or removes a
+    silence.
+    """
     return _follow_topics(spark, data_dir, TopicSilences)
 
 
 def approx_hot_keys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys with more than 1% of a topic's records, with bounded state."""
+    """Find the keys with more than 1% of a topic's records, with bounded state.
+
+    All records of a key go to one partition, so such keys overload it. A count is too low by at most an
+    eighth of a percent of the topic.
+    """
     return _follow_topics(spark, data_dir, DominantKeys)
 
 
 def orders_after_customer_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each status change with the customer's orders of the following hour."""
+    """Pair each status change with the customer's orders of the following hour.
+
+    This shows, for example, orders placed just after a suspension. Each pair is emitted once, whichever
+    side arrives first.
+    """
     return _follow_topics(spark, data_dir, OrdersAfterStatusChange, CUSTOMERS_TOPIC, ORDERS_TOPIC)
 
 
 def segment_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep customers and balances per segment up to date, starting from the older export."""
+    """Keep customers and balances per segment up to date, starting from the older export.
+
+    Each batch takes back what its updates and deletes make obsolete, so the summary is never
+    recomputed.
+    """
     export = load_table(spark, data_dir, "customers_old")
     return _follow_topics(spark, data_dir, partial(SegmentBalances, export=export), CUSTOMERS_TOPIC)
 
 
 def typed_table_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a typed customers table, from bronze on, that gains and widens columns as images do."""
+    """Keep a typed customers table, from bronze on, that gains and widens columns as images do.
+
+    Analysts get real columns without anyone tracking the source's schema. A member whose values do not
+    fit one type becomes text, so no value is lost.
+    """
     bronze = inputs.bronze(spark, data_dir)
     return _follow_topics(spark, data_dir, partial(EvolvingTable, bronze=bronze), CUSTOMERS_TOPIC)
 
 
 def connector_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the two-step health check on probes as they arrive, and store one verdict per probe."""
+    """Run the two-step health check on probes as they arrive, and store one verdict per probe.
+
+    The rules are those of the batch check. A probe that is delivered again gets no second verdict.
+    """
     return _follow_probes(spark, data_dir, HealthVerdicts)
 
 
 def health_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per lasting failure of a connector, and resolve it after a steady recovery."""
+    """Raise one alert per lasting failure of a connector, and resolve it after a steady recovery.
+
+    It takes two probes of a kind in a row, so a single blip wakes nobody. Late probes correct the
+    stored alerts.
+    """
     return _follow_probes(spark, data_dir, HealthAlerts)
 
 

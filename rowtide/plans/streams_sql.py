@@ -51,7 +51,8 @@ FROM judged, range(4) quarters(back) WHERE msg_value IS NOT NULL GROUP BY 1, 2""
 CHANGE_BURSTS_STREAM = f"""
 WITH keyed AS (SELECT *, {lenient("msg_key")} AS key_text FROM topic_records WHERE msg_key IS NOT NULL),
     paused AS (
-        SELECT *, epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY topic, key_text ORDER BY record_ts) AS pause
+        SELECT *, epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY topic,
+            key_text ORDER BY record_ts) AS pause
         FROM keyed),
     numbered AS (
         SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY topic, key_text ORDER BY record_ts) AS burst
@@ -62,16 +63,19 @@ FROM numbered GROUP BY topic, key_text, burst"""
 
 TOPIC_SILENCE_STREAM = """
 WITH neighbours AS (
-        SELECT topic, record_ts AS silent_from, lead(record_ts) OVER (PARTITION BY topic ORDER BY record_ts) AS silent_until,
+        SELECT topic, record_ts AS silent_from,
+            lead(record_ts) OVER (PARTITION BY topic ORDER BY record_ts) AS silent_until,
             epoch_us(coalesce(silent_until, max(record_ts) OVER ())) - epoch_us(record_ts) AS silent_us
         FROM (SELECT DISTINCT topic, record_ts FROM topic_records))
-SELECT topic, silent_from, silent_until, silent_us // 1000000 AS silent_seconds FROM neighbours WHERE silent_us > 1800000000"""
+SELECT topic, silent_from, silent_until, silent_us // 1000000 AS silent_seconds FROM neighbours
+    WHERE silent_us > 1800000000"""
 
 ORDERS_AFTER_CUSTOMER_CHANGE_STREAM = f"""
 WITH {EVENTS},
     status_changes AS (
         SELECT DISTINCT id AS customer_id, commit_ms AS changed_ms, {text("after_json", "status")} AS new_status
-        FROM events WHERE {ON_CUSTOMERS} AND op = 'u' AND {text("before_json", "status")} <> {text("after_json", "status")}),
+        FROM events WHERE {ON_CUSTOMERS} AND op = 'u'
+            AND {text("before_json", "status")} <> {text("after_json", "status")}),
     placed AS (
         SELECT DISTINCT id AS order_id, {integer("after_json", "customer_id")} AS customer_id, commit_ms AS ordered_ms
         FROM events WHERE {ON_ORDERS} AND op = 'c' AND id IS NOT NULL)

@@ -17,29 +17,48 @@ from rowtide.storage.tables import VersionedTable
 
 
 def customers_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn bronze into a typed table of the customers that exist now."""
+    """Turn bronze into a typed table of the customers that exist now.
+
+    The last change in log order decides, however late it arrived. A missing or mistyped member becomes
+    null without affecting the others.
+    """
     customers = state.current_customers(inputs.bronze(spark, data_dir))
     return write_parquet(customers, new_folder(spark, "customers"))
 
 
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the customers as they stood at the start of 10 March 2025."""
+    """Restore the customers as they stood at the start of 10 March 2025.
+
+    Commit time counts, not the time at which a change was handled. Returns the last image of each
+    customer who existed then.
+    """
     return state.rows_as_of(inputs.bronze(spark, data_dir), utc(2025, 3, 10))
 
 
 def customers_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a dimension with one version per stretch of unchanged status, segment and country."""
+    """Build a dimension with one version per stretch of unchanged status, segment and country.
+
+    Facts can then be joined to the customer as they were at the time. Each version says whether a
+    change or a delete closed it.
+    """
     versions = history.version_history(inputs.bronze(spark, data_dir))
     return write_parquet(versions, new_folder(spark, "dimension"))
 
 
 def customers_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the existing customers and their balances by status at the end of every day."""
+    """Count the existing customers and their balances by status at the end of every day.
+
+    Days without changes are included, so the result can be charted as it is.
+    """
     return state.daily_census(inputs.bronze(spark, data_dir))
 
 
 def customers_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the customers topic into a stored copy of the older export."""
+    """Merge the customers topic into a stored copy of the older export.
+
+    The greatest log position wins, and readers never see half a merge. `merge_action` says whether a
+    row was kept, updated or inserted.
+    """
     customers = MergedTable(spark, new_folder(spark, "merged"))
     customers.load_export(load_table(spark, data_dir, "customers_old"))
     customers.merge(inputs.records(spark, data_dir, CUSTOMERS_TOPIC))
@@ -47,7 +66,11 @@ def customers_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the version history from bronze, then extend it with the overlapping topic."""
+    """Store the version history from bronze, then extend it with the overlapping topic.
+
+    Returns every image with the range of log positions in which it was current. A late event splits the
+    range that it falls in.
+    """
     versions = VersionedHistory(spark, new_folder(spark, "history"))
     versions.merge_bronze(inputs.bronze(spark, data_dir))
     versions.merge_topic(inputs.records(spark, data_dir, CUSTOMERS_TOPIC))
@@ -55,7 +78,11 @@ def customers_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse each customer's day into one net change, in one delta folder per day."""
+    """Collapse each customer's day into one net change, in one delta folder per day.
+
+    A warehouse that loads once a day needs only the outcome. A customer who was created and deleted
+    within the day has no row.
+    """
     net_changes = state.net_changes_per_day(inputs.bronze(spark, data_dir))
     deltas = VersionedTable(spark, new_folder(spark, "deltas"))
     deltas.replace_partitions(net_changes, "change_day")
@@ -63,7 +90,11 @@ def net_changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_replay_with_truncates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all logged tables from the newer customers export and the database log."""
+    """Rebuild all logged tables from the newer customers export and the database log.
+
+    Deletes, key changes and truncates all take effect. Returns the rows left at the end, with the log
+    position that stored each.
+    """
     exports = {inputs.CUSTOMERS_TABLE: load_table(spark, data_dir, "customers_new")}
     rows = state.replay_log(load_table(spark, data_dir, "wal_changes"), exports)
     return write_parquet(rows, new_folder(spark, "rebuilt")).select(
@@ -72,60 +103,102 @@ def log_replay_with_truncates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which fields each update changed, from what to what."""
+    """List which fields each update changed, from what to what.
+
+    This is the audit trail of a row. No list of fields is needed, so new source columns show up by
+    themselves.
+    """
     return history.field_changes(inputs.bronze(spark, data_dir))
 
 
 def unavailable_notes_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the notes that the database log left out of updates."""
+    """Restore the notes that the database log left out of updates.
+
+    The log writes a placeholder for a long value that an update did not touch. Returns each such change
+    with the last real value, unless a delete lies in between.
+    """
     return history.fill_unavailable(inputs.bronze(spark, data_dir), "notes")
 
 
 def deleted_rows_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover what each deleted customer's row held."""
+    """Recover what each deleted customer's row held.
+
+    A delete event often carries only the key; then the last earlier image stands in. Returns one row
+    per delete, and whether the id was used again.
+    """
     return history.recover_deleted_rows(inputs.bronze(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between statuses, and how long they stay first."""
+    """Count how customers move between statuses, and how long they stay first.
+
+    Returns one row per pair of statuses. Being deleted counts as a status, so churn and returns show
+    too.
+    """
     return history.status_transitions(inputs.bronze(spark, data_dir))
 
 
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each new order to its customer as they were when it was placed."""
+    """Join each new order to its customer as they were when it was placed.
+
+    A join to today's customers would credit old orders to new segments. `found_in` says whether the log
+    or the export gave the answer.
+    """
     export = load_table(spark, data_dir, "customers_old")
     return orders.orders_with_customer_as_of(inputs.records(spark, data_dir), export)
 
 
 def order_lifecycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a fact table with each order's last state and the time it first reached each status."""
+    """Build a fact table with each order's last state and the time it first reached each status.
+
+    The distances between those times are the waits for payment and shipping. A deleted order keeps its
+    last values.
+    """
     facts = orders.order_lifecycles(inputs.records(spark, data_dir))
     return write_parquet(facts, new_folder(spark, "order_facts"))
 
 
 def normalized_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite bronze as a clean change feed in which every update and delete has its before image."""
+    """Rewrite bronze as a clean change feed in which every update and delete has its before image.
+
+    A consumer can keep sums up to date by taking back each before image and adding each after image,
+    with no state per row.
+    """
     feed = corrections.normalize_changes(inputs.bronze(spark, data_dir))
     return write_parquet(feed, new_folder(spark, "changelog"))
 
 
 def customers_rollback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fewest changes that take the customers back to the start of 10 March 2025."""
+    """List the fewest changes that take the customers back to the start of 10 March 2025.
+
+    This undoes a bad release without reloading the table. Rows that are as they were get no change.
+    """
     return corrections.rollback_changes(inputs.bronze(spark, data_dir), utc(2025, 3, 10))
 
 
 def replica_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bronze events that bring a drifted replica in line with the older export."""
+    """Write the bronze events that bring a drifted replica in line with the older export.
+
+    After they are appended, reconciliation finds nothing, and changes that really came later still win.
+    """
     bronze, export = inputs.bronze(spark, data_dir), load_table(spark, data_dir, "customers_old")
     repairs = corrections.repair_events(bronze, export, inputs.CUSTOMERS_TABLE, inputs.OLD_EXPORT_TIME)
     return write_parquet(repairs, new_folder(spark, "repairs"))
 
 
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each retired customer id to the id that its row ended up with."""
+    """Map each retired customer id to the id that its row ended up with.
+
+    References to an old id can then be pointed at the right row. Returns one row per key change, with
+    the number of hops to the end of its chain.
+    """
     return identities.key_change_lineage(inputs.bronze(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link customer ids that ever shared an email address, to find duplicate accounts."""
+    """Link customer ids that ever shared an email address, to find duplicate accounts.
+
+    Links chain to any length. An address that more than 20 ids used is a placeholder and links nobody.
+    Returns each id with its group.
+    """
     return identities.identity_groups(inputs.bronze(spark, data_dir))

@@ -30,8 +30,10 @@ CUSTOMERS_CURRENT_STATE = f"""
 WITH {CHANGES}
 SELECT id, lsn, {texts("after_doc", *_TEXT_FIELDS)}, {integer("after_doc", "balance_cents")} AS balance_cents,
     {text("after_doc", "address.city")} AS city, {text("after_doc", "address.postcode")} AS postcode,
-    CASE WHEN {kind("after_doc", ".tags")} = 'ARRAY' THEN CAST(json_array_length(after_doc, '$.tags') AS INT) END AS tag_count,
-    CASE WHEN {_UPDATED_AT} BETWEEN 0 AND {YEAR_2100_MS * 1000 - 1} THEN make_timestamptz({_UPDATED_AT}) END AS updated_at
+    CASE WHEN {kind("after_doc", ".tags")} = 'ARRAY'
+        THEN CAST(json_array_length(after_doc, '$.tags') AS INT) END AS tag_count,
+    CASE WHEN {_UPDATED_AT} BETWEEN 0 AND {YEAR_2100_MS * 1000 - 1}
+        THEN make_timestamptz({_UPDATED_AT}) END AS updated_at
 FROM changes QUALIFY place = max(place) OVER (PARTITION BY id) AND op <> 'd'"""
 
 CUSTOMERS_AS_OF = f"""
@@ -55,7 +57,8 @@ _DATED = f"dated AS (SELECT *, {day('commit_ms')} AS change_day FROM changes WHE
 
 CUSTOMERS_DAILY_CENSUS = f"""
 WITH {TIMED_CHANGES}, {_DATED},
-    days AS (SELECT min(change_day) + CAST(unnest(range(max(change_day) - min(change_day) + 1)) AS INT) AS census_day FROM dated),
+    days AS (SELECT min(change_day) + CAST(unnest(range(max(change_day) - min(change_day) + 1)) AS INT) AS census_day
+        FROM dated),
     places AS (SELECT census_day, id, max(place) AS place FROM days JOIN dated ON change_day <= census_day GROUP BY ALL)
 SELECT census_day, {text("after_doc", "status")} AS status, count(*) AS customers,
     CAST(sum(coalesce({integer("after_doc", "balance_cents")}, 0)) AS DECIMAL(38, 0)) AS balance_cents
@@ -103,7 +106,8 @@ WITH stores AS (
     last_endings AS (SELECT {TABLE}, id, max(lsn) AS ended FROM endings GROUP BY ALL),
     truncates AS (SELECT {TABLE}, max(lsn) AS emptied FROM wal_changes WHERE change_kind = 'truncate' GROUP BY ALL)
 SELECT {TABLE}, id, stored.full_name, stored.email, stored.status, stored.balance_cents, last_lsn
-FROM (SELECT *, stored.id AS id FROM stores) LEFT JOIN last_endings USING ({TABLE}, id) LEFT JOIN truncates USING ({TABLE})
+FROM (SELECT *, stored.id AS id FROM stores) LEFT JOIN last_endings USING ({TABLE}, id)
+    LEFT JOIN truncates USING ({TABLE})
 WHERE (ended IS NULL OR ended <= last_lsn) AND (emptied IS NULL OR emptied < last_lsn)"""
 
 FIELD_LEVEL_CHANGES = f"""
@@ -111,9 +115,11 @@ WITH {HISTORY},
     updates AS (
         SELECT DISTINCT id, lsn, before_doc, after_doc FROM history
         WHERE op = 'u' AND {IS_CHANGE} AND {kind("before_doc")} = 'OBJECT' AND {kind("after_doc")} = 'OBJECT'),
-    members AS (SELECT *, unnest(list_intersect(json_keys(before_doc), json_keys(after_doc))) AS field_name FROM updates),
+    members AS (SELECT *, unnest(list_intersect(json_keys(before_doc), json_keys(after_doc))) AS field_name
+        FROM updates),
     pointed AS (SELECT *, '/' || replace(replace(field_name, '~', '~0'), '/', '~1') AS pointer FROM members),
-    compared AS (SELECT id, lsn, field_name, before_doc->>pointer AS old_value, after_doc->>pointer AS new_value FROM pointed)
+    compared AS (SELECT id, lsn, field_name, before_doc->>pointer AS old_value, after_doc->>pointer AS new_value
+        FROM pointed)
 SELECT * FROM compared
 WHERE old_value IS DISTINCT FROM new_value AND NOT list_contains([old_value, new_value], '__unavailable_value')"""
 
@@ -125,7 +131,8 @@ WITH {CHANGES},
 SELECT gaps.id, gaps.lsn, coalesce(earlier.op <> 'd', false) AS resolved,
     CASE WHEN earlier.op <> 'd' THEN earlier.notes END AS notes,
     CASE WHEN earlier.op <> 'd' THEN earlier.lsn END AS source_lsn
-FROM gaps ASOF LEFT JOIN (SELECT * FROM marked WHERE NOT is_gap) earlier ON gaps.id = earlier.id AND gaps.place > earlier.place"""
+FROM gaps ASOF LEFT JOIN (SELECT * FROM marked WHERE NOT is_gap) earlier
+    ON gaps.id = earlier.id AND gaps.place > earlier.place"""
 
 DELETED_ROWS_RECOVERY = f"""
 WITH {HISTORY},
@@ -139,18 +146,21 @@ WITH {HISTORY},
                 AND after_json IS NOT NULL ORDER BY stores.lsn DESC, after_json DESC LIMIT 1) AS history_json
         FROM deletes)
 SELECT id, lsn AS delete_lsn, coalesce(event_json, history_json) AS row_json,
-    CASE WHEN event_json IS NOT NULL THEN 'event' WHEN history_json IS NOT NULL THEN 'history' ELSE 'none' END AS recovered_from,
+    CASE WHEN event_json IS NOT NULL THEN 'event' WHEN history_json IS NOT NULL
+        THEN 'history' ELSE 'none' END AS recovered_from,
     came_back
 FROM found"""
 
 STATUS_TRANSITIONS = f"""
 WITH {TIMED_CHANGES},
     states AS (
-        SELECT *, CASE WHEN op = 'd' THEN '(deleted)' ELSE coalesce({text("after_doc", "status")}, '(none)') END AS state
+        SELECT *, CASE WHEN op = 'd'
+            THEN '(deleted)' ELSE coalesce({text("after_doc", "status")}, '(none)') END AS state
         FROM changes),
     stays AS (SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY place)),
     moves AS (
-        SELECT id, state AS from_state, lead(state) OVER w AS to_state, lead(commit_ms::HUGEINT) OVER w - commit_ms AS stay
+        SELECT id, state AS from_state, lead(state) OVER w AS to_state,
+            lead(commit_ms::HUGEINT) OVER w - commit_ms AS stay
         FROM stays WINDOW w AS (PARTITION BY id ORDER BY place))
 SELECT from_state, to_state, count(*) AS transitions, count(DISTINCT id) AS customers, avg(stay) AS mean_stay_ms
 FROM moves WHERE to_state IS NOT NULL GROUP BY ALL"""
@@ -230,9 +240,11 @@ WITH RECURSIVE {HISTORY},
     key_changes AS (
         SELECT lsn, min(id) FILTER (op = 'd') AS old_id, min(id) FILTER (op = 'c') AS new_id
         FROM history WHERE {IS_CHANGE} GROUP BY lsn
-        HAVING count(DISTINCT id) FILTER (op = 'd') = 1 AND count(DISTINCT id) FILTER (op = 'c') = 1 AND old_id <> new_id),
+        HAVING count(DISTINCT id) FILTER (op = 'd') = 1 AND count(DISTINCT id) FILTER (op = 'c') = 1
+            AND old_id <> new_id),
     linked AS MATERIALIZED (
-        SELECT *, (SELECT min(later.lsn) FROM key_changes later WHERE later.old_id = k.new_id AND later.lsn > k.lsn) AS successor
+        SELECT *, (SELECT min(later.lsn) FROM key_changes later
+            WHERE later.old_id = k.new_id AND later.lsn > k.lsn) AS successor
         FROM key_changes k),
     walk AS (
         SELECT lsn, old_id, new_id, new_id AS final_id, 1::BIGINT AS hops, successor FROM linked

@@ -13,37 +13,64 @@ from rowtide.storage.scratch import new_folder
 
 
 def change_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up how much changed per day and operation, with daily and overall totals."""
+    """Sum up how much changed per day and operation, with daily and overall totals.
+
+    Rows, distinct ids and image bytes are what storage and downstream loads are sized by. `grain` names
+    the level of each row.
+    """
     return traffic.volume_rollup(load_table(spark, data_dir, "bronze_history"))
 
 
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long changes take from database commit to capture, hour by hour."""
+    """Measure how long changes take from database commit to capture, hour by hour.
+
+    This is how stale a replica is at best. The percentiles are exact, and a re-sent change counts with
+    its first capture.
+    """
     return traffic.lag_percentiles(inputs.bronze(spark, data_dir))
 
 
 def change_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a topic's traffic surges or collapses."""
+    """Flag the hours in which a topic's traffic surges or collapses.
+
+    A surge suggests a bulk job or a loop, and a collapse a stalled source. An hour is flagged beyond a
+    factor of three from the median of the day before.
+    """
     return traffic.volume_spikes(load_table(spark, data_dir, "topic_records"))
 
 
 def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the next day's changes, hour by hour."""
+    """Forecast the next day's changes, hour by hour.
+
+    The model is a daily rhythm plus a linear trend, and needs two days of history. `residual_rms` says
+    how far off it usually was.
+    """
     return forecast_changes(inputs.bronze(spark, data_dir))
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each consumer group is behind, and what it is about to lose to retention."""
+    """Show how far each consumer group is behind, and what it is about to lose to retention.
+
+    Returns one row per group and partition. Stored records are counted rather than offsets, which have
+    gaps.
+    """
     commits = load_table(spark, data_dir, "consumer_offsets")
     return consumers.group_lag(commits, load_table(spark, data_dir, "topic_records"))
 
 
 def approx_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day, and estimate from them the customers changed per day and week."""
+    """Store a small sketch per day, and estimate from them the customers changed per day and week.
+
+    Distinct counts do not add up across days, but sketches do, so any range can be answered without
+    reading bronze again.
+    """
     sketches = traffic.daily_id_sketches(load_table(spark, data_dir, "bronze_history"))
     return traffic.changed_ids_by_week(write_parquet(sketches, new_folder(spark, "sketches")))
 
 
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of record sizes per topic and day."""
+    """Estimate the distribution of record sizes per topic and day.
+
+    The upper quantiles and the exact maximum show how close events come to a broker's size limit.
+    """
     return traffic.record_size_quantiles(load_table(spark, data_dir, "topic_records"))

@@ -12,7 +12,8 @@ _LIVE = f"live AS (SELECT * FROM history WHERE {IS_CHANGE} AND op <> 'r' AND {in
 
 CAPTURE_LAG_PERCENTILES = f"""
 WITH {HISTORY}, {_LIVE},
-    lags AS (SELECT commit_ms, min(ts_ms) - commit_ms AS lag FROM live WHERE {in_range("ts_ms")} GROUP BY id, lsn, commit_ms),
+    lags AS (SELECT commit_ms, min(ts_ms) - commit_ms AS lag FROM live
+        WHERE {in_range("ts_ms")} GROUP BY id, lsn, commit_ms),
     hours AS (SELECT commit_ms // 3600000 AS hour, list(lag ORDER BY lag) AS sorted FROM lags GROUP BY ALL)
 SELECT {moment("hour * 3600000")} AS commit_hour, len(sorted) AS change_count,
     len([lag FOR lag IN sorted IF lag < 0]) AS negative_lags,
@@ -37,12 +38,15 @@ FROM series"""
 
 CHANGE_VOLUME_FORECAST = f"""
 WITH {HISTORY}, {_LIVE},
-    counts AS (SELECT commit_ms // 3600000 AS hour, count(DISTINCT (id, lsn, commit_ms)) AS found FROM live GROUP BY ALL),
+    counts AS (SELECT commit_ms // 3600000 AS hour, count(DISTINCT (id, lsn, commit_ms)) AS found
+        FROM live GROUP BY ALL),
     series AS (
-        SELECT hour, coalesce(found, 0) AS changes, avg(hour) OVER w AS mean_hour, avg(coalesce(found, 0)) OVER w AS level
+        SELECT hour, coalesce(found, 0) AS changes, avg(hour) OVER w AS mean_hour,
+            avg(coalesce(found, 0)) OVER w AS level
         FROM (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM counts) LEFT JOIN counts USING (hour)
         WINDOW w AS (PARTITION BY hour % 24)),
-    fit AS (SELECT regr_slope(changes - level, hour - mean_hour) AS slope, count(*) AS hours, max(hour) AS last FROM series),
+    fit AS (SELECT regr_slope(changes - level, hour - mean_hour) AS slope, count(*) AS hours, max(hour) AS last
+        FROM series),
     errors AS (SELECT sqrt(avg((changes - level - slope * (hour - mean_hour)) ** 2)) AS residual_rms FROM series, fit)
 SELECT {moment("(hour + 24) * 3600000")} AS hour_start, level + slope * (hour + 24 - mean_hour) AS expected_changes,
     residual_rms, hours AS training_hours
@@ -50,7 +54,8 @@ FROM series, fit, errors WHERE hour > last - 24 AND hours >= 48"""
 
 CONSUMER_GROUP_LAG = """
 WITH positions AS (
-        SELECT group_name, topic, partition_no, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next_offset
+        SELECT group_name, topic, partition_no,
+            first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next_offset
         FROM consumer_offsets GROUP BY ALL),
     followed AS (
         SELECT group_name, topic, partition_no FROM positions
@@ -61,7 +66,8 @@ WITH positions AS (
         SELECT *, log_offset IS NOT NULL AND (next_offset IS NULL OR log_offset >= next_offset) AS unread,
             (SELECT max(epoch_us(record_ts)) FROM topic_records) - epoch_us(record_ts) AS age_us
         FROM followed LEFT JOIN positions USING (group_name, topic, partition_no)
-            LEFT JOIN (SELECT topic, partition_no, log_offset, record_ts FROM topic_records) USING (topic, partition_no))
+            LEFT JOIN (SELECT topic, partition_no, log_offset, record_ts FROM topic_records)
+                USING (topic, partition_no))
 SELECT group_name, topic, partition_no, next_offset, max(log_offset) + 1 AS end_offset,
     count(*) FILTER (unread) AS unread_records, min(record_ts) FILTER (unread) AS oldest_unread_ts,
     count(*) FILTER (unread AND age_us > 144 * 3600 * 1000000::BIGINT) AS at_risk_records

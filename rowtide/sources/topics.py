@@ -30,14 +30,15 @@ class FolderSource:
     """Records in one Parquet file, or in the files below a folder.
 
     `min_partitions` spreads each batch over that many tasks, for batches of few, small files.
+    `options` go to Spark's file stream as they are, for example `maxBytesPerTrigger`.
     """
 
     path: str
     min_partitions: int | None = None
-    max_files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
-        records = stream_folder(spark, self.path, RECORD_SCHEMA, self.max_files_per_batch)
+        records = stream_folder(spark, self.path, RECORD_SCHEMA, **self.options)
         return self._select(records, topics)
 
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +63,7 @@ class KafkaSource:
     servers: str
     group_prefix: str = "rowtide"
     topic_pattern: str = "[^_].*"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.reader_options(spark, topics))
@@ -85,11 +86,11 @@ class KafkaSource:
         }
 
 
-def open_source(location: str) -> TopicSource:
+def open_source(location: str, **options: str) -> TopicSource:
     """`kafka://host:port[,host:port]` names a Kafka cluster; anything else is a path."""
     if location.startswith("kafka://"):
-        return KafkaSource(location.removeprefix("kafka://"))
-    return FolderSource(location)
+        return KafkaSource(location.removeprefix("kafka://"), options=options)
+    return FolderSource(location, options=options)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -104,13 +105,9 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Follow the Parquet files that appear at or below `path`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"

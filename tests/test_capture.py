@@ -15,8 +15,8 @@ from rowtide.operators.capture import (
 )
 from rowtide.operators.events import Envelope
 from rowtide.operators.routing import route_topics
+from rowtide.sinks.topics import FolderLog, open_target, to_kafka_columns
 from rowtide.sources.database import Database
-from rowtide.storage.topics import FolderLog, open_target, to_kafka_columns
 from rowtide.streaming.ingest import Balance
 from tests.builders import CUSTOMERS, LOG, START, bag, column, frame, log_entry
 

@@ -51,7 +51,8 @@ def test_upkeep_of_what_ingest_wrote(spark, rowtide, tmp_path, capsys):
     encoded_twice = json.dumps(compact(event(2, 2))).encode()
     deliver(tmp_path / "topic", [record(0, event(1, 1, name="x")), record(1, event(1, 1, name="x"))])
     deliver(tmp_path / "topic", [record(2, encoded_twice)])
-    rowtide("ingest --source ~/topic --output ~/bronze --checkpoint ~/ingested --drain")
+    rowtide("ingest --source ~/topic --source-option maxFilesPerTrigger=1 --output ~/bronze --checkpoint ~/c --drain")
+    assert (tmp_path / "c/bronze/commits/1").exists()
     deliver(tmp_path / "topic", [record(3, event(1, 3, "d"))])
 
     rowtide("backfill --source ~/topic --topic sales.public.customers --bronze ~/bronze --output ~/filled")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.functions.documents import array_length, integer, text, with_members
-from rowtide.operators.events import Envelope, classify_records, rejected_records, to_bronze
+from rowtide.operators.events import Envelope, classify_records, may_have_op, rejected_records, to_bronze
 from rowtide.operators.records import decode_values, label_records, repair_rejects
 from rowtide.schemas import BRONZE_COLUMNS, CUSTOMERS_TOPIC
 from rowtide.sources.topics import FolderSource
@@ -83,6 +83,11 @@ def test_a_fixed_envelope_reads_the_other_form_as_nulls(spark, envelope, ops):
     assert dict(rows.select("log_offset", "op").collect()) == dict(enumerate(ops))
 
 
+def test_the_quick_test_for_an_op_knows_its_escaped_spelling(spark):
+    records = topic_of(spark, b'{"op":"d"}', b'{"op" : "\\u0064"}', b'{"op":"u","after":{"id":1}}', b"\xff", None)
+    assert column(records.where(may_have_op("d")), "log_offset") == [0, 1]
+
+
 def test_the_key_can_have_any_name(spark):
     assert column(to_bronze(topic_of(spark, b'{"after":{"id":"x","item no":5}}'), key="item no"), "id") == [5]
 

@@ -118,5 +118,6 @@ def test_a_broker_is_read_from_its_earliest_record_in_the_usual_columns(spark):
     assert source == KafkaSource("broker.invalid:9092")
     options = source.reader_options(spark, ["a", "b"])
     assert (options["startingOffsets"], options["subscribe"]) == ("earliest", "a,b")
-    fetched = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    fetched = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
+        timestamp TIMESTAMP, timestampType INT"""
     assert from_kafka_columns(no_rows(spark, fetched)).dtypes == no_rows(spark, RECORD_SCHEMA).dtypes

@@ -26,7 +26,7 @@ DELIVERIES = 3
 # By the name of its expected result: each job's table, its input, and what is done to the input first.
 JOBS = {
     "HEALTH_ALERTS_STREAM": (HealthAlerts, "health_probes", None),
-    "SEGMENT_BALANCES_STREAM": (SegmentBalances, "topic_records", lambda rows: rows.where(rows.topic == CUSTOMERS_TOPIC)),
+    "SEGMENT_BALANCES_STREAM": (SegmentBalances, "topic_records", lambda rows: rows[rows.topic == CUSTOMERS_TOPIC]),
     "ORDERS_AFTER_CUSTOMER_CHANGE_STREAM": (OrdersAfterStatusChange, "topic_records", None),
     "CHANGE_COUNTS_STREAM": (WindowTable, "topic_records", change_counts),
     "REJECT_RATE_STREAM": (WindowTable, "topic_records", reject_rates),
