@@ -48,6 +48,19 @@ def switch(flag: str, meaning: str) -> Option:
     return optional(flag, meaning, action="store_true")
 
 
+def pair(argument: str) -> tuple[str, str]:
+    name, equals, value = argument.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{argument!r} lacks an equals sign")
+    return name, value
+
+
+def moment(argument: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(argument)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 SOURCE = (
     required("--source", "kafka://host:port, or a folder of Parquet records"),
     repeated("--source-option", "a reader option as KEY=VALUE, such as maxOffsetsPerTrigger", type=pair),
@@ -73,16 +86,3 @@ def source(args: Namespace) -> TopicSource:
 
 def checkpoint(args: Namespace) -> Checkpoint:
     return Checkpoint(args.checkpoint, args.drain, args.interval)
-
-
-def pair(argument: str) -> tuple[str, str]:
-    name, equals, value = argument.partition("=")
-    if not equals:
-        raise ArgumentTypeError(f"{argument!r} lacks an equals sign")
-    return name, value
-
-
-def moment(argument: str) -> datetime:
-    """An ISO 8601 time, in UTC unless it names a zone."""
-    parsed = datetime.fromisoformat(argument)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)

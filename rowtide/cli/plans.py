@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import inspect
+import textwrap
 from argparse import Namespace
 
-from rowtide.cli.options import SHOWN_ROWS, command, optional, required, session
+from rowtide.cli.options import SHOWN_ROWS, command, optional, required, session, switch
 from rowtide.plans import all_plans
 
 
-@command("list")
+@command("list", switch("--long", "also say what each one returns, and why"))
 def list_plans(args: Namespace) -> None:
     """List the plans that the run command knows."""
-    for name, plan in sorted(all_plans().items()):
-        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+    plans = sorted(all_plans().items())
+    if args.long:
+        print("\n\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(plan), '    ')}" for name, plan in plans))
+    else:
+        print("\n".join(f"{name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans))
 
 
 @command(

@@ -24,6 +24,7 @@ from rowtide.operators.skew import Measured
 from rowtide.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, POSITION_COLUMNS
 from rowtide.sources.bronze import read_bronze
 from rowtide.storage.parquet import append_parquet, read_parquet, write_parquet
+from rowtide.storage.paths import SharedPath
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.archive import read_archive
@@ -69,7 +70,7 @@ def backfill_bronze(folder: str, records: DataFrame, other_folders: Sequence[str
     if other_folders:
         stored = stored.unionByName(read_bronze(spark, *other_folders))
     missing = materialize(missing_events(stored, records))
-    if not missing.isEmpty():
+    if not (missing.isEmpty() and SharedPath(spark, folder).exists()):
         append_parquet(missing.select(*BRONZE_COLUMNS), folder)
     return missing
 

@@ -10,7 +10,7 @@ from rowtide.functions.documents import Member
 from rowtide.operators.changes import CUSTOMER_FIELDS, changes
 from rowtide.operators.events import LOG_ORDER, row_changes
 from rowtide.operators.history import extend_ranges, ranged_entries
-from rowtide.operators.skew import last_per_key
+from rowtide.operators.skew import last_per_key, split_by_key
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
 
@@ -34,12 +34,15 @@ class MergedTable:
             self._table.replace(export.selectExpr("id", *self._fields, *no_position, *flags))
 
     def merge(self, records: DataFrame) -> None:
+        """Apply the events among topic records. Rows that they do not name are copied as they are."""
         members = {name: member._replace(path=f"after.{member.path}") for name, member in self._fields.items()}
         events = row_changes(records, **members).selectExpr(
             "id", *self._fields, *LOG_ORDER, "op = 'd' AS deleted", "false AS exported"
         )
-        both = self._table.read(or_empty_like=events).unionByName(events)
-        self._table.replace(last_per_key(both, ["id"], LOG_ORDER, "bool_or(exported) AS exported"))
+        load = materialize(last_per_key(events, ["id"], LOG_ORDER))
+        touched, untouched = split_by_key(self._table.read(or_empty_like=load), load, "id")
+        merged = last_per_key(touched.unionByName(load), ["id"], LOG_ORDER, "bool_or(exported) AS exported")
+        self._table.replace(untouched.unionByName(merged))
 
     def read(self) -> DataFrame:
         """The rows that exist. `merge_action` says how each relates to the export."""

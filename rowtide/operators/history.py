@@ -25,7 +25,7 @@ from rowtide.operators.changes import (
     with_log_position,
 )
 from rowtide.operators.sequences import Sequences, first_after, last_before, sum_before
-from rowtide.operators.skew import first_per_key, lookup
+from rowtide.operators.skew import first_per_key, split_by_key
 from rowtide.schemas import UNAVAILABLE_VALUE
 
 
@@ -198,7 +198,5 @@ def ranged_entries(entries: DataFrame) -> DataFrame:
 
 def extend_ranges(history: DataFrame, load: DataFrame) -> DataFrame:
     """`ranged_entries` of a stored history and a new load, recomputing only the ids in the load."""
-    loaded_ids = load.selectExpr("id", "true AS _loaded").distinct()
-    marked = lookup(history, loaded_ids, ["id"])
-    touched = marked.where("_loaded").select(*load.columns).unionByName(load)
-    return marked.where("_loaded IS NULL").drop("_loaded").unionByName(ranged_entries(touched))
+    touched, untouched = split_by_key(history, load, "id")
+    return untouched.unionByName(ranged_entries(touched.select(*load.columns).unionByName(load)))

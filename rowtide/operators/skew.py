@@ -118,6 +118,12 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def split_by_key(rows: DataFrame, load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key occurs in `load`, and the others. A small load shuffles none of them."""
+    marked = lookup(rows, load.selectExpr(key, "true AS _loaded").distinct(), [key])
+    return marked.where("_loaded").select(*rows.columns), marked.where("_loaded IS NULL").select(*rows.columns)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: str) -> DataFrame:
     """Each key's greatest row by the SQL expressions in `order`, nulls least.
 

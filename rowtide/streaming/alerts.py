@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.health import PROBE_ORDER, health_check, probe_outcomes
 from rowtide.operators.outages import alert_changes
 from rowtide.operators.skew import Measured, last_per_key, lookup
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import materialize_observing
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.exactly_once import append_unseen
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
+# A connector's previous probe is looked for this far back first, and only then in all history.
+USUAL_PROBE_GAP = timedelta(days=1)
+
 
 class HealthVerdicts:
     """A stored table with the verdict of every probe, once, however late the probe is repeated."""
@@ -51,24 +56,30 @@ class HealthAlerts:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._outcomes.has_batch(batch_id):
             return
-        arrived = materialize(batch.distinct())
+        arrived, span = materialize_observing(batch.distinct(), first_us="coalesce(min(unix_micros(ts)), 0)")
         if not self._alerts.has_batch(batch_id):
-            self._alerts.replace(self._corrected_alerts(arrived), batch_id=batch_id)
+            self._alerts.replace(self._corrected_alerts(arrived, span["first_us"]), batch_id=batch_id)
         self._outcomes.append(arrived, batch_id=batch_id)
 
-    def _corrected_alerts(self, arrived: DataFrame) -> DataFrame:
+    def _corrected_alerts(self, arrived: DataFrame, first_us: int) -> DataFrame:
         unsettled = "BOOLEAN(NULL) AS alerted"
         if not self._alerts.exists():
             return alert_changes(arrived.selectExpr("*", unsettled))
         starts = Measured.of(arrived.groupBy("connector").agg(F.expr("min(ts) AS replay_from")))
         earlier = lookup(self._outcomes.read(), starts, ["connector"], "inner")
+        recent = earlier.where(f"ts >= timestamp_micros({first_us - USUAL_PROBE_GAP // timedelta(microseconds=1)}L)")
         standing = lookup(self._alerts.read(), starts, ["connector"])
         standing = standing.where("replay_from IS NULL OR ts < replay_from").drop("replay_from")
 
         last_alert = last_per_key(standing, ["connector"], PROBE_ORDER).select("connector", "alert")
-        last_probe = last_per_key(earlier.where("ts < replay_from"), ["connector"], PROBE_ORDER)
+        found = Measured.of(_last_before_replay(recent))
+        last_probe = found.rows if found.count == starts.count else _last_before_replay(earlier)
         settled = last_probe.join(last_alert, "connector", "left").selectExpr(
             *arrived.columns, "alert <=> 'raised' AS alerted"
         )
-        replayed = earlier.where("ts >= replay_from").select(*arrived.columns).union(arrived).distinct()
+        replayed = recent.where("ts >= replay_from").select(*arrived.columns).union(arrived).distinct()
         return alert_changes(settled.union(replayed.selectExpr("*", unsettled))).unionByName(standing)
+
+
+def _last_before_replay(outcomes: DataFrame) -> DataFrame:
+    return last_per_key(outcomes.where("ts < replay_from"), ["connector"], PROBE_ORDER)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import HOUR_MS
 from rowtide.operators.events import LSN, accepted_events
 from rowtide.operators.orders import customer_activity, orders_after_changes
+from rowtide.operators.skew import Measured
 from rowtide.schemas import POSITION_COLUMNS
 from rowtide.storage.scratch import materialize, materialize_observing
 from rowtide.storage.tables import VersionedTable
@@ -25,14 +26,19 @@ def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int, identit
     """Append those of a batch's distinct `rows` whose `identity` the table lacks.
 
     Copies agree in the column `along`, which should roughly follow time: only stored rows within the
-    batch's range of it are read.
+    batch's range of it are read. A small batch filters even those without shuffling them.
     """
     if table.has_batch(batch_id):
         return
-    rows, span = materialize_observing(rows, first=f"min({along})", last=f"max({along})")
-    seen = table.read(or_empty_like=rows).where(F.col(along).between(span["first"], span["last"]))
-    fresh = rows.join(seen.select(identity), identity, "left_anti")
-    table.append(fresh.select(*rows.columns), batch_id=batch_id)
+    if table.exists():
+        rows, span = materialize_observing(rows, first=f"min({along})", last=f"max({along})")
+        seen = table.read().where(F.col(along).between(span["first"], span["last"])).select(identity)
+        arrived = Measured.of(rows.select(identity))
+        if arrived.fits_broadcast():
+            # What is left is no larger than the batch's own identities.
+            seen = F.broadcast(seen.join(arrived.for_join(), identity, "left_semi"))
+        rows = rows.join(seen, identity, "left_anti").select(*rows.columns)
+    table.append(rows, batch_id=batch_id)
 
 
 class DistinctChanges:

@@ -21,9 +21,9 @@ _CHANGE_COLUMNS = ["id", *CHANGE_ORDER]
 class EvolvingTable:
     """One column per image member, typed widely enough for every value that it ever had.
 
-    The image type is committed together with the rows, so a restart goes on with it. A batch that
-    fits the type is an upsert. One that does not rewrites the table from the stored images, so that
-    widening never has to convert a value twice. Members that vanish keep their column.
+    The image type is committed together with the rows, so a restart goes on with it. A batch is an
+    upsert, also if it adds columns, which older files read as null. Only widening a column rewrites the
+    table, from the stored images, so that no value is converted twice. Vanished members keep theirs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bronze: DataFrame | None = None):
@@ -53,10 +53,10 @@ class EvolvingTable:
         arrived = materialize(arrived)
         known = self.image_type()
         needed = widen(known, _image_type(arrived))
-        if needed == known and self._table.exists():
-            self._table.append(_typed(_latest(arrived), known), **properties)
+        if needed.fields[: len(known)] == known.fields:
+            self._table.append(_typed(_latest(arrived), needed), image_type=needed.jsonValue(), **properties)
         else:
-            stored = self._table.read(or_empty_like=arrived).select(*_CHANGE_COLUMNS)
+            stored = self._table.read().select(*_CHANGE_COLUMNS)
             rows = _typed(_latest(stored.union(arrived)), needed)
             self._table.replace(rows, image_type=needed.jsonValue(), **properties)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.plans import streams_sql
-from rowtide.schemas import CUSTOMERS_TOPIC
+from rowtide.schemas import CUSTOMERS_TOPIC, PROBE_SCHEMA
 from rowtide.sources.tables import DECLARED_SCHEMAS, load_table
 from rowtide.sources.topics import FolderSource, stream_folder
 from rowtide.storage.journal import Journal
@@ -18,7 +18,7 @@ from rowtide.streaming.counters import WindowTable, change_counts, reject_rates
 from rowtide.streaming.exactly_once import DistinctChanges, OrdersAfterStatusChange
 from rowtide.streaming.replica import Replica, SegmentBalances
 from rowtide.streaming.runner import Checkpoint
-from tests.builders import column, deliver, record
+from tests.builders import PROBES, bag, column, deliver, probe, record, status
 from tests.expected import compare_with_sql
 
 DELIVERIES = 3
@@ -92,6 +92,16 @@ def test_result_despite_disorder_and_crashes(outcomes, odd_dir, name):
     compare_with_sql(outcomes[name].result(), getattr(streams_sql, name), odd_dir)
 
 
+def test_alerts_span_long_pauses_and_are_withdrawn_by_late_probes(spark, checkpoint, tmp_path):
+    alerts, states, week = HealthAlerts(spark, f"{tmp_path}/alerts"), [], 7 * 24 * 60
+    deliveries = [[(0, None)], [(week, None), (week + 1, status())], [(week + 2, status())], [(5, status())]]
+    for probes in deliveries:
+        deliver(f"{tmp_path}/probes", [probe(minute, body) for minute, body in probes], PROBES)
+        alerts.start(stream_folder(spark, f"{tmp_path}/probes", PROBE_SCHEMA), checkpoint).wait()
+        states.append(sorted(bag(alerts.read(), "probe_id", "alert")))
+    assert states == [[], [(week, "raised")], [(week, "raised"), (week + 2, "resolved")], []]
+
+
 def test_a_late_record_joins_two_bursts(spark, checkpoint, tmp_path):
     bursts, sizes = KeyBursts(spark, f"{tmp_path}/bursts"), []
     for minutes in ([0, 20], [10]):

@@ -26,8 +26,9 @@ def test_columns_follow_the_images_across_restarts(spark, checkpoint, tmp_path):
         table.start(FolderSource(f"{tmp_path}/topic").stream(spark), checkpoint).wait()
         return dict(table.read().dtypes), {row.id: row.asDict(recursive=True) for row in table.read().collect()}
 
-    types, rows = restart_with(event(2, 2, score=2), event(9, 8, "d"))
-    assert types == {"id": "bigint", "lsn": "bigint", "fax": "string", "score": "bigint"}
+    types, rows = restart_with(event(2, 2, score=2, vip=True), event(9, 8, "d"))
+    assert types == {"id": "bigint", "lsn": "bigint", "fax": "string", "score": "bigint", "vip": "boolean"}
+    assert {key: row["vip"] for key, row in rows.items()} == {1: None, 2: True}
 
     types, rows = restart_with(event(3, 3, score=2.5, place={"city": "Ås"}), event(9, 4))
     assert (types["score"], types["place"]) == ("double", "struct<city:string>")
