@@ -37,7 +37,7 @@ def table_name(argument: str) -> TableName:
     required("--log", "the decoded database log, as Parquet"),
     repeated("--export", "a table's snapshot as TABLE=PATH", type=pair),
     optional("--jdbc-url", "where to take the snapshot of tables without an export"),
-    optional("--taken-at", "time of the snapshot (now)", type=moment),
+    optional("--taken-at", "when the exports were taken", type=moment),
     optional("--envelope", "the form of the events", default="flat", choices=["flat", "wrapped"]),
     optional("--max-lsn-span", "publish a backlog in steps of this many log positions", type=int),
     KEY,
@@ -47,6 +47,8 @@ def capture(args: Namespace) -> None:
     settings = CaptureSettings(
         args.database, args.include, args.topic_prefix, Envelope(args.envelope), args.key, args.max_lsn_span
     )
+    if args.export and not args.taken_at:
+        raise ValueError("--export needs --taken-at, or past states could not be restored")
     target = open_target(args.target)
     spark = session(args)
     taken_at = args.taken_at or datetime.now(timezone.utc)

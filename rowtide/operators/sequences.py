@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import HotKeys, Measured, Position
-from rowtide.storage.scratch import materialize_observing
+from rowtide.operators.skew import HotKeys, Measured, Position, lookup
+from rowtide.storage.scratch import materialize, materialize_observing
 
 _WHOLE_KEY = -1
 
@@ -128,6 +128,23 @@ class Sequences:
         return Measured.of(carries).for_join()
 
 
+def number_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Add each row's `number` within its key, from 0, without moving any row; None without rows.
+
+    Numbers follow the partitions of `rows`, and `order` within each, so rows that are partitioned by
+    range are numbered in a global order. This suits few keys with many rows. No key may be null.
+    """
+    # Within a partition these marks are consecutive, so one shift per key and partition is enough.
+    marks = ["spark_partition_id() AS _block", "monotonically_increasing_id() AS _mark"]
+    marked = materialize(rows.sortWithinPartitions(*keys, *order).selectExpr("*", *marks))
+    blocks = marked.groupBy(*keys, "_block").agg(F.expr("count(*) AS size"), F.expr("max(_mark) + 1 AS beyond"))
+    reached = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
+    shifts = Measured.of(blocks.selectExpr(*keys, "_block", f"{reached} - beyond AS _shift"))
+    if not shifts.count:
+        return None
+    return lookup(marked, shifts, [*keys, "_block"]).selectExpr(*rows.columns, "_mark + _shift AS number")
+
+
 def _cuts_reached(position: Sequence[str], cuts: list[Position]) -> str:
     """How many of the sorted `cuts` are at or below `position`, by binary search."""
     if not cuts:

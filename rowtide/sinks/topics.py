@@ -9,12 +9,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.sequences import Sequences, sum_before
+from rowtide.operators.sequences import number_in_place
 from rowtide.operators.skew import Measured, lookup
 from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.parquet import no_rows, write_parquet
 from rowtide.storage.paths import OwnFolder, SharedPath
-from rowtide.storage.scratch import materialize_observing
 
 DEFAULT_PARTITIONS = 3
 
@@ -65,11 +64,14 @@ class FolderLog:
         else:
             ends = _partition_ends(self.read(spark))
         ends = Measured.of(ends)
-        fresh, found = materialize_observing(self._unpublished(records, ends, snapshot), count="count(*)")
-        if not found["count"]:
+        fresh = self._unpublished(records, ends, snapshot)
+        # A snapshot has one record per key and so no order to keep; it is never shuffled.
+        fresh = fresh if snapshot else fresh.repartitionByRange("lsn")
+        numbered = number_in_place(fresh, PARTITION_COLUMNS, ["lsn", "seq", "id"])
+        if numbered is None:
             return
         pending = OwnFolder(spark, self.path, "_pending")
-        written = write_parquet(_with_offsets(fresh, found["count"], snapshot), str(pending))
+        written = write_parquet(_as_stored(numbered, snapshot), str(pending))
         _partition_ends(written, ends.rows).write.parquet(f"{pending}/{_ENDS_FOLDER}")
         number = int(published[-1].removeprefix(_PUBLICATION_PREFIX)) + 1 if published else 1
         pending.publish_as(folder / f"{_PUBLICATION_PREFIX}{number:012d}")
@@ -82,14 +84,12 @@ class FolderLog:
         return lookup(placed, ends, PARTITION_COLUMNS).where(f"NOT coalesce({is_known}, false)")
 
 
-def _with_offsets(records: DataFrame, count: int, snapshot: bool) -> DataFrame:
-    order = ["id"] if snapshot else ["lsn", "seq"]
-    numbered = Sequences.of(records, PARTITION_COLUMNS, order, count).scan(earlier=sum_before("1"))
-    return numbered.rows.selectExpr(
+def _as_stored(numbered: DataFrame, snapshot: bool) -> DataFrame:
+    return numbered.selectExpr(
         "BINARY(msg_key) AS msg_key",
         "BINARY(msg_value) AS msg_value",
         *PARTITION_COLUMNS,
-        "coalesce(last_offset + 1, 0) + earlier AS log_offset",
+        "coalesce(last_offset + 1, 0) + number AS log_offset",
         "record_ts",
         "0 AS ts_type",
         "BIGINT(id) AS id",

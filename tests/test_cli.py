@@ -1,4 +1,4 @@
-"""The commands work on each other's outputs."""
+"""The commands work on each other's outputs. All records are made up, the malformed ones too."""
 
 import json
 

@@ -6,7 +6,7 @@ from tests.builders import PROBES, bag, frame, probe, status
 
 UNHEALTHY = "connector_unhealthy"
 
-# HTTP codes and body, then the verdict, fault, bad task and bad state, and whether it is ready.
+# Made-up HTTP codes and body, then the verdict, fault, bad task and bad state, and whether it is ready.
 CASES = [
     ((200, 200), status("RUNNING", "RUNNING"), ("healthy", None, None, None), True),
     ((302, 600), status("RUNNING"), ("healthy", None, None, None), False),

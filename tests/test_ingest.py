@@ -1,4 +1,7 @@
-"""Ingest, archive and consumers take each record once, whatever happens between their runs."""
+"""Ingest, archive and consumers take each record once, whatever happens between their runs.
+
+All records are made up, and the malformed ones are broken on purpose.
+"""
 
 import time
 from dataclasses import replace

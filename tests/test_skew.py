@@ -6,7 +6,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.sequences import Sequences, first_after, last_before, max_before, sum_after, sum_before
+from rowtide.operators.sequences import (
+    Sequences,
+    first_after,
+    last_before,
+    max_before,
+    number_in_place,
+    sum_after,
+    sum_before,
+)
 from rowtide.operators.skew import HotKeys, first_per_key, last_per_key, lookup
 from tests.builders import bag, physical_plan, session_settings
 
@@ -67,6 +75,13 @@ def test_a_hot_key_is_scanned_in_several_tasks(spark, rows, as_if_large):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_rows_are_numbered_across_partitions_without_a_shuffle(rows, entries):
+    numbered = number_in_place(rows.where("key IS NOT NULL").repartitionByRange(5, "place"), ["key"], ["place"])
+    expected = [(e[1], number) for group in by_key(entries) for number, e in enumerate(group) if e[0] is not None]
+    assert "partitioning(" not in physical_plan(numbered)
+    assert bag(numbered, "place", "number") == dict.fromkeys(expected, 1)
+
+
 def test_only_dominant_keys_count_as_hot(rows, as_if_large):
     hot = HotKeys.find(rows, ["key"])
     assert set(bag(rows.where(hot.is_hot()), "key")) == {(7,), (None,)}
