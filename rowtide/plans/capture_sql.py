@@ -32,6 +32,7 @@ _CAPTURED = f"""{_LOG},
         SELECT {TABLE}, lsn, op, micros, old_row, new_row FROM log
         WHERE {_TOPIC} = 'sales.public.customers' AND op IN ('c', 'u', 'd'))"""
 
+# The order among snapshot records is open. This is the one for an export that is read as one split.
 CAPTURE_TO_TOPIC = f"""
 WITH {_CAPTURED}
 SELECT {_TOPIC} AS topic, {_PARTITION} AS partition_no,

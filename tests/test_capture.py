@@ -18,7 +18,7 @@ from rowtide.operators.routing import route_topics
 from rowtide.sinks.topics import FolderLog, open_target, to_kafka_columns
 from rowtide.sources.database import Database
 from rowtide.streaming.ingest import Balance
-from tests.builders import CUSTOMERS, LOG, START, bag, column, frame, log_entry
+from tests.builders import CUSTOMERS, LOG, START, bag, column, frame, log_entry, session_settings
 
 SETTINGS = CaptureSettings("sales", " public.customers,, public.customers", "shop")
 TABLE = TableName("sales", "public", "customers")
@@ -64,6 +64,21 @@ def test_a_restart_continues_the_log_without_a_second_snapshot(spark, tmp_path):
     assert bag(topic.read(spark), "topic") == {("shop.public.customers",): 6}
 
 
+def test_offsets_have_no_gaps_and_follow_the_log_however_the_input_is_split(spark, tmp_path, as_if_large):
+    entries = [log_entry(lsn, "delete", {"id": 3 if lsn % 2 else lsn}) for lsn in range(200, 0, -1)]
+    source, topic = database(spark, entries, ids=range(100)), FolderLog(f"{tmp_path}/topic")
+    source = replace(source, tables={name: rows.repartition(5) for name, rows in source.tables.items()})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_capture(SETTINGS, source, topic, f"{tmp_path}/progress")
+    records = topic.read(spark).orderBy("log_offset").collect()
+    assert len(records) == 100 + 2 * 200
+    for partition_no in range(topic.partitions):
+        stored = [row for row in records if row.partition_no == partition_no]
+        assert [row.log_offset for row in stored] == list(range(len(stored)))
+        order = [(row.lsn, row.msg_value is None) for row in stored]
+        assert order == sorted(order)
+
+
 def test_lost_progress_doubles_nothing(spark, tmp_path):
     topic = FolderLog(f"{tmp_path}/topic")
     for attempt in range(2):
