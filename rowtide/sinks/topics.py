@@ -9,11 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.sequences import number_in_place
+from rowtide.operators.sequences import Sequences, number_in_place, sum_before
 from rowtide.operators.skew import Measured, lookup
 from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.parquet import no_rows, write_parquet
 from rowtide.storage.paths import OwnFolder, SharedPath
+from rowtide.storage.scratch import materialize_observing
 
 DEFAULT_PARTITIONS = 3
 
@@ -66,8 +67,7 @@ class FolderLog:
         ends = Measured.of(ends)
         fresh = self._unpublished(records, ends, snapshot)
         # A snapshot has one record per key and so no order to keep; it is never shuffled.
-        fresh = fresh if snapshot else fresh.repartitionByRange("lsn")
-        numbered = number_in_place(fresh, PARTITION_COLUMNS, ["lsn", "seq", "id"])
+        numbered = number_in_place(fresh, PARTITION_COLUMNS, ["id"]) if snapshot else _number_in_log_order(fresh)
         if numbered is None:
             return
         pending = OwnFolder(spark, self.path, "_pending")
@@ -84,6 +84,14 @@ class FolderLog:
         return lookup(placed, ends, PARTITION_COLUMNS).where(f"NOT coalesce({is_known}, false)")
 
 
+def _number_in_log_order(records: DataFrame) -> DataFrame | None:
+    """Add each record's `number` within its partition, from 0; None without records."""
+    stored, found = materialize_observing(records, count="count(*)")
+    if not found["count"]:
+        return None
+    return Sequences.of(stored, PARTITION_COLUMNS, ["lsn", "seq"], found["count"]).scan(number=sum_before("1")).rows
+
+
 def _as_stored(numbered: DataFrame, snapshot: bool) -> DataFrame:
     return numbered.selectExpr(
         "BINARY(msg_key) AS msg_key",
