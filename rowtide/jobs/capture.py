@@ -13,6 +13,7 @@ from rowtide.operators.capture import TableName, logged_changes, snapshot_change
 from rowtide.operators.events import Envelope
 from rowtide.operators.routing import include_tables, route_topics
 from rowtide.sinks.topics import FolderLog, TopicTarget
+from rowtide.sources.tables import partitions_for_parsing
 from rowtide.sources.topics import FolderSource
 from rowtide.storage.journal import Journal
 from rowtide.streaming.ingest import Balance, BronzeIngest
@@ -114,8 +115,7 @@ def run_capture_and_ingest(
     topic = FolderLog(f"{folder}/topic")
     run_capture(settings, source, topic, f"{folder}/capture_progress")
     topic.create(spark)
-    ingest = BronzeIngest(
-        FolderSource(topic.path), settings.topics, f"{folder}/bronze", envelope=settings.envelope, key=settings.key
-    )
+    records = FolderSource(topic.path, partitions_for_parsing(spark, topic.path))
+    ingest = BronzeIngest(records, settings.topics, f"{folder}/bronze", envelope=settings.envelope, key=settings.key)
     ingest.start(spark, Checkpoint(f"{folder}/checkpoint", drain=True)).wait()
     return ingest.bronze(spark), ingest.check_balance(spark)
