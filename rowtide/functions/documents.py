@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rowtide.functions.tokens import within_parser_limits
+
 # Where `with_document` puts the parsed value.
 DOCUMENT_ROOT = "$[0]"
 
@@ -93,7 +95,7 @@ def with_document(rows: DataFrame, column: str, name: str) -> DataFrame:
     # JSON allows a repeated member name, and the last one counts. Spark has no per-call option.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({column})"
-    sealed = f"try_parse_json(concat('[', {column}, ',', CAST({seal} AS STRING), ']'))"
+    sealed = f"try_parse_json(concat('[', {within_parser_limits(column)}, ',', CAST({seal} AS STRING), ']'))"
     intact = f"try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}"
     return bind(bind(rows, "_sealed", sealed), name, f"IF({intact}, _sealed, NULL)").drop("_sealed")
 

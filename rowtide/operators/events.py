@@ -11,6 +11,7 @@ from enum import Enum
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.functions.documents import (
     Member,
@@ -24,10 +25,12 @@ from rowtide.functions.documents import (
     with_document,
 )
 from rowtide.functions.text import strict_text
+from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
 from rowtide.schemas import BRONZE_COLUMNS
 
 IMAGES = ("before", "after", "source")
 TIMES = ("ts_ms", "ts_us", "ts_ns")
+TOMBSTONE = "tombstone"
 
 LSN = integer("source.lsn")
 COMMIT_MS = integer("source.ts_ms")
@@ -81,30 +84,17 @@ def accepted_events(
     are not selected. `members` are paths within the envelope, such as `text("after.status")`.
     """
     opened = _open_envelopes(records.where("msg_value IS NOT NULL"), envelope, key, members)
-    as_strings = ", ".join(f"{name} STRING" for name in IMAGES)
-    layout = {
-        Envelope.WRAPPED: f"payload STRUCT<{as_strings}>",
-        Envelope.FLAT: as_strings,
-        Envelope.AUTO: f"payload STRUCT<{as_strings}>, {as_strings}",
-    }[Envelope(envelope)]
-    # Everything is taken from the parsed document here, so that it is not carried any further.
-    accepted = opened.where("reason IS NULL").selectExpr(
-        *map(quote, records.columns),
-        "_wrapped",
-        f"try_cast({_key_value(key)} AS BIGINT) AS id",
-        "try_cast(_event.op AS STRING) AS op",
-        *(f"try_cast(_event.{name} AS BIGINT) AS {name}" for name in TIMES),
-        *(f"{member.of('_event')} AS {quote(name)}" for name, member in members.items()),
-        *(f"{_if_string(name, envelope)} AS _{name}" for name in IMAGES),
-        f"from_json(_text, '{layout}', map('mode', 'PERMISSIVE')) AS _images",
-    )
-    return accepted.selectExpr(
-        *map(quote, records.columns),
-        "IF(_wrapped, 'wrapped', 'flat') AS envelope",
-        "id",
-        *(f"{_image(name, envelope)} AS {name}_json" for name in IMAGES),
-        *map(quote, ["op", *TIMES, *members]),
-    )
+    return _event_columns(opened.where("reason IS NULL"), records.columns, envelope, key, members)
+
+
+def judged_records(records: DataFrame, envelope: Envelope = Envelope.AUTO, key: str = "id") -> DataFrame:
+    """Every record with the columns of `accepted_events`, which hold only if `reason` is null.
+
+    That is `tombstone` or the reason of a reject. One parse so serves all outputs of a job.
+    """
+    opened = _open_envelopes(records, envelope, key, {})
+    opened = opened.withColumn("reason", F.expr(f"IF(msg_value IS NULL, '{TOMBSTONE}', reason)"))
+    return _event_columns(opened, [*records.columns, "reason"], envelope, key, {})
 
 
 def to_bronze(
@@ -150,6 +140,37 @@ def _open_envelopes(
     return bind(opened, "reason", _reason(envelope, key))
 
 
+def _event_columns(
+    opened: DataFrame, kept: list[str], envelope: Envelope, key: str, members: dict[str, Member]
+) -> DataFrame:
+    as_strings = ", ".join(f"{name} STRING" for name in IMAGES)
+    layout = {
+        Envelope.WRAPPED: f"payload STRUCT<{as_strings}>",
+        Envelope.FLAT: as_strings,
+        Envelope.AUTO: f"payload STRUCT<{as_strings}>, {as_strings}",
+    }[Envelope(envelope)]
+    options = f"map('mode', 'PERMISSIVE', 'maxStringLen', '{2**31 - 1}')"
+    # Everything is taken from the parsed document here, so that it is not carried any further.
+    events = opened.selectExpr("*", f"{digits_mark('_text')} AS _mark").selectExpr(
+        *map(quote, kept),
+        "_wrapped",
+        "_mark",
+        f"try_cast({_key_value(key)} AS BIGINT) AS id",
+        "try_cast(_event.op AS STRING) AS op",
+        *(f"try_cast(_event.{name} AS BIGINT) AS {name}" for name in TIMES),
+        *(f"{member.of('_event')} AS {quote(name)}" for name, member in members.items()),
+        *(f"{_if_string(name, envelope)} AS _{name}" for name in IMAGES),
+        f"from_json({quote_long_numbers('_text', '_mark')}, '{layout}', {options}) AS _images",
+    )
+    return events.selectExpr("*", *(f"{_image(name, envelope)} AS _{name}_json" for name in IMAGES)).selectExpr(
+        *map(quote, kept),
+        "IF(_wrapped, 'wrapped', 'flat') AS envelope",
+        "id",
+        *(f"{plain_escapes(f'_{name}_json')} AS {name}_json" for name in IMAGES),
+        *map(quote, ["op", *TIMES, *members]),
+    )
+
+
 def _reason(envelope: Envelope, key: str) -> str:
     def is_no_object(name: str) -> str:
         return f"(_event.{name} IS NULL AND {_raw(name, envelope, 'STRING')} IS NOT NULL)"
@@ -191,7 +212,7 @@ def _if_string(name: str, envelope: Envelope) -> str:
 
 def _image(name: str, envelope: Envelope) -> str:
     compact = _by_envelope(envelope, f"_images.payload.{name}", f"_images.{name}")
-    return plain_escapes(f"coalesce(_{name}, {compact})")
+    return f"coalesce(_{name}, {unquote_long_numbers(compact, '_mark')})"
 
 
 def _image_key(image: str, key: str) -> str:

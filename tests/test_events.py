@@ -108,6 +108,18 @@ def test_long_values_arrive_whole(spark):
     assert column(to_bronze(topic_of(spark, envelope)), "after_json") == [compact(envelope["after"])]
 
 
+def test_values_beyond_the_parsers_limits_land_if_they_are_valid(spark):
+    images = [compact({"id": 1, "notes": "x" * 21_000_000}), '{"id":2,"n":' + "7" * 1100 + "}"]
+    values = [f'{{"after":{image}}}'.encode() for image in (*images, '{"id":3,"n":0' + "7" * 1100 + "}")]
+    assert column(to_bronze(topic_of(spark, *values)), "after_json") == images
+
+
+def test_long_fractions_keep_their_digits(spark):
+    image = r'{"id":1,"a":12345678901234567.89,"b":[1e400,-0.100000000000000001,2.5],"c":"1e400 \"7.1234567890123456"}'
+    value = f'{{"after": {image}, "source": 1.000000000000000001}}'.encode()
+    assert set(bag(to_bronze(topic_of(spark, value)), "after_json", "source_json")) == {(image, "1.000000000000000001")}
+
+
 def test_ingest_is_one_narrow_stage_that_parses_once(spark, odd_dir):
     records = FolderSource(f"{odd_dir}/topic_records.parquet").read(spark, [CUSTOMERS_TOPIC])
     steps = physical_plan(to_bronze(records))
