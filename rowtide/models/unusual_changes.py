@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.documents import with_members
-from rowtide.operators.changes import CUSTOMER_FIELDS, TIMED_CHANGE_ORDER, dated_changes
+from rowtide.operators.changes import CUSTOMER_FIELDS, NARROW_TIMED_ORDER, dated_changes, without_images
 from rowtide.operators.sequences import Sequences, last_before
 from rowtide.operators.skew import lookup
 from rowtide.storage.scratch import materialize_observing
@@ -56,8 +55,8 @@ def score_customer_days(bronze: DataFrame) -> DataFrame:
 
 def _edits(bronze: DataFrame) -> DataFrame:
     """Each live change, compared with the row's previous image; before images are often missing."""
-    images = with_members(dated_changes(bronze).distinct(), "after_json", **CUSTOMER_FIELDS)
-    compared = Sequences.of(images, ["id"], TIMED_CHANGE_ORDER).scan(
+    images = without_images(dated_changes(bronze), **CUSTOMER_FIELDS)
+    compared = Sequences.of(images, ["id"], NARROW_TIMED_ORDER).scan(
         previous=last_before(f"struct(op, {', '.join(CUSTOMER_FIELDS)})")
     )
     differing = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in CUSTOMER_FIELDS)

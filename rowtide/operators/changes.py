@@ -7,8 +7,9 @@ derives state from it orders by the database log position, never by arrival or h
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.documents import integer, text, with_members
+from rowtide.functions.documents import Member, integer, text, with_members
 from rowtide.functions.times import day_of_millis, plausible
 from rowtide.operators.events import IS_ROW_CHANGE
 
@@ -16,6 +17,10 @@ from rowtide.operators.events import IS_ROW_CHANGE
 CHANGE_ORDER = ["lsn", "op", "after_json"]
 TIMED_CHANGE_ORDER = ["lsn", "commit_ms", "op", "after_json"]
 
+# The same orders after `without_images`.
+NARROW_ORDER = ["lsn", "op", "image_no"]
+NARROW_TIMED_ORDER = ["lsn", "commit_ms", "op", "image_no"]
+
 CUSTOMER_FIELDS = {
     "full_name": text("full_name"),
     "email": text("email"),
@@ -55,3 +60,14 @@ def dated_changes(bronze: DataFrame) -> DataFrame:
 def live_changes(bronze: DataFrame) -> DataFrame:
     """The inserts, updates and deletes with a log position and a commit time; no snapshot rows."""
     return positioned_changes(bronze.where("op <> 'r'")).where("commit_ms IS NOT NULL")
+
+
+def without_images(changes: DataFrame, **members: Member) -> DataFrame:
+    """The distinct changes, with some `members` of `after_json` in place of its long text.
+
+    Where changes differ in that text alone, `image_no` keeps their order.
+    """
+    others = changes.drop("after_json").columns
+    tied = changes.groupBy(*others).agg(F.expr("sort_array(collect_set(struct(after_json))).after_json AS images"))
+    numbered = tied.selectExpr(*others, "posexplode(images) AS (image_no, after_json)")
+    return with_members(numbered, "after_json", **members).drop("after_json")

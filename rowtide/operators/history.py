@@ -7,22 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.documents import (
-    bind,
-    is_object,
-    plain_escapes,
-    text,
-    value_at,
-    with_document,
-    with_members,
-)
+from rowtide.functions.documents import bind, is_object, plain_escapes, text, value_at, with_document
+from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
 from rowtide.operators.changes import (
-    CHANGE_ORDER,
-    TIMED_CHANGE_ORDER,
+    NARROW_ORDER,
+    NARROW_TIMED_ORDER,
     changes,
     positioned_changes,
     timed_changes,
     with_log_position,
+    without_images,
 )
 from rowtide.operators.sequences import Sequences, first_after, last_before, sum_before
 from rowtide.operators.skew import first_per_key, split_by_key
@@ -36,11 +30,10 @@ def version_history(
 
     A delete closes a version, and a row that comes back opens a new one.
     """
-    distinct = timed_changes(bronze).distinct()
-    parsed = with_members(distinct, "after_json", **{name: text(name) for name in tracked})
+    parsed = without_images(timed_changes(bronze), **{name: text(name) for name in tracked})
     state = f"struct(op = 'd' AS deleted, {', '.join(tracked)})"
     boundaries = (
-        Sequences.of(parsed, ["id"], TIMED_CHANGE_ORDER)
+        Sequences.of(parsed, ["id"], NARROW_TIMED_ORDER)
         .scan(previous=last_before(state))
         .where(f"op = 'd' OR NOT (previous <=> {state})")
         .scan(closing=first_after("struct(commit_ms, op)"), earlier=sum_before("IF(op = 'd', 0, 1)"))
@@ -57,12 +50,12 @@ def version_history(
 
 def status_transitions(bronze: DataFrame) -> DataFrame:
     """How often rows move from one status to another, and how long they had stayed on average."""
-    parsed = with_members(timed_changes(bronze).distinct(), "after_json", status=text("status"))
+    parsed = without_images(timed_changes(bronze), status=text("status"))
     states = parsed.selectExpr(
-        "id", *TIMED_CHANGE_ORDER, "IF(op = 'd', '(deleted)', coalesce(status, '(none)')) AS to_state"
+        "id", *NARROW_TIMED_ORDER, "IF(op = 'd', '(deleted)', coalesce(status, '(none)')) AS to_state"
     )
     moves = (
-        Sequences.of(states, ["id"], TIMED_CHANGE_ORDER)
+        Sequences.of(states, ["id"], NARROW_TIMED_ORDER)
         .scan(from_state=last_before("to_state"))
         .where("NOT (from_state <=> to_state)")
         .scan(since_ms=last_before("commit_ms"))
@@ -91,13 +84,16 @@ def edited_fields(updates: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns with `field_name`, `old_value` and `new_value`; see `field_changes`."""
     for image in ("before", "after"):
         updates = with_document(updates, f"{image}_json", f"{image}_document")
-        members = f"from_json({image}_json, 'MAP<STRING, STRING>')"
+        updates = bind(updates, f"{image}_mark", digits_mark(f"{image}_json"))
+        members = f"from_json({quote_long_numbers(f'{image}_json', f'{image}_mark')}, 'MAP<STRING, STRING>')"
         updates = bind(updates.where(is_object(f"{image}_document")), f"{image}_members", members)
     # Reversed, so that looking a name up finds its last occurrence.
     listed = updates.selectExpr(
         *keep,
         "before_document",
         "after_document",
+        "before_mark",
+        "after_mark",
         *(
             f"reverse(map_{part}({image}_members)) AS {image}_{part}"
             for image in ("before", "after")
@@ -110,10 +106,7 @@ def edited_fields(updates: DataFrame, *keep: str) -> DataFrame:
         "field_name",
         "before_document",
         "after_document",
-        *(
-            f"{image}_values[array_position({image}_keys, field_name) - 1] AS {image}_value"
-            for image in ("before", "after")
-        ),
+        *(f"{_member_value(image)} AS {image}_value" for image in ("before", "after")),
     ).where("NOT (before_value <=> after_value)")
     return raw.selectExpr(
         *keep,
@@ -126,6 +119,10 @@ def edited_fields(updates: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _member_value(image: str) -> str:
+    return unquote_long_numbers(f"{image}_values[array_position({image}_keys, field_name) - 1]", f"{image}_mark")
+
+
 def _member_text(image: str) -> str:
     """Escapes are respelled in nested JSON only; in a string's content they are just characters."""
     members = value_at(f"{image}_document", data_type="MAP<STRING, VARIANT>")
@@ -139,14 +136,14 @@ def fill_unavailable(bronze: DataFrame, field: str = "notes") -> DataFrame:
 
     A value never carries across a delete; `resolved` is false where there is none to carry.
     """
-    parsed = with_members(changes(bronze).distinct(), "after_json", content=text(field))
+    parsed = without_images(changes(bronze), content=text(field))
     is_gap = f"op <> 'd' AND content <=> '{UNAVAILABLE_VALUE}'"
     gaps = (
-        Sequences.of(parsed, ["id"], CHANGE_ORDER)
+        Sequences.of(parsed, ["id"], NARROW_ORDER)
         .scan(found=last_before(f"IF({is_gap}, NULL, struct(op <> 'd' AS alive, content, lsn))"))
         .rows.where(is_gap)
     )
-    return first_per_key(gaps, ["id", "lsn"], CHANGE_ORDER).selectExpr(
+    return first_per_key(gaps, ["id", "lsn"], NARROW_ORDER).selectExpr(
         "id",
         "lsn",
         "coalesce(found.alive, false) AS resolved",

@@ -3,9 +3,8 @@
 import json
 import uuid
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -132,10 +131,17 @@ def column(rows, name):
     return sorted(row[0] for row in rows.select(name).collect())
 
 
-def physical_plan(rows):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+def damage(folder):
+    """Overwrite the Parquet files below a folder with nonsense, so that whatever reads them fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"corrupted on purpose")
+
+
+def physical_plan(rows, mode="simple"):
+    """What `explain` prints. Capturing that output instead would mix up the plans of parallel tests."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 @contextmanager

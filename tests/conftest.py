@@ -60,3 +60,16 @@ def as_if_large(spark):
 @pytest.fixture
 def checkpoint(tmp_path):
     return Checkpoint(f"{tmp_path}/checkpoint", drain=True)
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The DataFrames that are materialized during the test."""
+    frames, frame_class = [], type(spark.range(0))
+
+    def note_and_checkpoint(rows, checkpoint=frame_class.checkpoint):
+        frames.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", note_and_checkpoint)
+    return frames

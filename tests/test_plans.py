@@ -1,6 +1,7 @@
 """Every plan runs on sample, odd and empty tables, and returns what its SQL statement says."""
 
 import inspect
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -34,12 +35,29 @@ def runs(request, spark):
     data_dir = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
 
+    current = threading.local()
+
     def run(name):
+        current.steps = []
         result = PLANS[name](spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        return "".join([*current.steps, physical_plan(result)]), result.toArrow()
+
+    def noting_steps(action):
+        """A plan that stores rows returns only a scan of them, so its steps are noted on the way."""
+
+        def note_and_act(rows):
+            if hasattr(current, "steps"):
+                current.steps.append(physical_plan(rows))
+            return action(rows)
 
-    with session_settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(6) as pool:
-        return data_dir, {name: pool.submit(run, name) for name in selected}
+        return note_and_act
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, SCENARIOS[request.param]):
+        patch.setattr(frame_class, "checkpoint", noting_steps(frame_class.checkpoint))
+        patch.setattr(frame_class, "write", property(noting_steps(frame_class.write.fget)))
+        with ThreadPoolExecutor(6) as pool:
+            return data_dir, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", PLANS)
@@ -55,3 +73,14 @@ def test_plan(runs, name):
 def test_every_plan_is_described_and_checked():
     assert all(inspect.getdoc(plan) for plan in PLANS.values())
     assert set(PLANS) - set(STATEMENTS) == WITHOUT_SQL
+
+
+@pytest.mark.parametrize(
+    "plan", ["customers_version_history", "status_transitions", "unavailable_notes_fill", "unusual_change_scores"]
+)
+def test_ordered_scans_neither_store_nor_sort_the_images(spark, empty_dir, checkpointed, plan):
+    PLANS[plan](spark, empty_dir)
+    assert checkpointed
+    for rows in checkpointed:
+        sorts = [step for step in physical_plan(rows).splitlines() if "Sort " in step]
+        assert "after_json" not in str([rows.columns, sorts])
