@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.operators.records import decode_values, drop_tombstones
+from rowtide.operators.skew import lookup
 from rowtide.sources.topics import TopicSource
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_appending
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def start_archive(
     spark: SparkSession, source: TopicSource, topics: Sequence[str], output: str, checkpoint: Checkpoint
@@ -20,6 +24,19 @@ def start_archive(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `line` with its `file_name`. Only a line feed ends a line; carriage returns are text."""
-    lines = spark.read.text(folder, lineSep="\n")
-    return lines.selectExpr("value AS line", "_metadata.file_name AS file_name")
+    """Each `line` with its `file_name`. Only a line feed ends a line; carriage returns are text.
+
+    Spark's line reader drops a byte order mark at the start of a file. Such a file is known by its
+    lines falling short of its size, and its first line gets the mark back.
+    """
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+        "value AS line",
+        *(f"_metadata.{name} AS {name}" for name in ("file_name", "file_path", "file_size", "file_block_start")),
+        "monotonically_increasing_id() AS place",
+    )
+    files = lines.groupBy("file_path", "file_size").agg(
+        F.expr("sum(octet_length(line) + 1) AS read_size"),
+        F.expr("min(IF(file_block_start = 0, place, NULL)) AS place"),
+    )
+    marks = files.where("read_size < file_size").select("place", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    return lookup(lines, marks, ["place"]).selectExpr("concat_ws('', mark, line) AS line", "file_name")
