@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -72,12 +72,23 @@ class SharedPath:
             raise FileExistsError(f"cannot publish {target}: another writer got there first")
 
 
-class OwnFolder(SharedPath):
-    """A folder with a fresh, unique name. These are the only paths this package ever removes."""
+class _OwnPath(SharedPath):
+    """A path that the running job made itself. These are the only ones this package ever removes."""
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class OwnFolder(_OwnPath):
+    """A folder with a fresh, unique name."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+
+class OwnCheckpoint(_OwnPath):
+    """The files behind a DataFrame that `checkpoint` has just returned."""
+
+    def __init__(self, stored: DataFrame):
+        super().__init__(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())

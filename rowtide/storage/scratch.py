@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.storage.paths import OwnFolder, SharedPath
+from rowtide.storage.paths import OwnCheckpoint, OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local master may do without one."""
@@ -36,7 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     root = SharedPath(spark, shared_root(spark)).qualified()
     if not (spark.sparkContext.getCheckpointDir() or "").startswith(root):
         spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _short_lived.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove whatever is materialized within the block at its end, so that a stream piles nothing up."""
+    made: list[DataFrame] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for stored in made:
+            OwnCheckpoint(stored).remove()
 
 
 def materialize_observing(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -36,12 +36,14 @@ class VersionedTable:
     With a `fold`, an append is an upsert: the fold combines the rows of one key from different
     segments when the table is read or compacted. It must be associative and keep the schema, and
     appended rows must be folded already. An append then costs in proportion to the new rows only.
+    Files are `sorted_by` a column, if one is named, so that a filter on it skips most of each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold | None = None):
+    def __init__(self, spark: SparkSession, path: str, fold: Fold | None = None, sorted_by: str | None = None):
         self.spark = spark
         self.path = path
         self.fold = fold
+        self._sorted_by = sorted_by
         self._journal = Journal(spark, f"{path}/_versions")
         self._own_folders: list[OwnFolder] = []
 
@@ -57,6 +59,10 @@ class VersionedTable:
         """The value that the latest commit to set this property gave it."""
         return self._journal.newest().get("properties", {}).get(name, default)
 
+    def set_properties(self, **properties: Any) -> None:
+        base = self._journal.newest()
+        self._journal.add({**base, "properties": {**base["properties"], **properties}})
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a commit was made with this or a later `batch_id` property."""
         return self.get_property("batch_id", -1) >= batch_id
@@ -127,6 +133,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, *partition_by: str) -> _Segment:
         folder = OwnFolder(self.spark, self.path, "segment")
         self._own_folders.append(folder)
+        rows = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         return _Segment(folder.name)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.consumers import group_positions, skip_consumed
 from rowtide.schemas import PARTITION_COLUMNS
+from rowtide.storage.folders import BatchFolder
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
@@ -16,13 +17,13 @@ from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 class Consumer:
     """Stores what `deliver` makes of each batch: at most one row per record, with its position.
 
-    The ledger is committed after the output, so it never claims more than was delivered.
-    Consumers share nothing, so each can be stopped, restarted or added on its own.
+    The `output` below its folder is plain Parquet. The ledger is committed after it, so it never
+    claims more than was delivered. Consumers share nothing, so each can be stopped or added on its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame], DataFrame]):
         self._deliver = deliver
-        self._output = VersionedTable(spark, f"{folder}/output")
+        self._output = BatchFolder(spark, f"{folder}/output", "batch_id")
         self._ledger = VersionedTable(spark, f"{folder}/ledger", fold=_totals)
         self._inherited = VersionedTable(spark, f"{folder}/inherited_positions")
 
@@ -38,7 +39,7 @@ class Consumer:
         return start_applying(records, self._consume, [self._output, self._ledger], checkpoint)
 
     def delivered(self) -> DataFrame:
-        return self._output.read()
+        return self._output.read().drop("batch_id")
 
     def ledger(self) -> DataFrame:
         """Per partition: `records_read`, `records_delivered`, `first_offset` and `last_offset`."""
@@ -53,9 +54,8 @@ class Consumer:
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
         if self._ledger.has_batch(batch_id):
             return
-        delivered = self._deliver(batch)
-        if not self._output.has_batch(batch_id):
-            delivered = self._output.append(delivered, batch_id=batch_id)
+        self._output.append(self._deliver(batch).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        delivered = self._output.read([batch_id])
         read = batch.selectExpr(
             *PARTITION_COLUMNS, "1L AS records_read", "log_offset AS first_offset", "log_offset AS last_offset"
         )

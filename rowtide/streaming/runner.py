@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowtide.storage.folders import BatchFolder
 from rowtide.storage.paths import SharedPath
+from rowtide.storage.scratch import short_lived_checkpoints
 from rowtide.storage.tables import VersionedTable
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -88,32 +90,27 @@ class StreamJob:
             query.stop()
 
 
-def start_appending(
-    rows: DataFrame,
-    output: str,
-    checkpoint: Checkpoint,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-) -> StreamJob:
+def start_appending(rows: DataFrame, output: str, checkpoint: Checkpoint, file_format: str) -> StreamJob:
     """Append a stream to a folder exactly once. Spark reads a file only after its batch commits."""
     checkpoint.claim(rows.sparkSession, output)
-    writer = rows.writeStream.format(file_format).option("path", output)
-    return checkpoint.start(writer.partitionBy(*partition_by) if partition_by else writer)
+    return checkpoint.start(rows.writeStream.format(file_format).option("path", output))
 
 
 def start_applying(
     rows: DataFrame,
     apply: Callable[[DataFrame, int], None],
-    tables: Sequence[VersionedTable],
+    tables: Sequence[VersionedTable | BatchFolder],
     checkpoint: Checkpoint,
     output_mode: str = "append",
 ) -> StreamJob:
     """Call `apply` with each batch and its number. After a failure it gets the same batch again."""
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, batch_id)
+        with short_lived_checkpoints():
+            apply(batch, batch_id)
         for table in tables:
-            table.discard_own_superseded(VERSIONS_KEPT_FOR_READERS)
+            if isinstance(table, VersionedTable):
+                table.discard_own_superseded(VERSIONS_KEPT_FOR_READERS)
 
     checkpoint.claim(rows.sparkSession, *(table.path for table in tables))
     return checkpoint.start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy))

@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.operators.skew import last_per_key
+from rowtide.storage.folders import BatchFolder, replace_partitions
 from rowtide.storage.journal import Journal
-from rowtide.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_root
+from rowtide.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_root, short_lived_checkpoints
 from rowtide.storage.tables import SEGMENTS_PER_GENERATION, VersionedTable
 from tests.builders import bag, column
 
@@ -86,6 +88,32 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+def test_checkpoints_of_a_batch_end_with_it(spark):
+    shared, lasting = Path(spark.conf.get(SHARED_FOLDER_SETTING)), materialize(spark.range(2))
+    earlier = set(shared.glob("*/rdd-*"))
+    with short_lived_checkpoints():
+        passing = materialize(lasting.union(lasting))
+        assert passing.count() == 4
+    assert set(shared.glob("*/rdd-*")) <= earlier
+    assert lasting.count() == 2
+
+
+def test_any_reader_sees_replaced_partitions_once(spark, tmp_path):
+    replace_partitions(spark.sql("FROM VALUES (1, 'a'), (2, 'b') AS t(id, part) SELECT *"), str(tmp_path), "part")
+    replace_partitions(spark.sql("FROM VALUES (3, 'a'), (4, 'c') AS t(id, part) SELECT *"), str(tmp_path), "part")
+    assert bag(spark.read.parquet(str(tmp_path))) == {(3, "a"): 1, (2, "b"): 1, (4, "c"): 1}
+    assert pq.read_table(tmp_path).num_rows == 3
+
+
+def test_any_reader_sees_each_batch_once(spark, tmp_path):
+    for batch_id in sorted([*range(10)] * 2):
+        rows = spark.sql(f"SELECT {batch_id} AS id, {batch_id % 2} AS part")
+        BatchFolder(spark, str(tmp_path), "part").append(rows, batch_id)
+    assert column(spark.read.parquet(str(tmp_path)), "id") == list(range(10))
+    assert pq.read_table(tmp_path).num_rows == 10
+    assert column(BatchFolder(spark, str(tmp_path), "part").read([1, 7]), "id") == [1, 3, 5, 7, 9]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
