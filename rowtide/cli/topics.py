@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import Namespace
 
 from rowtide.cli.options import (
@@ -25,6 +26,8 @@ from rowtide.streaming.console import labelled_lines, start_printing, value_line
 from rowtide.streaming.ingest import INGEST_HOUR, BronzeIngest
 from rowtide.streaming.replica import Replica
 
+log = logging.getLogger(__name__)
+
 TOPICS = repeated("--topic", "a topic to read, instead of all")
 
 
@@ -49,13 +52,17 @@ def ingest(args: Namespace) -> None:
         source(args),
         args.topic,
         args.output,
-        quarantine=args.quarantine or f"{args.output.rstrip('/')}_rejects",
+        quarantine=args.quarantine,
         envelope=Envelope(args.envelope),
         key=args.key,
         extra_columns=columns,
         partition_by=args.partition_by,
     )
-    job.start(session(args), checkpoint(args)).wait()
+    run = job.start(session(args), checkpoint(args))
+    try:
+        run.wait()
+    finally:
+        log.info("this run: %s", run.balance)
 
 
 @command("archive", *SOURCE, TOPICS, OUTPUT, *STREAM)

@@ -32,7 +32,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, checkpoint = inputs.work_folder(spark, "ingest")
     ingest = BronzeIngest(
-        inputs.topic_source(spark, data_dir),
+        inputs.topic_source(data_dir),
         [CUSTOMERS_TOPIC],
         output=f"{folder}/bronze",
         quarantine=f"{folder}/quarantine",
@@ -94,6 +94,20 @@ def rejected_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_error_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace that an ingest with default settings leaves of every record it drops, across a restart.
+
+    A tombstone is noted as INFO. Any other value that gives no bronze row is an ERROR, with what was
+    wrong and its whole text.
+    """
+    folder, checkpoint = inputs.work_folder(spark, "ingest")
+    replay = Replay.in_time_order(inputs.records(spark, data_dir, CUSTOMERS_TOPIC), "record_ts", count=2)
+    ingest = BronzeIngest(FolderSource(replay.inbox), [CUSTOMERS_TOPIC], f"{folder}/bronze")
+    for _ in replay.deliveries():
+        ingest.start(spark, checkpoint).wait()
+    return ingest.error_log(spark).drop("topic")
+
+
 def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every value of the customers topic as text, and read the lines back.
 
@@ -101,7 +115,7 @@ def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     gives several lines.
     """
     folder, checkpoint = inputs.work_folder(spark, "archive")
-    source = inputs.topic_source(spark, data_dir)
+    source = inputs.topic_source(data_dir)
     start_archive(spark, source, [CUSTOMERS_TOPIC], f"{folder}/archive", checkpoint).wait()
     return read_archive(spark, f"{folder}/archive").select("line")
 
@@ -112,7 +126,7 @@ def print_values_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the quickest check that events flow. Each batch prints a few values at full length, with bad
     bytes replaced.
     """
-    records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
+    records = inputs.topic_source(data_dir).stream(spark, [CUSTOMERS_TOPIC])
     return _print(spark, value_lines(records))
 
 
@@ -122,7 +136,7 @@ def print_labelled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     An empty value and a tombstone look alike as text, but only the tombstone lets a broker forget the
     key.
     """
-    records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
+    records = inputs.topic_source(data_dir).stream(spark, [CUSTOMERS_TOPIC])
     return _print(spark, labelled_lines(records))
 
 
@@ -133,7 +147,7 @@ def independent_consumers_replay(spark: SparkSession, data_dir: str) -> DataFram
     records. Returns what each one read and delivered per partition.
     """
     folder, checkpoint = inputs.work_folder(spark, "consumers")
-    records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC])
+    records = inputs.topic_source(data_dir).stream(spark, [CUSTOMERS_TOPIC])
     deliveries = {"bronze": _positioned_bronze, "archive": value_lines, "inspect": labelled_lines}
     consumers = {name: Consumer(spark, f"{folder}/{name}", deliver) for name, deliver in deliveries.items()}
     bronze = consumers["bronze"].start(records, checkpoint / "bronze")
@@ -152,7 +166,7 @@ def resume_from_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, checkpoint = inputs.work_folder(spark, "takeover")
     consumer = Consumer(spark, f"{folder}/bronze", _positioned_bronze)
     consumer.take_over(load_table(spark, data_dir, "consumer_offsets"), "bronze-writer")
-    records = inputs.topic_source(spark, data_dir).stream(spark, [CUSTOMERS_TOPIC, ORDERS_TOPIC])
+    records = inputs.topic_source(data_dir).stream(spark, [CUSTOMERS_TOPIC, ORDERS_TOPIC])
     consumer.start(records, checkpoint).wait()
     return consumer.delivered()
 
@@ -164,7 +178,7 @@ def _positioned_bronze(records: DataFrame) -> DataFrame:
 def _ingest_all_topics(spark: SparkSession, data_dir: str) -> BronzeIngest:
     folder, checkpoint = inputs.work_folder(spark, "ingest")
     ingest = BronzeIngest(
-        inputs.topic_source(spark, data_dir),
+        inputs.topic_source(data_dir),
         topics=[],
         output=f"{folder}/bronze",
         quarantine=f"{folder}/quarantine",

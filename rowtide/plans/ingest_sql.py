@@ -25,6 +25,15 @@ WITH {EVENTS}
 SELECT {POSITION}, reason, octet_length(msg_value) AS value_bytes, {lenient("msg_value")} AS value_text
 FROM judged WHERE reason IS NOT NULL"""
 
+INGEST_ERROR_LOG_STREAM = f"""
+WITH {EVENTS}
+SELECT partition_no, log_offset, CASE WHEN msg_value IS NULL THEN 'INFO' ELSE 'ERROR' END AS level,
+    reason || ': ' || CASE reason WHEN 'invalid_utf8' THEN 'the value is not valid UTF-8'
+        WHEN 'invalid_json' THEN 'the value is not exactly one standard JSON value'
+        ELSE 'the envelope or one of its members has the wrong JSON type' END AS error_text,
+    {lenient("msg_value")} AS message_text
+FROM judged WHERE {ON_CUSTOMERS} AND (msg_value IS NULL OR reason IS NOT NULL)"""
+
 RAW_ARCHIVE_STREAM = f"""
 SELECT unnest(string_split({lenient("msg_value")}, chr(10))) AS line
 FROM topic_records WHERE {ON_CUSTOMERS} AND msg_value IS NOT NULL"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import utc
 from rowtide.operators.capture import TableName
 from rowtide.sources.replay import Replay
-from rowtide.sources.tables import load_for_parsing, partitions_for_parsing, table_path
+from rowtide.sources.tables import load_table, table_path
 from rowtide.sources.topics import FolderSource
 from rowtide.storage.scratch import new_folder
 from rowtide.streaming.runner import Checkpoint
@@ -21,22 +21,21 @@ NEW_EXPORT_TIME = utc(2025, 3, 24)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "bronze_history")
+    return load_table(spark, data_dir, "bronze_history")
 
 
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "health_probes")
+    return load_table(spark, data_dir, "health_probes")
 
 
 def records(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The retained records of some topics, or of all."""
-    rows = load_for_parsing(spark, data_dir, "topic_records")
+    rows = load_table(spark, data_dir, "topic_records")
     return rows.where(F.col("topic").isin(*topics)) if topics else rows
 
 
-def topic_source(spark: SparkSession, data_dir: str) -> FolderSource:
-    path = table_path(data_dir, "topic_records")
-    return FolderSource(path, partitions_for_parsing(spark, path))
+def topic_source(data_dir: str) -> FolderSource:
+    return FolderSource(table_path(data_dir, "topic_records"))
 
 
 def record_replay(spark: SparkSession, data_dir: str, *topics: str) -> Replay:

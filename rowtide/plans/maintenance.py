@@ -13,6 +13,7 @@ from rowtide.operators.records import latest_by_key
 from rowtide.plans import inputs
 from rowtide.schemas import CUSTOMERS_TOPIC, POSITION_COLUMNS
 from rowtide.sources.tables import load_table
+from rowtide.storage.folders import replace_partitions
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.scratch import new_folder
 from rowtide.storage.tables import VersionedTable
@@ -25,9 +26,8 @@ def bronze_hourly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     Readers of a time range can then skip all other files. Rows without a plausible time go to the
     folder `unknown`.
     """
-    hourly = VersionedTable(spark, new_folder(spark, "hourly"))
-    hourly.replace_partitions(with_hour_folder(load_table(spark, data_dir, "bronze_history")), "hour_folder")
-    return list_hour_folders(hourly.read())
+    rows = with_hour_folder(inputs.bronze(spark, data_dir))
+    return list_hour_folders(replace_partitions(rows, new_folder(spark, "hourly"), "hour_folder"))
 
 
 def bronze_dedupe_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def archive_replay_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     event that spans lines is set aside as rejects.
     """
     folder, checkpoint = inputs.work_folder(spark, "archive")
-    source = inputs.topic_source(spark, data_dir)
+    source = inputs.topic_source(data_dir)
     start_archive(spark, source, [CUSTOMERS_TOPIC], f"{folder}/archive", checkpoint).wait()
     return maintenance.replay_archive(spark, f"{folder}/archive", f"{folder}/bronze", f"{folder}/rejects")
 

@@ -4,6 +4,7 @@ RECORD_SCHEMA = (
     "msg_key BINARY, msg_value BINARY, topic STRING, partition_no INT, log_offset BIGINT, "
     "record_ts TIMESTAMP, ts_type INT"
 )
+RECORD_COLUMNS = ["msg_key", "msg_value", "topic", "partition_no", "log_offset", "record_ts", "ts_type"]
 PARTITION_COLUMNS = ["topic", "partition_no"]
 POSITION_COLUMNS = [*PARTITION_COLUMNS, "log_offset"]
 

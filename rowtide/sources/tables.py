@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import schemas
-from rowtide.storage.paths import SharedPath
 
 # Exports and the database log have the shape of the captured table, so theirs is read from file.
 DECLARED_SCHEMAS = {
@@ -16,9 +15,6 @@ DECLARED_SCHEMAS = {
     "consumer_offsets": schemas.COMMIT_SCHEMA,
 }
 
-# Spark gives a core a split of its own only from about this many bytes on.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -29,16 +25,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
-
-
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`load_table` for jobs that parse JSON on every row: a small table is spread over all cores."""
-    rows = load_table(spark, data_dir, name)
-    partitions = partitions_for_parsing(spark, table_path(data_dir, name))
-    return rows.repartition(partitions) if partitions else rows
-
-
-def partitions_for_parsing(spark: SparkSession, path: str) -> int | None:
-    """The number of cores if the files at `path` are too small to keep them busy, else None."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if SharedPath(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES else None

@@ -12,10 +12,18 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.schemas import RECORD_SCHEMA
 from rowtide.storage.paths import SharedPath
 
+# A backlog is taken in batches of this much per core, so that progress is committed along the way.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_RECORDS_PER_CORE = 500_000
+
+# Spark would otherwise skip, without a word, a file that is a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 class TopicSource(Protocol):
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
@@ -29,12 +37,10 @@ class TopicSource(Protocol):
 class FolderSource:
     """Records in one Parquet file, or in the files below a folder.
 
-    `min_partitions` spreads each batch over that many tasks, for batches of few, small files.
     `options` go to Spark's file stream as they are, for example `maxBytesPerTrigger`.
     """
 
     path: str
-    min_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +52,7 @@ class FolderSource:
         return self._select(reader.parquet(self.path), topics)
 
     def _select(self, records: DataFrame, topics: Sequence[str]) -> DataFrame:
-        if topics:
-            records = records.where(F.col("topic").isin(*topics))
-        if self.min_partitions:
-            records = records.repartition(self.min_partitions, "partition_no", "log_offset")
-        return records
+        return records.where(F.col("topic").isin(*topics)) if topics else records
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,17 @@ class KafkaSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(spark, topics))
+        reader = spark.readStream.format("kafka").options(**self.stream_options(spark, topics))
         return from_kafka_columns(reader.load())
 
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.reader_options(spark, topics))
         return from_kafka_columns(reader.load())
 
+    def stream_options(self, spark: SparkSession, topics: Sequence[str]) -> dict[str, str]:
+        batch = BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        return {"maxOffsetsPerTrigger": str(batch), **self.reader_options(spark, topics)}
+
     def reader_options(self, spark: SparkSession, topics: Sequence[str]) -> dict[str, str]:
         wanted = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": self.topic_pattern}
         return {
@@ -105,10 +111,12 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Follow the Parquet files that appear at or below `path`."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Follow the Parquet files that appear at or below `path`, however old they claim to be."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if "maxfilespertrigger" not in map(str.lower, options):
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.options(**options).parquet(path)

@@ -1,44 +1,61 @@
-"""The main job: append a topic's change events to bronze, and set malformed records aside.
+"""The main job: append a topic's change events to bronze, and set all other records aside.
 
-There is no watermark and no state, so late and repeated events all land. Each batch is one narrow
-stage from source to files.
+There is no watermark and no state, so late and repeated events all land. Each batch is fetched and
+parsed once, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.text import lenient_text
 from rowtide.functions.times import hour_name
-from rowtide.operators.events import Envelope, rejected_records, to_bronze
-from rowtide.schemas import RECORD_SCHEMA
+from rowtide.operators.events import TOMBSTONE, Envelope, judged_records, to_bronze
+from rowtide.schemas import POSITION_COLUMNS, RECORD_SCHEMA
+from rowtide.sinks.bronze import Balance, BronzeSink
 from rowtide.sources.topics import TopicSource
 from rowtide.storage.parquet import no_rows, read_parquet
-from rowtide.streaming.runner import Checkpoint, StreamJob, start_appending
+from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
 QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
 
+ERROR_TEXTS = {
+    "invalid_utf8": "the value is not valid UTF-8",
+    "invalid_json": "the value is not exactly one standard JSON value",
+    "invalid_envelope": "the envelope or one of its members has the wrong JSON type",
+}
+
 # An extra column to partition by. Unlike the hour of an event, it gives a batch only one folder.
 INGEST_HOUR = f"{hour_name('unix_millis(current_timestamp())')} AS ingest_hour"
 
 
-class Balance(NamedTuple):
-    records: int
-    tombstones: int
-    accepted: int
-    rejected: int
+def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The malformed records in an ingest's quarantine, without the tombstones that are noted there."""
+    return read_parquet(spark, quarantine, QUARANTINE_SCHEMA).where(f"reason <> '{TOMBSTONE}'")
+
+
+@dataclass(frozen=True)
+class IngestRun(StreamJob):
+    """A running ingest, with the counts of the batches that it has committed."""
+
+    batches: list[Balance]
+
+    @property
+    def balance(self) -> Balance:
+        return reduce(Balance.plus, self.batches, Balance())
 
 
 @dataclass(frozen=True)
 class BronzeIngest:
-    """Ingest of some topics (none: all) into a Parquet folder.
+    """Ingest of some topics (none: all) into a plain Parquet folder.
 
-    `quarantine` takes the rejected records with their original bytes and a reason. `extra_columns`
-    are SQL expressions over the record, such as `log_offset`, stored before the bronze columns;
-    `partition_by` names those of them that become folders.
+    `quarantine`, by default the output's name with `_rejects`, takes every record that gives no row,
+    with its original bytes and a reason. `extra_columns` are SQL expressions over the record, such as
+    `log_offset`, stored before the bronze columns; `partition_by` names those that become folders.
     """
 
     source: TopicSource
@@ -50,18 +67,19 @@ class BronzeIngest:
     extra_columns: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
-    def start(self, spark: SparkSession, checkpoint: Checkpoint) -> StreamJob:
-        """Each output has its own query and progress, so both are written exactly once."""
+    @property
+    def quarantine_folder(self) -> str:
+        return self.quarantine or f"{self.output.rstrip('/')}_rejects"
+
+    def start(self, spark: SparkSession, checkpoint: Checkpoint) -> IngestRun:
+        sink, batches = BronzeSink(spark, self.output, self.quarantine_folder, self.partition_by), []
+
+        def store(records: DataFrame, batch_id: int) -> None:
+            batches.append(sink.write(judged_records(records, self.envelope, self.key), batch_id, self.extra_columns))
+
         records = self.source.stream(spark, self.topics)
-        if self.quarantine:
-            (checkpoint / "quarantine").claim(spark, self.quarantine)
-        job = start_appending(
-            self._to_bronze(records), self.output, checkpoint / "bronze", partition_by=self.partition_by
-        )
-        if self.quarantine:
-            rejects = rejected_records(records, self.envelope, self.key)
-            job += start_appending(rejects, self.quarantine, checkpoint / "quarantine")
-        return job
+        job = start_applying(records, store, [sink.bronze, sink.quarantine], checkpoint / "bronze")
+        return IngestRun(job.queries, batches)
 
     def bronze(self, spark: SparkSession) -> DataFrame:
         """The rows that have been committed so far."""
@@ -69,9 +87,17 @@ class BronzeIngest:
         return read_parquet(spark, self.output, schema).select(*schema.names)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        if self.quarantine is None:
-            return no_rows(spark, QUARANTINE_SCHEMA)
-        return read_parquet(spark, self.quarantine, QUARANTINE_SCHEMA)
+        return read_rejects(spark, self.quarantine_folder)
+
+    def error_log(self, spark: SparkSession) -> DataFrame:
+        """Each dropped record's position, `level` (INFO for a tombstone), `error_text` and `message_text`."""
+        errors = " ".join(f"WHEN '{reason}' THEN '{reason}: {meaning}'" for reason, meaning in ERROR_TEXTS.items())
+        return read_parquet(spark, self.quarantine_folder, QUARANTINE_SCHEMA).selectExpr(
+            *POSITION_COLUMNS,
+            f"IF(reason = '{TOMBSTONE}', 'INFO', 'ERROR') AS level",
+            f"CASE reason {errors} END AS error_text",
+            f"{lenient_text('msg_value')} AS message_text",
+        )
 
     def check_balance(self, spark: SparkSession) -> Balance:
         """Raise unless every record is in bronze, in quarantine or a tombstone.

@@ -3,6 +3,7 @@
 All records are made up, and the malformed ones are broken on purpose.
 """
 
+import os
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -11,13 +12,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.operators.events import to_bronze
-from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC, POSITION_COLUMNS, RECORD_SCHEMA
+from rowtide.schemas import BRONZE_COLUMNS, CUSTOMERS_TOPIC, ORDERS_TOPIC, POSITION_COLUMNS, RECORD_SCHEMA
+from rowtide.sinks.bronze import Balance
+from rowtide.sources import topics
 from rowtide.sources.topics import FolderSource, KafkaSource, from_kafka_columns, open_source
+from rowtide.storage.journal import Journal
 from rowtide.storage.parquet import no_rows
 from rowtide.streaming.archive import read_archive, start_archive
 from rowtide.streaming.console import labelled_lines, start_printing
 from rowtide.streaming.consumers import Consumer
-from rowtide.streaming.ingest import Balance, BronzeIngest
+from rowtide.streaming.ingest import BronzeIngest
 from rowtide.streaming.runner import Checkpoint
 from tests.builders import COMMITS, START, bag, column, deliver, event, frame, record
 
@@ -53,12 +57,53 @@ def test_a_run_that_dies_in_mid_write_shows_nothing_of_its_batch(spark, source,
     deliver(source.path, [record(0, event(0, 0))])
     sound.start(spark, checkpoint).wait()
     for offset in range(1, 5):
-        deliver(source.path, [record(offset, event(offset, offset))])
+        deliver(source.path, [record(offset, event(offset, offset)), record(10 + offset, b"{")])
     with pytest.raises(StreamingQueryException):
         dying.start(spark, checkpoint).wait()
     assert column(sound.bronze(spark), "id") == [0]
+    assert sound.rejects(spark).isEmpty()
     sound.start(spark, checkpoint).wait()
     assert column(sound.bronze(spark), "id") == [0, 1, 2, 3, 4]
+    assert column(sound.rejects(spark), "log_offset") == [11, 12, 13, 14]
+
+
+def test_dying_after_either_commit_doubles_nothing(spark, source, ingest, checkpoint, monkeypatch):
+    def commit_and_die(journal, entry, commit=Journal.add):
+        commit(journal, entry)
+        raise OSError("lost")
+
+    deliver(source.path, [record(0, event(1, 1)), record(1, b"{")])
+    monkeypatch.setattr(Journal, "add", commit_and_die)
+    for _ in ("quarantine", "bronze"):
+        with pytest.raises(StreamingQueryException):
+            ingest.start(spark, checkpoint).wait()
+    ingest.start(spark, checkpoint).wait()
+    assert ingest.check_balance(spark) == Balance(records=2, tombstones=0, accepted=1, rejected=1)
+
+
+def test_by_default_a_backlog_is_read_once_in_batches_and_drops_are_logged(spark, source, checkpoint, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    deliver(source.path, [record(0, event(1, 1)), record(1, None)])
+    deliver(source.path, [record(2, b""), record(3, b"\xff")])
+    ingest = BronzeIngest(source, [CUSTOMERS_TOPIC], f"{source.path}-bronze")
+    run = ingest.start(spark, checkpoint)
+    run.wait()
+    (query,) = run.queries
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2]
+    assert run.balance == Balance(records=4, tombstones=1, accepted=1, rejected=2)
+    logged = ingest.error_log(spark).selectExpr("log_offset", "level", "left(error_text, 12)", "message_text")
+    expected = {(1, "INFO", None, None), (2, "ERROR", "invalid_json", ""), (3, "ERROR", "invalid_utf8", "\ufffd")}
+    assert bag(logged) == dict.fromkeys(expected, 1)
+    assert spark.read.parquet(ingest.output).columns == BRONZE_COLUMNS
+
+
+def test_a_file_that_looks_weeks_old_still_lands(spark, source, ingest, checkpoint):
+    deliver(source.path, [record(0, event(1, 1))])
+    ingest.start(spark, checkpoint).wait()
+    deliver(f"{source.path}/restored", [record(1, event(2, 2))])
+    os.utime(next(Path(source.path, "restored").iterdir()), (time.time() - 30 * 86_400,) * 2)
+    ingest.start(spark, checkpoint).wait()
+    assert column(ingest.bronze(spark), "id") == [1, 2]
 
 
 def test_a_checkpoint_and_its_output_belong_together(spark, source, ingest, checkpoint, tmp_path):
@@ -95,6 +140,15 @@ def test_the_archive_keeps_malformed_values_line_by_line(spark, source, checkpoi
     assert column(read_archive(spark, f"{tmp_path}/archive"), "line") == ["", "a\r", "b", "\ufffd"]
 
 
+def test_byte_order_marks_survive_at_the_start_of_archive_files(spark, source, checkpoint, tmp_path):
+    files = [["\ufeffa", "\ufeffa", "a"], ["b", "\ufeffb"], ["\ufeff"], ["\ufeff\ufeffc"]]
+    for lines in files:
+        deliver(source.path, [record(offset, line.encode()) for offset, line in enumerate(lines)])
+    one_by_one = replace(source, options={"maxFilesPerTrigger": "1"})
+    start_archive(spark, one_by_one, [CUSTOMERS_TOPIC], f"{tmp_path}/archive", checkpoint).wait()
+    assert column(read_archive(spark, f"{tmp_path}/archive"), "line") == sorted(sum(files, []))
+
+
 def test_printed_values_are_not_shortened(spark, source, checkpoint, capsys):
     deliver(source.path, [record(0, b"x" * 5000), record(1, None)])
     start_printing(labelled_lines(source.stream(spark)), checkpoint).wait()
@@ -112,6 +166,7 @@ def test_a_consumer_takes_over_a_group_and_records_where_it_got(spark, source, c
         consumer.take_over(commits, "old")
         consumer.start(source.stream(spark), checkpoint).wait()
     assert column(consumer.delivered(), "id") == [2, 3, 4]
+    assert column(spark.read.parquet(f"{tmp_path}/consumer/output"), "id") == [2, 3, 4]
     assert set(bag(consumer.positions(), "partition_no", "next_offset")) == {(0, 10), (1, 5), (2, 77)}
     assert set(bag(consumer.ledger(), "partition_no", "records_read", "records_delivered")) == {(0, 2, 1), (1, 2, 2)}
 
@@ -121,6 +176,7 @@ def test_a_broker_is_read_from_its_earliest_record_in_the_usual_columns(spark):
     assert source == KafkaSource("broker.invalid:9092")
     options = source.reader_options(spark, ["a", "b"])
     assert (options["startingOffsets"], options["subscribe"]) == ("earliest", "a,b")
+    assert int(source.stream_options(spark, ["a"])["maxOffsetsPerTrigger"]) > 0
     fetched = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
         timestamp TIMESTAMP, timestampType INT"""
     assert from_kafka_columns(no_rows(spark, fetched)).dtypes == no_rows(spark, RECORD_SCHEMA).dtypes
