@@ -1,17 +1,22 @@
-"""Merge loads of change events into stored tables. Merging a load twice changes nothing."""
+"""Merge loads of change events into stored tables. Merging a load twice changes nothing.
+
+The tables are laid out by ranges of ids, and a load reads and rewrites only the buckets of its own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.documents import Member
 from rowtide.operators.changes import CUSTOMER_FIELDS, changes
 from rowtide.operators.events import LOG_ORDER, row_changes
 from rowtide.operators.history import extend_ranges, ranged_entries
 from rowtide.operators.skew import last_per_key, split_by_key
-from rowtide.storage.scratch import materialize
+from rowtide.storage.folders import id_bucket
+from rowtide.storage.scratch import materialize_observing
 from rowtide.storage.tables import VersionedTable
 
 
@@ -31,18 +36,19 @@ class MergedTable:
         if not self._table.exists():
             no_position = ["BIGINT(NULL) AS lsn", "INT(NULL) AS partition_no", "BIGINT(NULL) AS log_offset"]
             flags = ["false AS deleted", "true AS exported"]
-            self._table.replace(export.selectExpr("id", *self._fields, *no_position, *flags))
+            rows = export.selectExpr("id", *self._fields, *no_position, *flags, id_bucket())
+            self._table.replace_partitions(rows, "bucket")
 
     def merge(self, records: DataFrame) -> None:
-        """Apply the events among topic records. Rows that they do not name are copied as they are."""
+        """Apply the events among topic records. Rows that they do not name stay as they are."""
         members = {name: member._replace(path=f"after.{member.path}") for name, member in self._fields.items()}
         events = row_changes(records, **members).selectExpr(
             "id", *self._fields, *LOG_ORDER, "op = 'd' AS deleted", "false AS exported"
         )
-        load = materialize(last_per_key(events, ["id"], LOG_ORDER))
-        touched, untouched = split_by_key(self._table.read(or_empty_like=load), load, "id")
+        stored, load = _buckets_of_load(self._table, last_per_key(events, ["id"], LOG_ORDER))
+        touched, untouched = split_by_key(stored, load, "id")
         merged = last_per_key(touched.unionByName(load), ["id"], LOG_ORDER, "bool_or(exported) AS exported")
-        self._table.replace(untouched.unionByName(merged))
+        self._table.replace_partitions(untouched.unionByName(merged), "bucket")
 
     def read(self) -> DataFrame:
         """The rows that exist. `merge_action` says how each relates to the export."""
@@ -76,6 +82,13 @@ class VersionedHistory:
 
     def _merge(self, load: DataFrame) -> None:
         if self._table.exists():
-            self._table.replace(extend_ranges(self._table.read(), materialize(load)))
+            entries = extend_ranges(*_buckets_of_load(self._table, load))
         else:
-            self._table.replace(ranged_entries(load))
+            entries = ranged_entries(load.selectExpr("*", id_bucket()))
+        self._table.replace_partitions(entries, "bucket")
+
+
+def _buckets_of_load(table: VersionedTable, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the buckets that a load touches, and the load itself with its `bucket`."""
+    load, touched = materialize_observing(load.selectExpr("*", id_bucket()), buckets="collect_set(bucket)")
+    return table.read(or_empty_like=load).where(F.col("bucket").isin(touched["buckets"])), load

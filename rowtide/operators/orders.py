@@ -130,8 +130,8 @@ def customer_activity(records: DataFrame) -> DataFrame:
 def orders_after_changes(changes: DataFrame, orders: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
     """Pair the status changes of one `customer_activity` with the orders of another that follow soon.
 
-    The join is on customer and time slot, so a busy customer is spread over many tasks and an order
-    meets only the changes of its own slot and the one before.
+    The join is on customer and time slot, so an order meets only the changes of its own slot and the
+    one before. The orders of a busy slot are salted over many tasks.
     """
     slot = floor_div("at_ms", within_ms)
     changes = changes.where("order_id IS NULL").selectExpr(
@@ -141,7 +141,7 @@ def orders_after_changes(changes: DataFrame, orders: DataFrame, within_ms: int =
         "customer_id", "order_id", "at_ms AS ordered_ms", f"{slot} AS slot"
     )
     return (
-        changes.join(orders, ["customer_id", "slot"])
+        lookup(orders, changes, ["customer_id", "slot"], "inner")
         .where(f"try_subtract(ordered_ms, changed_ms) BETWEEN 0 AND {within_ms}")
         .select("customer_id", "changed_ms", "new_status", "order_id", "ordered_ms")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.health import PROBE_ORDER, health_check, probe_outcomes
 from rowtide.operators.outages import alert_changes
 from rowtide.operators.skew import Measured, last_per_key, lookup
+from rowtide.storage.folders import BatchFolder, range_bucket
 from rowtide.storage.scratch import materialize_observing
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.exactly_once import append_unseen
@@ -18,21 +19,24 @@ from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 # A connector's previous probe is looked for this far back first, and only then in all history.
 USUAL_PROBE_GAP = timedelta(days=1)
 
+PROBES_PER_BUCKET = 2**22
+
 
 class HealthVerdicts:
     """A stored table with the verdict of every probe, once, however late the probe is repeated."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder)
+        self._table = BatchFolder(spark, folder, "bucket")
 
     def start(self, probes: DataFrame, checkpoint: Checkpoint) -> StreamJob:
         return start_applying(probes, self._apply, [self._table], checkpoint)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("bucket")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self._table, health_check(batch), batch_id, identity="probe_id", along="probe_id")
+        verdicts = health_check(batch).selectExpr("*", f"{range_bucket('probe_id', PROBES_PER_BUCKET)} AS bucket")
+        append_unseen(self._table, verdicts, batch_id, identity="probe_id")
 
 
 class HealthAlerts:
@@ -43,7 +47,7 @@ class HealthAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._outcomes = VersionedTable(spark, f"{folder}/outcomes")
+        self._outcomes = VersionedTable(spark, f"{folder}/outcomes", sorted_by="ts")
         self._alerts = VersionedTable(spark, f"{folder}/alerts")
 
     def start(self, probes: DataFrame, checkpoint: Checkpoint) -> StreamJob:

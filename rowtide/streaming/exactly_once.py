@@ -2,7 +2,7 @@
 
 Without a watermark a state store would grow without end on the executors, and it gets all copies of
 a key in one task. These jobs keep their memory in Parquet instead. Each batch is reduced first, and
-then meets only the stored rows in its own range, which file statistics let Spark skip to.
+then meets only the stored rows of its own buckets, so one very late event costs one more bucket.
 """
 
 from __future__ import annotations
@@ -10,54 +10,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR_MS
+from rowtide.functions.times import DAY_MS, HOUR_MS
 from rowtide.operators.events import LSN, accepted_events
 from rowtide.operators.orders import customer_activity, orders_after_changes
 from rowtide.operators.skew import Measured
 from rowtide.schemas import POSITION_COLUMNS
+from rowtide.storage.folders import MAX_BUCKETS, BatchFolder, buckets_of, range_bucket
+from rowtide.storage.paths import SharedPath
 from rowtide.storage.scratch import materialize, materialize_observing
-from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
 CHANGE_IDENTITY = ["topic", "id", "lsn", "op", "before_json", "after_json"]
 
+# A bucket spans the log positions of the first batch, but at least a gigabyte of a PostgreSQL log.
+MIN_LSNS_PER_BUCKET = 2**30
+OFFSETS_PER_BUCKET = 2**22
 
-def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int, identity: str, along: str) -> None:
-    """Append those of a batch's distinct `rows` whose `identity` the table lacks.
 
-    Copies agree in the column `along`, which should roughly follow time: only stored rows within the
-    batch's range of it are read. A small batch filters even those without shuffling them.
+def append_unseen(folder: BatchFolder, rows: DataFrame, batch_id: int, identity: str) -> None:
+    """Append those of a batch's distinct `rows` whose `identity` the folder lacks.
+
+    The folder is laid out by the column `bucket`, on which copies agree, and only the batch's own
+    buckets are read. A small batch filters even those without shuffling them.
     """
-    if table.has_batch(batch_id):
+    if folder.has_batch(batch_id):
         return
-    if table.exists():
-        rows, span = materialize_observing(rows, first=f"min({along})", last=f"max({along})")
-        seen = table.read().where(F.col(along).between(span["first"], span["last"])).select(identity)
+    if folder.exists():
+        rows, touched = materialize_observing(rows, buckets="collect_set(bucket)")
+        seen = folder.read(touched["buckets"]).select(identity)
         arrived = Measured.of(rows.select(identity))
         if arrived.fits_broadcast():
             # What is left is no larger than the batch's own identities.
             seen = F.broadcast(seen.join(arrived.for_join(), identity, "left_semi"))
         rows = rows.join(seen, identity, "left_anti").select(*rows.columns)
-    table.append(rows, batch_id=batch_id)
+    folder.append(rows, batch_id)
+
+
+class LogPositions:
+    """A folder for `append_unseen`, laid out by ranges of the rows' `lsn`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = BatchFolder(spark, path, "bucket")
+        self._bucket_width = SharedPath(spark, path) / "_lsns_per_bucket"
+
+    def append_unseen(self, rows: DataFrame, batch_id: int, identity: str, unpositioned: str = "0") -> None:
+        """Rows without an `lsn` go to the bucket that the SQL expression `unpositioned` gives."""
+        if not self._bucket_width.exists():
+            span = "percentile_approx(DOUBLE(lsn), 0.95) - percentile_approx(DOUBLE(lsn), 0.05)"
+            rows, found = materialize_observing(rows, width=f"least(greatest({span}, {MIN_LSNS_PER_BUCKET}), 1e18)")
+            self._bucket_width.create_text(str(int(found["width"])))
+        bucket = F.expr(f"IF(lsn IS NULL, {unpositioned}, {self._bucket()})")
+        append_unseen(self.folder, rows.withColumn("bucket", bucket), batch_id, identity)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of the given rows' positions."""
+        return self.folder.read(buckets_of(rows.selectExpr(f"{self._bucket()} AS bucket")))
+
+    def _bucket(self) -> str:
+        return range_bucket("lsn", int(self._bucket_width.read_text()))
 
 
 class DistinctChanges:
-    """Delivers each change once. Events without an `lsn` cannot be told apart and all pass."""
+    """Delivers each change once, to a plain Parquet folder. Events without an `lsn` all pass."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder)
+        self._delivered = LogPositions(spark, folder)
 
     def start(self, records: DataFrame, checkpoint: Checkpoint) -> StreamJob:
         identity, position = (f"to_json(struct({', '.join(c)}))" for c in (CHANGE_IDENTITY, POSITION_COLUMNS))
         fingerprint = f"unhex(sha2(IF(lsn IS NULL, {position}, {identity}), 256)) AS fingerprint"
-        events = accepted_events(records, lsn=LSN).selectExpr(*CHANGE_IDENTITY, fingerprint)
-        return start_applying(events, self._apply, [self._table], checkpoint)
+        bucket = f"IF(lsn IS NULL, {range_bucket('log_offset', OFFSETS_PER_BUCKET)}, NULL) AS bucket"
+        events = accepted_events(records, lsn=LSN).selectExpr(*CHANGE_IDENTITY, fingerprint, bucket)
+        return start_applying(events, self._apply, [self._delivered.folder], checkpoint)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*CHANGE_IDENTITY)
+        return self._delivered.folder.read().select(*CHANGE_IDENTITY)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self._table, batch.distinct(), batch_id, identity="fingerprint", along="lsn")
+        self._delivered.append_unseen(batch.distinct(), batch_id, identity="fingerprint", unpositioned="bucket")
 
 
 class OrdersAfterStatusChange:
@@ -65,8 +95,8 @@ class OrdersAfterStatusChange:
 
     def __init__(self, spark: SparkSession, folder: str, within_ms: int = HOUR_MS):
         self._within_ms = within_ms
-        self._activity = VersionedTable(spark, f"{folder}/activity")
-        self._pairs = VersionedTable(spark, f"{folder}/pairs")
+        self._activity = BatchFolder(spark, f"{folder}/activity", "bucket")
+        self._pairs = BatchFolder(spark, f"{folder}/pairs")
 
     def start(self, records: DataFrame, checkpoint: Checkpoint) -> StreamJob:
         tables = [self._activity, self._pairs]
@@ -79,17 +109,15 @@ class OrdersAfterStatusChange:
         # The pairs go first: a retry must still see this batch's activity as new.
         if self._activity.has_batch(batch_id):
             return
-        arrived, span = materialize_observing(
-            batch.distinct(),
-            first=f"coalesce(try_subtract(min(at_ms), {self._within_ms}), min(at_ms))",
-            last=f"coalesce(try_add(max(at_ms), {self._within_ms}), max(at_ms))",
-        )
-        seen = self._activity.read(or_empty_like=arrived).where(
-            F.col("at_ms").between(span["first"], span["last"])
+        bucket = range_bucket("at_ms", max(self._within_ms, DAY_MS))
+        arrived, touched = materialize_observing(
+            batch.distinct().selectExpr("*", f"{bucket} AS bucket"), buckets="collect_set(bucket)"
         )
+        nearby = {(number + step) % MAX_BUCKETS for number in touched["buckets"] for step in (-1, 0, 1)}
+        seen = self._activity.read(nearby) if self._activity.exists() else arrived.limit(0)
         fresh = materialize(arrived.subtract(seen))
         if not self._pairs.has_batch(batch_id):
             of_new_changes = orders_after_changes(fresh, seen.union(fresh), self._within_ms)
             of_old_changes = orders_after_changes(seen, fresh, self._within_ms)
-            self._pairs.append(of_new_changes.union(of_old_changes), batch_id=batch_id)
-        self._activity.append(fresh, batch_id=batch_id)
+            self._pairs.append(of_new_changes.union(of_old_changes), batch_id)
+        self._activity.append(fresh, batch_id)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.documents import integer, text
 from rowtide.operators.events import LOG_ORDER, row_changes
 from rowtide.operators.skew import Measured, last_per_key
+from rowtide.storage.folders import buckets_of, id_bucket
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying, start_upserting
 
@@ -41,7 +42,7 @@ class SegmentBalances:
 
     def __init__(self, spark: SparkSession, folder: str, export: DataFrame):
         self._export = export
-        self._customers = VersionedTable(spark, f"{folder}/customers", fold=_latest_customers)
+        self._customers = VersionedTable(spark, f"{folder}/customers", fold=_latest_customers, sorted_by="bucket")
         self._summary = VersionedTable(spark, f"{folder}/summary")
 
     def start(self, records: DataFrame, checkpoint: Checkpoint) -> StreamJob:
@@ -54,7 +55,7 @@ class SegmentBalances:
             segment=text("after.segment"),
             status=text("after.status"),
             balance_cents=integer("after.balance_cents"),
-        ).selectExpr("id", *LOG_ORDER, _customer_state(alive="op <> 'd'"))
+        ).selectExpr("id", id_bucket(), *LOG_ORDER, _customer_state(alive="op <> 'd'"))
         return start_applying(changes, self._apply, tables, checkpoint)
 
     def read(self) -> DataFrame:
@@ -63,7 +64,7 @@ class SegmentBalances:
     def _load_export(self) -> None:
         if not self._customers.exists():
             no_position = ["BIGINT(NULL) AS lsn", "INT(NULL) AS partition_no", "BIGINT(NULL) AS log_offset"]
-            self._customers.append(self._export.selectExpr("id", *no_position, _customer_state("true")))
+            self._customers.append(self._export.selectExpr("id", id_bucket(), *no_position, _customer_state("true")))
         if not self._summary.exists():
             self._summary.replace(_summarize(_contributions(self._customers.read().selectExpr("state", "1 AS sign"))))
 
@@ -74,7 +75,8 @@ class SegmentBalances:
         news = Measured.of(_latest_customers(batch))
         if not self._summary.has_batch(batch_id):
             position = f"struct({', '.join(LOG_ORDER)})"
-            known = self._customers.read().join(news.for_join().select("id"), "id", "left_semi")
+            known = self._customers.read().where(F.col("bucket").isin(buckets_of(news.rows)))
+            known = known.join(news.for_join().select("id"), "id", "left_semi")
             known = known.selectExpr("id", f"{position} AS known_position", "state AS known_state")
             moves = (
                 news.rows.join(known, "id", "left")
@@ -87,7 +89,7 @@ class SegmentBalances:
 
 
 def _latest_customers(rows: DataFrame) -> DataFrame:
-    return last_per_key(rows, ["id"], LOG_ORDER)
+    return last_per_key(rows, ["id", "bucket"], LOG_ORDER)
 
 
 def _customer_state(alive: str) -> str:
