@@ -8,13 +8,28 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.cli.options import KEY, NEW_OUTPUT, command, moment, optional, pair, repeated, required, session
+from rowtide.cli.options import (
+    KEY,
+    NEW_OUTPUT,
+    OUTPUT,
+    STREAM,
+    checkpoint,
+    command,
+    moment,
+    optional,
+    pair,
+    repeated,
+    required,
+    session,
+)
 from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture
 from rowtide.operators.capture import TableName, as_changes, changes_to_bronze, diff_tables
 from rowtide.operators.events import Envelope
 from rowtide.sinks.topics import open_target
 from rowtide.sources.database import Database
+from rowtide.sources.topics import open_source
 from rowtide.storage.parquet import write_parquet
+from rowtide.streaming.capture import ContinuousCapture, StartingRows
 
 # Credentials come from the environment, because anyone can read a process's arguments.
 CREDENTIAL_VARIABLES = {"user": "ROWTIDE_DB_USER", "password": "ROWTIDE_DB_PASSWORD"}
@@ -36,6 +51,7 @@ def table_name(argument: str) -> TableName:
     required("--progress", "durable folder for this job's progress"),
     required("--log", "the decoded database log, as Parquet"),
     repeated("--export", "a table's snapshot as TABLE=PATH", type=pair),
+    repeated("--empty", "a schema.table that starts without rows, and so needs no export"),
     optional("--jdbc-url", "where to take the snapshot of tables without an export"),
     optional("--taken-at", "when the exports were taken", type=moment),
     optional("--envelope", "the form of the events", default="flat", choices=["flat", "wrapped"]),
@@ -52,10 +68,30 @@ def capture(args: Namespace) -> None:
     target = open_target(args.target)
     spark = session(args)
     taken_at = args.taken_at or datetime.now(timezone.utc)
-    source = SourceDatabase(_snapshots(spark, settings, args), taken_at, spark.read.parquet(args.log))
+    source = SourceDatabase(_snapshots(spark, settings, args), taken_at, spark.read.parquet(args.log), args.empty)
     run_capture(settings, source, target, args.progress)
 
 
+@command(
+    "relay",
+    required("--connectors", "the registered connectors, as Parquet"),
+    required("--log", "folder in which the decoded database log arrives, as Parquet"),
+    repeated("--export", "a table's snapshot as DATABASE.SCHEMA.TABLE=PATH", type=pair),
+    repeated("--empty", "a database.schema.table that starts without rows", type=table_name),
+    required("--taken-at", "when the exports were taken", type=moment),
+    optional("--topics", "kafka://host:port, or a folder (OUTPUT/topics)"),
+    OUTPUT,
+    *STREAM,
+)
+def relay(args: Namespace) -> None:
+    """Keep all connectors capturing the arriving log, and ingest their topics into OUTPUT/bronze."""
+    spark, topics = session(args), args.topics or f"{args.output}/topics"
+    exports = {table_name(table): spark.read.parquet(path) for table, path in args.export}
+    job = ContinuousCapture(spark, args.output, open_target(topics), open_source(topics))
+    start = StartingRows(exports, args.taken_at, args.empty)
+    job.start(spark.read.parquet(args.connectors), start, args.log, checkpoint(args)).wait()
+
+
 @command(
     "diff",
     required("--table", "database.schema.table", type=table_name),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -14,9 +16,11 @@ from pyspark.sql.types import (
 from rowtide.functions.documents import plain_escapes, quote
 
 
-def compact_json(value: str) -> str:
-    """A struct as JSON without white space, with its nulls written; null for a null struct."""
-    return plain_escapes(f"to_json({value}, map('ignoreNullFields', 'false'))")
+def with_compact_json(rows: DataFrame, **values: str) -> DataFrame:
+    """Add structs as JSON without white space, with their nulls written; null for a null struct."""
+    # Two steps, so that each value is written once although respelling names it three times.
+    written = {name: F.to_json(F.expr(value), {"ignoreNullFields": "false"}) for name, value in values.items()}
+    return rows.withColumns(written).withColumns({name: F.expr(plain_escapes(name)) for name in values})
 
 
 def with_epoch_times(value: str, data_type: DataType, depth: int = 0) -> str:

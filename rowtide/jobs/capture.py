@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.capture import TableName, logged_changes, snapshot_changes, to_records
+from rowtide.operators.capture import ROW_CHANGE_KINDS, TableName, logged_changes, snapshot_changes, to_records
 from rowtide.operators.events import Envelope
 from rowtide.operators.routing import include_tables, route_topics
+from rowtide.sinks.bronze import Balance
 from rowtide.sinks.topics import FolderLog, TopicTarget
-from rowtide.sources.tables import partitions_for_parsing
 from rowtide.sources.topics import FolderSource
 from rowtide.storage.journal import Journal
-from rowtide.streaming.ingest import Balance, BronzeIngest
+from rowtide.streaming.ingest import BronzeIngest
 from rowtide.streaming.runner import Checkpoint
 
-ROW_CHANGE_KINDS = ("insert", "update", "delete")
+# About so many changes are published at a time, which bounds what the sender of one key must take.
+CHANGES_PER_STEP = 10_000_000
 
 
 @dataclass(frozen=True)
 class CaptureSettings:
     """What to capture. `table_include_list` holds `schema.table` names between commas.
 
-    `max_lsn_span` publishes a long backlog in steps of that many log positions. Without
-    `timed_source`, an event's `source` names only its table and log position.
+    A backlog is published in steps of about `changes_per_step`, and of at most `max_lsn_span` log
+    positions. Without `timed_source`, an event's `source` names only its table and log position.
     """
 
     database: str
@@ -37,6 +39,7 @@ class CaptureSettings:
     key: str = "id"
     max_lsn_span: int | None = None
     timed_source: bool = True
+    changes_per_step: int = CHANGES_PER_STEP
 
     def __post_init__(self) -> None:
         for name in ("database", "table_include_list", "topic_prefix", "key"):
@@ -45,8 +48,9 @@ class CaptureSettings:
         for table in self.tables:
             if not all(table.partition(".")):
                 raise ValueError(f"the included table {table!r} is not named as schema.table")
-        if self.max_lsn_span is not None and self.max_lsn_span < 1:
-            raise ValueError("the capture setting max_lsn_span must be positive")
+        for name in ("max_lsn_span", "changes_per_step"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise ValueError(f"the capture setting {name} must be positive")
 
     @property
     def tables(self) -> list[str]:
@@ -60,11 +64,15 @@ class CaptureSettings:
 
 @dataclass(frozen=True)
 class SourceDatabase:
-    """The rows that tables (by `schema.table`) had at `taken_at`, and the decoded log since then."""
+    """The rows that tables (by `schema.table`) had at `taken_at`, and the decoded log since then.
+
+    `empty_tables` are known to have had no rows, and so need no export.
+    """
 
     tables: Mapping[str, DataFrame]
     taken_at: datetime
     log: DataFrame
+    empty_tables: Collection[str] = ()
 
 
 def run_capture(
@@ -83,25 +91,38 @@ def run_capture(
         progress.update(reached)
         journal.add(dict(progress))
 
-    # A snapshot after the log has been followed would put old rows behind newer changes.
-    waiting = [] if progress["last_lsn"] is not None else settings.tables
+    waiting = [table for table in settings.tables if table not in progress["snapshots"]]
+    if lacking := [table for table in waiting if table not in source.tables and table not in source.empty_tables]:
+        raise ValueError(f"the included tables {lacking} have no export and are not declared empty")
+    if waiting and progress["last_lsn"] is not None:
+        raise ValueError(f"the log has been followed without {waiting}; capture them under a new progress folder")
     for table in waiting:
-        if table in source.tables and table not in progress["snapshots"]:
+        progress["snapshots"] = [*progress["snapshots"], table]
+        if table in source.tables:
             name = TableName(settings.database, *table.split(".", 1))
-            changes = snapshot_changes(source.tables[table], name, source.taken_at)
-            publish(changes, snapshot=True, snapshots=[*progress["snapshots"], table])
+            publish(snapshot_changes(source.tables[table], name, source.taken_at), snapshot=True)
 
     log = include_tables(source.log, settings.database, settings.tables)
     log = log.where(F.col("change_kind").isin(*ROW_CHANGE_KINDS))
-    while True:
-        unpublished = log if progress["last_lsn"] is None else log.where(f"lsn > {progress['last_lsn']}L")
-        first, end = unpublished.selectExpr("min(lsn)", "max(lsn)").first()
-        if first is None:
-            return
-        last = end if settings.max_lsn_span is None else min(end, first + settings.max_lsn_span - 1)
-        publish(logged_changes(unpublished.where(f"lsn <= {last}L")), snapshot=False, last_lsn=last)
-        if last == end:
-            return
+
+    def unpublished() -> DataFrame:
+        return log if progress["last_lsn"] is None else log.where(f"lsn > {progress['last_lsn']}L")
+
+    for end in _step_ends(unpublished(), settings.changes_per_step):
+        while progress["last_lsn"] != end:
+            last = end
+            if settings.max_lsn_span is not None:
+                last = min(end, unpublished().selectExpr("min(lsn)").first()[0] + settings.max_lsn_span - 1)
+            publish(logged_changes(unpublished().where(f"lsn <= {last}L")), snapshot=False, last_lsn=last)
+
+
+def _step_ends(log: DataFrame, changes_per_step: int) -> list[int]:
+    """The log positions that cut a backlog into steps of about equal size."""
+    count, end = log.selectExpr("count(*)", "max(lsn)").first()
+    if (steps := math.ceil(count / changes_per_step)) <= 1:
+        return [end] * steps
+    cuts = F.percentile_approx("lsn", [step / steps for step in range(1, steps)], 100 * steps)
+    return sorted({*log.select(cuts).first()[0], end})
 
 
 def run_capture_and_ingest(
@@ -115,7 +136,7 @@ def run_capture_and_ingest(
     topic = FolderLog(f"{folder}/topic")
     run_capture(settings, source, topic, f"{folder}/capture_progress")
     topic.create(spark)
-    records = FolderSource(topic.path, partitions_for_parsing(spark, topic.path))
+    records = FolderSource(topic.path)
     ingest = BronzeIngest(records, settings.topics, f"{folder}/bronze", envelope=settings.envelope, key=settings.key)
     ingest.start(spark, Checkpoint(f"{folder}/checkpoint", drain=True)).wait()
     return ingest.bronze(spark), ingest.check_balance(spark)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.documents import quote
-from rowtide.functions.images import compact_json, with_epoch_times
+from rowtide.functions.images import with_compact_json, with_epoch_times
 from rowtide.functions.times import timestamp_literal
 from rowtide.operators.events import Envelope
 
@@ -21,6 +21,10 @@ TABLE_COLUMNS = ["db_name", "schema_name", "table_name"]
 
 # The event code of each kind of log entry; a snapshot row has the code `r`.
 OP_CODES = {"insert": "c", "update": "u", "delete": "d", "truncate": "t"}
+ROW_CHANGE_KINDS = ("insert", "update", "delete")
+
+# A change gives at most so many records: a delete, its tombstone and an insert.
+MAX_RECORDS_PER_CHANGE = 3
 
 _TIMES = [
     "unix_millis(commit_ts) AS ts_ms",
@@ -71,13 +75,16 @@ def to_records(
     split_key_changes: bool = False,
     tombstones: bool = True,
     timed_source: bool = True,
+    first_seq: str = "1",
 ) -> DataFrame:
     """Encode routed changes as records with a JSON `msg_key` and `msg_value`, both text.
 
-    `seq` numbers the records of one change. A tombstone follows each delete, so that a compacting
-    broker can forget the key. With `split_key_changes`, an update that moves a row to another key
-    becomes a delete and an insert; otherwise consumers would keep the old key forever. With
-    `timed_source`, `source` also holds the commit time, which restoring a past state relies on.
+    `seq` numbers the records of one change, from the SQL expression `first_seq` on.
+
+    A tombstone follows each delete, so that a compacting broker can forget the key. With
+    `split_key_changes`, an update that moves a row to another key becomes a delete and an insert;
+    otherwise consumers would keep the old key forever. With `timed_source`, `source` also holds the
+    commit time, which restoring a past state relies on.
     """
     old_key, new_key = f"before.{quote(key)}", f"after.{quote(key)}"
     moved = f"coalesce(op = 'u' AND {old_key} <> {new_key}, false)" if split_key_changes else "false"
@@ -90,8 +97,9 @@ def to_records(
     )
     events = parts.selectExpr(
         "topic",
+        "db_name",
         "lsn",
-        "place + 1 AS seq",
+        f"place + {first_seq} AS seq",
         "commit_ts",
         "IF(moved AND part = 'c', NULL, before) AS before",
         "IF(moved AND part <> 'c', NULL, after) AS after",
@@ -103,24 +111,25 @@ def to_records(
     if envelope != Envelope.FLAT:
         value = f"named_struct('payload', {value})"
     row_key = f"coalesce({new_key}, {old_key})"
-    return events.selectExpr(
+    return with_compact_json(events, msg_value=f"IF(op = 'tombstone', NULL, {value})").selectExpr(
         "topic",
+        "db_name",
         "lsn",
         "seq",
         f"{row_key} AS id",
         f"IF({row_key} IS NULL, NULL, to_json(struct({row_key} AS {quote(key)}))) AS msg_key",
-        f"IF(op = 'tombstone', NULL, {compact_json(value)}) AS msg_value",
+        "msg_value",
         "commit_ts AS record_ts",
     )
 
 
 def changes_to_bronze(changes: DataFrame, key: str = "id", timed_source: bool = True) -> DataFrame:
     """The bronze rows that publishing and ingesting these changes would give, without the detour."""
-    return _with_json_times(changes).selectExpr(
+    return with_compact_json(with_json_images(changes), source_json=_source(timed_source)).selectExpr(
         f"CAST(coalesce(after.{quote(key)}, before.{quote(key)}) AS BIGINT) AS id",
-        f"{compact_json('before')} AS before_json",
-        f"{compact_json('after')} AS after_json",
-        f"{compact_json(_source(timed_source))} AS source_json",
+        "before_json",
+        "after_json",
+        "source_json",
         "op",
         *_TIMES,
     )
@@ -152,8 +161,7 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
 
 def with_json_images(changes: DataFrame) -> DataFrame:
     """Add `before_json` and `after_json`."""
-    images = (f"{compact_json(image)} AS {image}_json" for image in ("before", "after"))
-    return _with_json_times(changes).selectExpr("*", *images)
+    return with_compact_json(_with_json_times(changes), before_json="before", after_json="after")
 
 
 def _source(timed: bool) -> str:

@@ -11,12 +11,21 @@ from rowtide.functions.documents import quote
 from rowtide.operators.capture import TABLE_COLUMNS
 from rowtide.operators.skew import lookup
 
-_QUALIFIED_TABLE = "concat(schema_name, '.', table_name)"
+QUALIFIED_TABLE = "concat(schema_name, '.', table_name)"
 
 
 def include_tables(changes: DataFrame, db_name: str, tables: Iterable[str]) -> DataFrame:
-    """Keep the changes of one database's listed `schema.table` names. Case matters."""
-    return changes.where((F.col("db_name") == db_name) & F.expr(_QUALIFIED_TABLE).isin(*tables))
+    """Keep the changes of one database's listed `schema.table` names. Case matters.
+
+    The names' parts are tested by themselves too, since only such tests reach the scan.
+    """
+    parts = [(name[:at], name[at + 1 :]) for name in tables for at, letter in enumerate(name) if letter == "."]
+    return changes.where(
+        (F.col("db_name") == db_name)
+        & F.col("schema_name").isin([schema for schema, _ in parts])
+        & F.col("table_name").isin([table for _, table in parts])
+        & F.expr(QUALIFIED_TABLE).isin([".".join(name) for name in parts])
+    )
 
 
 def route_topics(changes: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -41,7 +50,7 @@ def route_by_connector(log: DataFrame, connectors: DataFrame, key: str = "id") -
     entries = log.selectExpr(
         "lsn",
         "db_name",
-        f"{_QUALIFIED_TABLE} AS qualified_table",
+        f"{QUALIFIED_TABLE} AS qualified_table",
         "change_kind",
         f"coalesce(new_row.{quote(key)}, old_row.{quote(key)}) AS id",
     ).distinct()
@@ -61,10 +70,10 @@ def capture_coverage(log: DataFrame, connectors: DataFrame) -> DataFrame:
     logged = log.groupBy(*TABLE_COLUMNS).agg(F.expr("count(DISTINCT lsn) AS change_count"))
     listed = included_tables(connectors).groupBy("db_name", "qualified_table")
     listed = listed.agg(F.expr("count(*) AS connectors"), F.expr("count(DISTINCT topic_prefix) AS topics"))
-    alike = logged.withColumn("folded", F.lower(F.expr(_QUALIFIED_TABLE))).join(
+    alike = logged.withColumn("folded", F.lower(F.expr(QUALIFIED_TABLE))).join(
         listed.withColumn("folded", F.lower("qualified_table")), ["db_name", "folded"], "left"
     )
-    exact = f"qualified_table = {_QUALIFIED_TABLE}"
+    exact = f"qualified_table = {QUALIFIED_TABLE}"
     counted = alike.groupBy(*TABLE_COLUMNS, "change_count").agg(
         F.expr(f"sum(IF({exact}, connectors, 0)) AS connector_count"),
         F.expr(f"sum(IF({exact}, topics, 0)) AS topic_count"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import HotKeys, Measured, Position, lookup
-from rowtide.storage.scratch import materialize, materialize_observing
+from rowtide.storage.scratch import materialize_observing
 
 _WHOLE_KEY = -1
 
@@ -128,21 +128,35 @@ class Sequences:
         return Measured.of(carries).for_join()
 
 
-def number_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add each row's `number` within its key, from 0, without moving any row; None without rows.
+class Numbered(NamedTuple):
+    rows: DataFrame
+    total: int
+
+
+def number_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Numbered:
+    """Add each row's `number` within its key, from 0, without moving or storing any row.
 
     Numbers follow the partitions of `rows`, and `order` within each, so rows that are partitioned by
     range are numbered in a global order. This suits few keys with many rows. No key may be null.
+
+    A first pass counts the rows from their keys alone. The numbers are right if the result has the
+    `total` number of rows and no null number; otherwise `rows` came out differently the second time.
     """
-    # Within a partition these marks are consecutive, so one shift per key and partition is enough.
-    marks = ["spark_partition_id() AS _block", "monotonically_increasing_id() AS _mark"]
-    marked = materialize(rows.sortWithinPartitions(*keys, *order).selectExpr("*", *marks))
-    blocks = marked.groupBy(*keys, "_block").agg(F.expr("count(*) AS size"), F.expr("max(_mark) + 1 AS beyond"))
-    reached = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
-    shifts = Measured.of(blocks.selectExpr(*keys, "_block", f"{reached} - beyond AS _shift"))
-    if not shifts.count:
-        return None
-    return lookup(marked, shifts, [*keys, "_block"]).selectExpr(*rows.columns, "_mark + _shift AS number")
+    placed = rows.selectExpr("*", "spark_partition_id() AS _block")
+    blocks, found = materialize_observing(placed.groupBy(*keys, "_block").count(), total="coalesce(sum(count), 0)")
+    listed = ", ".join(keys)
+    starts = blocks.selectExpr(
+        *keys,
+        "_block",
+        "count AS _size",
+        f"sum(count) OVER (PARTITION BY _block ORDER BY {listed}) - count AS _first_row",
+        f"sum(count) OVER (PARTITION BY {listed} ORDER BY _block) - count AS _first_number",
+    )
+    # The low 33 bits of such an id count the rows of its partition.
+    row = f"monotonically_increasing_id() & {2**33 - 1}L AS _row"
+    marked = lookup(placed.sortWithinPartitions(*keys, *order).selectExpr("*", row), starts, [*keys, "_block"])
+    number = "IF(_row - _first_row BETWEEN 0 AND _size - 1, _row - _first_row + _first_number, NULL)"
+    return Numbered(marked.selectExpr(*rows.columns, f"{number} AS number"), found["total"])
 
 
 def _cuts_reached(position: Sequence[str], cuts: list[Position]) -> str:

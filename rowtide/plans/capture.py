@@ -6,15 +6,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.documents import integer, text, with_members
 from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture, run_capture_and_ingest
 from rowtide.operators import capture, routing, transactions
 from rowtide.operators.events import Envelope
 from rowtide.plans import inputs
 from rowtide.schemas import POSITION_COLUMNS
 from rowtide.sinks.topics import FolderLog
+from rowtide.sources.replay import Replay
 from rowtide.sources.tables import load_table
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.scratch import new_folder
+from rowtide.streaming.capture import ContinuousCapture, StartingRows
 
 _CUSTOMERS = CaptureSettings(
     database="sales", table_include_list="public.customers", topic_prefix="sales", timed_source=False
@@ -46,6 +49,24 @@ def capture_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze
 
 
+def continuous_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every connector snapshot its tables and follow the arriving log, while ingest makes bronze.
+
+    The log arrives in two deliveries, between which both sides stop and resume. Returns bronze with each
+    row's topic and source; connectors that share a topic each contribute their rows.
+    """
+    folder, checkpoint = inputs.work_folder(spark, "relay")
+    exports = {inputs.CUSTOMERS_TABLE: load_table(spark, data_dir, "customers_new")}
+    start = StartingRows(exports, inputs.NEW_EXPORT_TIME, others_are_empty=True)
+    log = Replay.in_time_order(load_table(spark, data_dir, "wal_changes"), "commit_ts", count=2)
+    job = ContinuousCapture(spark, folder)
+    for _ in log.deliveries():
+        job.start(load_table(spark, data_dir, "connectors"), start, log.inbox, checkpoint).wait()
+    source = {"db_name": text("db"), "lsn": integer("lsn"), "commit_ms": integer("ts_ms")}
+    bronze = with_members(job.ingest.bronze(spark), "source_json", **source)
+    return bronze.select("topic", *source, "op", "id", "before_json", "after_json")
+
+
 def initial_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a bronze history with one snapshot event per row of the older customers export.
 

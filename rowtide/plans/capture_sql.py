@@ -42,6 +42,16 @@ FROM captured, (VALUES (false), (true)) parts(tombstone) WHERE op = 'd' OR NOT t
 
 CAPTURE_TO_BRONZE = f"WITH {_CAPTURED} SELECT {_BRONZE} FROM captured"
 
+CONTINUOUS_CAPTURE_STREAM = f"""
+WITH {_LOG},
+    captured AS (
+        {_snapshot("customers_new", "2025-03-24")}
+        UNION ALL SELECT {TABLE}, lsn, op, micros, old_row, new_row FROM log WHERE op IN ('c', 'u', 'd'))
+SELECT topic_prefix || '.' || schema_name || '.' || table_name AS topic, db_name, lsn, {_MILLIS} AS commit_ms, op,
+    {_ID} AS id, {written(image("old_row"))} AS before_json, {written(image("new_row"))} AS after_json
+FROM captured JOIN connectors USING (db_name)
+WHERE schema_name || '.' || table_name IN [trim(entry, ' ') FOR entry IN string_split(table_include_list, ',')]"""
+
 INITIAL_SNAPSHOT_EVENTS = f"SELECT {_BRONZE} FROM ({_snapshot('customers_old', '2025-03-16')})"
 
 _CHANGED = ", ".join(

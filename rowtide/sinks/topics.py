@@ -6,36 +6,42 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.sequences import Sequences, number_in_place, sum_before
+from rowtide.operators.sequences import Numbered, Sequences, number_in_place, sum_before
 from rowtide.operators.skew import Measured, lookup
 from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.parquet import no_rows, write_parquet
 from rowtide.storage.paths import OwnFolder, SharedPath
-from rowtide.storage.scratch import materialize_observing
+from rowtide.storage.scratch import materialize, materialize_observing
 
 DEFAULT_PARTITIONS = 3
 
 _PUBLICATION_PREFIX = "records-"
 # Readers of the log skip this folder of a publication, like every name with a leading underscore.
 _ENDS_FOLDER = "_ends/partitions"
-_ENDS_SCHEMA = "topic STRING, partition_no INT, log_offset BIGINT, lsn BIGINT, snapshot BOOLEAN"
+_ENDS_SCHEMA = "topic STRING, partition_no INT, log_offset BIGINT, db_name STRING, lsn BIGINT, snapshot BOOLEAN"
+
+# These stores rename a folder by copying its files, so a publication could be seen half done.
+_COPYING_SCHEMES = ("s3://", "s3a://", "s3n://", "gs://", "oss://", "wasb://", "wasbs://")
 
 
 class TopicTarget(Protocol):
-    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
-        """Append the output of `capture.to_records`, keeping each key's records in order."""
+    def publish(self, records: DataFrame, snapshot: bool = False, label: str = "") -> None:
+        """Append the output of `capture.to_records`, keeping each key's records in order.
+
+        A `label` names these very records, so that a target can tell when they are sent again.
+        """
 
 
 @dataclass(frozen=True)
 class FolderLog:
     """A log in a folder, which `FolderSource` can follow as a stream.
 
-    Besides the record columns it stores each record's `id`, `lsn` and `snapshot` flag. Each
-    publication is a numbered folder that also notes where every partition ends. So the next one need
-    not read the log, and publishing the same changes again adds nothing.
+    Besides the record columns it stores each record's `id`, `db_name`, `lsn` and `snapshot` flag. Each
+    publication is a numbered folder that also notes where every partition ends, and how far each source
+    database has got there. So the next one need not read the log, and repeating one adds nothing.
     """
 
     path: str
@@ -44,52 +50,81 @@ class FolderLog:
     def __post_init__(self) -> None:
         if not (self.path or "").strip() or self.partitions < 1:
             raise ValueError("a log needs a folder and at least one partition")
+        if self.path.lower().startswith(_COPYING_SCHEMES):
+            raise ValueError(f"a log needs a file system that renames folders atomically, unlike {self.path}")
 
     def create(self, spark: SparkSession) -> None:
         """Make the folder if need be, so that consumers can start before the first record."""
         SharedPath(spark, self.path).make_folder()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = f"{RECORD_SCHEMA}, id BIGINT, lsn BIGINT, snapshot BOOLEAN"
+        schema = f"{RECORD_SCHEMA}, id BIGINT, db_name STRING, lsn BIGINT, snapshot BOOLEAN"
         if not SharedPath(spark, self.path).exists():
             return no_rows(spark, schema)
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
-    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
-        """Give each new record the next offset of its partition, and make all visible at once."""
+    def publish(self, records: DataFrame, snapshot: bool = False, label: str = "") -> None:
+        """Give each new record the next offset of its partition, and make all visible at once.
+
+        With a `label`, all records are new unless that label has been published. Without one, they
+        must come in log order, and are new beyond what their database has published.
+        """
         spark = records.sparkSession
         folder = SharedPath(spark, self.path)
         published = [name for name in folder.names() if name.startswith(_PUBLICATION_PREFIX)]
+        suffix = f"-{label}" if label else ""
+        if label and any(name.endswith(suffix) for name in published):
+            return
         if published:
             ends = spark.read.schema(_ENDS_SCHEMA).parquet(f"{folder}/{published[-1]}/{_ENDS_FOLDER}")
         else:
             ends = _partition_ends(self.read(spark))
         ends = Measured.of(ends)
-        fresh = self._unpublished(records, ends, snapshot)
-        # A snapshot has one record per key and so no order to keep; it is never shuffled.
-        numbered = number_in_place(fresh, PARTITION_COLUMNS, ["id"]) if snapshot else _number_in_log_order(fresh)
-        if numbered is None:
+        fresh = self._placed(records, ends, "false" if label else "has_snapshot" if snapshot else "lsn <= last_lsn")
+        if not (numbered := _number(fresh, snapshot)).total:
             return
-        pending = OwnFolder(spark, self.path, "_pending")
-        written = write_parquet(_as_stored(numbered, snapshot), str(pending))
-        _partition_ends(written, ends.rows).write.parquet(f"{pending}/{_ENDS_FOLDER}")
-        number = int(published[-1].removeprefix(_PUBLICATION_PREFIX)) + 1 if published else 1
-        pending.publish_as(folder / f"{_PUBLICATION_PREFIX}{number:012d}")
-
-    def _unpublished(self, records: DataFrame, ends: Measured, snapshot: bool) -> DataFrame:
-        """The records that the log lacks, with their `partition_no` and its `last_offset`."""
+        # Offsets come from narrow columns, so records are encoded and written once. Only a source
+        # that reads differently each time, such as a live table, has to be stored first.
+        if not (pending := self._write(numbered, ends, snapshot)):
+            pending = self._write(_number(materialize(fresh), snapshot), ends, snapshot)
+        number = int(published[-1].split("-")[1]) + 1 if published else 1
+        pending.publish_as(folder / f"{_PUBLICATION_PREFIX}{number:012d}{suffix}")
+
+    def _placed(self, records: DataFrame, ends: Measured, is_known: str) -> DataFrame:
+        """The records that are not known, with their `partition_no` and its `last_offset`."""
         placed = records.selectExpr("*", f"INT(coalesce(pmod(id, {self.partitions}), 0)) AS partition_no")
-        ends = ends.renamed(*PARTITION_COLUMNS, "last_offset", "last_lsn", "has_snapshot")
-        is_known = "has_snapshot" if snapshot else "lsn <= last_lsn"
-        return lookup(placed, ends, PARTITION_COLUMNS).where(f"NOT coalesce({is_known}, false)")
+        if not ends.count:
+            return placed.selectExpr("*", "BIGINT(NULL) AS last_offset")
+        marks = ends.renamed(*PARTITION_COLUMNS, "own_offset", "db_name", "last_lsn", "has_snapshot")
+        unknown = lookup(placed, marks, [*PARTITION_COLUMNS, "db_name"]).where(f"NOT coalesce({is_known}, false)")
+        offsets = ends.rows.groupBy(*PARTITION_COLUMNS).agg(F.expr("max(log_offset) AS last_offset"))
+        return lookup(unknown, Measured(offsets, ends.count, ends.size), PARTITION_COLUMNS)
+
+    def _write(self, numbered: Numbered, ends: Measured, snapshot: bool) -> OwnFolder | None:
+        """A hidden folder with a whole publication; None if the records were not those that were counted."""
+        pending, seen = OwnFolder(numbered.rows.sparkSession, self.path, "_pending"), Observation()
+        rows = numbered.rows.observe(seen, F.expr("count(*) AS rows"), F.expr("count(number) AS numbered"))
+        written = write_parquet(_as_stored(rows, snapshot), str(pending))
+        if set(seen.get.values()) != {numbered.total}:
+            pending.remove()
+            return None
+        _partition_ends(written, ends.rows).write.parquet(f"{pending}/{_ENDS_FOLDER}")
+        return pending
 
 
-def _number_in_log_order(records: DataFrame) -> DataFrame | None:
-    """Add each record's `number` within its partition, from 0; None without records."""
-    stored, found = materialize_observing(records, count="count(*)")
-    if not found["count"]:
-        return None
-    return Sequences.of(stored, PARTITION_COLUMNS, ["lsn", "seq"], found["count"]).scan(number=sum_before("1")).rows
+def _number(records: DataFrame, snapshot: bool) -> Numbered:
+    """Add each record's `number` within its partition, from 0."""
+    if snapshot:
+        # A snapshot has one record per key and so no order to keep; it is never shuffled.
+        return number_in_place(records, PARTITION_COLUMNS, ["id"])
+    order = ["lsn", "seq", "db_name"]
+    places, found = materialize_observing(records.select(*PARTITION_COLUMNS, *order), count="count(*)")
+    numbers = Sequences.of(places, PARTITION_COLUMNS, order, found["count"]).scan(number=sum_before("1")).rows
+    # The records are partitioned by log position already, so a join on that alone does not move them.
+    record = "struct(topic, seq, db_name)"
+    numbers = numbers.groupBy("lsn").agg(F.expr(f"map_from_entries(collect_list(struct({record}, number))) AS numbers"))
+    numbered = records.join(numbers.hint("merge"), "lsn", "left").withColumn("number", F.expr(f"numbers[{record}]"))
+    return Numbered(numbered, found["count"])
 
 
 def _as_stored(numbered: DataFrame, snapshot: bool) -> DataFrame:
@@ -101,19 +136,19 @@ def _as_stored(numbered: DataFrame, snapshot: bool) -> DataFrame:
         "record_ts",
         "0 AS ts_type",
         "BIGINT(id) AS id",
+        "db_name",
         "lsn",
         f"{snapshot} AS snapshot",
     )
 
 
 def _partition_ends(records: DataFrame, earlier_ends: DataFrame | None = None) -> DataFrame:
-    """Per partition: its last offset, its last logged change, and whether it holds a snapshot."""
-    marks = records.selectExpr(*POSITION_COLUMNS, "IF(snapshot, NULL, lsn) AS lsn", "snapshot")
+    """Per partition and database: the last offset, the last logged change, and whether there is a snapshot."""
+    marks = records.selectExpr(*POSITION_COLUMNS, "db_name", "IF(snapshot, NULL, lsn) AS lsn", "snapshot")
     if earlier_ends is not None:
         marks = marks.unionByName(earlier_ends)
-    return marks.groupBy(*PARTITION_COLUMNS).agg(
-        *(F.max(name).alias(name) for name in ("log_offset", "lsn", "snapshot"))
-    )
+    greatest = (F.max(name).alias(name) for name in ("log_offset", "lsn", "snapshot"))
+    return marks.groupBy(*PARTITION_COLUMNS, "db_name").agg(*greatest).select(*marks.columns)
 
 
 @dataclass(frozen=True)
@@ -121,13 +156,13 @@ class KafkaTarget:
     """A Kafka cluster, which assigns offsets itself. Delivery is at least once.
 
     A broker orders a key's records only if one producer sends them all, so one call sends each
-    key's log records from one task. `CaptureSettings.max_lsn_span` bounds how many those can be.
+    key's log records from one task. Capture bounds how many those can be, by publishing in steps.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, records: DataFrame, snapshot: bool = False) -> None:
+    def publish(self, records: DataFrame, snapshot: bool = False, label: str = "") -> None:
         writer = to_kafka_columns(records, in_order=not snapshot).write.format("kafka")
         writer.options(**{"kafka.bootstrap.servers": self.servers, **self.options}).save()
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowtide.jobs.capture import CaptureSettings, SourceDatabase, run_capture, run_capture_and_ingest
 from rowtide.operators.capture import (
@@ -14,11 +15,26 @@ from rowtide.operators.capture import (
     to_records,
 )
 from rowtide.operators.events import Envelope
-from rowtide.operators.routing import route_topics
+from rowtide.operators.routing import include_tables, route_topics
+from rowtide.sinks.bronze import Balance
 from rowtide.sinks.topics import FolderLog, open_target, to_kafka_columns
 from rowtide.sources.database import Database
-from rowtide.streaming.ingest import Balance
-from tests.builders import CUSTOMERS, LOG, START, bag, column, frame, log_entry, session_settings
+from rowtide.storage.parquet import write_parquet
+from rowtide.streaming.capture import ContinuousCapture, StartingRows
+from rowtide.streaming.runner import Checkpoint
+from tests.builders import (
+    CONNECTORS,
+    CUSTOMERS,
+    LOG,
+    START,
+    bag,
+    column,
+    deliver,
+    frame,
+    log_entry,
+    physical_plan,
+    session_settings,
+)
 
 SETTINGS = CaptureSettings("sales", " public.customers,, public.customers", "shop")
 TABLE = TableName("sales", "public", "customers")
@@ -31,6 +47,13 @@ ENTRIES = [
 ]
 
 
+class RecordingTarget(list):
+    """Notes the number of records in each publication."""
+
+    def publish(self, records, snapshot=False, label=""):
+        self.append(records.count())
+
+
 def database(spark, entries, ids=(3, 4)):
     customers = frame(spark, CUSTOMERS, ({"id": row_id} for row_id in ids))
     return SourceDatabase({"public.customers": customers}, START, frame(spark, LOG, entries))
@@ -86,6 +109,77 @@ def test_lost_progress_doubles_nothing(spark, tmp_path):
     assert topic.read(spark).count() == 6
 
 
+def test_two_databases_can_share_a_topic(spark, tmp_path):
+    topic = FolderLog(f"{tmp_path}/topic")
+    for name in ("sales", "returns"):
+        source = database(spark, [ENTRIES[0] | {"db_name": name}], ids=[3])
+        run_capture(replace(SETTINGS, database=name), source, topic, f"{tmp_path}/{name}")
+    expected = [(0, "sales", 0), (1, "sales", 1), (2, "returns", 0), (3, "returns", 1)]
+    assert sorted(bag(topic.read(spark), "log_offset", "db_name", "lsn")) == expected
+
+
+def test_no_snapshot_is_skipped_silently(spark, tmp_path):
+    source, topic = database(spark, ENTRIES[:1]), RecordingTarget()
+    wider = replace(SETTINGS, table_include_list="public.customers,public.orders")
+    with pytest.raises(ValueError, match="no export and are not declared empty"):
+        run_capture(wider, source, topic, str(tmp_path))
+    run_capture(SETTINGS, source, topic, str(tmp_path))
+    with pytest.raises(ValueError, match="has been followed without"):
+        run_capture(wider, replace(source, empty_tables=["public.orders"]), topic, str(tmp_path))
+
+
+def test_a_backlog_is_published_in_bounded_steps_however_sparse_its_positions(spark, tmp_path):
+    entries, topic = [ENTRIES[0] | {"lsn": 10**power} for power in range(12)], RecordingTarget()
+    run_capture(replace(SETTINGS, changes_per_step=4), database(spark, entries), topic, str(tmp_path))
+    assert topic == [2, 4, 4, 4]
+
+
+def test_records_are_not_stored_before_they_are_published(spark, tmp_path, checkpointed):
+    run_capture(SETTINGS, database(spark, ENTRIES), FolderLog(f"{tmp_path}/topic"), f"{tmp_path}/progress")
+    assert checkpointed and not any("msg_value" in rows.columns for rows in checkpointed)
+
+
+def test_the_include_list_reaches_the_scan(spark, tmp_path):
+    log = write_parquet(frame(spark, LOG, ENTRIES), f"{tmp_path}/log")
+    steps = physical_plan(include_tables(log, "sales", ["public.customers"]), "formatted")
+    assert "EqualTo(schema_name,public)" in steps and "EqualTo(table_name,customers)" in steps
+
+
+def test_a_log_is_refused_where_folders_cannot_be_renamed_at_once():
+    with pytest.raises(ValueError, match="atomically"):
+        open_target("s3a://made-up/topic")
+
+
+def test_continuous_capture_survives_disorder_a_crash_and_a_new_connector(spark, checkpoint, tmp_path, monkeypatch):
+    def fleet(*names):
+        settings = {"db_name": "sales", "topic_prefix": "shop", "table_include_list": "public.customers"}
+        return frame(spark, CONNECTORS, ({"connector": name, **settings} for name in names))
+
+    def publish_and_die(log, records, snapshot, label, publish=FolderLog.publish):
+        publish(log, records, snapshot, label)
+        if not snapshot:
+            raise OSError("lost")
+
+    job, log = ContinuousCapture(spark, f"{tmp_path}/relay"), f"{tmp_path}/log"
+    start = StartingRows({TABLE: frame(spark, CUSTOMERS, [{"id": 3}])}, START)
+    deliver(log, ENTRIES[2:], LOG)
+    with pytest.raises(ValueError, match="no export and is not declared empty"):
+        job.start(fleet("a"), replace(start, exports={}), log, checkpoint)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FolderLog, "publish", publish_and_die)
+        job.start(fleet("a"), start, log, checkpoint).wait()
+
+    running = job.start(fleet("a", "b"), start, log, Checkpoint(checkpoint.folder, interval="200 milliseconds"))
+    try:
+        deliver(log, ENTRIES, LOG)
+        for query in running.queries * 2:
+            query.processAllAvailable()
+    finally:
+        running.stop()
+    assert bag(job.ingest.bronze(spark), "op") == dict.fromkeys([("r",), ("u",), ("d",), ("c",)], 2)
+    assert column(FolderLog(f"{tmp_path}/relay/topics").read(spark), "log_offset") == list(range(10))
+
+
 def test_the_way_through_the_topic_changes_nothing(spark, tmp_path):
     source = database(spark, ENTRIES)
     for _ in range(2):
