@@ -1,7 +1,7 @@
 """Column types for JSON images whose members come, go and change type.
 
-Types only ever widen: unknown (only nulls seen) becomes anything, integers become doubles, objects
-gain members, and kinds that do not mix become strings. The result is the same in any order.
+Types only ever widen: unknown (only nulls seen) becomes anything, integers become exact decimals,
+objects gain members, and kinds that do not mix become strings. The result is the same in any order.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DecimalType,
-    DoubleType,
     LongType,
     NullType,
     StringType,
@@ -24,6 +23,9 @@ from pyspark.sql.types import (
 
 from rowtide.functions.documents import quote
 
+# Holds every 64-bit integer, and fractions to 18 places, without rounding.
+EXACT_NUMBER = DecimalType(38, 18)
+
 
 def parse_variant_schema(described: str) -> DataType:
     """The type that `schema_of_variant` or its aggregate describes."""
@@ -36,7 +38,9 @@ def widen(known: DataType, found: DataType) -> DataType:
     if isinstance(found, VariantType):
         return StringType()
     if isinstance(found, DecimalType):
-        found = DoubleType()
+        whole_digits = EXACT_NUMBER.precision - EXACT_NUMBER.scale
+        fits = found.scale <= EXACT_NUMBER.scale and found.precision - found.scale <= whole_digits
+        found = EXACT_NUMBER if fits else StringType()
     if isinstance(found, StructType) and isinstance(known, (StructType, NullType)):
         members = {field.name: field.dataType for field in getattr(known, "fields", [])}
         for field in found:
@@ -48,25 +52,25 @@ def widen(known: DataType, found: DataType) -> DataType:
         return known
     if isinstance(known, NullType) or known == found:
         return found
-    return DoubleType() if {known, found} == {LongType(), DoubleType()} else StringType()
+    return EXACT_NUMBER if {known, found} == {LongType(), EXACT_NUMBER} else StringType()
 
 
-def storable_ddl(data_type: DataType, column_names: bool = False, reserved: Iterable[str] = ()) -> str:
+def storable_ddl(data_type: DataType, column_names: bool = False) -> str:
     """The type as DDL that Parquet can store: what is still unknown becomes a string.
 
-    With `column_names`, members get plain lower-case names that differ from each other and from
-    the `reserved` ones, since JSON names may be any text and may differ in case alone.
+    With `column_names`, members are named by `plain_names`.
     """
     if isinstance(data_type, ArrayType):
         return f"ARRAY<{storable_ddl(data_type.elementType, column_names)}>"
     if isinstance(data_type, StructType) and data_type.fields:
-        names = _column_names(data_type.names, reserved) if column_names else data_type.names
+        names = plain_names(data_type.names) if column_names else data_type.names
         fields = (f"{quote(n)}: {storable_ddl(f.dataType, column_names)}" for n, f in zip(names, data_type))
         return f"STRUCT<{', '.join(fields)}>"
     return "STRING" if isinstance(data_type, (NullType, StructType)) else data_type.simpleString()
 
 
-def _column_names(members: list[str], reserved: Iterable[str]) -> list[str]:
+def plain_names(members: list[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Lower-case names that differ from each other and from the `reserved` ones; JSON names may be any text."""
     taken, names = set(reserved), []
     for member in members:
         name = re.sub(r"\W", "_", member.lower()) or "_"

@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, NullType, StringType, StructField, StructType
 
-from rowtide.functions.documents import DOCUMENT_ROOT, is_object, value_at, with_document
-from rowtide.functions.types import parse_variant_schema, storable_ddl, widen
+from rowtide.functions.documents import bind, text, value_at, with_document, with_members
+from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
+from rowtide.functions.types import EXACT_NUMBER, parse_variant_schema, plain_names, storable_ddl, widen
 from rowtide.operators.changes import CHANGE_ORDER, changes
 from rowtide.operators.events import row_changes
 from rowtide.operators.skew import last_per_key
+from rowtide.schemas import UNAVAILABLE_VALUE
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
 
+# A kind of value widens its column once it makes up this share of the member's values.
+WIDENING_SHARE = 0.05
+
+# Images whose names are data would grow the table without end. Members beyond the commonest are
+# rescued, and nested values whose type takes more characters to describe stay JSON text.
+MAX_COLUMNS = 500
+MAX_TYPE_LENGTH = 10_000
+
 _CHANGE_COLUMNS = ["id", *CHANGE_ORDER]
+_STATE_COLUMNS = [*_CHANGE_COLUMNS, "last_known"]
+_SCALAR_TYPES = {"integer": LongType(), "decimal": EXACT_NUMBER, "boolean": BooleanType(), "null": NullType()}
+_KINDS = [*_SCALAR_TYPES, "text", "array", "object"]
 
 
 class EvolvingTable:
-    """One column per image member, typed widely enough for every value that it ever had.
+    """One column per image member, typed widely enough for its usual values.
+
+    A stray value, such as a text among numbers, is null in its column and kept as JSON in the map
+    `rescued`. Where the log left out the `long_field`, the row keeps the value that it last had.
 
     The image type is committed together with the rows, so a restart goes on with it. A batch is an
     upsert, also if it adds columns, which older files read as null. Only widening a column rewrites the
     table, from the stored images, so that no value is converted twice. Vanished members keep theirs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bronze: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, bronze: DataFrame | None = None, long_field: str = "notes"):
         self._bronze = bronze
+        self._long_field = long_field
         self._table = VersionedTable(spark, folder, fold=_latest)
 
     def start(self, records: DataFrame, checkpoint: Checkpoint) -> StreamJob:
@@ -39,8 +58,13 @@ class EvolvingTable:
         return start_applying(events, self._apply, [self._table], checkpoint)
 
     def read(self) -> DataFrame:
-        """The rows that exist: `id`, the `lsn` of their last change, and the typed columns."""
-        return self._table.read().where("op <> 'd'").drop("op", "after_json")
+        """The rows that exist: `id`, the `lsn` of their last change, the typed columns and `rescued`."""
+        rows, image_type = self._table.read().where("op <> 'd'"), self.image_type()
+        if StructField(self._long_field, StringType()) in image_type.fields:
+            name = _column_names(image_type)[image_type.names.index(self._long_field)]
+            known = F.when(F.col(name) == UNAVAILABLE_VALUE, F.col("last_known.content"))
+            rows = rows.withColumn(name, known.otherwise(F.col(name)))
+        return rows.drop("op", "after_json", "last_known")
 
     def image_type(self) -> StructType:
         return StructType.fromJson(self._table.get_property("image_type", StructType().jsonValue()))
@@ -49,32 +73,94 @@ class EvolvingTable:
         if not self._table.has_batch(batch_id):
             self._absorb(batch, batch_id=batch_id)
 
-    def _absorb(self, arrived: DataFrame, **properties: int) -> None:
-        arrived = materialize(arrived)
+    def _absorb(self, arrived: DataFrame, **properties: object) -> None:
+        arrived = materialize(_with_last_known(arrived, self._long_field))
         known = self.image_type()
-        needed = widen(known, _image_type(arrived))
+        tallies = {name: Counter(kinds) for name, kinds in self._table.get_property("tallies", {}).items()}
+        needed = _evolve(known, tallies, arrived)
+        properties |= {"image_type": needed.jsonValue(), "tallies": tallies}
         if needed.fields[: len(known)] == known.fields:
-            self._table.append(_typed(_latest(arrived), needed), image_type=needed.jsonValue(), **properties)
+            self._table.append(_typed(_latest(arrived), needed), **properties)
         else:
-            stored = self._table.read().select(*_CHANGE_COLUMNS)
-            rows = _typed(_latest(stored.union(arrived)), needed)
-            self._table.replace(rows, image_type=needed.jsonValue(), **properties)
+            stored = self._table.read().select(*_STATE_COLUMNS)
+            self._table.replace(_typed(_latest(stored.union(arrived)), needed), **properties)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    return last_per_key(rows, ["id"], CHANGE_ORDER)
+    return last_per_key(rows, ["id"], CHANGE_ORDER, "max(last_known) AS last_known")
 
 
-def _image_type(rows: DataFrame) -> StructType:
-    images = with_document(rows.select("after_json"), "after_json", "image").where(is_object("image"))
-    found = parse_variant_schema(images.selectExpr(f"schema_of_variant_agg({value_at('image')})").first()[0])
-    return StructType([field for field in getattr(found, "fields", []) if field.name != "id"])
+def _with_last_known(rows: DataFrame, long_field: str) -> DataFrame:
+    """Add the position and `content` of the long field, unless the log left it out. A delete empties it."""
+    known = "struct(lsn, op, IF(op = 'd', NULL, content) AS content)"
+    return with_members(rows, "after_json", content=text(long_field)).selectExpr(
+        *_CHANGE_COLUMNS, f"IF(op <> 'd' AND content = '{UNAVAILABLE_VALUE}', NULL, {known}) AS last_known"
+    )
+
+
+def _with_values(rows: DataFrame) -> DataFrame:
+    """Add `members`: by name, each value's `kind`, its exact `json` and its `value` as a VARIANT.
+
+    In that VARIANT a long number is a string of its digits, which casts to a decimal without rounding.
+    """
+    marked = bind(rows, "mark", digits_mark("after_json"))
+    parsed = with_document(bind(marked, "exact", quote_long_numbers("after_json", "mark")), "exact", "image")
+    fits_decimal = r"^-?(\d{1,20}(\.\d{1,18})?|\d(\.\d{1,9})?E-?\d)$"
+    kind = f"""CASE left(schema_of_variant(member.value), 4) WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean'
+        WHEN 'BIGI' THEN 'integer' WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
+        ELSE IF(member.json RLIKE r'{fits_decimal}', 'decimal', 'text') END"""
+    values = f"map_filter({value_at('image', data_type='MAP<STRING, VARIANT>')}, (name, value) -> name <> 'id')"
+    json_text = unquote_long_numbers("to_json(value)", "mark")
+    written = f"transform_values({values}, (name, value) -> struct(value AS value, {json_text} AS json))"
+    unmarked = "IF(mark IS NULL, member.value, parse_json(replace(to_json(member.value), mark, '')))"
+    described = f"struct({kind} AS kind, member.json AS json, {unmarked} AS value)"
+    members = bind(parsed, "members", f"transform_values({written}, (name, member) -> {described})")
+    return members.select(*rows.columns, "members")
+
+
+def _evolve(known: StructType, tallies: dict[str, Counter[str]], arrived: DataFrame) -> StructType:
+    """The image type after the `arrived` changes, whose values are added to the `tallies` by kind."""
+    values = _with_values(arrived.select("after_json")).selectExpr("explode(members) AS (name, member)")
+    shape = "schema_of_variant_agg(IF(member.kind IN ('array', 'object'), member.value, NULL))"
+    found = values.groupBy("name", "member.kind").agg(
+        F.expr("count(*) AS seen"), F.expr(f"IF(length({shape}) > {MAX_TYPE_LENGTH}, 'STRING', {shape}) AS shape")
+    )
+    ranked = found.orderBy(F.col("name").isin(known.names).desc(), F.desc("seen"), "name", "kind")
+    rows = ranked.limit(MAX_COLUMNS * len(_KINDS)).collect()
+    admitted = list(dict.fromkeys([*known.names, *(row.name for row in rows)]))[:MAX_COLUMNS]
+    types = {field.name: field.dataType for field in known} | dict.fromkeys(sorted(admitted[len(known) :]), NullType())
+    rows = [row for row in rows if row.name in types and row.kind != "null"]
+    for name, kind, seen, _ in rows:
+        tallies.setdefault(name, Counter())[kind] += seen
+    for name, kind, _, shape in rows:
+        if tallies[name][kind] >= WIDENING_SHARE * tallies[name].total() or kind in _kinds_held(types[name]):
+            own = parse_variant_schema(shape) if kind in ("array", "object") else _SCALAR_TYPES.get(kind, StringType())
+            wider = widen(types[name], own)
+            types[name] = wider if len(wider.simpleString()) <= MAX_TYPE_LENGTH else StringType()
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+def _kinds_held(data_type: DataType) -> list[str]:
+    """The kinds of value that a column takes without loss."""
+    if isinstance(data_type, StringType):
+        return _KINDS
+    nested = {ArrayType: ["array"], StructType: ["object"]}.get(type(data_type), [])
+    return [*nested, *(kind for kind, own in _SCALAR_TYPES.items() if widen(data_type, own) == data_type)]
+
+
+def _column_names(image_type: StructType) -> list[str]:
+    return plain_names(image_type.names, [*_STATE_COLUMNS, "rescued"])
 
 
 def _typed(rows: DataFrame, image_type: StructType) -> DataFrame:
-    if not image_type.fields:
-        return rows
-    members = F.try_variant_get("image", DOCUMENT_ROOT, storable_ddl(image_type))
-    columns = members.cast(storable_ddl(image_type, column_names=True, reserved=_CHANGE_COLUMNS))
-    typed = with_document(rows, "after_json", "image").select(*_CHANGE_COLUMNS, columns.alias("_typed"))
-    return typed.select(*_CHANGE_COLUMNS, "_typed.*")
+    def column(field: StructField) -> Column:
+        member = F.col("members")[field.name]
+        value = F.try_variant_get(member["value"], "$", storable_ddl(field.dataType))
+        value = value.cast(storable_ddl(field.dataType, column_names=True))
+        return F.when(member["kind"].isin(_kinds_held(field.dataType)), value)
+
+    held = [f"{kind}:{field.name}" for field in image_type for kind in _kinds_held(field.dataType)]
+    strays = F.map_filter("members", lambda name, member: ~F.concat_ws(":", member["kind"], name).isin(held))
+    rescued = F.when(F.size(strays) > 0, F.transform_values(strays, lambda _, member: member["json"]))
+    columns = (column(field).alias(name) for field, name in zip(image_type, _column_names(image_type)))
+    return _with_values(rows).select(*_STATE_COLUMNS, *columns, rescued.alias("rescued"))
