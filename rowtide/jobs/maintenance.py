@@ -20,7 +20,7 @@ from rowtide.operators.bronze import (
 )
 from rowtide.operators.events import rejected_records, to_bronze
 from rowtide.operators.records import repair_rejects
-from rowtide.operators.skew import Measured
+from rowtide.operators.skew import Measured, lookup
 from rowtide.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, POSITION_COLUMNS
 from rowtide.sources.bronze import read_bronze
 from rowtide.storage.parquet import append_parquet, read_parquet, write_parquet
@@ -32,6 +32,14 @@ from rowtide.streaming.archive import read_archive
 log = logging.getLogger(__name__)
 
 
+class ErasureIncomplete(RuntimeError):
+    """Folders of earlier runs still hold erased images."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"erased images remain until these folders are dropped: {', '.join(folders)}")
+        self.folders = folders
+
+
 class Trimmed(NamedTuple):
     rows: DataFrame
     kept: int
@@ -62,8 +70,7 @@ def trim_bronze(bronze: DataFrame, cutoff: datetime, output: str) -> Trimmed:
 def backfill_bronze(folder: str, records: DataFrame, other_folders: Sequence[str] = ()) -> DataFrame:
     """Append to `folder` the topic's events that bronze lacks, and return them with their position.
 
-    Only a stream can add to its own output. To fill its holes, name that output among the
-    `other_folders`, and read bronze from both places.
+    Where a table's history lies in several places, name the rest of them as `other_folders`.
     """
     spark = records.sparkSession
     stored = read_parquet(spark, folder, BRONZE_SCHEMA)
@@ -97,11 +104,11 @@ def redrive_rejects(rejects: DataFrame, bronze: VersionedTable, quarantine: Vers
     quarantine.replace(rejects.join(repaired, POSITION_COLUMNS, "left_anti").select(*rejects.columns))
 
 
-def erase_deleted(bronze: VersionedTable, audit: VersionedTable) -> list[str]:
+def erase_deleted(bronze: VersionedTable, audit: VersionedTable) -> None:
     """Rewrite bronze with the images of deleted rows cut down to their key, and audit what was hit.
 
-    Files that the `bronze` object wrote itself are then removed. Returns the folders from earlier
-    runs that may still hold erased images; erasure is complete once their owner has dropped them.
+    Files that the `bronze` object wrote itself are then removed. Those of earlier runs are not ours
+    to remove, so this raises `ErasureIncomplete` until their owner has dropped all that keep an image.
     """
     rows = bronze.read()
     ids = Measured.of(deleted_ids(rows))
@@ -112,7 +119,17 @@ def erase_deleted(bronze: VersionedTable, audit: VersionedTable) -> list[str]:
         counts = bronze.read().where("erased").groupBy("id").agg(F.expr("count(*) AS erased_rows"))
         audit.replace(counts, bronze_version=bronze.version)
     bronze.discard_own_superseded()
-    leftovers = bronze.superseded_folders()
-    if leftovers:
-        log.warning("erased images remain until these folders are dropped: %s", leftovers)
-    return leftovers
+    if leftovers := _folders_with_images(bronze.spark, bronze.superseded_folders(), ids):
+        raise ErasureIncomplete(leftovers)
+
+
+def _folders_with_images(spark: SparkSession, folders: list[str], ids: Measured) -> list[str]:
+    """Those of the bronze `folders` in which one of the `ids` has an image of more than its key."""
+    if not folders:
+        return []
+    rows = spark.read.schema(BRONZE_SCHEMA).parquet(*folders)
+    rows = rows.selectExpr("*", "element_at(split(_metadata.file_path, '/'), -2) AS folder")
+    key_only = """concat('{"id":', id, '}')"""
+    telling = rows.where(f"before_json <> {key_only} OR after_json <> {key_only}")
+    names = {row.folder for row in lookup(telling, ids, ["id"], "left_semi").select("folder").distinct().collect()}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]

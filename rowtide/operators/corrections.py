@@ -7,47 +7,73 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.documents import quote
+from rowtide.functions.documents import plain_escapes, quote, value_at, with_document
 from rowtide.functions.times import epoch_millis, timestamp_literal
 from rowtide.operators.capture import TableName, changes_to_bronze
 from rowtide.operators.changes import CHANGE_ORDER, TIMED_CHANGE_ORDER, changes, timed_changes
 from rowtide.operators.sequences import Sequences, last_before
-from rowtide.operators.skew import last_per_key
+from rowtide.operators.skew import last_per_key, lookup
 from rowtide.operators.state import reconcile
+from rowtide.schemas import UNAVAILABLE_VALUE
+from rowtide.storage.scratch import materialize
 
 
-def normalize_changes(bronze: DataFrame) -> DataFrame:
+def normalize_changes(bronze: DataFrame, long_field: str = "notes") -> DataFrame:
     """A feed that a consumer can add up blindly: take back `before_json`, then add `after_json`.
 
-    Bronze has repeats, holes, and before images with nothing but the key. Here each change is
-    restated against its row's previous one, and dropped if it leaves the row as it was.
+    Bronze has repeats, holes, before images with nothing but the key, and placeholders for the
+    `long_field`. Here each image is made whole from the row's earlier ones, though never across a
+    delete. Each change is then restated against the previous one, and dropped if it leaves the row as
+    it was. `complete` is false where history could not make an image whole.
     """
-    per_position = last_per_key(changes(bronze), ["id", "lsn"], CHANGE_ORDER)
-    states = per_position.selectExpr("id", "lsn", "struct(op, after_json) AS new")
-    return _transitions(Sequences.of(states, ["id"], ["lsn"]).scan(old=last_before("new")).rows, "id", "lsn")
+    facts = _with_facts(last_per_key(changes(bronze), ["id", "lsn"], CHANGE_ORDER), long_field).drop("after_json")
+    state = _state("op", "coalesce(image, last_image).json", "coalesce(content, last_content).json", long_field)
+    states = (
+        Sequences.of(facts, ["id"], ["lsn"])
+        .scan(last_image=last_before("image"), last_content=last_before("content"))
+        .scan(old=last_before(state))
+        .rows.selectExpr("id", "lsn", "old", f"{state} AS new")
+    )
+    before, after = (_is_whole(image, long_field) for image in ("before_json", "after_json"))
+    complete = f"(op = 'c' OR {before}) AND (op = 'd' OR {after})"
+    return _transitions(states, "id", "lsn").selectExpr("*", f"{complete} AS complete")
+
+
+def rollback_changes(bronze: DataFrame, moment: datetime, long_field: str = "notes") -> DataFrame:
+    """One change per row that differs from how it stood at `moment`, which puts it back that way.
+
+    Both states are made whole as in `normalize_changes` before they are compared. A change is not
+    `restorable`, and must not be applied, if its image is unknown or still holds the placeholder.
+    """
+    order = ", ".join(TIMED_CHANGE_ORDER)
 
+    def state(counts: str) -> str:
+        def last(fact: str) -> str:
+            return f"max_by({fact}, IF({counts} AND {fact} IS NOT NULL, struct({order}), NULL))"
 
-def rollback_changes(bronze: DataFrame, moment: datetime) -> DataFrame:
-    """One change per row that differs from how it stood at `moment`, which puts it back that way."""
-    state = f"struct({', '.join(TIMED_CHANGE_ORDER)})"
-    rows = timed_changes(bronze).groupBy("id")
+        return _state(last("op"), f"{last('image')}.json", f"{last('content')}.json", long_field)
+
+    rows = _with_facts(timed_changes(bronze), long_field).groupBy("id")
     rows = rows.agg(
-        F.expr(f"max({state}) AS old"),
-        F.expr(f"max(IF(commit_ms <= {epoch_millis(moment)}L, {state}, NULL)) AS new"),
+        F.expr(f"{state('true')} AS old"), F.expr(f"{state(f'commit_ms <= {epoch_millis(moment)}L')} AS new")
     )
-    return _transitions(rows, "id")
+    return _transitions(rows, "id").selectExpr("*", f"op = 'd' OR {_is_whole('after_json', long_field)} AS restorable")
 
 
 def repair_events(bronze: DataFrame, export: DataFrame, table: TableName, exported_at: datetime) -> DataFrame:
     """Bronze rows that, once appended, make the state replayed from bronze agree with an export.
 
-    A repair takes the log position just after the stale change that it overrides, and the last
-    millisecond before the export, so whatever really happened to the row later still wins.
+    A repair takes the last millisecond before the export, and the log position just after the stale
+    change that it overrides. Where a real change holds that position, it steps back to the stale one's
+    own. So it lies strictly before whatever really happened to the row later, which always wins.
     """
-    drifted = reconcile(bronze, export, exported_at).join(export, "id", "left")
+    drifted = materialize(reconcile(bronze, export, exported_at))
+    later = lookup(changes(bronze).select("id", "lsn"), drifted.select("id", "last_lsn"), ["id"], "inner")
+    later = later.where("last_lsn IS NULL OR lsn > last_lsn").groupBy("id").agg(F.expr("min(lsn) AS next_lsn"))
+    drifted = drifted.join(later, "id", "left").join(export, "id", "left")
     row = f"struct({', '.join(map(quote, export.columns))})"
     repairs = drifted.selectExpr(
-        "coalesce(last_lsn + 1, 0) AS lsn",
+        "least(coalesce(try_add(last_lsn, 1), last_lsn, 0), try_subtract(next_lsn, 1)) AS lsn",
         f"{timestamp_literal(exported_at - timedelta(milliseconds=1))} AS commit_ts",
         "CASE problem WHEN 'missing' THEN 'c' WHEN 'extra' THEN 'd' ELSE 'u' END AS op",
         f"IF(problem = 'extra', {row}, NULL) AS before",
@@ -56,6 +82,40 @@ def repair_events(bronze: DataFrame, export: DataFrame, table: TableName, export
     return changes_to_bronze(repairs.withColumns(table.as_columns()))
 
 
+def _with_facts(rows: DataFrame, long_field: str) -> DataFrame:
+    """Add what each change tells of its row: the whole `image`, and the `content` of the long field.
+
+    Each is null if the change does not tell, and else a struct with the `json`, which a delete empties.
+    """
+    has_members = f"size({value_at('document', data_type='MAP<STRING, VARIANT>')}) > 0"
+    parsed = with_document(rows, "after_json", "document").selectExpr(
+        *rows.columns, f"{has_members} AS has_members", f"to_json({value_at('document', long_field)}) AS member"
+    )
+
+    def fact(known: str, json_text: str) -> str:
+        return f"CASE WHEN op = 'd' OR {known} THEN struct(IF(op = 'd', NULL, {json_text}) AS json) END"
+
+    is_real = f"""member <> '"{UNAVAILABLE_VALUE}"'"""
+    return parsed.selectExpr(
+        *rows.columns,
+        f"{fact('has_members', 'after_json')} AS image",
+        f"{fact(is_real, plain_escapes('member'))} AS content",
+    )
+
+
+def _placeholder(long_field: str) -> str:
+    return f"""'"{long_field}":"{UNAVAILABLE_VALUE}"'"""
+
+
+def _state(op: str, image: str, content: str, long_field: str) -> str:
+    filled = f"""replace({image}, {_placeholder(long_field)}, concat('"{long_field}":', {content}))"""
+    return f"struct({op} AS op, coalesce({filled}, {image}) AS after_json)"
+
+
+def _is_whole(image: str, long_field: str) -> str:
+    return f"coalesce(NOT contains({image}, {_placeholder(long_field)}), false)"
+
+
 def _transitions(states: DataFrame, *keep: str) -> DataFrame:
     """The change from the state `old` to the state `new`, where they differ.
 

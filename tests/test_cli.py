@@ -59,7 +59,7 @@ def test_upkeep_of_what_ingest_wrote(spark, rowtide, tmp_path, capsys):
     assert capsys.readouterr().out == "added 1 events\n"
     rowtide("redrive --quarantine ~/bronze_rejects --output ~/repaired")
     rowtide("compact --bronze ~/bronze --bronze ~/filled --bronze ~/repaired/bronze --output ~/compact")
-    rowtide("erase --table ~/compact --audit ~/erased")
+    assert rowtide("erase --table ~/compact --audit ~/erased") == 1
     assert capsys.readouterr().out.startswith(f"{tmp_path}/compact/segment-")
     rowtide("trim --bronze ~/compact --cutoff 2025-03-01 --output ~/trimmed")
     rowtide("sample --bronze ~/trimmed --share 1 --output ~/sample")

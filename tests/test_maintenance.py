@@ -11,11 +11,12 @@ from rowtide.operators.capture import TableName
 from rowtide.operators.corrections import normalize_changes, repair_events, rollback_changes
 from rowtide.operators.events import rejected_records
 from rowtide.operators.state import current_rows, reconcile, rows_as_of
-from rowtide.schemas import BRONZE_COLUMNS
+from rowtide.schemas import BRONZE_COLUMNS, UNAVAILABLE_VALUE
 from rowtide.sources.tables import load_table
+from rowtide.storage.folders import IDS_PER_BUCKET
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.tables import VersionedTable
-from tests.builders import CUSTOMERS, START, bag, bronze_of, column, compact, event, frame, topic_of
+from tests.builders import CUSTOMERS, START, bag, bronze_of, column, compact, damage, event, frame, topic_of
 
 CUTOFF = START + timedelta(days=1)
 END_OF_TIME = START + timedelta(days=9999)
@@ -65,7 +66,7 @@ def test_no_file_keeps_an_erased_image(spark, tmp_path):
     returned = [event(2, 3, "d"), event(2, 4, "c", name="stays")]
     bronze, audit = (VersionedTable(spark, f"{tmp_path}/{name}") for name in ("bronze", "audit"))
     bronze.append(bronze_of(spark, *gone, *returned).selectExpr("*", "1 AS copies"))
-    assert maintenance.erase_deleted(bronze, audit) == []
+    maintenance.erase_deleted(bronze, audit)
     versions = bronze.version, audit.version
     maintenance.erase_deleted(bronze, audit)
 
@@ -77,6 +78,27 @@ def test_no_file_keeps_an_erased_image(spark, tmp_path):
     assert (bronze.version, audit.version) == versions
 
 
+def test_erasure_fails_while_an_earlier_runs_file_keeps_an_image(spark, tmp_path):
+    earlier = VersionedTable(spark, f"{tmp_path}/bronze")
+    earlier.append(bronze_of(spark, event(2, 1, "c", name="stays")))
+    earlier.append(bronze_of(spark, event(1, 2, "d", name="private")))
+    with pytest.raises(maintenance.ErasureIncomplete) as failure:
+        maintenance.erase_deleted(VersionedTable(spark, earlier.path), VersionedTable(spark, f"{tmp_path}/audit"))
+    assert column(spark.read.parquet(*failure.value.folders), "id") == [1]
+
+
+def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    customers, history = MergedTable(spark, f"{tmp_path}/merged"), VersionedHistory(spark, f"{tmp_path}/history")
+    customers.load_export(frame(spark, CUSTOMERS, [{"id": 1}, {"id": IDS_PER_BUCKET}]))
+    history.merge_bronze(bronze_of(spark, event(1, 10), event(IDS_PER_BUCKET, 11)))
+    others = list(tmp_path.glob("*/*/bucket=1"))
+    for folder in others:
+        damage(folder)
+    customers.merge(topic_of(spark, event(1, 5)))
+    history.merge_topic(topic_of(spark, event(1, 5)))
+    assert len(others) == len(list(tmp_path.glob("*/*/bucket=1"))) == 2
+
+
 def test_loads_may_overlap_and_come_in_any_order(spark, tmp_path):
     customers = MergedTable(spark, str(tmp_path))
     customers.load_export(frame(spark, CUSTOMERS, ({"id": key, "status": "exported"} for key in (1, 2, 3))))
@@ -119,3 +141,46 @@ def test_a_rollback_undoes_only_what_differs(spark):
     bronze = bronze_of(spark, *earlier, *(event(key, 10 + key, op, minute=5, name=name) for key, op, name in later))
     undone = {(1, "u", '{"id":1,"name":"was"}'), (2, "c", '{"id":2,"name":"was"}'), (4, "d", None)}
     assert set(bag(rollback_changes(bronze, START), "id", "op", "after_json")) == undone
+
+
+def test_corrections_fill_in_what_history_knows_and_flag_the_rest(spark):
+    def image(notes, name):
+        return compact({"id": 1, "notes": notes, "name": name})
+
+    left_out = {"notes": UNAVAILABLE_VALUE}
+    story = [
+        event(1, 1, "c", notes='long "é"', name="a"),
+        event(1, 2, **left_out, name="b"),
+        event(1, 3) | {"after": {}},
+        event(1, 4, minute=5, **left_out, name="c"),
+        event(1, 5, "d", minute=10),
+        event(1, 6, "c", minute=15, **left_out, name="d"),
+        event(1, 7, minute=20, notes="new", name="d"),
+        event(2, 8, minute=15) | {"before": {"id": 2}, "after": None},
+        event(2, 9, "d", minute=20),
+    ]
+    bronze = bronze_of(spark, *({**envelope, "before": envelope["before"] or {"id": 1}} for envelope in story))
+    a, b, c = (image('long "é"', name) for name in "abc")
+    unknown, new = image(UNAVAILABLE_VALUE, "d"), image("new", "d")
+    assert sorted(bag(normalize_changes(bronze))) == [
+        (1, 1, "c", None, a, True),
+        (1, 2, "u", a, b, True),
+        (1, 4, "u", b, c, True),
+        (1, 5, "d", c, None, True),
+        (1, 6, "c", None, unknown, False),
+        (1, 7, "u", unknown, new, False),
+        (2, 8, "c", None, None, False),
+        (2, 9, "d", None, None, False),
+    ]
+    assert set(bag(rollback_changes(bronze, START))) == {(1, "u", new, b, True)}
+    unrestorable = {(1, "u", new, unknown, False), (2, "c", None, None, False)}
+    assert set(bag(rollback_changes(bronze, START + timedelta(minutes=15)))) == unrestorable
+
+
+def test_a_real_delete_right_after_the_stale_change_beats_the_repair(spark):
+    later = 2 * 24 * 60
+    bronze = bronze_of(spark, event(1, 10, status="stale"), event(1, 11, "d", later), event(2, 0, "d", later))
+    export = frame(spark, CUSTOMERS, [{"id": 1, "status": "right"}, {"id": 2}])
+    repaired = bronze.union(repair_events(bronze, export, TableName("sales", "public", "customers"), CUTOFF))
+    assert current_rows(repaired).isEmpty()
+    assert reconcile(repaired, export, CUTOFF).isEmpty()
