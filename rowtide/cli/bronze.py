@@ -19,12 +19,13 @@ from rowtide.cli.options import (
     source,
 )
 from rowtide.jobs import maintenance
+from rowtide.jobs.warehouse import SalesWarehouse
 from rowtide.operators.bronze import sample_by_id
 from rowtide.operators.state import rows_as_of
 from rowtide.sources.bronze import read_bronze
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.tables import VersionedTable
-from rowtide.streaming.ingest import QUARANTINE_SCHEMA
+from rowtide.streaming.ingest import read_rejects
 
 BRONZE = repeated("--bronze", "a location of one table's history", required=True)
 
@@ -76,7 +77,7 @@ def unarchive(args: Namespace) -> None:
 def redrive(args: Namespace) -> None:
     """Repair wrongly encoded records into OUTPUT/bronze, and keep the others in OUTPUT/rejects."""
     spark = session(args)
-    rejects = spark.read.schema(QUARANTINE_SCHEMA).parquet(args.quarantine)
+    rejects = read_rejects(spark, args.quarantine)
     repaired, remaining = (VersionedTable(spark, f"{args.output}/{name}") for name in ("bronze", "rejects"))
     maintenance.redrive_rejects(rejects, repaired, remaining)
 
@@ -86,11 +87,28 @@ def redrive(args: Namespace) -> None:
     required("--table", "the output of the compact command"),
     required("--audit", "folder for the erased ids and their row counts"),
 )
-def erase(args: Namespace) -> None:
-    """Cut the images of deleted rows down to their key, and print the older folders that must be dropped."""
+def erase(args: Namespace) -> int:
+    """Cut the images of deleted rows down to their key. Fails, naming them, while older folders keep any."""
     spark = session(args)
-    for folder in maintenance.erase_deleted(VersionedTable(spark, args.table), VersionedTable(spark, args.audit)):
-        print(folder)
+    try:
+        maintenance.erase_deleted(VersionedTable(spark, args.table), VersionedTable(spark, args.audit))
+    except maintenance.ErasureIncomplete as incomplete:
+        print(*incomplete.folders, sep="\n")
+        return 1
+    return 0
+
+
+@command(
+    "warehouse",
+    *SOURCE,
+    required("--load", "this load's number, counted upwards from 0", type=int),
+    required("--export", "the customers before the first load, as Parquet"),
+    OUTPUT,
+)
+def warehouse(args: Namespace) -> None:
+    """Take a load of records into bronze and typed tables, test them, and publish a daily sales mart."""
+    spark = session(args)
+    SalesWarehouse(spark, args.output, spark.read.parquet(args.export)).load(source(args).read(spark), args.load)
 
 
 def _history(args: Namespace) -> DataFrame:

@@ -7,8 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.documents import integer
+from rowtide.operators.events import LSN, accepted_events
+from rowtide.operators.sequences import Sequences, first_after, max_before, sum_before
 from rowtide.operators.skew import Measured, last_per_key, lookup
-from rowtide.schemas import PARTITION_COLUMNS
+from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS
 from rowtide.storage.scratch import materialize
 
 # The broker keeps records for 168 hours; those within a day of that are about to be lost.
@@ -65,3 +68,47 @@ def group_lag(commits: DataFrame, records: DataFrame, at_risk_age: timedelta = A
             F.expr(f"sum(IF({unread}, at_risk, 0)) AS at_risk_records"),
         )
     )
+
+
+def consistent_cuts(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per group: the greatest `safe_lsn` up to which it has read all changes, in whole transactions.
+
+    Also counts its changes up to there, those read beyond it, those unread, and the transactions read
+    in part. Transactions are scanned by their first position; the log can be cut after one if nothing
+    so far is unread and none so far reaches the next one's start.
+    """
+    positions = group_positions(commits).groupBy("group_name", "topic")
+    followed = Measured.of(
+        positions.agg(F.expr("map_from_entries(collect_list(struct(partition_no, next_offset))) AS positions"))
+    )
+    events = accepted_events(records, lsn=LSN, tx_id=integer("source.txId")).dropna(subset=["lsn", "tx_id"])
+    events = events.select(*POSITION_COLUMNS, "id", "lsn", "tx_id")
+    changes = (
+        lookup(events, followed, ["topic"], "inner", keys_from=records)
+        .groupBy("group_name", "tx_id", "topic", "id", "lsn")
+        .agg(F.expr("bool_or(log_offset < positions[partition_no]) <=> true AS is_read"))
+    )
+    transactions = changes.groupBy("group_name", "tx_id").agg(
+        F.expr("min(lsn) AS first_lsn"),
+        F.expr("max(lsn) AS last_lsn"),
+        F.expr("count_if(is_read) AS read"),
+        F.expr("count_if(NOT is_read) AS unread"),
+    )
+    scanned = Sequences.of(transactions, ["group_name"], ["first_lsn", "tx_id"]).scan(
+        reached=max_before("last_lsn"),
+        read_before=sum_before("read"),
+        unread_before=sum_before("unread"),
+        next_lsn=first_after("first_lsn"),
+    )
+    reach = "greatest(reached, last_lsn)"
+    is_cut = f"unread_before + unread = 0 AND coalesce({reach} < next_lsn, true)"
+    safe_changes = f"max(IF({is_cut}, read_before + read, 0))"
+    cuts = scanned.rows.groupBy("group_name").agg(
+        F.expr(f"max(IF({is_cut}, {reach}, NULL)) AS safe_lsn"),
+        F.expr(f"{safe_changes} AS safe_changes"),
+        F.expr(f"sum(read) - {safe_changes} AS held_changes"),
+        F.expr("sum(unread) AS unread_changes"),
+        F.expr("count_if(read > 0 AND unread > 0) AS torn_transactions"),
+    )
+    groups = followed.rows.select("group_name").distinct()
+    return groups.join(cuts, "group_name", "left").fillna(0, cuts.columns[2:])

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.documents import as_text
-from rowtide.functions.times import day_of, floor_div, whole_seconds
+from rowtide.functions.times import day_of, floor_div, plausible, whole_seconds
 from rowtide.operators.changes import live_changes
 from rowtide.operators.health import PROBE_ORDER, answered_well, probe_outcomes, with_status
-from rowtide.operators.sequences import Sequences, first_after, last_before
+from rowtide.operators.sequences import Sequences, first_after, last_before, sum_before
 from rowtide.operators.skew import last_per_key, lookup
 
 STALE_AFTER = timedelta(hours=6)
+ALLOWED_WAIT = timedelta(minutes=5)
 CAUSE_PREFIX = "Caused by: "
 
 
@@ -171,6 +172,45 @@ def outage_backlog(probes: DataFrame, connector: str, bronze: DataFrame) -> Data
     )
 
 
+def capture_stalls(
+    bronze: DataFrame, probes: DataFrame, connector: str, allowed_wait: timedelta = ALLOWED_WAIT
+) -> DataFrame:
+    """The stretches in which some change was overdue for capture, and what the connector's probes saw.
+
+    Changes falling due, changes being handled and probes form one timeline. A running sum of the open
+    changes finds the stretches, so no interval is joined to another or to a probe.
+    """
+    timed = live_changes(bronze).where(f"{plausible('commit_ms')} IS NOT NULL AND {plausible('ts_ms')} IS NOT NULL")
+    waits = timed.groupBy("id", "lsn", "commit_ms").agg(
+        F.expr(f"commit_ms * 1000 + {allowed_wait // timedelta(microseconds=1)}L AS due_us"),
+        F.expr("min(ts_ms) * 1000 AS handled_us"),
+    )
+    steps = waits.where("handled_us > due_us").selectExpr("stack(2, due_us, 1, handled_us, -1) AS (at_us, step)")
+    checks = probe_outcomes(probes.where(F.col("connector") == connector)).distinct()
+    moments = steps.unionByName(checks.selectExpr("unix_micros(ts) AS at_us", "0 AS step", "healthy"), True)
+    moments = moments.groupBy("at_us").agg(
+        F.expr("sum(step) AS step"),
+        F.expr("count_if(step > 0) AS fell_due"),
+        F.expr("count(healthy) AS probes"),
+        F.expr("bool_or(NOT healthy) AS failed"),
+    )
+    start, inside = "IF(open = 0, at_us, NULL)", "open + step > 0"
+    stalled = (
+        Sequences.of(moments, [], ["at_us"])
+        .scan(open=sum_before("step"))
+        .where("open > 0 OR step > 0")
+        .scan(since_us=last_before(start))
+    )
+    stretches = stalled.rows.groupBy(F.expr(f"timestamp_micros(coalesce({start}, since_us)) AS started_at")).agg(
+        F.expr("timestamp_micros(max(at_us)) AS ended_at"),
+        F.expr("sum(fell_due) AS overdue_changes"),
+        F.expr(f"sum(IF({inside}, probes, 0)) AS probes"),
+        F.expr(f"timestamp_micros(min(IF({inside} AND failed, at_us, NULL))) AS detected_at"),
+    )
+    verdict = "CASE WHEN detected_at IS NOT NULL THEN 'detected' WHEN probes = 0 THEN 'unprobed' ELSE 'missed' END"
+    return stretches.selectExpr("*", f"{verdict} AS verdict")
+
+
 def alert_changes(outcomes: DataFrame) -> DataFrame:
     """The probes that raise or resolve an alert, which takes two probes of one kind in a row.
 

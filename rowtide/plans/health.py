@@ -90,6 +90,15 @@ def outage_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.outage_backlog(probes, "sales-main", inputs.bronze(spark, data_dir))
 
 
+def capture_stall_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which committed changes waited over five minutes for capture.
+
+    A connector can stall while it reports that it runs. Each stretch says whether the health check of
+    the customers connector detected it, missed it, or did not probe at all.
+    """
+    return outages.capture_stalls(inputs.bronze(spark, data_dir), inputs.probes(spark, data_dir), "sales-main")
+
+
 def connector_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the probes before 19 March 2025, and score each later healthy probe's risk.
 

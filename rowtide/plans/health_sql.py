@@ -1,6 +1,6 @@
 """What the exact health plans must return, in DuckDB SQL."""
 
-from rowtide.plans.sql_parts import HISTORY, IS_CHANGE, PROBES, floored, integer, text
+from rowtide.plans.sql_parts import HISTORY, IS_CHANGE, PROBES, floored, in_range, integer, moment, text
 
 CONNECTOR_HEALTH_CHECK = f"""
 WITH {PROBES}
@@ -91,3 +91,20 @@ SELECT first_probe_id, started_at, recovered_at, count(DISTINCT (id, lsn)) FILTE
 FROM (SELECT * FROM outages WHERE connector = 'sales-main') LEFT JOIN live
     ON commit_ms * 1000 >= epoch_us(started_at) AND (recovered_at IS NULL OR commit_ms * 1000 < epoch_us(recovered_at))
 GROUP BY ALL"""
+
+CAPTURE_STALL_DETECTION = f"""
+WITH {HISTORY}, {PROBES},
+    overdue AS (
+        SELECT commit_ms + 300000 AS due_ms, min(ts_ms) AS handled_ms FROM history
+        WHERE {IS_CHANGE} AND op <> 'r' AND {in_range("commit_ms")} AND {in_range("ts_ms")}
+        GROUP BY id, lsn, commit_ms HAVING handled_ms > due_ms),
+    starts AS (
+        SELECT DISTINCT due_ms AS start_ms FROM overdue one
+        WHERE NOT EXISTS (FROM overdue other WHERE other.due_ms < one.due_ms AND other.handled_ms >= one.due_ms)),
+    stretches AS (
+        SELECT {moment("start_ms")} AS started_at, {moment("max(handled_ms)")} AS ended_at, count(*) AS overdue_changes
+        FROM overdue ASOF JOIN starts ON due_ms >= start_ms GROUP BY start_ms)
+SELECT started_at, ended_at, overdue_changes, count(ts) AS probes, min(ts) FILTER (NOT healthy) AS detected_at,
+    CASE WHEN bool_or(NOT healthy) THEN 'detected' WHEN count(ts) = 0 THEN 'unprobed' ELSE 'missed' END AS verdict
+FROM stretches LEFT JOIN (FROM probes WHERE connector = 'sales-main') ON ts >= started_at AND ts < ended_at
+GROUP BY started_at, ended_at, overdue_changes"""

@@ -145,6 +145,23 @@ TIMED_CHANGES = f"""{HISTORY},
         FROM (SELECT DISTINCT id, lsn, commit_ms, op, after_json, after_doc FROM history
             WHERE {IS_CHANGE} AND commit_ms IS NOT NULL))"""
 
+# `existing_customers` and `existing_orders`: the older export and the topics' last change of each row.
+SALES = f"""{EVENTS},
+    deciding AS MATERIALIZED (
+        SELECT *, min(CASE WHEN {in_range("commit_ms")} THEN commit_ms END) OVER (PARTITION BY topic, id) AS first_ms
+        FROM events WHERE {IS_CHANGE}
+        QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY lsn DESC, partition_no DESC, log_offset DESC) = 1),
+    existing_customers AS (
+        SELECT id, lsn, {texts("after_json", "full_name", "email", "country", "segment", "status")}
+        FROM deciding WHERE {ON_CUSTOMERS} AND op <> 'd'
+        UNION ALL
+        SELECT id, NULL, full_name, email, country, segment, status
+        FROM customers_old ANTI JOIN (FROM deciding WHERE {ON_CUSTOMERS}) USING (id)),
+    existing_orders AS (
+        SELECT id, lsn, first_ms, {texts("after_json", "status")},
+            {integer("after_json", "customer_id")} AS customer_id, {integer("after_json", "total_cents")} AS total_cents
+        FROM deciding WHERE {ON_ORDERS} AND op <> 'd')"""
+
 # `probes`: the distinct probes with their `tasks` (null unless an array) and whether `healthy`.
 PROBES = f"""
     bodies AS MATERIALIZED (SELECT DISTINCT *, {document("body")} AS doc FROM health_probes),

@@ -19,6 +19,7 @@ from rowtide.sources.topics import FolderSource, stream_folder
 from rowtide.streaming.activity import KeyBursts, TopicSilences
 from rowtide.streaming.alerts import HealthAlerts, HealthVerdicts
 from rowtide.streaming.counters import WindowTable, change_counts, reject_rates
+from rowtide.streaming.enriched_orders import EnrichedOrders
 from rowtide.streaming.exactly_once import DistinctChanges, OrdersAfterStatusChange
 from rowtide.streaming.hot_keys import DominantKeys
 from rowtide.streaming.replica import Replica, SegmentBalances
@@ -116,11 +117,20 @@ def segment_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_topics(spark, data_dir, partial(SegmentBalances, export=export), CUSTOMERS_TOPIC)
 
 
+def enriched_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every existing order joined to its customer's current details, starting from the older export.
+
+    A customer's change or delete reaches all their stored orders, whichever side arrived first.
+    """
+    export = load_table(spark, data_dir, "customers_old")
+    return _follow_topics(spark, data_dir, partial(EnrichedOrders, export=export), CUSTOMERS_TOPIC, ORDERS_TOPIC)
+
+
 def typed_table_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a typed customers table, from bronze on, that gains and widens columns as images do.
 
-    Analysts get real columns without anyone tracking the source's schema. A member whose values do not
-    fit one type becomes text, so no value is lost.
+    Analysts get real columns without anyone tracking the source's schema. A stray value that does not fit
+    its column is kept as JSON in the map `rescued`, so no value is lost.
     """
     bronze = inputs.bronze(spark, data_dir)
     return _follow_topics(spark, data_dir, partial(EvolvingTable, bronze=bronze), CUSTOMERS_TOPIC)

@@ -7,6 +7,7 @@ from rowtide.plans.sql_parts import (
     ON_CUSTOMERS,
     ON_ORDERS,
     PROBES,
+    SALES,
     floored,
     in_range,
     integer,
@@ -93,6 +94,13 @@ SELECT segment, count(*) AS customers, count(*) FILTER (status = 'active') AS ac
     CAST(sum(coalesce(balance_cents, 0)) AS DECIMAL(38, 0)) AS balance_cents
 FROM existing GROUP BY ALL"""
 
+ENRICHED_ORDERS_STREAM = f"""
+WITH {SALES}
+SELECT orders.id AS order_id, orders.lsn AS order_lsn, orders.status AS order_status, total_cents, customer_id,
+    customers.id IS NOT NULL AS customer_found, customers.lsn AS customer_lsn, full_name, email, segment,
+    customers.status AS customer_status
+FROM existing_orders orders LEFT JOIN existing_customers customers ON customers.id = customer_id"""
+
 CONNECTOR_HEALTH_STREAM = health_sql.CONNECTOR_HEALTH_CHECK
 
 HEALTH_ALERTS_STREAM = f"""

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions.times import utc
+from rowtide.functions.times import timestamp_literal, utc
 from rowtide.jobs.merges import MergedTable, VersionedHistory
+from rowtide.jobs.warehouse import SalesWarehouse
 from rowtide.operators import corrections, history, identities, orders, state
 from rowtide.operators.capture import TABLE_COLUMNS
 from rowtide.plans import inputs
 from rowtide.schemas import CUSTOMERS_TOPIC
 from rowtide.sources.tables import load_table
+from rowtide.storage.folders import replace_partitions
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.scratch import new_folder
-from rowtide.storage.tables import VersionedTable
 
 
 def customers_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,7 @@ def net_changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     within the day has no row.
     """
     net_changes = state.net_changes_per_day(inputs.bronze(spark, data_dir))
-    deltas = VersionedTable(spark, new_folder(spark, "deltas"))
-    deltas.replace_partitions(net_changes, "change_day")
-    return deltas.read().select(*net_changes.columns)
+    return replace_partitions(net_changes, new_folder(spark, "deltas"), "change_day")
 
 
 def log_replay_with_truncates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +157,24 @@ def order_lifecycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(facts, new_folder(spark, "order_facts"))
 
 
+def warehouse_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse from the topics in two loads, and return its daily sales mart.
+
+    Each load goes to bronze and from there into typed customer and order tables. The mart is published
+    only if the data tests pass. The first load has the records from before 19 March 2025.
+    """
+    warehouse = SalesWarehouse(spark, new_folder(spark, "warehouse"), load_table(spark, data_dir, "customers_old"))
+    is_early = f"record_ts < {timestamp_literal(utc(2025, 3, 19))}"
+    for load_no, condition in enumerate([is_early, f"NOT ({is_early})"]):
+        warehouse.load(inputs.records(spark, data_dir).where(condition), load_no)
+    return warehouse.mart.read()
+
+
 def normalized_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze as a clean change feed in which every update and delete has its before image.
 
     A consumer can keep sums up to date by taking back each before image and adding each after image,
-    with no state per row.
+    with no state per row. `complete` is false where history never showed what an image lacks.
     """
     feed = corrections.normalize_changes(inputs.bronze(spark, data_dir))
     return write_parquet(feed, new_folder(spark, "changelog"))
@@ -172,6 +184,7 @@ def customers_rollback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fewest changes that take the customers back to the start of 10 March 2025.
 
     This undoes a bad release without reloading the table. Rows that are as they were get no change.
+    Apply only those that are `restorable`; history does not tell all that the others held.
     """
     return corrections.rollback_changes(inputs.bronze(spark, data_dir), utc(2025, 3, 10))
 

@@ -9,6 +9,7 @@ from rowtide.plans.sql_parts import (
     IS_CHANGE,
     ON_CUSTOMERS,
     ON_ORDERS,
+    SALES,
     TABLE,
     TIMED_CHANGES,
     YEAR_2100_MS,
@@ -202,38 +203,68 @@ WITH {EVENTS},
     reached AS (SELECT order_id, arg_max(op, place) = 'd' AS is_deleted, {_MILESTONES} FROM steps GROUP BY ALL)
 SELECT * FROM stored RIGHT JOIN reached USING (order_id)"""
 
+WAREHOUSE_SALES_BUILD = f"""
+WITH {SALES}
+SELECT {day("first_ms")} AS order_day, orders.status AS order_status, segment, country, count(*) AS order_count,
+    count(DISTINCT customer_id) AS buyers, CAST(sum(coalesce(total_cents, 0)) AS DECIMAL(38, 0)) AS total_cents
+FROM existing_orders orders LEFT JOIN existing_customers customers ON customers.id = customer_id GROUP BY ALL"""
+
+_PLACEHOLDER = """'"notes":"__unavailable_value"'"""
+
+
+def _states(changes: str) -> str:
+    """The changes with their row's `state`: its last image with members, given its last real notes."""
+    notes = written("after_doc->'notes'")
+    return f"""
+    SELECT id, lsn, op, place, coalesce(replace(image, {_PLACEHOLDER}, '"notes":' || notes), image) AS state
+    FROM (
+        SELECT *, arg_max(after_json, place) FILTER (op <> 'd' AND len(json_keys(after_doc)) > 0) OVER life AS image,
+            arg_max({notes}, place) FILTER (op <> 'd' AND {notes} <> '"__unavailable_value"') OVER life AS notes
+        FROM (SELECT *, count(*) FILTER (op = 'd') OVER (PARTITION BY id ORDER BY place) AS deaths FROM ({changes}))
+        WINDOW life AS (PARTITION BY id, deaths ORDER BY place))"""
+
+
+def _whole(image: str) -> str:
+    return f"coalesce(NOT contains({image}, {_PLACEHOLDER}), false)"
+
+
 NORMALIZED_CHANGELOG = f"""
 WITH {CHANGES},
-    kept AS (SELECT * FROM changes QUALIFY place = max(place) OVER (PARTITION BY id, lsn)),
+    kept AS ({_states("FROM changes QUALIFY place = max(place) OVER (PARTITION BY id, lsn)")}),
     compared AS (
-        SELECT id, lsn, op <> 'd' AS alive, after_json, lag(op <> 'd', 1, false) OVER w AS was_alive,
-            lag(after_json) OVER w AS previous_json
+        SELECT id, lsn, op <> 'd' AS alive, state, lag(op <> 'd', 1, false) OVER w AS was_alive,
+            lag(state) OVER w AS previous
         FROM kept WINDOW w AS (PARTITION BY id ORDER BY lsn))
 SELECT id, lsn, CASE WHEN NOT alive THEN 'd' WHEN was_alive THEN 'u' ELSE 'c' END AS op,
-    CASE WHEN was_alive THEN previous_json END AS before_json, CASE WHEN alive THEN after_json END AS after_json
-FROM compared WHERE alive <> was_alive OR (alive AND after_json IS DISTINCT FROM previous_json)"""
+    previous AS before_json, state AS after_json,
+    (NOT was_alive OR {_whole("previous")}) AND (NOT alive OR {_whole("state")}) AS complete
+FROM compared WHERE alive <> was_alive OR (alive AND state IS DISTINCT FROM previous)"""
+
+_ALIVE_AT_END = "QUALIFY place = max(place) OVER (PARTITION BY id) AND op <> 'd'"
 
 CUSTOMERS_ROLLBACK_CHANGES = f"""
 WITH {TIMED_CHANGES},
-    present AS (SELECT * FROM changes QUALIFY place = max(place) OVER (PARTITION BY id) AND op <> 'd'),
-    past AS ({CUSTOMERS_AS_OF})
+    present AS ({_states("FROM changes")} {_ALIVE_AT_END}),
+    past AS ({_states("FROM changes WHERE commit_ms <= epoch_ms(TIMESTAMP '2025-03-10')")} {_ALIVE_AT_END})
 SELECT id, CASE WHEN past.lsn IS NULL THEN 'd' WHEN present.lsn IS NULL THEN 'c' ELSE 'u' END AS op,
-    present.after_json AS before_json, past.after_json
+    present.state AS before_json, past.state AS after_json, past.lsn IS NULL OR {_whole("past.state")} AS restorable
 FROM present FULL JOIN past USING (id)
-WHERE past.lsn IS NULL OR present.lsn IS NULL OR present.after_json IS DISTINCT FROM past.after_json"""
+WHERE past.lsn IS NULL OR present.lsn IS NULL OR present.state IS DISTINCT FROM past.state"""
 
 REPLICA_REPAIR_EVENTS = f"""
-WITH drift AS MATERIALIZED ({REPLICA_RECONCILIATION}),
+WITH drift AS MATERIALIZED ({REPLICA_RECONCILIATION}), {HISTORY},
+    later AS (
+        SELECT id, min(lsn) AS next_lsn FROM drift JOIN history USING (id)
+        WHERE {IS_CHANGE} AND (last_lsn IS NULL OR lsn > last_lsn) GROUP BY id),
     drifted AS (SELECT * FROM (SELECT id FROM drift) LEFT JOIN customers_old USING (id)),
     images AS (SELECT id, {written(image("drifted"))} AS row_json FROM drifted)
 SELECT id, CASE WHEN problem = 'extra' THEN row_json END AS before_json,
     CASE WHEN problem <> 'extra' THEN row_json END AS after_json,
-    CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers', 'lsn', coalesce(last_lsn + 1, 0),
-        'ts_ms', 1742083199999)
-        AS VARCHAR) AS source_json,
+    CAST(json_object('db', 'sales', 'schema', 'public', 'table', 'customers',
+        'lsn', least(coalesce(last_lsn + 1, 0), next_lsn - 1), 'ts_ms', 1742083199999) AS VARCHAR) AS source_json,
     CASE problem WHEN 'missing' THEN 'c' WHEN 'extra' THEN 'd' ELSE 'u' END AS op,
     epoch_ms(TIMESTAMP '2025-03-15 23:59:59.999') AS ts_ms, ts_ms * 1000 AS ts_us, ts_us * 1000 AS ts_ns
-FROM drift JOIN images USING (id)"""
+FROM drift JOIN images USING (id) LEFT JOIN later USING (id)"""
 
 KEY_CHANGE_LINEAGE = f"""
 WITH RECURSIVE {HISTORY},

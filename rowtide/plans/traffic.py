@@ -58,6 +58,15 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.group_lag(commits, load_table(spark, data_dir, "topic_records"))
 
 
+def consumer_consistent_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the log position up to which each consumer group holds only whole transactions.
+
+    A transaction's changes spread over topics and partitions, which a group reads at different speeds.
+    Its tables are consistent if they are read as of that position.
+    """
+    return consumers.consistent_cuts(load_table(spark, data_dir, "consumer_offsets"), inputs.records(spark, data_dir))
+
+
 def approx_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day, and estimate from them the customers changed per day and week.
 

@@ -1,6 +1,6 @@
 """What the exact traffic plans must return, in DuckDB SQL."""
 
-from rowtide.plans.sql_parts import HISTORY, IS_CHANGE, day, floored, in_range, moment
+from rowtide.plans.sql_parts import EVENTS, HISTORY, IS_CHANGE, day, floored, in_range, integer, moment
 
 CHANGE_VOLUME_ROLLUP = f"""
 SELECT ['day_op', 'day', NULL, 'total'][grouping(event_day, op) + 1] AS grain, event_day, op,
@@ -72,3 +72,34 @@ SELECT group_name, topic, partition_no, next_offset, max(log_offset) + 1 AS end_
     count(*) FILTER (unread) AS unread_records, min(record_ts) FILTER (unread) AS oldest_unread_ts,
     count(*) FILTER (unread AND age_us > 144 * 3600 * 1000000::BIGINT) AS at_risk_records
 FROM marked GROUP BY ALL"""
+
+CONSUMER_CONSISTENT_CUT = f"""
+WITH {EVENTS},
+    positions AS (
+        SELECT group_name, topic, partition_no, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next
+        FROM consumer_offsets GROUP BY ALL),
+    changes AS MATERIALIZED (
+        SELECT group_name, topic, id, lsn, {integer("env", "source.txId")} AS tx_id,
+            coalesce(bool_or(log_offset < next), false) AS is_read
+        FROM events JOIN (SELECT DISTINCT group_name, topic FROM positions) USING (topic)
+            LEFT JOIN positions USING (group_name, topic, partition_no)
+        WHERE lsn IS NOT NULL AND tx_id IS NOT NULL GROUP BY ALL),
+    transactions AS MATERIALIZED (
+        SELECT group_name, min(lsn) AS first_lsn, max(lsn) AS last_lsn, bool_and(is_read) AS whole,
+            bool_or(is_read) AS begun
+        FROM changes GROUP BY group_name, tx_id),
+    barriers AS (
+        SELECT group_name, min(first_lsn) FILTER (NOT whole) AS barrier, count(*) FILTER (begun AND NOT whole) AS torn
+        FROM transactions GROUP BY ALL),
+    cuts AS (
+        SELECT group_name, max(lsn) AS safe_lsn FROM changes cut JOIN barriers USING (group_name)
+        WHERE (barrier IS NULL OR lsn < barrier) AND NOT EXISTS (
+            FROM transactions t
+            WHERE first_lsn < last_lsn AND t.group_name = cut.group_name AND first_lsn <= lsn AND lsn < last_lsn)
+        GROUP BY ALL)
+SELECT group_name, safe_lsn, count(*) FILTER (lsn <= safe_lsn) AS safe_changes,
+    count(*) FILTER (is_read) - safe_changes AS held_changes, count(*) FILTER (NOT is_read) AS unread_changes,
+    coalesce(max(torn), 0) AS torn_transactions
+FROM (SELECT DISTINCT group_name FROM positions) LEFT JOIN changes USING (group_name)
+    LEFT JOIN cuts USING (group_name) LEFT JOIN barriers USING (group_name)
+GROUP BY group_name, safe_lsn"""

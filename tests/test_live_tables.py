@@ -15,16 +15,18 @@ from rowtide.storage.journal import Journal
 from rowtide.streaming.activity import KeyBursts, TopicSilences
 from rowtide.streaming.alerts import HealthAlerts, HealthVerdicts
 from rowtide.streaming.counters import WindowTable, change_counts, reject_rates
-from rowtide.streaming.exactly_once import DistinctChanges, OrdersAfterStatusChange
+from rowtide.streaming.enriched_orders import EnrichedOrders
+from rowtide.streaming.exactly_once import MIN_LSNS_PER_BUCKET, DistinctChanges, OrdersAfterStatusChange
 from rowtide.streaming.replica import Replica, SegmentBalances
 from rowtide.streaming.runner import Checkpoint
-from tests.builders import PROBES, bag, column, deliver, probe, record, status
+from tests.builders import PROBES, bag, column, damage, deliver, event, probe, record, status
 from tests.expected import compare_with_sql
 
 DELIVERIES = 3
 
 # By the name of its expected result: each job's table, its input, and what is done to the input first.
 JOBS = {
+    "ENRICHED_ORDERS_STREAM": (EnrichedOrders, "topic_records", None),
     "HEALTH_ALERTS_STREAM": (HealthAlerts, "health_probes", None),
     "SEGMENT_BALANCES_STREAM": (SegmentBalances, "topic_records", lambda rows: rows[rows.topic == CUSTOMERS_TOPIC]),
     "ORDERS_AFTER_CUSTOMER_CHANGE_STREAM": (OrdersAfterStatusChange, "topic_records", None),
@@ -72,7 +74,7 @@ def run_despite_crashes(open_table, stream, checkpoint):
 def outcomes(spark, odd_dir, tmp_path_factory):
     def run(name, folder):
         kind, input_name, prepare = JOBS[name]
-        export = [load_table(spark, odd_dir, "customers_old")] if kind is SegmentBalances else []
+        export = [load_table(spark, odd_dir, "customers_old")] if kind in (SegmentBalances, EnrichedOrders) else []
         open_table = partial(kind, spark, f"{folder}/table", *export)
         content = pq.read_table(f"{odd_dir}/{input_name}.parquet")
         for number in range(DELIVERIES):
@@ -109,3 +111,17 @@ def test_a_late_record_joins_two_bursts(spark, checkpoint, tmp_path):
         bursts.start(FolderSource(f"{tmp_path}/topic").stream(spark), checkpoint).wait()
         sizes.append(column(bursts.read(), "records"))
     assert sizes == [[1, 1], [3]]
+
+
+def test_a_very_late_repeat_opens_only_its_own_bucket(spark, checkpoint, tmp_path):
+    def follow(*buckets):
+        deliver(f"{tmp_path}/topic", [record(0, event(1, bucket * MIN_LSNS_PER_BUCKET)) for bucket in buckets])
+        records = FolderSource(f"{tmp_path}/topic").stream(spark)
+        DistinctChanges(spark, f"{tmp_path}/feed").start(records, checkpoint).wait()
+
+    follow(0)
+    follow(0, 1)
+    assert column(spark.read.parquet(f"{tmp_path}/feed"), "bucket") == [0, 1]
+    damage(f"{tmp_path}/feed/bucket=1")
+    follow(0, 2)
+    assert [spark.read.parquet(f"{tmp_path}/feed/bucket={bucket}").count() for bucket in (0, 2)] == [1, 1]
