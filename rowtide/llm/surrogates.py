@@ -47,7 +47,8 @@ def replace_with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     def rewrite(batch: pa.Array, later_attempts: pa.Array) -> pa.Array:
         rewritten: list[tuple] = [(None, [])] * len(batch)
         for row, text, found in _texts_with_mentions(batch):
-            attempts = {(entry["kind"], entry["value"]): entry["attempt"] for entry in later_attempts[row].as_py() or []}
+            entries = later_attempts[row].as_py() or []
+            attempts = {(entry["kind"], entry["value"]): entry["attempt"] for entry in entries}
             rewritten[row] = _rewrite(text, found, key, attempts)
         return pa.array(rewritten, _REWRITTEN)
 

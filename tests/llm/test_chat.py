@@ -25,7 +25,9 @@ def test_each_reply_is_an_example_with_its_context(spark):
     examples = expand_replies(turns(spark, [*rows, (1, 4, "user", "Bye"), (2, 0, "user", "Alone")]))
     first = "### user: Hi</turn>\n### assistant: Yes 😀</turn>\n"
     second = first + "### user: And?</turn>\n### assistant: No</turn>\n"
-    found = [(row["text"], row["text"][row["loss_start"] : row["loss_end"]], row["is_last"]) for row in records(examples)]
+    found = [
+        (row["text"], row["text"][row["loss_start"] : row["loss_end"]], row["is_last"]) for row in records(examples)
+    ]
     assert sorted(found) == [(first, "Yes 😀", False), (second, "No", True)]
     assert runs_no_python(examples)
 
@@ -47,7 +49,9 @@ def test_control_strings_round_trip_in_a_long_conversation(spark, template):
 
 def test_odd_rows(spark):
     long_text = "word " * 200_000
-    rows = [(None, None, "user", "last"), (None, 1, "assistant", None), (None, 1, "assistant", None), (None, 1, None, "?")]
+    rows = [
+        (None, None, "user", "last"), (None, 1, "assistant", None), (None, 1, "assistant", None), (None, 1, None, "?")
+    ]
     examples = expand_replies(turns(spark, [*rows, (2, 0, "user", long_text)]), keep_unanswered=True)
     said = [("", "?"), ("assistant", ""), ("assistant", ""), ("user", "last")]
     expected = {(None, number): (said[: number + 2], "") for number in range(3)}

@@ -9,7 +9,9 @@ from rowtide.llm import decontamination, queries
 from rowtide.llm.decontamination import flag_contamination, with_template
 from tests.llm.corpus import documents, passed_through, prose, records, runs_no_python, sample_table
 
-QUESTION = "{0} walks {2} {4} to the market and {1} walks {3} {4} to the mill, so how much further than {5} does {6} go?"
+QUESTION = (
+    "{0} walks {2} {4} to the market and {1} walks {3} {4} to the mill, so how much further than {5} does {6} go?"
+)
 ORIGINAL = QUESTION.format("Tom", "Ada", 3, 5, "miles", "Tom", "Ada")
 SHORT = "which gas do green plants absorb"
 SERIES = "continue 1 1 2 3 5 8 13 21 34 55 89 144 233"
@@ -21,7 +23,9 @@ def benchmark(spark, texts):
 
 
 def test_template_has_typed_placeholders(spark):
-    texts = spark.createDataFrame([("Émile paid $1,200.50 for Two or twelve kilograms, USA-made, a mile off.",)], ["text"])
+    texts = spark.createDataFrame(
+        [("Émile paid $1,200.50 for Two or twelve kilograms, USA-made, a mile off.",)], ["text"]
+    )
     assert " ".join(with_template(texts).first().template) == "@ paid ~ # for @ or # ~ usa made a mile off"
 
 
@@ -50,12 +54,15 @@ def test_leaks_are_told_from_lookalikes(spark, as_if_large, monkeypatch, broadca
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, "clean"), (None, SHORT), (3, SHORT), (3, SHORT), (4, f"{prose(1, 200_000)} {SHORT}")]
+    rows = [
+        (1, None), (2, ""), (None, "clean"), (None, SHORT), (3, SHORT), (3, SHORT), (4, f"{prose(1, 200_000)} {SHORT}")
+    ]
     docs = documents(spark, rows).selectExpr("*", "'stale' AS item_id")
     found = records(flag_contamination(docs, benchmark(spark, [None, "", SHORT, SHORT])))
     clean, leak = (0, None, None), (2, 2, 1.0)
     expected = [(1, *clean), (2, *clean), (None, *clean), (None, *leak), (3, *leak), (3, *leak), (4, *leak)]
-    assert Counter((row["doc_id"], row["n_items"], row["item_id"], row["coverage"]) for row in found) == Counter(expected)
+    verdicts = [(row["doc_id"], row["n_items"], row["item_id"], row["coverage"]) for row in found]
+    assert Counter(verdicts) == Counter(expected)
     assert passed_through(found)
 
 

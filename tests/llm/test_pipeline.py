@@ -21,7 +21,9 @@ def staged(spark, docs, data_dir, folder):
 def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     given = {doc["doc_id"]: doc["text"] for doc in sample_table(sample_dir, "documents")}
     good = [given[label["doc_id"]] for label in sample_table(sample_dir, "labels") if label["quality"] == 1]
-    fresh = [" ".join(reversed(text.split(" "))) for text in dict.fromkeys(good) if len(text) > 2000 and "=" not in text]
+    fresh = [
+        " ".join(reversed(text.split(" "))) for text in dict.fromkeys(good) if len(text) > 2000 and "=" not in text
+    ]
     planted = {
         -1: fresh[0],
         -2: "!! ".join(fresh[1].upper().split()),

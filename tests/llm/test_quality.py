@@ -69,7 +69,8 @@ def test_nothing_to_learn_from_or_to_score(spark):
     docs = documents(spark, [(1, prose(1, 200))])
     untrained = fit_quality_model(docs, labels(spark, [(1, 1)]), max_passages=2)
     assert score_quality(docs, untrained).first().quality_score == 0.5
-    assert records(score_quality(documents(spark, []), fit_quality_model(documents(spark, []), labels(spark, [])))) == []
+    empty = documents(spark, [])
+    assert records(score_quality(empty, fit_quality_model(empty, labels(spark, [])))) == []
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
