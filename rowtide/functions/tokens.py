@@ -1,4 +1,4 @@
-"""SQL expressions that get outsize JSON strings and numbers past Spark's parsers unharmed.
+"""SQL expressions that get outsize JSON strings, names and numbers past Spark's parsers unharmed.
 
 Each first makes a quick test, so that only the rare texts with such a token are rewritten.
 """
@@ -7,14 +7,17 @@ from __future__ import annotations
 
 from rowtide.schemas import UNAVAILABLE_VALUE
 
-# The VARIANT parser refuses strings of more UTF-16 units, and numbers of more digits, than these.
+# Spark's parsers refuse tokens that are longer than these.
 MAX_STRING_LENGTH = 20_000_000
+MAX_NAME_LENGTH = 50_000
 MAX_NUMBER_LENGTH = 1000
 
 # A number has at most three runs of digits, so one that is too long has a run of this length.
 _LONG_RUN = MAX_NUMBER_LENGTH // 3
 
-_NO_NUMBER = r'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NO_NUMBER = f'[^"0-9-]++|{_STRING}'
+_NO_LONG_NAME = rf'[^"]++|{_STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{MAX_NAME_LENGTH // 4}}}+"'
 _NUMBER_END = r"(?![-+.0-9eE])"
 _VALID_NUMBER = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?{_NUMBER_END}"
 _VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -26,32 +29,42 @@ def within_parser_limits(json_text: str) -> str:
     short_number = rf"{_NO_NUMBER}|[-+.0-9eE]{{1,{_LONG_RUN}}}+{_NUMBER_END}"
     tamed = _replace_tokens(json_text, short_string, _VALID_STRING, f"'$1\"{UNAVAILABLE_VALUE}\"'")
     tamed = _replace_tokens(tamed, short_number, _VALID_NUMBER, "'$1 1e999'")
-    outsize = f"octet_length({json_text}) > {MAX_STRING_LENGTH} OR {_has_long_run(json_text)}"
-    return f"IF({outsize}, {tamed}, {json_text})"
+    return f"IF({_may_be_outsize(json_text)}, {_move_long_names(tamed, repr('#'))}, {json_text})"
 
 
-def digits_mark(json_text: str) -> str:
-    """A mark for `quote_long_numbers` that the text cannot hold itself; null if it has no such number."""
+def shield_mark(json_text: str) -> str:
+    """A mark for `shield` that the text cannot hold itself; null if it surely needs no shielding."""
     long_fraction = r"[.eE](?<=[0-9].)(?:(?<=[eE])|[0-9]{8}|(?<=[0-9]{8}.))"
-    suspect = f"{json_text} RLIKE r'{long_fraction}' OR {_has_long_run(json_text)}"
+    suspect = f"{json_text} RLIKE r'{long_fraction}' OR {_may_be_outsize(json_text)}"
     return f"IF({suspect}, concat('#', xxhash64({json_text}), '#'), NULL)"
 
 
-def quote_long_numbers(json_text: str, mark: str) -> str:
-    """Turn the numbers that a double would round into marked strings, which `from_json` leaves alone."""
+def shield(json_text: str, mark: str) -> str:
+    """Turn long names, and numbers that a double would round, into marked strings that parsers leave alone."""
     safe = rf"-?(?:[0-9]{{1,{_LONG_RUN}}}+|[.0-9]{{1,15}}+(?:[eE][-+]?[0-9]{{1,2}}+)?){_NUMBER_END}"
     quoted = _replace_tokens(json_text, f"{_NO_NUMBER}|{safe}", _VALID_NUMBER, f"""concat('$1"', {mark}, '$2"')""")
-    return f"IF({mark} IS NULL, {json_text}, {quoted})"
+    return f"IF({mark} IS NULL, {json_text}, {_move_long_names(quoted, mark)})"
 
 
-def unquote_long_numbers(json_text: str, mark: str) -> str:
-    """Undo `quote_long_numbers` in any part of its result."""
-    unquoted = f"""regexp_replace({json_text}, concat('"?', {mark}, '([-+.0-9eE]++)"?'), '$1')"""
-    return f"IF({mark} IS NULL, {json_text}, {unquoted})"
+def unshield(json_text: str, mark: str) -> str:
+    """Undo `shield` in any value within its result."""
+    numbers = f"""concat('"?', {mark}, '([-+.0-9eE]++)"?')"""
+    names = f"""concat('"', {mark}, r'name":({_STRING}),"', {mark}, 'value"')"""
+    restored = f"regexp_replace(regexp_replace({json_text}, {numbers}, '$1'), {names}, '$1')"
+    return f"IF({mark} IS NULL, {json_text}, {restored})"
 
 
-def _has_long_run(json_text: str) -> str:
-    return f"(octet_length({json_text}) > {MAX_NUMBER_LENGTH} AND {json_text} RLIKE '[0-9]{{{_LONG_RUN}}}')"
+def _may_be_outsize(json_text: str) -> str:
+    size = f"octet_length({json_text})"
+    has_long_name = f"""{size} > {MAX_NAME_LENGTH} AND {json_text} RLIKE r'^(?:{_NO_LONG_NAME})*+"'"""
+    has_long_number = f"{size} > {MAX_NUMBER_LENGTH} AND {json_text} RLIKE '[0-9]{{{_LONG_RUN}}}'"
+    return f"({size} > {MAX_STRING_LENGTH} OR {has_long_name} OR {has_long_number})"
+
+
+def _move_long_names(json_text: str, mark: str) -> str:
+    """Make two members of one with a long name: one that has the name as its value, and one with its value."""
+    members = f"""concat('$1"', {mark}, 'name":$2,"', {mark}, 'value"')"""
+    return _replace_tokens(json_text, _NO_LONG_NAME, _STRING, members)
 
 
 def _replace_tokens(json_text: str, skipped: str, token: str, replacement: str) -> str:

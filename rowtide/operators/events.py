@@ -25,7 +25,7 @@ from rowtide.functions.documents import (
     with_document,
 )
 from rowtide.functions.text import strict_text
-from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
+from rowtide.functions.tokens import shield, shield_mark, unshield
 from rowtide.schemas import BRONZE_COLUMNS
 
 IMAGES = ("before", "after", "source")
@@ -151,7 +151,7 @@ def _event_columns(
     }[Envelope(envelope)]
     options = f"map('mode', 'PERMISSIVE', 'maxStringLen', '{2**31 - 1}')"
     # Everything is taken from the parsed document here, so that it is not carried any further.
-    events = opened.selectExpr("*", f"{digits_mark('_text')} AS _mark").selectExpr(
+    events = opened.selectExpr("*", f"{shield_mark('_text')} AS _mark").selectExpr(
         *map(quote, kept),
         "_wrapped",
         "_mark",
@@ -160,7 +160,7 @@ def _event_columns(
         *(f"try_cast(_event.{name} AS BIGINT) AS {name}" for name in TIMES),
         *(f"{member.of('_event')} AS {quote(name)}" for name, member in members.items()),
         *(f"{_if_string(name, envelope)} AS _{name}" for name in IMAGES),
-        f"from_json({quote_long_numbers('_text', '_mark')}, '{layout}', {options}) AS _images",
+        f"from_json({shield('_text', '_mark')}, '{layout}', {options}) AS _images",
     )
     return events.selectExpr("*", *(f"{_image(name, envelope)} AS _{name}_json" for name in IMAGES)).selectExpr(
         *map(quote, kept),
@@ -212,7 +212,7 @@ def _if_string(name: str, envelope: Envelope) -> str:
 
 def _image(name: str, envelope: Envelope) -> str:
     compact = _by_envelope(envelope, f"_images.payload.{name}", f"_images.{name}")
-    return f"coalesce(_{name}, {unquote_long_numbers(compact, '_mark')})"
+    return f"coalesce(_{name}, {unshield(compact, '_mark')})"
 
 
 def _image_key(image: str, key: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.documents import bind, is_object, plain_escapes, text, value_at, with_document
-from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
+from rowtide.functions.tokens import shield, shield_mark, unshield
 from rowtide.operators.changes import (
     NARROW_ORDER,
     NARROW_TIMED_ORDER,
@@ -84,8 +84,8 @@ def edited_fields(updates: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns with `field_name`, `old_value` and `new_value`; see `field_changes`."""
     for image in ("before", "after"):
         updates = with_document(updates, f"{image}_json", f"{image}_document")
-        updates = bind(updates, f"{image}_mark", digits_mark(f"{image}_json"))
-        members = f"from_json({quote_long_numbers(f'{image}_json', f'{image}_mark')}, 'MAP<STRING, STRING>')"
+        updates = bind(updates, f"{image}_mark", shield_mark(f"{image}_json"))
+        members = f"from_json({shield(f'{image}_json', f'{image}_mark')}, 'MAP<STRING, STRING>')"
         updates = bind(updates.where(is_object(f"{image}_document")), f"{image}_members", members)
     # Reversed, so that looking a name up finds its last occurrence.
     listed = updates.selectExpr(
@@ -120,7 +120,7 @@ def edited_fields(updates: DataFrame, *keep: str) -> DataFrame:
 
 
 def _member_value(image: str) -> str:
-    return unquote_long_numbers(f"{image}_values[array_position({image}_keys, field_name) - 1]", f"{image}_mark")
+    return unshield(f"{image}_values[array_position({image}_keys, field_name) - 1]", f"{image}_mark")
 
 
 def _member_text(image: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, NullType, StringType, StructField, StructType
 
 from rowtide.functions.documents import bind, text, value_at, with_document, with_members
-from rowtide.functions.tokens import digits_mark, quote_long_numbers, unquote_long_numbers
+from rowtide.functions.tokens import shield, shield_mark, unshield
 from rowtide.functions.types import EXACT_NUMBER, parse_variant_schema, plain_names, storable_ddl, widen
 from rowtide.operators.changes import CHANGE_ORDER, changes
 from rowtide.operators.events import row_changes
@@ -103,14 +103,14 @@ def _with_values(rows: DataFrame) -> DataFrame:
 
     In that VARIANT a long number is a string of its digits, which casts to a decimal without rounding.
     """
-    marked = bind(rows, "mark", digits_mark("after_json"))
-    parsed = with_document(bind(marked, "exact", quote_long_numbers("after_json", "mark")), "exact", "image")
+    marked = bind(rows, "mark", shield_mark("after_json"))
+    parsed = with_document(bind(marked, "exact", shield("after_json", "mark")), "exact", "image")
     fits_decimal = r"^-?(\d{1,20}(\.\d{1,18})?|\d(\.\d{1,9})?E-?\d)$"
     kind = f"""CASE left(schema_of_variant(member.value), 4) WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean'
         WHEN 'BIGI' THEN 'integer' WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
         ELSE IF(member.json RLIKE r'{fits_decimal}', 'decimal', 'text') END"""
     values = f"map_filter({value_at('image', data_type='MAP<STRING, VARIANT>')}, (name, value) -> name <> 'id')"
-    json_text = unquote_long_numbers("to_json(value)", "mark")
+    json_text = unshield("to_json(value)", "mark")
     written = f"transform_values({values}, (name, value) -> struct(value AS value, {json_text} AS json))"
     unmarked = "IF(mark IS NULL, member.value, parse_json(replace(to_json(member.value), mark, '')))"
     described = f"struct({kind} AS kind, member.json AS json, {unmarked} AS value)"

@@ -110,6 +110,7 @@ def test_long_values_arrive_whole(spark):
 
 def test_values_beyond_the_parsers_limits_land_if_they_are_valid(spark):
     images = [compact({"id": 1, "notes": "x" * 21_000_000}), '{"id":2,"n":' + "7" * 1100 + "}"]
+    images.append(compact({"id": 3, "é" * 51_000: {"n" * 51_000: 1}}))
     values = [f'{{"after":{image}}}'.encode() for image in (*images, '{"id":3,"n":0' + "7" * 1100 + "}")]
     assert column(to_bronze(topic_of(spark, *values)), "after_json") == images
 
