@@ -43,37 +43,40 @@ class HealthAlerts:
     """A stored table of alerts that stays right when probes come late or twice.
 
     For each connector in a batch, the alerts from its earliest new probe on are withdrawn and worked
-    out again. Of the time before, only the last probe and the last alert are needed.
+    out again. Of the time before, only the last probe and the last alert are needed. A batch stores
+    just what it withdraws and raises; a withdrawn alert stays as a row without `alert`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._outcomes = VersionedTable(spark, f"{folder}/outcomes", sorted_by="ts")
-        self._alerts = VersionedTable(spark, f"{folder}/alerts")
+        self._alerts = VersionedTable(spark, f"{folder}/alerts", fold=_latest_alerts)
 
     def start(self, probes: DataFrame, checkpoint: Checkpoint) -> StreamJob:
         tables = [self._outcomes, self._alerts]
         return start_applying(probe_outcomes(probes), self._apply, tables, checkpoint)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where("alert IS NOT NULL").drop("batch_id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._outcomes.has_batch(batch_id):
             return
         arrived, span = materialize_observing(batch.distinct(), first_us="coalesce(min(unix_micros(ts)), 0)")
         if not self._alerts.has_batch(batch_id):
-            self._alerts.replace(self._corrected_alerts(arrived, span["first_us"]), batch_id=batch_id)
+            corrections = self._corrections(arrived, span["first_us"]).selectExpr("*", f"{batch_id}L AS batch_id")
+            self._alerts.append(_latest_alerts(corrections), batch_id=batch_id)
         self._outcomes.append(arrived, batch_id=batch_id)
 
-    def _corrected_alerts(self, arrived: DataFrame, first_us: int) -> DataFrame:
+    def _corrections(self, arrived: DataFrame, first_us: int) -> DataFrame:
         unsettled = "BOOLEAN(NULL) AS alerted"
         if not self._alerts.exists():
             return alert_changes(arrived.selectExpr("*", unsettled))
         starts = Measured.of(arrived.groupBy("connector").agg(F.expr("min(ts) AS replay_from")))
         earlier = lookup(self._outcomes.read(), starts, ["connector"], "inner")
         recent = earlier.where(f"ts >= timestamp_micros({first_us - USUAL_PROBE_GAP // timedelta(microseconds=1)}L)")
-        standing = lookup(self._alerts.read(), starts, ["connector"])
-        standing = standing.where("replay_from IS NULL OR ts < replay_from").drop("replay_from")
+        stored = lookup(self.read(), starts, ["connector"], "inner")
+        standing = stored.where("ts < replay_from")
+        withdrawn = stored.where("ts >= replay_from").drop("alert", "replay_from")
 
         last_alert = last_per_key(standing, ["connector"], PROBE_ORDER).select("connector", "alert")
         found = Measured.of(_last_before_replay(recent))
@@ -82,7 +85,11 @@ class HealthAlerts:
             *arrived.columns, "alert <=> 'raised' AS alerted"
         )
         replayed = recent.where("ts >= replay_from").select(*arrived.columns).union(arrived).distinct()
-        return alert_changes(settled.union(replayed.selectExpr("*", unsettled))).unionByName(standing)
+        return alert_changes(settled.union(replayed.selectExpr("*", unsettled))).unionByName(withdrawn, True)
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    return last_per_key(alerts, ["connector", *PROBE_ORDER], ["batch_id", "alert"])
 
 
 def _last_before_replay(outcomes: DataFrame) -> DataFrame:
