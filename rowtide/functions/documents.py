@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rowtide.functions.tokens import within_parser_limits
+from rowtide.session import REPEATED_NAMES_SETTING
 
 # Where `with_document` puts the parsed value.
 DOCUMENT_ROOT = "$[0]"
@@ -92,8 +93,8 @@ def with_document(rows: DataFrame, column: str, name: str) -> DataFrame:
     The text is parsed as the first element of an array whose second element is the text's own hash.
     That seal is only found in its place if nothing else follows the value.
     """
-    # JSON allows a repeated member name, and the last one counts. Spark has no per-call option.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_NAMES_SETTING) != "true":
+        raise RuntimeError("this session would take valid JSON for malformed; call rowtide.session.prepare on it")
     seal = f"xxhash64({column})"
     sealed = f"try_parse_json(concat('[', {within_parser_limits(column)}, ',', CAST({seal} AS STRING), ']'))"
     intact = f"try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}"

@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# JSON allows a repeated member name, and the last one counts. Spark has no per-call option for that.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_NAMES_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,6 +31,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the one setting that parsing needs. The sources call this."""
+    spark.conf.set(REPEATED_NAMES_SETTING, "true")
+    return spark
+
+
 def object_store_settings(endpoint: str, path_style: bool = True) -> dict[str, str]:
     """Settings that point `s3a://` paths at a self-hosted, S3-compatible object store."""
     return {

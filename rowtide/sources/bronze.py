@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from rowtide.session import prepare
 from rowtide.storage.tables import VersionedTable
 
 
@@ -16,7 +17,7 @@ def read_bronze(spark: SparkSession, *locations: str) -> DataFrame:
     Backfilled and repaired events are stored beside a stream's output, so a full history often has
     more than one location.
     """
-    parts = (_read_location(spark, location).select(*BRONZE_COLUMNS) for location in locations)
+    parts = (_read_location(prepare(spark), location).select(*BRONZE_COLUMNS) for location in locations)
     return reduce(lambda left, right: left.union(right), parts)
 
 

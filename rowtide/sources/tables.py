@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import schemas
+from rowtide.session import prepare
 
 # Exports and the database log have the shape of the captured table, so theirs is read from file.
 DECLARED_SCHEMAS = {
@@ -21,7 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read
+    reader = prepare(spark).read
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.schemas import RECORD_SCHEMA
+from rowtide.session import prepare
 from rowtide.storage.paths import SharedPath
 
 # A backlog is taken in batches of this much per core, so that progress is committed along the way.
@@ -48,7 +49,7 @@ class FolderSource:
         return self._select(records, topics)
 
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
-        reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+        reader = prepare(spark).read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
         return self._select(reader.parquet(self.path), topics)
 
     def _select(self, records: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -68,11 +69,11 @@ class KafkaSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.stream_options(spark, topics))
+        reader = prepare(spark).readStream.format("kafka").options(**self.stream_options(spark, topics))
         return from_kafka_columns(reader.load())
 
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.reader_options(spark, topics))
+        reader = prepare(spark).read.format("kafka").options(**self.reader_options(spark, topics))
         return from_kafka_columns(reader.load())
 
     def stream_options(self, spark: SparkSession, topics: Sequence[str]) -> dict[str, str]:
@@ -113,7 +114,7 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Follow the Parquet files that appear at or below `path`, however old they claim to be."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    reader = prepare(spark).readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if "maxfilespertrigger" not in map(str.lower, options):
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if SharedPath(spark, path).is_file():

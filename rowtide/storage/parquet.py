@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.functions.documents import quote
 from rowtide.storage.paths import SharedPath
 
 
@@ -18,7 +19,7 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write to a folder that does not exist yet, and return the rows as read back from it."""
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quote, rows.columns))
 
 
 def append_parquet(rows: DataFrame, folder: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.records import decode_values, drop_tombstones
 from rowtide.operators.skew import lookup
+from rowtide.session import prepare
 from rowtide.sources.topics import TopicSource
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_appending
 
@@ -29,7 +30,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     Spark's line reader drops a byte order mark at the start of a file. Such a file is known by its
     lines falling short of its size, and its first line gets the mark back.
     """
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+    lines = prepare(spark).read.text(folder, lineSep="\n").selectExpr(
         "value AS line",
         *(f"_metadata.{name} AS {name}" for name in ("file_name", "file_path", "file_size", "file_block_start")),
         "monotonically_increasing_id() AS place",

@@ -16,6 +16,7 @@ from rowtide.functions.text import lenient_text
 from rowtide.functions.times import hour_name
 from rowtide.operators.events import TOMBSTONE, Envelope, judged_records, to_bronze
 from rowtide.schemas import POSITION_COLUMNS, RECORD_SCHEMA
+from rowtide.session import prepare
 from rowtide.sinks.bronze import Balance, BronzeSink
 from rowtide.sources.topics import TopicSource
 from rowtide.storage.parquet import no_rows, read_parquet
@@ -83,7 +84,7 @@ class BronzeIngest:
 
     def bronze(self, spark: SparkSession) -> DataFrame:
         """The rows that have been committed so far."""
-        schema = self._to_bronze(no_rows(spark, RECORD_SCHEMA)).schema
+        schema = self._to_bronze(no_rows(prepare(spark), RECORD_SCHEMA)).schema
         return read_parquet(spark, self.output, schema).select(*schema.names)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
