@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,17 +90,21 @@ class Layout:
     cell_sizes: np.ndarray
     shard_rows: int
 
-    def visit(self, first: np.ndarray, second: np.ndarray, entries: int, margin: float) -> np.ndarray:
-        """The nearest cells that hold `entries` entries; or, given a `margin`, the further ones within it."""
-        cells, seen = [], 0
-        limit = (math.sqrt(first.min() + second.min()) + margin) ** 2
-        for distance, cell in nearest_cells(first, second):
-            if seen >= entries and not distance <= limit:
+    def visit(self, first: np.ndarray, second: np.ndarray, entries: int, margin: float | None) -> np.ndarray:
+        """The nearest cells that hold so many `entries`.
+
+        Given a `margin`, the cells after those instead, up to that far beyond the nearest one.
+        """
+        cells = ((distance, cell) for distance, cell in nearest_cells(first, second) if self.cell_sizes[cell])
+        chosen = []
+        for _, cell in cells:
+            chosen.append(cell)
+            if (entries := entries - self.cell_sizes[cell]) <= 0:
                 break
-            if self.cell_sizes[cell] and (seen >= entries or math.isnan(margin)):
-                cells.append(cell)
-            seen += self.cell_sizes[cell]
-        return np.array(sorted(cells), np.int32)
+        if margin is not None:
+            limit = (math.sqrt(first.min() + second.min()) + margin) ** 2
+            chosen = [cell for _, cell in itertools.takewhile(lambda found: found[0] <= limit, cells)]
+        return np.array(sorted(chosen), np.int32)
 
     def by_shard(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that holds entries of the sorted `cells`, with those cells."""
@@ -154,7 +159,7 @@ class MultiIndex:
         """A first pass gives each query a radius, and a second visits the cells within reach of it."""
         usable = _usable(queries).where(F.size("vector") == self.width)
         queries = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
-        found = materialize(_best(self._rerank(queries.withColumn("radius", F.lit(math.nan)), k), k))
+        found = materialize(_best(self._rerank(queries.withColumn("radius", F.lit(None).cast("double")), k), k))
         radii = found.groupBy(F.col("query_id").alias("id")).agg(
             F.when(F.count("*") == k, F.max("score")).otherwise(math.inf).alias("radius")
         )
@@ -162,14 +167,17 @@ class MultiIndex:
         return _best(found.drop("rank").unionByName(further), k).orderBy("query_id", "rank")
 
     def _rerank(self, queries: DataFrame, k: int) -> DataFrame:
-        """Send each query to the shards of its cells, where it streams past their entries."""
+        """Send each query to the shards of its cells, where it streams past their entries.
+
+        The queries' `radius` is null in the first pass.
+        """
         layout, reach = self.layout, self.reach
 
         def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 firsts, seconds = layout.codebooks.distances(_matrix(batch["vector"]))
-                for row, radius in enumerate(batch["radius"].to_numpy()):
-                    margin = radius if math.isinf(radius) else radius * reach
+                for row, radius in enumerate(batch["radius"].to_pylist()):
+                    margin = radius if radius in (None, math.inf) else radius * reach
                     cells = layout.visit(firsts[row], seconds[row], FIRST_PASS_FACTOR * k, margin)
                     if visits := dict(layout.by_shard(cells)):
                         probes = batch.take([row] * len(visits)).append_column("shard", pa.array(visits.keys()))
@@ -226,13 +234,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _nearest_in_shard(shard: pa.RecordBatch, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids, vectors, cells = shard["id"].to_numpy(), _matrix(shard["vector"]), shard["cells"].flatten().to_numpy()
+    queries, radii = _matrix(probes["vector"]), probes["radius"].fill_null(math.inf).to_numpy()
     found = []
-    for query_id, query, radius, wanted in zip(
-        probes["id"].to_numpy(), _matrix(probes["vector"]), probes["radius"].to_numpy(), probes["cells"]
-    ):
+    for query_id, query, radius, wanted in zip(probes["id"].to_numpy(), queries, radii, probes["cells"]):
         listed = np.flatnonzero(np.isin(cells, wanted.values.to_numpy()) & (ids != query_id))
         scores = np.linalg.norm(vectors[listed] - query, axis=1)
-        listed, scores = listed[~(scores > radius)], scores[~(scores > radius)]
+        listed, scores = listed[scores <= radius], scores[scores <= radius]
         order = np.lexsort((ids[listed], scores))
         best = order[np.sort(np.unique(ids[listed[order]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[listed[best]], scores[best]))

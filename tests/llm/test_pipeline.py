@@ -12,7 +12,7 @@ def staged(spark, docs, data_dir, folder):
     """The rows that each stage returns."""
     outputs = []
     for name, stage in corpus_pipeline.STAGES:
-        kept = write_parquet(stage(spark, docs, data_dir).drop("a.b"), f"{folder}/{name}")
+        kept = write_parquet(stage(spark, docs, data_dir), f"{folder}/{name}")
         assert kept.dtypes[:4] == docs.dtypes[:4]
         outputs.append(records(docs := kept))
     return outputs
@@ -41,7 +41,7 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     assert redacted[-1]["text"] == fresh[0] and redacted[-6]["text"] == f"{fresh[4]} token=[SECRET]"
     assert redacted[-6]["n_chars"] == len(redacted[-6]["text"])
     assert Counter(row["doc_id"] for row in outputs[4])[None] == 3
-    assert all(passed_through({"a.b": "mine"} | row for row in rows) for rows in outputs)
+    assert all(map(passed_through, outputs))
 
 
 def test_empty_tables(spark, sample_dir, tmp_path):
