@@ -7,13 +7,13 @@ Both models are word bigram models over the vocabulary of the whole corpus, smoo
 No count is pruned, and the models are never gathered in one place. Instead each occurrence of a
 bigram travels to the shard of its word. A shard so sees all it needs to count the bigram and the
 word, and with those the numerator at this token and the denominator at the next one. A document's
-loss is the sum of what the shards report, and the corpus is shuffled once, in packed arrays.
+loss is the sum of what the shards report. Both ways, packed arrays travel instead of rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from rowtide.llm.frames import broadcast_model, scratch_tables, task_count, whol
 
 # A shard gets about so many tokens, which bounds the distinct bigrams that a task holds.
 SHARD_TOKENS = 1 << 20
+MAX_SHARDS_PER_TASK = 16
 
 # Words that would fill an eighth of a shard are spread by their context; at most so many of them.
 MAX_SPREAD_WORDS = 1 << 20
@@ -35,6 +36,7 @@ MAX_SPREAD_WORDS = 1 << 20
 BOUNDARY = 0
 
 _PACKET_CODEC = "zstd"
+_LOSSES = pa.schema({"doc_id": pa.int64(), "tokens": pa.int64(), "target": pa.float64(), "background": pa.float64()})
 
 
 class _Postings(NamedTuple):
@@ -109,28 +111,27 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, prior: float =
     texts = docs.select(
         F.col("doc_id").cast("long"), whole_text().alias("text"), F.coalesce(is_target, F.lit(False)).alias("is_target")
     )
-    shared = broadcast_model(spark, _measure_corpus(texts))
+    corpus = _measure_corpus(texts)
+    shared = broadcast_model(spark, corpus)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_packets(chunk, shared.value) for chunk in _chunks(batches))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = bigrams = _Counts.none()
-        for step, packets in sorted_runs(batches, "step"):
-            if step % 2 == 0:
-                words, bigrams = _count_shard(_unpacked(packets), shared.value)
-            else:
-                yield from (_losses(postings, words, bigrams, shared.value, prior) for postings in _unpacked(packets))
-
-    packets = texts.mapInArrow(send, "shard BIGINT, count BIGINT, packet BINARY").repartition(task_count(spark), "shard")
+        return _reports(_shard_losses(batches, shared.value, prior), shared.value.shards)
+
+    tasks = max(task_count(spark), corpus.shards // MAX_SHARDS_PER_TASK)
+    packets = texts.mapInArrow(send, "shard BIGINT, count BIGINT, packet BINARY").repartition(tasks, "shard")
     # Each shard streams past its task twice, to be counted and then scored, so none is ever held whole.
     twice = packets.withColumn("step", F.expr("explode(array(2 * shard, 2 * shard + 1))")).sortWithinPartitions("step")
-    losses = twice.mapInArrow(score, "doc_id BIGINT, tokens DOUBLE, target DOUBLE, background DOUBLE")
-    return losses.groupBy("doc_id").agg(
-        F.expr("CAST(sum(tokens) AS BIGINT) AS n_tokens"),
-        F.expr("sum(target) / sum(tokens) AS target_entropy"),
-        F.expr("sum(background) / sum(tokens) AS background_entropy"),
-        F.expr("(sum(target) - sum(background)) / sum(tokens) AS score"),
+    reports = twice.mapInArrow(score, "block BIGINT, report BINARY").groupBy("block")
+    losses = reports.applyInArrow(_add_up_reports, "doc_id BIGINT, tokens BIGINT, target DOUBLE, background DOUBLE")
+    return losses.selectExpr(
+        "doc_id",
+        "tokens AS n_tokens",
+        "target / tokens AS target_entropy",
+        "background / tokens AS background_entropy",
+        "(target - background) / tokens AS score",
     )
 
 
@@ -153,7 +154,9 @@ def _measure_corpus(texts: DataFrame) -> _Corpus:
             in_target = chunk["is_target"].to_numpy(zero_copy_only=False)[tokens.owners]
             target = np.bincount(tokens.codes[in_target], minlength=len(tokens.vocabulary))
             background = np.bincount(tokens.codes)
-            yield pa.record_batch({"word": tokens.vocabulary.view(np.int64), "target": target, "background": background})
+            yield pa.record_batch(
+                {"word": tokens.vocabulary.view(np.int64), "target": target, "background": background}
+            )
 
     sums = [F.expr(f"coalesce(sum({model}), 0) AS {model}") for model in ("target", "background")]
     with scratch_tables(texts.sparkSession, "vocabulary") as store:
@@ -202,7 +205,9 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[_Postings]:
     for batch in batches:
         for count, packet in zip(batch["count"].to_pylist(), batch["packet"]):
             data = pa.decompress(packet.as_buffer(), count * starts[-1], _PACKET_CODEC, asbytes=True)
-            held.append([np.frombuffer(data, kind, count, count * start) for kind, start in zip(_POSTING_TYPES, starts)])
+            held.append(
+                [np.frombuffer(data, kind, count, count * start) for kind, start in zip(_POSTING_TYPES, starts)]
+            )
             if (size := size + count) >= SHARD_TOKENS // 2:
                 yield _Postings(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
@@ -219,19 +224,49 @@ def _count_shard(stream: Iterator[_Postings], corpus: _Corpus) -> tuple[_Counts,
     return words, bigrams
 
 
-def _losses(postings: _Postings, words: _Counts, bigrams: _Counts, corpus: _Corpus, prior: float) -> pa.RecordBatch:
-    """Per document, the number of these tokens and their share of its loss under both models."""
+def _shard_losses(batches: Iterator[pa.RecordBatch], corpus: _Corpus, prior: float) -> Iterator[pa.Table]:
+    words = bigrams = _Counts.none()
+    for step, packets in sorted_runs(batches, "step"):
+        if step % 2 == 0:
+            words, bigrams = _count_shard(_unpacked(packets), corpus)
+        else:
+            yield from (_losses(postings, words, bigrams, corpus, prior) for postings in _unpacked(packets))
+
+
+def _losses(postings: _Postings, words: _Counts, bigrams: _Counts, corpus: _Corpus, prior: float) -> pa.Table:
+    """Each posting's tokens, and their share of its document's loss under both models."""
     itself = postings.counts() > 0
     word_counts = words.of(postings.word) - itself
     unigram = (word_counts + 1) / (corpus.tokens - itself + corpus.vocabulary_size)
     bits = np.log2((word_counts + prior) / (bigrams.of(postings.bigrams()) - itself + prior * unigram))
-    rows = pa.table(
-        {
-            "doc_id": pa.array(postings.doc, mask=~postings.has_id),
-            "tokens": postings.times.astype(np.float64),
-            "target": bits[0] * postings.times,
-            "background": bits[1] * postings.times,
-        }
-    )
-    sums = rows.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in rows.column_names[1:]])
-    return sums.rename_columns(rows.column_names).combine_chunks().to_batches()[0]
+    doc_ids = pa.array(postings.doc, mask=~postings.has_id)
+    return pa.table([doc_ids, postings.times.astype(np.int64), *(bits * postings.times)], schema=_LOSSES)
+
+
+def _per_document(losses: Iterable[pa.Table]) -> pa.Table:
+    by_document = pa.concat_tables(losses).group_by("doc_id", use_threads=False)
+    return by_document.aggregate([(name, "sum") for name in _LOSSES.names[1:]]).rename_columns(_LOSSES.names)
+
+
+def _reports(losses: Iterator[pa.Table], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Sum a task's losses by document for as long as they fit, and pack them by block of documents."""
+    sums = _LOSSES.empty_table()
+    for more in losses:
+        if len(sums := _per_document([sums, more])) >= SHARD_TOKENS:
+            yield _by_block(sums, blocks)
+            sums = _LOSSES.empty_table()
+    if len(sums):
+        yield _by_block(sums, blocks)
+
+
+def _by_block(sums: pa.Table, blocks: int) -> pa.RecordBatch:
+    numbers = (scramble(sums["doc_id"].fill_null(0).to_numpy().view(np.uint64)) % np.uint64(blocks)).view(np.int64)
+    rows = sums.append_column("block", pa.array(numbers)).sort_by([("block", "ascending"), ("doc_id", "ascending")])
+    numbers, (rows,) = rows["block"].to_numpy(), rows.drop_columns("block").combine_chunks().to_batches()
+    reports = {int(numbers[run.start]): rows[run].serialize().to_pybytes() for run in equal_runs(numbers)}
+    return pa.record_batch({"block": list(reports), "report": list(reports.values())})
+
+
+def _add_up_reports(block: pa.Table) -> pa.Table:
+    reports = [pa.ipc.read_record_batch(report.as_py(), _LOSSES) for report in block["report"]]
+    return _per_document([pa.Table.from_batches(reports)])
