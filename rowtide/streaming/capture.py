@@ -22,6 +22,7 @@ from rowtide.operators.routing import QUALIFIED_TABLE, included_tables
 from rowtide.operators.skew import lookup
 from rowtide.sinks.topics import FolderLog, TopicTarget
 from rowtide.sources.topics import FolderSource, TopicSource, stream_folder
+from rowtide.storage.paths import SharedPath
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.exactly_once import LogPositions
 from rowtide.streaming.ingest import BronzeIngest
@@ -57,7 +58,7 @@ class ContinuousCapture:
     ):
         self._spark = spark
         self._target = target or FolderLog(f"{folder}/topics")
-        self._name = _short_name(folder)
+        self._name = _short_name(SharedPath(spark, folder).qualified())
         self._routes = VersionedTable(spark, f"{folder}/routes")
         self._seen = LogPositions(spark, f"{folder}/seen")
         source = source or FolderSource(f"{folder}/topics")
@@ -101,8 +102,10 @@ class ContinuousCapture:
         wave = self._routes.get_property("wave")
         routes = self._routes.read().where(f"wave = {wave}")
         for table, rows in start.exports.items():
-            snapshot = snapshot_changes(rows, table, start.taken_at)
-            self._publish(snapshot, routes, f"wave{wave}-{_short_name('.'.join(table))}", snapshot=True)
+            name = ".".join(table)
+            if topics := _topics(routes.where(F.expr(_FULL_NAME) == name)).agg(F.collect_list("topic")).first()[0]:
+                snapshot = snapshot_changes(rows, table, start.taken_at).withColumn("topic", F.explode(F.lit(topics)))
+                self._target.publish(to_records(snapshot), True, f"{self._name}-wave{wave}-{_short_name(name)}")
         if self._seen.folder.exists():
             self._publish(_row_changes(log).join(self._seen.folder.read(), "lsn", "left_semi"), routes, f"wave{wave}")
         self._routes.set_properties(catching_up=False)
@@ -115,13 +118,17 @@ class ContinuousCapture:
         changes = _row_changes(batch).join(claimed, "lsn", "left_semi")
         self._publish(changes, self._routes.read().where(f"first_batch <= {batch_id}"), f"batch{batch_id}")
 
-    def _publish(self, changes: DataFrame, routes: DataFrame, label: str, snapshot: bool = False) -> None:
-        """Connectors that share a topic each send a change, one after the other."""
-        turn = f"row_number() OVER (PARTITION BY {', '.join(_TABLE)}, topic_prefix ORDER BY connector) - 1"
-        topics = routes.selectExpr(*_TABLE, "concat(topic_prefix, '.', qualified_table) AS topic", f"{turn} AS turn")
-        routed = lookup(changes.withColumn("qualified_table", F.expr(QUALIFIED_TABLE)), topics, _TABLE, "inner")
+    def _publish(self, changes: DataFrame, routes: DataFrame, label: str) -> None:
+        named = changes.withColumn("qualified_table", F.expr(QUALIFIED_TABLE))
+        routed = lookup(named, _topics(routes), _TABLE, "inner")
         records = to_records(routed, first_seq=f"turn * {MAX_RECORDS_PER_CHANGE} + 1")
-        self._target.publish(records, snapshot, f"{self._name}-{label}")
+        self._target.publish(records, False, f"{self._name}-{label}")
+
+
+def _topics(routes: DataFrame) -> DataFrame:
+    """Each route's table and `topic`. Connectors that share a topic each send a change, in `turn`."""
+    turn = f"row_number() OVER (PARTITION BY {', '.join(_TABLE)}, topic_prefix ORDER BY connector) - 1"
+    return routes.selectExpr(*_TABLE, "concat(topic_prefix, '.', qualified_table) AS topic", f"{turn} AS turn")
 
 
 def _row_changes(log: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rowtide.operators.sequences import (
     sum_before,
 )
 from rowtide.operators.skew import HotKeys, first_per_key, last_per_key, lookup
+from rowtide.storage.scratch import materialize
 from tests.builders import bag, physical_plan, session_settings
 
 
@@ -76,7 +77,8 @@ def test_a_hot_key_is_scanned_in_several_tasks(spark, rows, as_if_large):
 
 
 def test_rows_are_numbered_across_partitions_without_a_shuffle(rows, entries):
-    numbered = number_in_place(rows.where("key IS NOT NULL").repartitionByRange(5, "place"), ["key"], ["place"]).rows
+    stored = materialize(rows.where("key IS NOT NULL").repartitionByRange(5, "place"))
+    numbered = number_in_place(stored, ["key"], ["place"]).rows
     expected = [(e[1], number) for group in by_key(entries) for number, e in enumerate(group) if e[0] is not None]
     assert "partitioning(" not in physical_plan(numbered)
     assert bag(numbered, "place", "number") == dict.fromkeys(expected, 1)
