@@ -57,10 +57,11 @@ class BronzeSink:
             counted = rows.observe(counts, *(F.count_if(F.expr(test)).alias(name) for name, test in _COUNTED.items()))
             events = counted.where("_dropped IS NULL").drop("_dropped")
             staged = self.bronze.stage(events)
-            self.quarantine.append(rows.where("_dropped IS NOT NULL").select("_dropped.*"), batch_id)
+            balance = Balance(**counts.get)
+            if balance.accepted < balance.records or not self.quarantine.exists():
+                self.quarantine.append(rows.where("_dropped IS NOT NULL").select("_dropped.*"), batch_id)
             self.bronze.commit(staged, events.schema, batch_id)
         finally:
             rows.unpersist()
-        balance = Balance(**counts.get)
         log.info("batch %d of %s: %s", batch_id, self.bronze.path, balance)
         return balance

@@ -51,11 +51,11 @@ class EnrichedOrders:
         self._joined.append(joined, batch_id=batch_id)
 
     def _affected_orders(self, named: DataFrame) -> DataFrame:
-        orders = self._sides.orders.read().selectExpr(
+        """Candidates are found in two columns of the stored versions, so that only they have to be shuffled."""
+        versions = VersionedTable(named.sparkSession, self._sides.orders.path).read().select("id", "customer_id")
+        customers = named.where(F.col("topic") == CUSTOMERS_TOPIC).selectExpr("id AS customer_id")
+        ids = lookup(versions, customers, ["customer_id"], "left_semi").select("id")
+        ids = ids.union(named.where(F.col("topic") == ORDERS_TOPIC).select("id")).distinct()
+        return lookup(self._sides.orders.read(), ids, ["id"], "left_semi", keys_from=versions).selectExpr(
             "id AS order_id", "lsn AS order_lsn", "status AS order_status", "total_cents", "customer_id", "deleted"
         )
-        marked = orders
-        for topic, key in ((ORDERS_TOPIC, "order_id"), (CUSTOMERS_TOPIC, "customer_id")):
-            ids = named.where(F.col("topic") == topic).selectExpr(f"id AS {key}", f"true AS new_{key}")
-            marked = lookup(marked, ids, [key])
-        return marked.where("new_order_id OR new_customer_id").select(*orders.columns)
