@@ -67,7 +67,8 @@ def expand_replies(
 
     Null roles and texts are empty. Turns without a number come last, equal numbers go by role and
     text, and a repeated row is a repeated turn. Rows without `conv_id` form one conversation. An
-    example is a single value, so a conversation must fit into one.
+    example is a single value, so a conversation must fit into one; nothing is ever cut. No rows give
+    no examples.
     """
     ordered = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

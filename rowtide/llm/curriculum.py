@@ -32,9 +32,10 @@ def plan_curriculum(
     the middle of that document. Adds `size`, `source_size`, `target` and `positions`: those moments
     as shares of the training run, none for a document that is left out.
 
-    Null is a source like any other. Documents of size 0 are never read, nor are sources without a
-    schedule; null and negative weights count as 0. A repeated row is another document. The result
-    depends on `seed`, and not on how the input is split.
+    Null is a source like any other. Null and empty texts have size 0 and are never read, nor are sources
+    without a schedule; null and negative weights count as 0. A long text is read whole or not at all.
+    A repeated row, or one without an id, is another document, and no rows give no rows. Other columns
+    pass through unless named like a result. The plan depends on `seed`, not on how the input is split.
     """
     # Slices are ranges of the random order, so that a large source is summed up by many tasks.
     slice_bits = (8 * task_count(docs.sparkSession)).bit_length()
@@ -68,7 +69,7 @@ def plan_curriculum(
 
 
 def training_order(plan: DataFrame) -> DataFrame:
-    """One row per reading in a `plan_curriculum`, with its `epoch` and `position`, range-sorted by position."""
+    """One row per reading in a plan, with its `epoch` and `position`, range-sorted by position and then by id."""
     readings = pack(plan, positions=F.col("positions")).select("row", F.posexplode("positions"))
     readings = unpack(readings, epoch=F.col("pos"), position=F.col("col")).drop("positions")
     return readings.orderBy("position", "doc_id", "epoch")

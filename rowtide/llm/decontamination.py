@@ -56,7 +56,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     `item_id` is the best covered of them (the least on a tie), `coverage` the share of its words
     found, and `reparameterised` whether any slot holds another value; all three are null for a clean
     document. Case, punctuation and spacing are ignored. Null and empty texts match nothing, on
-    either side, and repeated rows get the same verdict. An empty benchmark leaves all clean.
+    either side, and repeated rows get the same verdict. An empty benchmark leaves all clean, and no
+    documents give no rows. Ids may be null, and long texts are searched whole. Other columns of `docs`
+    pass through unless named like a result; those of `benchmark` are ignored.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "reparameterised"))
     verdicts = _leaks(docs, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))

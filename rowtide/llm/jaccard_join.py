@@ -92,7 +92,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     Words are what ASCII white space separates, with A-Z in lower case. A text of fewer than
     `shingle_words` words is one shingle; a null or blank one has none and links with nothing.
     Rows that share an id share its component. A row without an id links with nothing, and its
-    component is null. Other columns are ignored.
+    component is null. Long texts are shingled whole, no rows give no rows, and other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie above 0 and at most at 1")

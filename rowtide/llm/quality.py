@@ -120,7 +120,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     """Add `quality_score`: the probability of label 1, from all passages of `text` and nothing else.
 
-    Null and empty texts are scored as one passage without features. Nothing is shuffled.
+    Null and empty texts are scored as one passage without features, and long ones are read whole. Each
+    row is scored by itself, repeated or not, so nothing is shuffled and no rows give no rows. Other
+    columns pass through, but one named `quality_score` is replaced.
     """
 
     @F.arrow_udf("double")

@@ -91,7 +91,11 @@ def scan_secrets(docs: DataFrame, formats: CredentialFormats | None = None, min_
     A secret has a `kind`, and a `start` and exclusive `end` in code points; they are ordered by start
     and then by kind. All base findings stay, also where they overlap. Every other long run of
     credential characters but a plain number is added if its format scores at least `min_score`.
-    `formats` are learned from `docs` unless given. A null text has no secrets and stays null.
+    `formats` are learned from `docs` unless given.
+
+    Null and empty texts have no secrets and stay as they are, and long ones are scanned whole. Each row
+    is scanned by itself, repeated or not, and no rows give no rows. Other columns pass through unless
+    named like a result.
     """
     shared = broadcast_model(docs.sparkSession, formats or learn_formats(docs))
 

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rowtide.storage.parquet import write_parquet
 from tests.llm.corpus import documents, passed_through, records, sample_table
@@ -44,6 +46,23 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     assert all(map(passed_through, outputs))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_on_odd_rows(spark, sample_dir, name, stage):
+    labelled = {label["doc_id"]: label["quality"] for label in sample_table(sample_dir, "labels")}
+    given = [(doc["doc_id"], doc["text"]) for doc in sample_table(sample_dir, "documents") if doc["doc_id"] in labelled]
+    words = [word for doc_id, text in given if labelled[doc_id] and "=" not in text for word in text.split(" ")]
+    long_text, text = " ".join(reversed(words)), " ".join(reversed(words[:200]))
+    odd = [(-1, None, None), (-2, "", None), (None, long_text, None), (-3, text, None), (-3, text, None)]
+    docs = documents(spark, [*odd, *given] if name == "quality_classifier" else odd)
+    rows = records(stage(spark, docs.selectExpr("*", "1 AS contaminated", "1 AS quality_score"), sample_dir))
+
+    kept = Counter((row["doc_id"], row["text"]) for row in rows)
+    assert (kept[None, long_text], kept[-3, text]) == (1, 1 if name == "jaccard_join" else 2)
+    assert kept[-1, None] == kept[-2, ""]
+    assert name == "quality_classifier" or kept[-1, None] == (name != "source_mixing")
+    assert passed_through(rows) and all(row["contaminated"] == row["quality_score"] == 1 for row in rows)
+
+
 def test_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
