@@ -1,9 +1,12 @@
 """Turn a raw corpus into a training sequence: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents`,
-`labels` and `benchmark`. All but the last return the columns that they were given. Null texts count
-as empty and stay null, an empty corpus gives an empty sequence, and further columns pass through;
-the last stage replaces any that are named like the ones it adds.
+`labels` and `benchmark`. All but the last return the columns that they were given.
+
+In every stage, null texts count as empty and stay null, long texts are processed whole, and an empty
+corpus stays empty. A row without an id is a document of its own, and null is a source. Repeated rows
+share their fate, but for deduplication, which keeps one. Further columns pass through under any name;
+the last stage replaces those that are named like the ones it adds.
 """
 
 from __future__ import annotations
