@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ EXACT_REACH = 2.0
 # The first pass, which only has to find a good radius, reranks this many entries per neighbour.
 FIRST_PASS_FACTOR = 16
 
-# A task holds one shard of entries at a time, of a size between these.
+# A task holds one shard of entries at a time, of a size between these, and takes its queries in blocks.
 SHARD_ROWS = (256, 65_536)
+PAIRS_PER_BLOCK = 1 << 22
 
 CALIBRATION_QUERIES = 256
 KMEANS_STEPS = 15
@@ -189,14 +191,17 @@ class MultiIndex:
                 if step % 2 == 0:
                     shard, shard_step = pa.concat_batches(list(rows)), step
                 elif step - 1 == shard_step:
-                    yield from (_nearest_in_shard(shard, probes, k) for probes in rows)
+                    size = max(1, PAIRS_PER_BLOCK // len(shard))
+                    blocks = (probes[at : at + size] for probes in rows for at in range(0, len(probes), size))
+                    yield from (_nearest_in_shard(shard, block, k) for block in blocks)
 
         schema = "id BIGINT, vector ARRAY<DOUBLE>, radius DOUBLE, shard BIGINT, cells ARRAY<INT>"
         probes = queries.select("id", "vector", "radius").mapInArrow(traverse, schema)
         both = self.entries.withColumn("step", F.col("shard") * 2).unionByName(
             probes.withColumn("step", F.col("shard") * 2 + 1), allowMissingColumns=True
         )
-        ordered = both.repartition(task_count(queries.sparkSession), "shard").sortWithinPartitions("step")
+        ordered = both.repartition(task_count(queries.sparkSession), "shard")
+        ordered = ordered.sortWithinPartitions("step", F.col("cells")[0])
         return ordered.mapInArrow(rerank, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
 
 
@@ -233,19 +238,33 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _nearest_in_shard(shard: pa.RecordBatch, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    ids, vectors, cells = shard["id"].to_numpy(), _matrix(shard["vector"]), shard["cells"].flatten().to_numpy()
+    """Each probe's `k` nearest entries of its cells, within its radius, by exact distance."""
+    ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"])
     queries, radii = _matrix(probes["vector"]), probes["radius"].fill_null(math.inf).to_numpy()
+    # One matrix product per cell screens its entries; the slack covers that product's rounding.
+    limits = radii**2 + 1e-9 * (radii + np.linalg.norm(queries, axis=1)) ** 2
+    close = np.zeros((len(probes), len(shard)), bool)
+    for entries, visitors in _visits(shard, probes):
+        close[visitors, entries] = _squared_distances(queries[visitors], vectors[entries]) <= limits[visitors, None]
     found = []
-    for query_id, query, radius, wanted in zip(probes["id"].to_numpy(), queries, radii, probes["cells"]):
-        listed = np.flatnonzero(np.isin(cells, wanted.values.to_numpy()) & (ids != query_id))
+    for query_id, query, is_close in zip(probes["id"].to_numpy(), queries, close):
+        listed = np.flatnonzero(is_close & (ids != query_id))
         scores = np.linalg.norm(vectors[listed] - query, axis=1)
-        listed, scores = listed[scores <= radius], scores[scores <= radius]
         order = np.lexsort((ids[listed], scores))
         best = order[np.sort(np.unique(ids[listed[order]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[listed[best]], scores[best]))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
+def _visits(shard: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each visited cell, its rows in a shard that is sorted by cell, and the probes that visit it."""
+    stored, wanted = shard["cells"].flatten().to_numpy(), probes["cells"].flatten().to_numpy()
+    order = np.argsort(wanted, kind="stable")
+    wanted, visitors = wanted[order], pc.list_parent_indices(probes["cells"]).to_numpy()[order]
+    for run in equal_runs(wanted):
+        yield slice(*np.searchsorted(stored, [wanted[run.start], wanted[run.start] + 1])), visitors[run]
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     distinct = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
