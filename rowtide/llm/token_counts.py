@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ from rowtide.llm.frames import broadcast_model, whole_text
 # How byte-level BPE vocabularies cut a text into pre-tokens, which no merge crosses.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Words that are one pre-token as they stand, and so need no look from Python.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# The bytes with which a white-space character may start in UTF-8.
+_WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -51,6 +58,7 @@ class MergeTable:
     pair_ranks: np.ndarray
     merged_by_rank: np.ndarray
     special: regex.Pattern
+    starts_word: np.ndarray
 
     @classmethod
     def load(cls, path: Path) -> MergeTable:
@@ -64,24 +72,33 @@ class MergeTable:
         order = np.argsort(pairs)
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        return cls(pairs[order], order.astype(np.int32), np.array(merged, np.int32), special)
+        starts_word = ~np.isin(np.arange(256), [*_WHITE_SPACE_STARTS, *(token.encode()[0] for token in specials)])
+        return cls(pairs[order], order.astype(np.int32), np.array(merged, np.int32), special, starts_word)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens per text. Each distinct word of the batch is cut and merged only once."""
-        words, first_words = _spaced_words(texts)
+        words, first_words = _spaced_words(texts, self.starts_word)
         distinct = words.dictionary_encode()
+        is_plain = pc.match_substring_regex(distinct.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        pre_tokens, ends, specials = self._cut(distinct.dictionary.filter(~is_plain))
+        sequences = pa.concat_arrays([pre_tokens, distinct.dictionary.filter(is_plain)]).dictionary_encode()
+        data, offsets = flat_bytes(sequences.dictionary)
+        per_pre_token = self.surviving_symbols(data, np.diff(offsets))[sequences.indices.to_numpy()]
+        per_word = np.empty(len(is_plain), np.int64)
+        per_word[is_plain] = per_pre_token[len(pre_tokens) :]
+        per_word[~is_plain] = _range_sums(per_pre_token, ends) + specials
+        return _range_sums(per_word[distinct.indices.to_numpy()], first_words)
+
+    def _cut(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words' pre-tokens, the offsets that divide those among them, and their numbers of special tokens."""
         pre_tokens, ends, specials = [], [0], []
-        for word in distinct.dictionary.to_numpy(zero_copy_only=False):
+        for word in words.to_numpy(zero_copy_only=False):
             parts = self.special.split(word)
             for part in parts:
                 pre_tokens += _pre_tokens(part)
             ends.append(len(pre_tokens))
             specials.append(len(parts) - 1)
-        sequences = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
-        data, offsets = flat_bytes(sequences.dictionary)
-        per_pre_token = self.surviving_symbols(data, np.diff(offsets))[sequences.indices.to_numpy()]
-        per_word = _range_sums(per_pre_token, np.array(ends)) + np.array(specials, np.int64)
-        return _range_sums(per_word[distinct.indices.to_numpy()], first_words)
+        return pa.array(pre_tokens, pa.large_string()), np.array(ends), np.array(specials, np.int64)
 
     def surviving_symbols(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The symbols left of each non-empty byte sequence once no pair in it can merge.
@@ -126,14 +143,18 @@ def _pre_tokens(text: str) -> list[str]:
     return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a pre-token surely ends: between visible ASCII and a space or line feed.
+def _spaced_words(texts: pa.Array, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a pre-token surely starts: at the space before a word, or a stop or comma after one.
 
     Gives the pieces, and the offsets that divide them among the texts.
     """
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    word_follows = np.append(starts_word.take(data), False)
+    word_follows[offsets] = False
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    is_cut[:-1] = ((data == ord(" ")) | (data == ord("\n"))) & word_follows[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -164,7 +185,7 @@ def _require_plain_byte_level(spec: dict, path: Path) -> None:
         not cutter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
-        *(regex.search(r"\s", token["content"]) for token in spec["added_tokens"]),
+        *(regex.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"]),
     ]
     if model.get("type") != "BPE" or cutter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")

@@ -1,3 +1,4 @@
+import itertools
 import os
 import sys
 from collections import Counter
@@ -15,6 +16,7 @@ from tests.llm.corpus import documents, passed_through, prose, records, sample_t
 
 VOCABULARY = "byte_bpe_50k.json"
 TRICKY = ["<|endoftext|>", "<|", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "'s", "'LL", "aaaaa", "000", "é", "😀"]
+TRICKY += [".", ",", "\u2003", "\u3000", "\x7f", "×", "я"]
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,11 @@ def test_counts_equal_the_librarys(table, library_counts, texts):
     assert table.count(pa.array(texts)).tolist() == library_counts(texts)
 
 
+def test_all_short_runs_of_tricky_pieces(table, library_counts):
+    texts = list(map("".join, itertools.product(TRICKY, repeat=3)))
+    assert table.count(pa.array(texts)).tolist() == library_counts(texts)
+
+
 def test_all_planes_in_use_are_cut_like_the_library(table, library_counts):
     in_use = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
     texts = ["".join(f"{chr(code)}'s1" for code in in_use[at : at + 16]) for at in range(0, len(in_use), 16)]
