@@ -5,11 +5,13 @@ import json
 import pytest
 
 from rowtide.cli import main
+from rowtide.jobs.sales import SalesTables
 from rowtide.plans import all_plans
 from rowtide.sources.bronze import read_bronze
 from rowtide.streaming.alerts import HealthAlerts
 from rowtide.streaming.replica import Replica
 from tests.builders import (
+    CONNECTORS,
     CUSTOMERS,
     LOG,
     PROBES,
@@ -47,6 +49,20 @@ def test_from_database_to_restored_table(spark, rowtide, tmp_path):
     assert column(Replica(spark, f"{tmp_path}/replica").read(), "id") == [2, 3]
 
 
+def test_from_a_fleet_of_connectors_to_the_warehouse(spark, rowtide, tmp_path):
+    settings = {"connector": "main", "db_name": "sales", "topic_prefix": "sales"}
+    deliver(tmp_path / "connectors", [settings | {"table_include_list": "public.customers,public.orders"}], CONNECTORS)
+    deliver(tmp_path / "export", [{"id": 1}, {"id": 2}], CUSTOMERS)
+    deliver(tmp_path / "log", [log_entry(10, "delete", {"id": 1})], LOG)
+    rowtide(
+        """relay --connectors ~/connectors --log ~/log --export sales.public.customers=~/export
+        --empty sales.public.orders --taken-at 2025-03-09 --output ~/relay --checkpoint ~/relayed --drain"""
+    )
+    rowtide("warehouse --source ~/relay/topics --load 0 --export ~/export --output ~/warehouse")
+    assert column(read_bronze(spark, f"{tmp_path}/relay/bronze"), "op") == ["d", "r", "r"]
+    assert column(SalesTables(spark, f"{tmp_path}/warehouse").customers.read().where("NOT deleted"), "id") == [2]
+
+
 def test_upkeep_of_what_ingest_wrote(spark, rowtide, tmp_path, capsys):
     encoded_twice = json.dumps(compact(event(2, 2))).encode()
     deliver(tmp_path / "topic", [record(0, event(1, 1, name="x")), record(1, event(1, 1, name="x"))])
