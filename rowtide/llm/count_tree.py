@@ -81,6 +81,11 @@ class CountTree:
             self._levels.append(self._levels[-1].parents())
 
     def close_pairs(self, threshold: Fraction, wanted: PairFilter) -> Iterator[tuple[int, int]]:
+        """The pairs of `close_blocks`, one by one."""
+        for a, b in self.close_blocks(threshold, wanted):
+            yield from zip(a.tolist(), b.tolist())
+
+    def close_blocks(self, threshold: Fraction, wanted: PairFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Join the tree with itself, depth first: the `wanted` pairs that the bound cannot rule out."""
         step = max(1, STEP_COORDINATES // self._levels[0].corners.shape[1])
         left_child, right_child = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
@@ -89,8 +94,7 @@ class CountTree:
             height, a, b = pending.pop()
             if height == 0:
                 asked = (a < b) & wanted(a, b)
-                a, b = self._levels[0].close(a[asked], b[asked], threshold)
-                yield from zip(a.tolist(), b.tolist())
+                yield self._levels[0].close(a[asked], b[asked], threshold)
                 continue
             a, b = self._levels[height].close(a, b, threshold)
             a, b = (a[:, None] * FAN_OUT + left_child).ravel(), (b[:, None] * FAN_OUT + right_child).ravel()
@@ -122,7 +126,7 @@ def connect(
 
     def wanted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         roots = flatten()[labels]
-        return (roots[a] != roots[b]) & ((sides[a] != sides[b]) | (sides[a] == 0))
+        return (roots[a] != roots[b]) & _meet_here(sides[a], sides[b])
 
     for a, b in tree.close_pairs(threshold, wanted):
         first, second = root(labels[a]), root(labels[b])
@@ -131,6 +135,37 @@ def connect(
     return flatten()
 
 
+def weigh_partners(
+    tree: CountTree, weights: np.ndarray, sides: np.ndarray, threshold: Fraction, sets: Sequence[np.ndarray]
+) -> np.ndarray:
+    """For each point, the summed `weights` of those whose sets are similar to its own. `sides` as in `connect`."""
+    sizes = np.array([len(members) for members in sets])
+    bounds = np.append(0, np.cumsum(sizes))
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    is_held, totals = np.zeros(len(distinct), bool), np.zeros(len(sets), np.int64)
+
+    def overlaps(point: int, partners: np.ndarray) -> np.ndarray:
+        """Partners lie close together in the tree, so one pass over their range verifies them all."""
+        own, starts = codes[bounds[point] : bounds[point + 1]], bounds[partners[0] : partners[-1] + 2]
+        is_held[own] = True
+        shared = np.add.reduceat(is_held[codes[starts[0] : starts[-1]]], starts[:-1] - starts[0], dtype=np.int64)
+        is_held[own] = False
+        return shared[partners - partners[0]]
+
+    for a, b in tree.close_blocks(threshold, lambda a, b: _meet_here(sides[a], sides[b])):
+        order = np.lexsort((b, a))
+        points, firsts = np.unique(a[order], return_index=True)
+        for point, partners in zip(points, np.split(b[order], firsts[1:])):
+            linked = partners[similar_enough(overlaps(point, partners), sizes[point] + sizes[partners], threshold)]
+            totals[point] += weights[linked].sum()
+            totals[linked] += weights[point]
+    return totals
+
+
+def _meet_here(first_sides: np.ndarray, second_sides: np.ndarray) -> np.ndarray:
+    return (first_sides != second_sides) | (first_sides == 0)
+
+
 def _verified(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
     overlap = len(np.intersect1d(first, second, assume_unique=True))
     return similar_enough(overlap, len(first) + len(second), threshold)

@@ -7,7 +7,7 @@
 4. Only the texts in clusters are read again. R-trees over finer vectors propose pairs, and the
    shingles verify them.
 
-Pairs never leave a task; only enough links to connect what they connect.
+Pairs never leave a task; only enough links to connect what they connect and, if asked for, their number.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.batches import Words, scramble, starts_of, text_chunks
 from rowtide.llm.count_tree import count_vector
 from rowtide.llm.frames import Store, pack, rows_with_key, scratch_tables, unpack, whole_text
-from rowtide.llm.tiles import link_within_groups
+from rowtide.llm.tiles import count_within_groups, link_within_groups
 from rowtide.operators.graphs import connected_groups
 from rowtide.operators.skew import lookup
 from rowtide.storage.scratch import materialize
@@ -85,7 +85,9 @@ class Shingling:
         return widths
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to.
 
     Two documents link if their sets of shingles have at least the Jaccard similarity `threshold`.
@@ -93,6 +95,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     `shingle_words` words is one shingle; a null or blank one has none and links with nothing.
     Rows that share an id share its component. A row without an id links with nothing, and its
     component is null. Long texts are shingled whole, no rows give no rows, and other columns are ignored.
+
+    `count_links` adds `n_links`, the number of other rows that a row links with, its own repeats included.
+    Exact copies are counted without being compared. Different sets of a component have to be, so the
+    work, though spread over tasks, grows with the square of a group of near copies.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie above 0 and at most at 1")
@@ -103,18 +109,27 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
         filled = sketches.where("size > 0 AND node IS NOT NULL")
         sets = store(
             filled.groupBy("fingerprint").agg(
-                F.expr("min(node) AS node"), F.expr("first(size) AS size"), F.expr("first(vectors) AS vectors")
+                F.expr("min(node) AS node"),
+                F.expr("count(*) AS copies"),
+                F.expr("first(size) AS size"),
+                F.expr("first(vectors) AS vectors"),
             )
         )
         points = sets.selectExpr("node", "size", "explode(vectors) AS counts").withColumn("width", F.length("counts"))
         possible = link_within_groups(_by_width(_blocks(filled), points), points, shingling.threshold, store)
-        links = _verified_links(_components(possible), points, texts, shingling, store)
+        clusters = store(_components(possible))
+        shingled = store(_shingled(rows_with_key(texts, clusters, "node"), shingling))
+        exact = shingled.selectExpr("node", "size", "explode(widths) AS width", "shingles")
+        links = link_within_groups(_by_width(clusters, points), exact, shingling.threshold, store)
 
         classes = sets.join(_components(links).hint("merge"), "node", "left")
-        classes = classes.selectExpr("fingerprint", "coalesce(leader, node) AS leader")
-        labelled = lookup(sketches.select("node", "size", "fingerprint"), classes, ["fingerprint"])
-        component = "IF(node IS NULL, NULL, coalesce(leader, node)) AS component_id"
-        return materialize(labelled.selectExpr("node AS doc_id", "size AS n_shingles", component))
+        classes = classes.selectExpr("fingerprint", "copies", "coalesce(leader, node) AS leader")
+        results = ["size AS n_shingles", "IF(node IS NULL, NULL, coalesce(leader, node)) AS component_id"]
+        if count_links:
+            classes = _with_link_counts(store(classes), shingled, shingling.threshold, store)
+            results.append("IF(node IS NULL, 0, coalesce(n_links, 0)) AS n_links")
+        labelled = lookup(sketches.select("node", "size", "fingerprint"), classes.drop("copies"), ["fingerprint"])
+        return materialize(labelled.selectExpr("node AS doc_id", *results))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -187,21 +202,29 @@ def _by_width(groups: DataFrame, points: DataFrame) -> DataFrame:
     return members.selectExpr("xxhash64(leader, width) AS group", "node", "width", "size")
 
 
-def _verified_links(
-    clusters: DataFrame, points: DataFrame, texts: DataFrame, shingling: Shingling, store: Store
-) -> DataFrame:
+def _shingled(texts: DataFrame, shingling: Shingling) -> DataFrame:
     def shingle_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, sets in _sets_by_chunk(batches, shingling):
             sizes = list(map(len, sets))
-            widths = pa.array(map(shingling.widths, sizes), pa.list_(pa.int32()))
-            shingles = pa.array(map(np.ndarray.tobytes, sets), pa.binary())
-            yield pa.record_batch({"node": nodes, "size": sizes, "widths": widths, "shingles": shingles})
-
-    clusters = store(clusters)
-    schema = "node BIGINT, size BIGINT, widths ARRAY<INT>, shingles BINARY"
-    sets = store(rows_with_key(texts, clusters, "node").mapInArrow(shingle_texts, schema))
-    sets = sets.selectExpr("node", "size", "explode(widths) AS width", "shingles")
-    return link_within_groups(_by_width(clusters, points), sets, shingling.threshold, store)
+            columns = {
+                "node": nodes,
+                "size": sizes,
+                "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+                "widths": pa.array(map(shingling.widths, sizes), pa.list_(pa.int32())),
+                "shingles": pa.array(map(np.ndarray.tobytes, sets), pa.binary()),
+            }
+            yield pa.record_batch(columns)
+
+    schema = "node BIGINT, size BIGINT, fingerprint BINARY, widths ARRAY<INT>, shingles BINARY"
+    return texts.mapInArrow(shingle_texts, schema)
+
+
+def _with_link_counts(classes: DataFrame, shingled: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Add to each distinct set the `n_links` of its rows: their copies and those of all similar sets."""
+    sets = shingled.select("fingerprint", "size", "shingles").dropDuplicates(["fingerprint"])
+    sets = store(sets.join(classes.withColumnRenamed("leader", "group").hint("merge"), "fingerprint"))
+    counted = classes.join(count_within_groups(sets, threshold).hint("merge"), "fingerprint", "left")
+    return counted.selectExpr(*classes.columns, "copies - 1 + coalesce(partners, 0) AS n_links")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.batches import equal_runs, flat_bytes
-from rowtide.llm.count_tree import CountTree, connect, count_vector
+from rowtide.llm.count_tree import CountTree, connect, count_vector, weigh_partners
 from rowtide.llm.frames import Store
 from rowtide.operators.skew import lookup
 
@@ -22,6 +22,10 @@ SLICE_MEMBERS = 1 << 20
 # Where the sets are at hand, count vectors are made this many times finer, for a tighter bound.
 REFINEMENT = 8
 
+# Where a member of the slice `own` meets the slice `other`, and on which side of that tile it stands.
+_TILE = "xxhash64(group, least(own, other), greatest(own, other)) AS tile"
+_SIDE = "CAST(sign(own - other) AS INT) AS side"
+
 
 def link_within_groups(members: DataFrame, points: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Links `a`, `b` that connect what the similar pairs within each group connect.
@@ -34,7 +38,7 @@ def link_within_groups(members: DataFrame, points: DataFrame, threshold: Fractio
     connects to that pivot needs no further comparison among itself, so a group of near copies takes
     linear work. All other members then meet every slice, and no pair is missed.
     """
-    members = store(members).withColumn("load", F.greatest(F.lit(1 / SLICE_SETS), F.col("size") / SLICE_MEMBERS))
+    members = store(members).withColumn("load", _load())
     groups = members.groupBy("group").agg(
         F.expr("count(*) AS count"), F.expr("min(node) AS pivot"), F.expr("ceil(sum(load)) AS slices")
     )
@@ -50,6 +54,30 @@ def link_within_groups(members: DataFrame, points: DataFrame, threshold: Fractio
     return links.unionByName(store(_search(_tiles_across_slices(large, links, store), points, threshold)))
 
 
+def count_within_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `fingerprint` that has similar sets in its group, with the sum of their `copies` as `partners`.
+
+    `sets` are distinct, and have a `group`, `fingerprint`, `copies`, `size` and `shingles`. Every two
+    slices of a group meet in one tile, and a task hands on one sum per set, never a pair.
+    """
+    groups = sets.groupBy("group").agg(
+        F.expr("count(*) AS count"),
+        F.ceil(F.sum(_load())).alias("slices"),
+        F.expr("shiftleft(1, CAST(ceil(log2(avg(size))) AS INT)) AS width"),
+    )
+    members = lookup(sets, groups.where("count > 1").drop("count"), ["group"], "inner")
+    own, others = "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
+    tiles = members.selectExpr("*", own, others)
+    tiles = tiles.selectExpr(_TILE, _SIDE, "width", "fingerprint", "copies", "size", "shingles")
+    sums = _map_tiles(tiles, lambda rows: _partner_sums(rows, threshold), "fingerprint BINARY, partners BIGINT")
+    return sums.groupBy("fingerprint").agg(F.expr("sum(partners) AS partners"))
+
+
+def _load() -> Column:
+    """The share of a slice that a set of some `size` takes up."""
+    return F.greatest(F.lit(1 / SLICE_SETS), F.col("size") / SLICE_MEMBERS)
+
+
 def _tiles_across_slices(members: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Pair each slice of the members that are not yet linked to their pivot with every other slice."""
     reached = links.selectExpr("a AS node", "b AS pivot", "true AS reached").distinct()
@@ -61,24 +89,25 @@ def _tiles_across_slices(members: DataFrame, links: DataFrame, store: Store) ->
     own = "IF(loose, pmod(xxhash64(node), loose_slices), loose_slices + pmod(xxhash64(node), held_slices))"
     others = "explode(sequence(0, loose_slices + IF(loose, held_slices, 0) - 1))"
     paired = lookup(members, counts.where("loose_slices > 0"), ["group"], "inner")
-    return paired.selectExpr("*", f"{own} AS own", f"{others} AS other").selectExpr(
-        "xxhash64(group, least(own, other), greatest(own, other)) AS tile",
-        "node",
-        "width",
-        "IF(loose, node, pivot) AS label",
-        "CAST(sign(own - other) AS INT) AS side",
-    )
+    paired = paired.selectExpr("*", f"{own} AS own", f"{others} AS other")
+    return paired.selectExpr(_TILE, "node", "width", "IF(loose, node, pivot) AS label", _SIDE)
 
 
 def _search(tiles: DataFrame, points: DataFrame, threshold: Fraction) -> DataFrame:
+    placed = tiles.join(points.hint("merge"), ["node", "width"]).drop("node")
+    return _map_tiles(placed, lambda rows: _spanning_links(rows, threshold), "a BIGINT, b BIGINT")
+
+
+def _map_tiles(placed: DataFrame, search: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Call `search` with whole tiles of one width at a time, sorted by tile and size."""
+
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             for run in equal_runs(rows["width"].to_numpy()):
-                yield _spanning_links(rows[run], threshold)
+                yield search(rows[run])
 
-    placed = tiles.join(points.hint("merge"), ["node", "width"]).drop("node")
     ordered = placed.repartition("tile").sortWithinPartitions("width", "tile", "size")
-    return ordered.mapInArrow(search_tiles, "a BIGINT, b BIGINT")
+    return ordered.mapInArrow(search_tiles, schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,13 +125,23 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spanning_links(rows: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     if "shingles" in rows.column_names:
-        data, offsets = flat_bytes(rows["shingles"])
-        sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
-        width = rows["width"][0].as_py() * REFINEMENT
-        vectors = np.stack([count_vector(members, width) for members in sets])
+        sets, vectors = _sets_and_vectors(rows["shingles"], rows["width"][0].as_py() * REFINEMENT)
     else:
         sets, vectors = None, flat_bytes(rows["counts"])[0].reshape(len(rows), -1)
     tree = CountTree(rows["tile"].to_numpy(), rows["size"].to_numpy(), vectors)
     nodes, labels = np.unique(rows["label"].to_numpy(), return_inverse=True)
     leaders = nodes[connect(tree, labels, rows["side"].to_numpy(), threshold, sets)]
     return pa.record_batch({"a": nodes[nodes != leaders], "b": leaders[nodes != leaders]})
+
+
+def _partner_sums(rows: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    sets, vectors = _sets_and_vectors(rows["shingles"], rows["width"][0].as_py())
+    tree = CountTree(rows["tile"].to_numpy(), rows["size"].to_numpy(), vectors)
+    partners = weigh_partners(tree, rows["copies"].to_numpy(), rows["side"].to_numpy(), threshold, sets)
+    return pa.record_batch({"fingerprint": rows["fingerprint"], "partners": partners}).filter(partners > 0)
+
+
+def _sets_and_vectors(shingles: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    data, offsets = flat_bytes(shingles)
+    sets = np.split(data.view(np.uint64), offsets[1:-1] // 8)
+    return sets, np.stack([count_vector(members, width) for members in sets])

@@ -19,11 +19,12 @@ def brute_force(rows, words, threshold):
     for doc_id, text in rows:
         found = text.encode().lower().split()
         sets[doc_id] = {tuple(found[at : at + words]) for at in range(max(len(found) - words + 1, 1))}
-    components = {doc_id: {doc_id} for doc_id in sets}
+    components, links = {doc_id: {doc_id} for doc_id in sets}, Counter()
     for a, b in itertools.combinations(sets, 2):
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             components |= dict.fromkeys(joined := components[a] | components[b], joined)
-    return {(doc_id, len(sets[doc_id]), min(components[doc_id])) for doc_id in sets}
+            links.update((a, b))
+    return {(doc_id, len(sets[doc_id]), min(components[doc_id]), links[doc_id]) for doc_id in sets}
 
 
 def edited(text, seed, edits):
@@ -68,8 +69,8 @@ def test_no_link_is_lost_between_slices_of_large_groups(spark, as_if_large, monk
     ]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
-        found = {tuple(row.values()) for row in records(jaccard_components(documents(spark, rows)))}
-    assert found == brute_force(rows, 5, Fraction(4, 5))
+        found = records(jaccard_components(documents(spark, rows), count_links=True))
+    assert {tuple(row.values()) for row in found} == brute_force(rows, 5, Fraction(4, 5))
 
 
 def test_odd_rows(spark):
@@ -93,6 +94,25 @@ def test_odd_rows(spark):
     assert Counter(tuple(row.values()) for row in found) == Counter((case[0], *case[2:]) for case in cases)
 
 
+def test_links_of_odd_rows(spark):
+    text, other = prose(6, 200), prose(7, 200)
+    cases = [
+        (1, None, 0),
+        (2, "", 0),
+        (3, text, 3),
+        (3, text, 3),
+        (4, text, 3),
+        (None, text, 0),
+        (5, text + " end", 3),
+        (5, other, 1),
+        (5, None, 0),
+        (6, other + " end", 1),
+        (7, "alone", 0),
+    ]
+    found = records(jaccard_components(documents(spark, [case[:2] for case in cases]), count_links=True))
+    assert Counter((row["doc_id"], row["n_links"]) for row in found) == Counter(case[::2] for case in cases)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(5, 200)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (4, "other"), (5, None), (None, text)]
@@ -102,6 +122,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_corpus(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+    assert jaccard_components(documents(spark, []), count_links=True).count() == 0
 
 
 def test_components_of_the_sample_tables(spark, sample_dir):
