@@ -7,6 +7,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ FIRST_PASS_FACTOR = 16
 SHARD_ROWS = (256, 65_536)
 PAIRS_PER_BLOCK = 1 << 22
 
+# Codebooks grow with the table, between these sizes, so that a cell holds about so many entries.
+CENTROIDS = (64, 512)
+ENTRIES_PER_CELL = 256
+
 CALIBRATION_QUERIES = 256
 KMEANS_STEPS = 15
 
@@ -70,6 +75,11 @@ class Codebooks:
         return float(np.quantile(needed, recall, method="higher")) if needed else EXACT_REACH
 
 
+def codebook_size(rows: int) -> int:
+    """The number of centroids per half that suits so many vectors. Its square is the number of cells."""
+    return int(np.clip(math.isqrt(rows // ENTRIES_PER_CELL), *CENTROIDS))
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[float, int]]:
     """All cells by rising summed distance, given one query's squared distances to both codebooks."""
     rows, columns = np.argsort(first).tolist(), np.argsort(second).tolist()
@@ -92,6 +102,10 @@ class Layout:
     cell_sizes: np.ndarray
     shard_rows: int
 
+    @cached_property
+    def cell_starts(self) -> np.ndarray:
+        return starts_of(self.cell_sizes)
+
     def visit(self, first: np.ndarray, second: np.ndarray, entries: int, margin: float | None) -> np.ndarray:
         """The nearest cells that hold so many `entries`.
 
@@ -110,7 +124,7 @@ class Layout:
 
     def by_shard(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that holds entries of the sorted `cells`, with those cells."""
-        starts = starts_of(self.cell_sizes)[cells]
+        starts = self.cell_starts[cells]
         first = starts // self.shard_rows
         spans = (starts + self.cell_sizes[cells] - 1) // self.shard_rows - first + 1
         shards = np.repeat(first - starts_of(spans), spans) + np.arange(spans.sum())
@@ -128,7 +142,9 @@ class MultiIndex:
     reach: float
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int, recall: float, centroids: int, sample_rows: int) -> MultiIndex | None:
+    def build(
+        cls, vectors: DataFrame, k: int, recall: float, centroids: int | None, sample_rows: int
+    ) -> MultiIndex | None:
         """Index all vectors of the commonest length; None if there is no usable one."""
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("vector").alias("width")).count()
@@ -136,7 +152,7 @@ class MultiIndex:
             return None
         usable = usable.where(F.size("vector") == commonest["width"])
         sample = _matrix(bounded_sample(usable, F.col("id"), sample_rows).toArrow()["vector"].combine_chunks())
-        codebooks = Codebooks.fit(sample, centroids)
+        codebooks = Codebooks.fit(sample, centroids or codebook_size(commonest["count"]))
 
         @F.arrow_udf("long")
         def cell_of(batch: pa.Array) -> pa.Array:
@@ -210,7 +226,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.99,
-    centroids: int = 64,
+    centroids: int | None = None,
     sample_rows: int = 16_384,
 ) -> DataFrame:
     """The `k` nearest `vectors` found for each query: `query_id`, `rank`, `vec_id` and `score`.
@@ -218,8 +234,10 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`; other columns are ignored. The score is the exact
     Euclidean distance, ties go to the smaller id, and a query never finds its own id.
 
-    `centroids` per half are fitted on at most `sample_rows` vectors, and all vectors are indexed. A
-    query visits cells by summed distance and reranks all their entries. It stops at a distance, not
+    `centroids` per half, by default more for a larger table, are fitted on at most `sample_rows`
+    vectors, and all vectors are indexed.
+
+    A query visits cells by summed distance and reranks all their entries. It stops at a distance, not
     at a number of candidates: the nearest cell's plus a multiple of its k-th neighbour's. That
     multiple is set by brute force on the sample so as to reach `recall`; a recall of 1 is exact.
 

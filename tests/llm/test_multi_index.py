@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rowtide.llm import queries
-from rowtide.llm.multi_index import nearest_cells, nearest_neighbours
+from rowtide.llm.multi_index import codebook_size, nearest_cells, nearest_neighbours
 from tests.llm.corpus import records, sample_table
 
 
@@ -32,6 +32,10 @@ def test_heap_gives_every_cell_once_by_summed_distance():
     assert [cell for _, cell in nearest_cells(first, second)] == np.argsort(first[:, None] + second, None).tolist()
 
 
+def test_cells_grow_in_number_with_the_table_but_stay_bounded():
+    assert [codebook_size(rows) for rows in (1, 2**20, 2**24, 2**26, 2**40)] == [64, 64, 256, 512, 512]
+
+
 def test_full_recall_is_exact_even_in_a_cell_that_spans_shards(spark):
     draw = np.random.default_rng(2)
     vectors = np.vstack([draw.normal(size=(900, 7)), np.ones((600, 7))])
