@@ -22,10 +22,11 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
-# Forms of address by gender, in English, German, French and Spanish.
+# Forms of address by gender, in English, German, French, Spanish, Russian, Greek, Arabic, Hebrew and Hindi.
 TITLES = {
-    "female": "Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta".split(),
-    "male": "Mr Sir Herr Monsieur Señor Sr".split(),
+    "female": "Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta Госпожа госпожа Κυρία κυρία السيدة גברת श्रीमती".split(),
+    "male": "Mr Sir Herr Monsieur Señor Sr Господин господин Κύριος κύριος السيد אדון श्री".split(),
+    "neutral": "Dr Mx Prof Professor".split(),
 }
 
 GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
@@ -33,6 +34,7 @@ _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _EMAIL = re.compile(r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]++)@(?P<domain>[\w-]+(?:\.[\w-]+)*)\.[^\W\d_]{2,}")
+_NAMED_MAILBOX = re.compile(r"(?P<given>[A-Za-z]+)[._-](?P<surname>[A-Za-z]{2,})")
 # A card number counts even with a wrong check digit: a mistyped one still gives its owner away.
 _NUMBER = re.compile(
     rf"""(?=[0-9(+A-Z])(?<![\w+])(?<![0-9]\.)(?:
@@ -46,15 +48,19 @@ _NUMBER = re.compile(
     re.VERBOSE,
 )
 _NAME = r"\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)?"
+# Without capitals nothing shows where a name ends, so only the one word after a title is taken.
+_CASELESS_NAME = r"\p{Lo}[\p{Lo}\p{M}]++"
 _PERSON = regex.compile(
-    rf"\m(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?P<given>\L<names>) )(?P<surname>{_NAME})\M",
+    rf"\m(?:(?P<title>\L<titles>)\.? (?:\L<titles>\.? ){{0,2}}+"
+    rf"(?:(?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})|(?P<surname>{_CASELESS_NAME}))"
+    rf"|(?P<given>\L<names>) (?P<surname>{_NAME}))\M",
     titles=list(_GENDER_OF_TITLE),
     names=list(GENDER_OF_NAME),
 )
-_CAPITALISED = regex.compile(rf"\m(?:{_NAME}|\p{{Lu}}{{2,}}+)\M")
+_NAME_LIKE = regex.compile(rf"\m(?:{_NAME}|\p{{Lu}}{{2,}}+|{_CASELESS_NAME})\M")
 
 # A text without a match of this holds no personal data. It suits Arrow's matcher, which is fast.
-NAME_CUE = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *GENDER_OF_NAME])})\.? \p{{Lu}}"
+NAME_CUE = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *GENDER_OF_NAME])})\.? [\p{{Lu}}\p{{Lo}}]"
 NUMBER_CUE = r"@|[0-9][ .-]?[0-9]"
 
 
@@ -89,7 +95,8 @@ def iban_remainder(value: str) -> int:
 
 def _addresses_and_numbers(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text) if "@" in text else ():
-        yield from (Mention(*match.span(part), part, significant(match[part])) for part in ("mailbox", "domain"))
+        yield from _mailbox(text, *match.span("mailbox"))
+        yield Mention(*match.span("domain"), "domain", significant(match["domain"]))
     for match in _NUMBER.finditer(text):
         kind, spelling = match.lastgroup.removesuffix("_abroad"), match[match.lastgroup]
         value = spelling if kind == "ipv4" else significant(spelling)
@@ -97,6 +104,16 @@ def _addresses_and_numbers(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(match.lastgroup), kind, value)
 
 
+def _mailbox(text: str, start: int, end: int) -> Iterator[Mention]:
+    """A mailbox such as anna.holt names its owner, and so is replaced along with that name."""
+    named = _NAMED_MAILBOX.fullmatch(text, start, end)
+    if named and (gender := GENDER_OF_NAME.get(named["given"].capitalize())):
+        yield Mention(*named.span("given"), f"{gender}_name", significant(named["given"]))
+        yield Mention(*named.span("surname"), "surname", significant(named["surname"]))
+    else:
+        yield Mention(start, end, "mailbox", significant(text[start:end]))
+
+
 def _names(text: str) -> Iterator[Mention]:
     """A title or a known given name introduces a person, whose names then count wherever they stand."""
     kinds: dict[str, str] = {}
@@ -106,6 +123,6 @@ def _names(text: str) -> Iterator[Mention]:
             kinds.setdefault(significant(match["surname"]), "surname")
             if match["given"]:
                 kinds.setdefault(significant(match["given"]), f"{gender}_name")
-    for match in _CAPITALISED.finditer(text) if kinds else ():
+    for match in _NAME_LIKE.finditer(text) if kinds else ():
         if (value := significant(match[0])) in kinds:
             yield Mention(*match.span(), kinds[value], value)

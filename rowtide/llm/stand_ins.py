@@ -25,9 +25,9 @@ GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ska sk
 
 # The last letter of a made-up given name, by script and gender.
 NAME_ENDINGS = {
-    "latin": {"female": "a", "male": "o"},
-    "cyrillic": {"female": "а", "male": "н"},
-    "greek": {"female": "α", "male": "ς"},
+    "latin": {"female": "a", "male": "o", "neutral": "i"},
+    "cyrillic": {"female": "а", "male": "н", "neutral": "и"},
+    "greek": {"female": "α", "male": "ς", "neutral": "ι"},
 }
 
 # After so many collisions a format counts as used up, and the stand-in grows by a character.
@@ -51,6 +51,9 @@ def stand_in(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     head, tail = _kept_ends(kind, value)
     middle = value[len(head) : max(len(value) - len(tail), len(head) + 1)]
     made = head + "".join(_alike(draw, letter) for letter in middle + middle[-1] * growth) + tail
+    # Mailboxes that are made of names take their stand-ins from those, so no other may look like one.
+    while kind == "mailbox" and made.startswith(tuple(_LISTED)):
+        made = "".join(_alike(draw, letter) for letter in made)
     if kind == "card":
         return made[:-1] + _luhn_digit(made[:-1])
     if kind == "iban":
@@ -63,6 +66,8 @@ def respell(spelling: str, kind: str, replacement: str) -> str:
     if kind == "ipv4":
         return replacement
     if kind.endswith("_name"):
+        if spelling.islower():
+            return replacement
         return replacement.upper() if spelling.isupper() else replacement.capitalize()
     letters, written, last = iter(replacement), [], 0
     for original in spelling:

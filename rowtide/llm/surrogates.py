@@ -30,8 +30,11 @@ def replace_with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     without it.
 
     Throughout the corpus, all spellings of one entity get the same surrogate, and different
-    entities get different ones. No surrogate is a real value of the corpus, but for common given
-    names, which trade places. Texts without personal data, null and empty ones too, are unchanged.
+    entities get different ones. A mailbox made of a common given name and a surname follows
+    those names. No surrogate is a real value of the corpus, but for common given names, which
+    trade places.
+
+    Texts without personal data, null and empty ones too, are unchanged.
     Texts of any length are read whole, and repeated rows, with or without ids, are rewritten alike. No
     rows give no rows. Other columns pass through, but one named `surrogates` is replaced.
     """

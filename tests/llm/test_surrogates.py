@@ -1,13 +1,15 @@
 """All people, addresses and numbers here are made up for the tests."""
 
 import re
+import unicodedata
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import queries
-from rowtide.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, significant
+from rowtide.llm.entities import GIVEN_NAMES, NAME_CUE, find_mentions, iban_remainder, significant
 from rowtide.llm.stand_ins import respell, stand_in
 from rowtide.llm.surrogates import replace_with_surrogates
 from tests.llm.corpus import documents, passed_through, prose, records, sample_table
@@ -51,6 +53,40 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]{3}ова", russian[1]) and re.fullmatch("[А-Я][а-я]{3}ов", russian[3])
 
 
+def test_a_mailbox_follows_the_name_of_its_owner(spark):
+    texts = ["Ask Anna Holt.", "anna.holt@example.org", "ANNA_HOLT@example.org"]
+    name, address, shouted = map(surrogates, rewritten(spark, texts))
+    assert address[:2] == [part.lower() for part in name] and shouted[:2] == [part.upper() for part in name]
+
+
+def test_no_other_mailbox_comes_to_look_like_a_name():
+    names = tuple(name.lower() for names in GIVEN_NAMES.values() for name in names)
+    assert not any(stand_in(KEY, "mailbox", f"kilo{number}").startswith(names) for number in range(40_000))
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Dr. Okafor agreed, and Okafor signed.", [("Okafor", "surname")] * 2),
+        ("Frau Prof. Dr. Wiebke Tamm", [("Wiebke", "female_name"), ("Tamm", "surname")]),
+        ("Professor Rin Oda", [("Rin", "neutral_name"), ("Oda", "surname")]),
+        ("Это госпожа Белова.", [("Белова", "surname")]),
+        ("قال السيد خوري إن خوري هنا", [("خوري", "surname")] * 2),
+        ("श्रीमती शर्मा आईं", [("शर्मा", "surname")]),
+    ],
+)
+def test_titles_introduce_names_in_any_script(text, expected):
+    def scripts(word):
+        return {unicodedata.name(letter).split()[0] for letter in word}
+
+    mentions = find_mentions(text)
+    assert [(text[start:end], kind) for start, end, kind, _ in mentions] == expected
+    assert pc.match_substring_regex(text, NAME_CUE).as_py()
+    for start, end, kind, value in mentions:
+        made = respell(text[start:end], kind, stand_in(KEY, kind, value))
+        assert made != text[start:end] and scripts(made) == scripts(text[start:end])
+
+
 def test_spellings_of_one_number_agree_and_depend_on_the_key(spark):
     texts = ["call (202) 555-0143", "or +1 202.555.0143"]
     first, second = (significant(surrogates(row)[0]) for row in rewritten(spark, texts))
