@@ -12,6 +12,7 @@ from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.storage.journal import Journal
@@ -37,6 +38,7 @@ class VersionedTable:
     segments when the table is read or compacted. It must be associative and keep the schema, and
     appended rows must be folded already. An append then costs in proportion to the new rows only.
     Files are `sorted_by` a column, if one is named, so that a filter on it skips most of each.
+    Compaction gives each file a range of that column to itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold | None = None, sorted_by: str | None = None):
@@ -81,7 +83,7 @@ class VersionedTable:
         written = self._write(rows)
         segments = [*_segments(base), written]
         while len(run := _last_generation(segments)) >= SEGMENTS_PER_GENERATION:
-            merged = self._write(self._read(run, rows.schema).hint("rebalance"))
+            merged = self._write(self._clustered(self._read(run, rows.schema)))
             segments[-len(run) :] = [_Segment(merged.folder, run[0].generation + 1)]
         self._commit(base, segments, rows.schema, properties)
         return self._read([written], rows.schema)
@@ -130,6 +132,12 @@ class VersionedTable:
         names = SharedPath(self.spark, self.path).names()
         return [f"{self.path}/{n}" for n in names if n.startswith("segment-") and n not in live]
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self._sorted_by:
+            return rows.hint("rebalance")
+        # The hash lets a value that very many rows share span several files.
+        return rows.repartitionByRange(self._sorted_by, F.xxhash64(*rows.columns))
+
     def _write(self, rows: DataFrame, *partition_by: str) -> _Segment:
         folder = OwnFolder(self.spark, self.path, "segment")
         self._own_folders.append(folder)

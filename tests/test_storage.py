@@ -11,7 +11,7 @@ from rowtide.storage.folders import BatchFolder, replace_partitions
 from rowtide.storage.journal import Journal
 from rowtide.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_root, short_lived_checkpoints
 from rowtide.storage.tables import SEGMENTS_PER_GENERATION, VersionedTable
-from tests.builders import bag, column
+from tests.builders import bag, column, session_settings
 
 
 @pytest.fixture
@@ -51,6 +51,15 @@ def test_upserts_are_compacted(spark, tmp_path):
     assert column(table.read(), "step") == [SEGMENTS_PER_GENERATION - back for back in (2, 1, 0)]
 
 
+def test_compaction_gives_each_file_its_own_range(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), sorted_by="id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for step in range(SEGMENTS_PER_GENERATION):
+            table.append(spark.range(step, 400, SEGMENTS_PER_GENERATION))
+    files = sorted(column(spark.read.parquet(name), "id") for name in table.read().inputFiles())
+    assert len(files) > 1 and sum(files, []) == list(range(400))
+
+
 def test_only_written_partitions_are_replaced(spark, table):
     table.replace_partitions(spark.sql("FROM VALUES (1, 'a'), (2, '07'), (3, NULL) AS t(id, part) SELECT *"), "part")
     table.replace_partitions(spark.sql("SELECT 4 AS id, 'a' AS part"), "part")
