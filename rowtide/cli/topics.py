@@ -42,6 +42,7 @@ TOPICS = repeated("--topic", "a topic to read, instead of all")
     optional("--envelope", "the form of the events", default="auto", choices=[form.value for form in Envelope]),
     switch("--positions", "also store topic, partition and offset"),
     repeated("--partition-by", "a level of folders", choices=["topic", "ingest_hour"]),
+    optional("--parse-tasks", "shuffle each batch to this many tasks, if it comes in too few files", type=int),
 )
 def ingest(args: Namespace) -> None:
     """Append the change events of topics to a bronze Parquet folder."""
@@ -57,6 +58,7 @@ def ingest(args: Namespace) -> None:
         key=args.key,
         extra_columns=columns,
         partition_by=args.partition_by,
+        parse_tasks=args.parse_tasks,
     )
     run = job.start(session(args), checkpoint(args))
     try:

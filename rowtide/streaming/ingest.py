@@ -1,7 +1,7 @@
 """The main job: append a topic's change events to bronze, and set all other records aside.
 
 There is no watermark and no state, so late and repeated events all land. Each batch is fetched and
-parsed once, without a shuffle.
+parsed once, by default without a shuffle.
 """
 
 from __future__ import annotations
@@ -57,6 +57,9 @@ class BronzeIngest:
     `quarantine`, by default the output's name with `_rejects`, takes every record that gives no row,
     with its original bytes and a reason. `extra_columns` are SQL expressions over the record, such as
     `log_offset`, stored before the bronze columns; `partition_by` names those that become folders.
+
+    A Parquet row group is read by one task. Where batches have far fewer of them than there are cores,
+    `parse_tasks` deals every batch out to that many tasks, at the price of shuffling its records.
     """
 
     source: TopicSource
@@ -67,6 +70,7 @@ class BronzeIngest:
     key: str = "id"
     extra_columns: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    parse_tasks: int | None = None
 
     @property
     def quarantine_folder(self) -> str:
@@ -79,6 +83,8 @@ class BronzeIngest:
             batches.append(sink.write(judged_records(records, self.envelope, self.key), batch_id, self.extra_columns))
 
         records = self.source.stream(spark, self.topics)
+        if self.parse_tasks:
+            records = records.repartition(self.parse_tasks, *POSITION_COLUMNS)
         job = start_applying(records, store, [sink.bronze, sink.quarantine], checkpoint / "bronze")
         return IngestRun(job.queries, batches)
 

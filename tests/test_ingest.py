@@ -97,6 +97,13 @@ def test_by_default_a_backlog_is_read_once_in_batches_and_drops_are_logged(spark
     assert spark.read.parquet(ingest.output).columns == BRONZE_COLUMNS
 
 
+def test_one_file_can_be_parsed_by_several_tasks(spark, source, ingest, checkpoint):
+    deliver(source.path, [*(record(offset, event(7, offset)) for offset in range(40)), record(40, b"{")])
+    replace(ingest, parse_tasks=4).start(spark, checkpoint).wait()
+    assert len(ingest.bronze(spark).inputFiles()) == 4
+    assert ingest.check_balance(spark) == Balance(records=41, tombstones=0, accepted=40, rejected=1)
+
+
 def test_a_file_that_looks_weeks_old_still_lands(spark, source, ingest, checkpoint):
     deliver(source.path, [record(0, event(1, 1))])
     ingest.start(spark, checkpoint).wait()
