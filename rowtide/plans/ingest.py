@@ -50,7 +50,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, checkpoint = inputs.work_folder(spark, "restart")
     delivery = f"IF(record_ts < {timestamp_literal(utc(2025, 3, 19))}, 0, 1)"
-    replay = Replay(inputs.records(spark, data_dir, CUSTOMERS_TOPIC), delivery, count=3)
+    replay = Replay(inputs.records(spark, data_dir, CUSTOMERS_TOPIC), delivery, count=3, lane="partition_no")
     ingest = BronzeIngest(FolderSource(replay.inbox), [CUSTOMERS_TOPIC], f"{folder}/bronze")
     for run_no in replay.deliveries():
         ingest = replace(ingest, extra_columns=["partition_no", "log_offset", f"{run_no} AS run_no"])
@@ -101,7 +101,8 @@ def ingest_error_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong and its whole text.
     """
     folder, checkpoint = inputs.work_folder(spark, "ingest")
-    replay = Replay.in_time_order(inputs.records(spark, data_dir, CUSTOMERS_TOPIC), "record_ts", count=2)
+    records = inputs.records(spark, data_dir, CUSTOMERS_TOPIC)
+    replay = Replay.in_time_order(records, "record_ts", count=2, lane="partition_no")
     ingest = BronzeIngest(FolderSource(replay.inbox), [CUSTOMERS_TOPIC], f"{folder}/bronze")
     for _ in replay.deliveries():
         ingest.start(spark, checkpoint).wait()

@@ -40,7 +40,7 @@ def topic_source(data_dir: str) -> FolderSource:
 
 def record_replay(spark: SparkSession, data_dir: str, *topics: str) -> Replay:
     """The retained records in three deliveries, in the order of their producers' clocks."""
-    return Replay.in_time_order(records(spark, data_dir, *topics), "record_ts")
+    return Replay.in_time_order(records(spark, data_dir, *topics), "record_ts", lane="partition_no")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> tuple[str, Checkpoint]:

@@ -13,23 +13,24 @@ from rowtide.storage.scratch import shared_root
 class Replay:
     """`rows`, cut into deliveries by a SQL expression that gives a number from 0 to `count` - 1.
 
-    A stream that follows the folder `inbox` sees them arrive one after the other.
+    A stream that follows the folder `inbox` sees them arrive one after the other. Rows that differ
+    in `lane`, such as a topic's partition, arrive in separate files.
     """
 
-    def __init__(self, rows: DataFrame, delivery: str, count: int):
-        self._rows = rows.selectExpr("*", f"{delivery} AS delivery")
+    def __init__(self, rows: DataFrame, delivery: str, count: int, lane: str = "0"):
+        self._rows = rows.selectExpr("*", f"{delivery} AS delivery", f"{lane} AS lane")
         self._count = count
         self._folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "replay")
         self.inbox = f"{self._folder}/inbox"
         (self._folder / "inbox").make_folder()
 
     @classmethod
-    def in_time_order(cls, rows: DataFrame, time_column: str, count: int = 3) -> Replay:
+    def in_time_order(cls, rows: DataFrame, time_column: str, count: int = 3, lane: str = "0") -> Replay:
         """Deliveries that each cover an equal stretch of time."""
         micros = f"unix_micros({time_column})"
         first, last = rows.selectExpr(f"min({micros})", f"max({micros})").first()
         first, last = first or 0, last or 0
-        return cls(rows, f"({micros} - {first}L) DIV {(last - first) // count + 1}L", count)
+        return cls(rows, f"({micros} - {first}L) DIV {(last - first) // count + 1}L", count, lane)
 
     def deliveries(self) -> Iterator[int]:
         """Put the next delivery into the inbox at each step, and yield how many have been made.
@@ -38,9 +39,9 @@ class Replay:
         The copy of the rows is removed after the last step.
         """
         waiting = self._folder / "waiting"
-        self._rows.write.partitionBy("delivery").parquet(str(waiting))
+        self._rows.write.partitionBy("delivery", "lane").parquet(str(waiting))
         if not (waiting / "delivery=0").exists():
-            self._rows.drop("delivery").limit(0).write.parquet(f"{waiting}/delivery=0")
+            self._rows.drop("delivery", "lane").limit(0).write.parquet(f"{waiting}/delivery=0")
         for number in range(self._count):
             files = waiting / f"delivery={number}"
             if files.exists():
