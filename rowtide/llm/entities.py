@@ -24,7 +24,8 @@ GIVEN_NAMES = {
 
 # Forms of address by gender, in English, German, French, Spanish, Russian, Greek, Arabic, Hebrew and Hindi.
 TITLES = {
-    "female": "Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta Госпожа госпожа Κυρία κυρία السيدة גברת श्रीमती".split(),
+    "female": """Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta Госпожа госпожа Κυρία κυρία
+        السيدة גברת श्रीमती""".split(),
     "male": "Mr Sir Herr Monsieur Señor Sr Господин господин Κύριος κύριος السيد אדון श्री".split(),
     "neutral": "Dr Mx Prof Professor".split(),
 }

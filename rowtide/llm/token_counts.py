@@ -36,7 +36,11 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, folder: str | None = Non
 
     `vocabulary_file` is in the JSON format of the `tokenizers` library, and lies in `folder` or else
     in TOKENIZER_DIR. The counts equal that library's without added begin and end tokens: a special
-    token spelled out in a text is one token. Null and empty texts have 0. Nothing is shuffled.
+    token spelled out in a text is one token.
+
+    Null and empty texts have 0, and long ones are counted whole. Each row is counted by itself, repeated
+    or not, so nothing is shuffled and no rows give no rows. Other columns pass through, but one named
+    `n_tokens` is replaced.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), vocabulary_file)
     shared = broadcast_model(docs.sparkSession, MergeTable.load(path))
