@@ -38,7 +38,6 @@ NARROWEST_VECTOR = 64
 # Which shingles are common is judged from one text in so many, and kept in a table of fixed size.
 # Any order of shingles gives the same result; a good one keeps boilerplate from forming blocks.
 TEXTS_PER_SAMPLED = 16
-COMMON_SHINGLES = 1 << 19
 COMMONNESS_SLOTS = 1 << 23
 
 _SKETCH = pa.schema(
@@ -152,7 +151,10 @@ def _sets_by_chunk(batches: Iterator[pa.RecordBatch], shingling: Shingling) -> I
 
 
 def _commonness(texts: DataFrame, shingling: Shingling) -> np.ndarray:
-    """A level for each hash slot that grows with the frequency of its shingles, and is 0 for rare ones."""
+    """A level for each hash slot that grows with the frequency of its shingles, and is 0 for rare ones.
+
+    Tasks reduce the counts to slots, so at most five bytes per slot are gathered, however large the corpus.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets_by_chunk(batches, shingling):
@@ -160,10 +162,10 @@ def _commonness(texts: DataFrame, shingling: Shingling) -> np.ndarray:
 
     sample = texts.where(F.pmod(F.xxhash64("node"), F.lit(TEXTS_PER_SAMPLED)) == 0)
     counts = sample.mapInArrow(list_shingles, "shingle BIGINT").groupBy("shingle").count().where("count > 1")
-    common = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    slots = counts.groupBy(F.expr(f"INT(pmod(shingle, {COMMONNESS_SLOTS})) AS slot"))
+    common = slots.agg(F.expr("TINYINT(log2(max(count))) AS level")).toArrow()
     levels = np.zeros(COMMONNESS_SLOTS, np.uint8)
-    slots = common["shingle"].to_numpy() % COMMONNESS_SLOTS
-    np.maximum.at(levels, slots, np.log2(common["count"].to_numpy()).astype(np.uint8))
+    levels[common["slot"].to_numpy()] = common["level"].to_numpy()
     return levels
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from rowtide.llm import queries, queries_sql, tiles
+from rowtide.llm import jaccard_join, queries, queries_sql, tiles
 from rowtide.llm.count_tree import CountTree
 from rowtide.llm.jaccard_join import Shingling, drop_near_duplicates, jaccard_components
 from tests.builders import session_settings
@@ -73,6 +73,23 @@ def test_no_link_is_lost_between_slices_of_large_groups(spark, as_if_large, monk
     assert {tuple(row.values()) for row in found} == brute_force(rows, 5, Fraction(4, 5))
 
 
+def test_a_full_table_of_common_shingles_stays_small_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_SAMPLED", 1)
+    monkeypatch.setattr(jaccard_join, "COMMONNESS_SLOTS", 32)
+    rows = list(enumerate(edited(prose(seed % 6, 150), seed, 1 + seed % 4) for seed in range(48)))
+    docs, gathered = documents(spark, rows), []
+
+    def note_and_gather(frame, gather=type(docs).toArrow):
+        gathered.append(gather(frame))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", note_and_gather)
+    components = jaccard_components(docs)
+    assert list(map(len, gathered)) == [32]
+    expected = {row[:3] for row in brute_force(rows, 5, Fraction(4, 5))}
+    assert {tuple(row.values()) for row in records(components)} == expected
+
+
 def test_odd_rows(spark):
     long_text = prose(4, 60_000)
     cases = [
