@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import pack, row_key, unpack, whole_text
+from rowtide.llm.frames import pack, row_key, rows_with_key, unpack, whole_text
 from rowtide.operators.skew import lookup
 from rowtide.storage.scratch import materialize, materialize_observing
 
@@ -24,7 +25,7 @@ UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer millimetre cent
     feet ft yard mile mg g kg gram kilogram ton tonne ounce oz pound lb ml l liter litre gallon cup ms second
     minute min hour h day week month year mph kph cent dollar euro yen percent degree""".split()
 
-# Up to so many 8-byte window hashes are broadcast; a larger benchmark is joined by a shuffle.
+# Up to so many 8-byte window hashes are broadcast. Beyond that, windows that pass a bitmap are shuffled.
 MAX_BROADCAST_WINDOWS = 8_000_000
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}|[\p{Sc}%°]"
@@ -96,17 +97,22 @@ def _any_of(words: list[str]) -> str:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Per document `key` and leaked `item_id`: its `coverage`, and whether it was `reparameterised`."""
     wanted, found = materialize_observing(_item_windows(benchmark, rule), count="count(*)", widths="collect_set(width)")
-    hashes = wanted.select("hash").hint("broadcast" if found["count"] <= MAX_BROADCAST_WINDOWS else "merge")
+
+    def among_wanted(rows: DataFrame, key: str) -> DataFrame:
+        if found["count"] > MAX_BROADCAST_WINDOWS:
+            return rows_with_key(rows, wanted, key)
+        return rows.join(F.broadcast(wanted.select(key).distinct()), key)
+
     templates = with_template(docs.select(row_key().alias("key"), "text"))
     windows = _windows(templates, F.lit(sorted(found["widths"]) or [rule.window]))
-    hits = materialize(windows.join(hashes.distinct(), "hash").select("key", "start", "hash", "words"))
+    hits = among_wanted(_with_signature(among_wanted(windows, "hash")), "signature")
+    hits = materialize(hits.select("key", "start", "signature", "words"))
 
     items = wanted.withColumnsRenamed({"start": "item_start", "words": "item_words"})
     slots = f"""filter(
         transform(template, (word, at) -> struct(word, lower(item_words[at]) AS was, lower(get(words, at)) AS now)),
         slot -> slot.word {_IS_SLOT})"""
-    matches = lookup(hits, items, ["hash"], "inner").withColumn("slots", F.expr(slots))
-    matches = matches.where("2 * size(slots) < width OR forall(slots, slot -> slot.was = slot.now)")
+    matches = lookup(hits, items, ["signature"], "inner").withColumn("slots", F.expr(slots))
 
     # An alignment has no more windows than its item has words, which bounds what is gathered here.
     item = ["key", "item_id", "item", "length"]
@@ -129,7 +135,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     items = benchmark.select("item_id", F.xxhash64("text").alias("item"), spellings)
     items = with_template(items).withColumn("length", F.size("words")).where(F.col("length") >= rule.min_item_words)
-    return _windows(items, F.array(F.least(F.col("length"), F.lit(rule.window)))).distinct()
+    return _with_signature(_windows(items, F.array(F.least(F.col("length"), F.lit(rule.window))))).distinct()
 
 
 def _windows(templates: DataFrame, widths: Column) -> DataFrame:
@@ -143,5 +149,17 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     return cut.withColumn("hash", F.xxhash64("template"))
 
 
+def _with_signature(windows: DataFrame) -> DataFrame:
+    """Add what two windows must share: their template and, if that is half placeholders or more, their values.
+
+    All tables of numbers have the same template, as do all headings. By that alone, each of their
+    windows would be paired with every such window of the benchmark.
+    """
+    plain_words = F.size(reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("template")))
+    with_values = F.xxhash64("hash", F.lower(F.array_join("words", " ")))
+    signature = F.when(2 * plain_words > F.col("width"), F.col("hash")).otherwise(with_values)
+    return windows.withColumn("signature", signature)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

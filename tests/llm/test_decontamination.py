@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from rowtide.llm import decontamination, queries
-from rowtide.llm.decontamination import flag_contamination, with_template
+from rowtide.llm.decontamination import LeakRule, flag_contamination, with_template
 from tests.llm.corpus import documents, passed_through, prose, records, runs_no_python, sample_table
 
 QUESTION = (
@@ -53,6 +53,19 @@ def test_leaks_are_told_from_lookalikes(spark, as_if_large, monkeypatch, broadca
     assert all(row["contaminated"] == (row["item_id"] is not None) for row in rows) and runs_no_python(flagged)
 
 
+@pytest.mark.parametrize("broadcast_windows", [10_000, 0])
+def test_tables_of_numbers_meet_only_the_items_with_their_values(spark, checkpointed, monkeypatch, broadcast_windows):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
+    items = benchmark(spark, [numbers(100 * item, 20) for item in range(30)])
+    docs = documents(spark, [(1, numbers(50_000, 3000)), (2, f"{numbers(60_000, 3000)} {numbers(700, 20)}")])
+    assert {row["doc_id"]: row["item_id"] for row in records(flag_contamination(docs, items))} == {1: None, 2: 7}
+    (hits,) = (rows for rows in checkpointed if {"key", "words"} <= set(rows.columns))
+    assert hits.count() == 20 - LeakRule().window + 1
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (None, "clean"), (None, SHORT), (3, SHORT), (3, SHORT), (4, f"{prose(1, 200_000)} {SHORT}")
