@@ -51,7 +51,8 @@ def quote(name: str) -> str:
 
 
 def as_integer(value: str) -> str:
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
+    # Reading the digits is quicker than casting a VARIANT, which builds an expression for every value.
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast(to_json({value}) AS BIGINT), NULL)"
 
 
 def as_text(value: str) -> str:

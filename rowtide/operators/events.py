@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.documents import (
     Member,
+    as_integer,
     as_text,
     bind,
     integer,
@@ -155,9 +156,9 @@ def _event_columns(
         *map(quote, kept),
         "_wrapped",
         "_mark",
-        f"try_cast({_key_value(key)} AS BIGINT) AS id",
+        f"{as_integer(_key_value(key))} AS id",
         "try_cast(_event.op AS STRING) AS op",
-        *(f"try_cast(_event.{name} AS BIGINT) AS {name}" for name in TIMES),
+        *(f"{integer(name).of('_event')} AS {name}" for name in TIMES),
         *(f"{member.of('_event')} AS {quote(name)}" for name, member in members.items()),
         *(f"{_if_string(name, envelope)} AS _{name}" for name in IMAGES),
         f"from_json({shield('_text', '_mark')}, '{layout}', {options}) AS _images",
