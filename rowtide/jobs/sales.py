@@ -11,6 +11,7 @@ from rowtide.operators.changes import CUSTOMER_FIELDS, positioned_changes
 from rowtide.operators.events import LOG_ORDER
 from rowtide.operators.skew import last_per_key
 from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC
+from rowtide.storage.folders import id_bucket
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
 
@@ -21,35 +22,35 @@ ORDER_FIELDS = {"customer_id": integer("customer_id"), "status": text("status"),
 class SalesTables:
     """Each row has its `id`, the position of its last change, `deleted`, the commit time `first_ms` of its
     earliest change, and its fields. Deleted rows stay, so that a late event cannot bring them back.
+    Files are sorted by the `bucket` of the id, so that a reader of a few ids can skip the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.customers = VersionedTable(spark, f"{folder}/customers", fold=_latest)
-        self.orders = VersionedTable(spark, f"{folder}/orders", fold=_latest)
+        self.customers = VersionedTable(spark, f"{folder}/customers", fold=_latest, sorted_by="bucket")
+        self.orders = VersionedTable(spark, f"{folder}/orders", fold=_latest, sorted_by="bucket")
 
     def load_export(self, customers: DataFrame) -> None:
         """Start the customers from an export, unless they have been started already."""
         if not self.customers.exists():
             no_position = ["BIGINT(NULL) AS lsn", "INT(NULL) AS partition_no", "BIGINT(NULL) AS log_offset"]
             unchanged = [*no_position, "false AS deleted", "BIGINT(NULL) AS first_ms"]
-            self.customers.append(customers.selectExpr("id", *unchanged, *CUSTOMER_FIELDS))
+            self.customers.append(customers.selectExpr("id", id_bucket(), *unchanged, *CUSTOMER_FIELDS))
 
     def apply(self, bronze: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert a numbered load of bronze rows with positions, once; returns each `topic` and `id` it names.
+        """Upsert a numbered load of bronze rows with positions, once.
 
-        Only the load's last image of each row is parsed.
+        Only the load's last image of each row is parsed. Returns each row's `topic`, `id` and `bucket`.
         """
-        changes = positioned_changes(bronze).selectExpr(
-            "topic", "id", *LOG_ORDER, "op = 'd' AS deleted", f"{plausible('commit_ms')} AS first_ms", "after_json"
-        )
+        state = ["op = 'd' AS deleted", f"{plausible('commit_ms')} AS first_ms", "after_json"]
+        changes = positioned_changes(bronze).selectExpr("topic", "id", id_bucket(), *LOG_ORDER, *state)
         news = materialize(_latest(changes, "topic"))
         targets = [(self.customers, CUSTOMERS_TOPIC, CUSTOMER_FIELDS), (self.orders, ORDERS_TOPIC, ORDER_FIELDS)]
         for table, topic, fields in targets:
             if not table.has_batch(batch_id):
                 typed = with_members(news.where(F.col("topic") == topic), "after_json", **fields)
                 table.append(typed.drop("topic", "after_json"), batch_id=batch_id)
-        return news.select("topic", "id")
+        return news.select("topic", "id", "bucket")
 
 
 def _latest(rows: DataFrame, *keys: str) -> DataFrame:
-    return last_per_key(rows, [*keys, "id"], LOG_ORDER, "min(first_ms) AS first_ms")
+    return last_per_key(rows, [*keys, "id", "bucket"], LOG_ORDER, "min(first_ms) AS first_ms")

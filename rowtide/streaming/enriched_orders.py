@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.sales import SALES_TOPICS, SalesTables
 from rowtide.operators.events import to_bronze
-from rowtide.operators.skew import last_per_key, lookup
+from rowtide.operators.skew import Measured, last_per_key, lookup
 from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC, POSITION_COLUMNS
+from rowtide.storage.folders import buckets_of, id_bucket
 from rowtide.storage.scratch import materialize
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.runner import Checkpoint, StreamJob, start_applying
@@ -18,18 +19,20 @@ class EnrichedOrders:
     """Every existing order with its customer's current details. Customers start from an `export`.
 
     A batch joins anew only the orders that it names and those of the customers that it names, and
-    upserts them in one commit. So readers see the join as of one batch or the next.
+    upserts them in one commit. So readers see the join as of one batch or the next. An index lists the
+    orders that each customer ever had, and every table is read only in the buckets of the ids wanted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export: DataFrame):
         self._export = export
         self._sides = SalesTables(spark, folder)
+        self._index = VersionedTable(spark, f"{folder}/orders_by_customer", fold=_distinct, sorted_by="bucket")
         self._joined = VersionedTable(
             spark, f"{folder}/joined", fold=lambda rows: last_per_key(rows, ["order_id"], ["batch_id"])
         )
 
     def start(self, records: DataFrame, checkpoint: Checkpoint) -> StreamJob:
-        tables = [self._sides.customers, self._sides.orders, self._joined]
+        tables = [self._sides.customers, self._sides.orders, self._index, self._joined]
         checkpoint.claim(records.sparkSession, *(table.path for table in tables))
         self._sides.load_export(self._export)
         events = to_bronze(records.where(F.col("topic").isin(SALES_TOPICS)), *POSITION_COLUMNS)
@@ -41,21 +44,35 @@ class EnrichedOrders:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._joined.has_batch(batch_id):
             return
-        orders = materialize(self._affected_orders(self._sides.apply(batch, batch_id)))
-        buyers = orders.selectExpr("customer_id AS id").distinct()
-        customers = lookup(self._sides.customers.read(), buyers, ["id"], "left_semi").where("NOT deleted")
+        named = self._sides.apply(batch, batch_id)
+        affected = named_orders = named.where(F.col("topic") == ORDERS_TOPIC).select("id")
+        if self._index.exists():
+            listed = _rows_with_id(self._index, named.where(F.col("topic") == CUSTOMERS_TOPIC))
+            affected = named_orders.union(listed.select("order_id"))
+        orders = materialize(_rows_with_id(self._sides.orders, affected))
+        if not self._index.has_batch(batch_id):
+            placed = lookup(orders.where("customer_id IS NOT NULL"), named_orders, ["id"], "left_semi")
+            entries = placed.selectExpr("customer_id AS id", id_bucket("customer_id"), "id AS order_id")
+            self._index.append(entries, batch_id=batch_id)
+        self._joined.append(self._with_customers(orders).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+
+    def _with_customers(self, orders: DataFrame) -> DataFrame:
+        orders = orders.selectExpr(
+            "id AS order_id", "lsn AS order_lsn", "status AS order_status", "total_cents", "customer_id", "deleted"
+        )
+        customers = _rows_with_id(self._sides.customers, orders.selectExpr("customer_id AS id")).where("NOT deleted")
         details = ["lsn AS customer_lsn", "full_name", "email", "segment", "status AS customer_status"]
         customers = customers.selectExpr("id AS customer_id", "true AS customer_found", *details)
         joined = lookup(orders, customers, ["customer_id"]).fillna({"customer_found": False})
-        joined = joined.selectExpr(*orders.columns, *customers.columns[1:], f"{batch_id}L AS batch_id")
-        self._joined.append(joined, batch_id=batch_id)
-
-    def _affected_orders(self, named: DataFrame) -> DataFrame:
-        """Candidates are found in two columns of the stored versions, so that only they have to be shuffled."""
-        versions = VersionedTable(named.sparkSession, self._sides.orders.path).read().select("id", "customer_id")
-        customers = named.where(F.col("topic") == CUSTOMERS_TOPIC).selectExpr("id AS customer_id")
-        ids = lookup(versions, customers, ["customer_id"], "left_semi").select("id")
-        ids = ids.union(named.where(F.col("topic") == ORDERS_TOPIC).select("id")).distinct()
-        return lookup(self._sides.orders.read(), ids, ["id"], "left_semi", keys_from=versions).selectExpr(
-            "id AS order_id", "lsn AS order_lsn", "status AS order_status", "total_cents", "customer_id", "deleted"
-        )
+        return joined.select(*orders.columns, *customers.columns[1:])
+
+
+def _rows_with_id(table: VersionedTable, ids: DataFrame) -> DataFrame:
+    """The table's rows with one of the ids. Only their buckets are read, and only their versions folded."""
+    wanted = Measured.of(ids.selectExpr("id", id_bucket()).distinct())
+    versions = VersionedTable(table.spark, table.path).read().where(F.col("bucket").isin(buckets_of(wanted.rows)))
+    return table.fold(lookup(versions, wanted, ["id"], "left_semi"))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -1,5 +1,6 @@
 """Live tables come out right when records arrive in any order and the job dies after every commit."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -8,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.plans import streams_sql
-from rowtide.schemas import CUSTOMERS_TOPIC, PROBE_SCHEMA
+from rowtide.schemas import CUSTOMERS_TOPIC, ORDERS_TOPIC, PROBE_SCHEMA
 from rowtide.sources.tables import DECLARED_SCHEMAS, load_table
 from rowtide.sources.topics import FolderSource, stream_folder
+from rowtide.storage.folders import IDS_PER_BUCKET
 from rowtide.storage.journal import Journal
 from rowtide.streaming.activity import KeyBursts, TopicSilences
 from rowtide.streaming.alerts import HealthAlerts, HealthVerdicts
@@ -19,7 +21,20 @@ from rowtide.streaming.enriched_orders import EnrichedOrders
 from rowtide.streaming.exactly_once import MIN_LSNS_PER_BUCKET, DistinctChanges, OrdersAfterStatusChange
 from rowtide.streaming.replica import Replica, SegmentBalances
 from rowtide.streaming.runner import Checkpoint
-from tests.builders import PROBES, bag, column, damage, deliver, event, probe, record, status
+from tests.builders import (
+    CUSTOMERS,
+    PROBES,
+    bag,
+    column,
+    damage,
+    deliver,
+    event,
+    frame,
+    physical_plan,
+    probe,
+    record,
+    status,
+)
 from tests.expected import compare_with_sql
 
 DELIVERIES = 3
@@ -71,7 +86,10 @@ def run_despite_crashes(open_table, stream, checkpoint):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, odd_dir, tmp_path_factory):
+def outcomes(request, spark, odd_dir, tmp_path_factory):
+    """The final rows of the selected jobs, which run side by side to save time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+
     def run(name, folder):
         kind, input_name, prepare = JOBS[name]
         export = [load_table(spark, odd_dir, "customers_old")] if kind in (SegmentBalances, EnrichedOrders) else []
@@ -86,7 +104,7 @@ def outcomes(spark, odd_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(Journal, "add", crashing_after_each_commit())
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp("live")) for name in JOBS}
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp("live")) for name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -125,3 +143,23 @@ def test_a_very_late_repeat_opens_only_its_own_bucket(spark, checkpoint, tmp_pat
     damage(f"{tmp_path}/feed/bucket=1")
     follow(0, 2)
     assert [spark.read.parquet(f"{tmp_path}/feed/bucket={bucket}").count() for bucket in (0, 2)] == [1, 1]
+
+
+def test_a_customers_change_reads_only_the_buckets_of_their_orders(spark, checkpoint, checkpointed, tmp_path):
+    ann, bob, kept, moved, other = (bucket * IDS_PER_BUCKET for bucket in range(1, 6))
+    export = frame(spark, CUSTOMERS, [{"id": ann, "full_name": "Ann"}, {"id": bob, "full_name": "Bob"}])
+
+    def follow(topic, *events):
+        deliver(f"{tmp_path}/topic", [record(change["source"]["lsn"], change, topic=topic) for change in events])
+        table = EnrichedOrders(spark, f"{tmp_path}/table", export)
+        table.start(FolderSource(f"{tmp_path}/topic").stream(spark), checkpoint).wait()
+        return dict(table.read().select("order_id", "full_name").collect())
+
+    placed = [(kept, ann), (moved, bob), (other, bob)]
+    follow(ORDERS_TOPIC, *(event(order, lsn, customer_id=buyer) for lsn, (order, buyer) in enumerate(placed)))
+    assert follow(ORDERS_TOPIC, event(moved, 3, customer_id=ann)) == {kept: "Ann", moved: "Ann", other: "Bob"}
+    checkpointed.clear()
+    assert follow(CUSTOMERS_TOPIC, event(ann, 4, full_name="Anna")) == {kept: "Anna", moved: "Anna", other: "Bob"}
+    plans = "".join(physical_plan(rows, "formatted") for rows in checkpointed)
+    assert set(re.findall(r"(?:EqualTo|In)\(bucket, ?\[?([0-9,]+)", plans)) - {"4,3", "3,4"} == {"1"}
+    assert all("(bucket," in pushed for pushed in re.findall(r"PushedFilters: .*", plans))
