@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import pack, row_key, rows_with_key, unpack, whole_text
+from rowtide.llm.frames import pack, row_key, rows_with_key, sparse_join, unpack, whole_text
 from rowtide.operators.skew import lookup
 from rowtide.storage.scratch import materialize, materialize_observing
 
@@ -64,7 +64,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "reparameterised"))
     verdicts = _leaks(docs, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
     return unpack(
-        lookup(pack(docs, key=row_key()), verdicts, ["key"]),
+        sparse_join(pack(docs, key=row_key()), verdicts, "key"),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("best.item_id"),

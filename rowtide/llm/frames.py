@@ -11,6 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.skew import Measured
 from rowtide.storage.paths import OwnFolder
 from rowtide.storage.scratch import shared_root
 
@@ -105,6 +106,19 @@ def flag_rows_with_key(rows: DataFrame, keys: DataFrame, key: str, flag: str) ->
     return flagged.fillna({flag: False})
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A `left` or `left_anti` join with a `table` that matches few of the `rows`.
+
+    A table of a measured, small size is broadcast. With a larger one, only the rows that pass a bitmap
+    of its keys are shuffled, and the others stay where they are.
+    """
+    measured = Measured.of(table)
+    if measured.fits_broadcast():
+        return rows.join(measured.for_join(), key, how)
+    likely = _screen(rows, measured.rows, key, "left_semi").join(measured.for_join(), key, how)
+    return likely.unionByName(_screen(rows, measured.rows, key, "left_anti"), allowMissingColumns=True)
+
+
 def _screen(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     hashed = f"xxhash64(CAST({key} AS BIGINT))"
     word = F.expr(f"pmod(shiftright({hashed}, 6), {SCREEN_WORDS})")

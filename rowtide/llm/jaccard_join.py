@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.batches import Words, scramble, starts_of, text_chunks
 from rowtide.llm.count_tree import count_vector
-from rowtide.llm.frames import Store, pack, rows_with_key, scratch_tables, unpack, whole_text
+from rowtide.llm.frames import Store, pack, rows_with_key, scratch_tables, sparse_join, unpack, whole_text
 from rowtide.llm.tiles import count_within_groups, link_within_groups
 from rowtide.operators.graphs import connected_groups
 from rowtide.operators.skew import lookup
@@ -137,7 +137,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     fates = components.groupBy("doc_id").agg(F.expr("min(component_id) = doc_id AS leads"), F.expr("count(*) AS rows"))
     fates = materialize(fates.where("NOT leads OR rows > 1"))
     rows = pack(docs, doc_id=F.col("doc_id").cast("long"))
-    kept = lookup(rows, fates.select("doc_id"), ["doc_id"], "left_anti")
+    kept = sparse_join(rows, fates.select("doc_id"), "doc_id", "left_anti")
     if not (repeated := fates.where("leads")).isEmpty():
         one_row = F.min_by("row", F.col("row").cast("string")).alias("row")
         kept = kept.unionByName(rows_with_key(rows, repeated, "doc_id").groupBy("doc_id").agg(one_row))

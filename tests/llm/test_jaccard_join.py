@@ -9,7 +9,7 @@ import pytest
 from rowtide.llm import jaccard_join, queries, queries_sql, tiles
 from rowtide.llm.count_tree import CountTree
 from rowtide.llm.jaccard_join import Shingling, drop_near_duplicates, jaccard_components
-from tests.builders import session_settings
+from tests.builders import AS_IF_LARGE, session_settings
 from tests.expected import compare_with_sql
 from tests.llm.corpus import documents, passed_through, prose, records
 
@@ -130,10 +130,12 @@ def test_links_of_odd_rows(spark):
     assert Counter((row["doc_id"], row["n_links"]) for row in found) == Counter(case[::2] for case in cases)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_one_row_of_each_group_stays(spark, settings):
     text = prose(5, 200)
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (4, "other"), (5, None), (None, text)]
-    kept = records(drop_near_duplicates(documents(spark, rows)))
+    with session_settings(spark, settings):
+        kept = records(drop_near_duplicates(documents(spark, rows)))
     assert Counter(row["doc_id"] for row in kept) == Counter([2, 4, 5, None]) and passed_through(kept)
 
 
