@@ -37,11 +37,11 @@ class LeakRule:
     """What counts as a leak.
 
     Templates are compared in windows of `window` words. A shorter item is one window, and an item
-    below `min_item_words` is no evidence of anything. A window that is half placeholders or more
-    must agree in its values too. Windows at the same distance form an alignment, whose slots must
-    be filled consistently: a value of the item always has the same counterpart and the reverse, for
-    at least `min_consistency` of the pairs. A document leaks an item if its consistent alignments
-    cover `min_words` of the item's words, or the share `min_coverage` of them.
+    below `min_item_words` is no evidence of anything. Windows at the same distance form an alignment,
+    whose slots must be filled consistently: a value of the item always has the same counterpart and
+    the reverse, for at least `min_consistency` of the pairs. Of an alignment that is inconsistent, or
+    almost all placeholders like a table of numbers, only the windows with equal values count. A document
+    leaks an item if its alignments cover `min_words` of the item's words, or the share `min_coverage`.
     """
 
     window: int = 8
@@ -96,40 +96,73 @@ def _any_of(words: list[str]) -> str:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Per document `key` and leaked `item_id`: its `coverage`, and whether it was `reparameterised`."""
-    wanted, found = materialize_observing(_item_windows(benchmark, rule), count="count(*)", widths="collect_set(width)")
-
-    def among_wanted(rows: DataFrame, key: str) -> DataFrame:
-        if found["count"] > MAX_BROADCAST_WINDOWS:
-            return rows_with_key(rows, wanted, key)
-        return rows.join(F.broadcast(wanted.select(key).distinct()), key)
-
-    templates = with_template(docs.select(row_key().alias("key"), "text"))
-    windows = _windows(templates, F.lit(sorted(found["widths"]) or [rule.window]))
-    hits = among_wanted(_with_signature(among_wanted(windows, "hash")), "signature")
-    hits = materialize(hits.select("key", "start", "signature", "words"))
-
-    items = wanted.withColumnsRenamed({"start": "item_start", "words": "item_words"})
     slots = f"""filter(
         transform(template, (word, at) -> struct(word, lower(item_words[at]) AS was, lower(get(words, at)) AS now)),
         slot -> slot.word {_IS_SLOT})"""
-    matches = lookup(hits, items, ["signature"], "inner").withColumn("slots", F.expr(slots))
+    matches = _matches(docs, benchmark, rule).withColumns(
+        {"slots": F.expr(slots), "places": F.expr("sequence(item_start, item_start + width - 1)")}
+    )
 
     # An alignment has no more windows than its item has words, which bounds what is gathered here.
     item = ["key", "item_id", "item", "length"]
-    alignments = matches.groupBy(*item, F.col("start") - F.col("item_start")).agg(
-        _union(F.expr("sequence(item_start, item_start + width - 1)")).alias("covered"),
+    alignments = matches.groupBy(*item, "shift").agg(
+        _union(F.col("places")).alias("places"),
+        _union(F.expr(f"filter(places, (place, at) -> template[at] NOT {_IS_SLOT})")).alias("plain"),
+        _union(F.expr("IF(forall(slots, slot -> slot.was = slot.now), places, NULL)")).alias("verbatim"),
         _union(F.col("slots")).alias("slots"),
     )
     one_to_one = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
-    consistent = alignments.where(one_to_one >= rule.min_consistency * F.size("slots"))
-    covered = consistent.groupBy(*item).agg(
-        F.size(_union(F.col("covered"))).alias("covered"),
-        F.expr("bool_or(exists(slots, slot -> slot.was <> slot.now)) AS reparameterised"),
+    convincing = (one_to_one >= rule.min_consistency * F.size("slots")) & _is_telling(F.size("plain"), F.size("places"))
+    counted = alignments.withColumn("places", F.when(convincing, F.col("places")).otherwise(F.col("verbatim")))
+
+    def document_words(places: str) -> Column:
+        return F.size(_union(F.expr(f"transform({places}, place -> place + shift)")))
+
+    # A repetitive item also aligns with its exact copy a few words further on, which changes no value.
+    covered = counted.where("size(places) > 0").groupBy(*item).agg(
+        F.size(_union(F.col("places"))).alias("covered"),
+        (document_words("places") > document_words("verbatim")).alias("reparameterised"),
     )
     covered = covered.withColumn("coverage", F.col("covered") / F.col("length"))
     return covered.where((F.col("covered") >= rule.min_words) | (F.col("coverage") >= rule.min_coverage))
 
 
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Item windows, each with the `words` of the same template that document `key` holds `shift` words on.
+
+    Equal signatures seed an alignment. Along it, the windows that were signed with their values are
+    then looked up by place and template alone, so that it spans all that the two templates share.
+    """
+    wanted, found = materialize_observing(
+        _item_windows(benchmark, rule),
+        count="count(*)",
+        widths="collect_set(width)",
+        with_values="count_if(signature <> hash)",
+    )
+
+    def among_wanted(rows: DataFrame, key: str) -> DataFrame:
+        if found["count"] > MAX_BROADCAST_WINDOWS:
+            return rows_with_key(rows, wanted, key)
+        return rows.join(F.broadcast(wanted.select(key).distinct()), key)
+
+    def likely_windows(texts: DataFrame) -> DataFrame:
+        windows = _windows(with_template(texts), F.lit(sorted(found["widths"]) or [rule.window]))
+        return _with_signature(among_wanted(windows, "hash"))
+
+    texts = docs.select(row_key().alias("key"), "text")
+    hits = materialize(among_wanted(likely_windows(texts), "signature").select("key", "start", "signature", "words"))
+    items = wanted.withColumnsRenamed({"start": "item_start", "words": "item_words"})
+    seeds = lookup(hits, items, ["signature"], "inner").withColumn("shift", F.col("start") - F.col("item_start"))
+    if not found["with_values"]:
+        return seeds
+
+    seeded = seeds.select("key", "item", "shift").distinct()
+    gaps = lookup(seeded, items.where("signature <> hash"), ["item"], "inner")
+    gaps = materialize(gaps.withColumn("start", F.col("item_start") + F.col("shift")))
+    windows = likely_windows(rows_with_key(texts, gaps, "key")).where("signature <> hash")
+    return seeds.unionByName(gaps.join(windows.select("key", "start", "hash", "words"), ["key", "start", "hash"]))
+
+
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     # A copy in one case shows no names, so each item is also looked for without them.
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
@@ -150,16 +183,21 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 
 
 def _with_signature(windows: DataFrame) -> DataFrame:
-    """Add what two windows must share: their template and, if that is half placeholders or more, their values.
+    """Add what two windows must share: their template and, if that is almost all placeholders, their values.
 
     All tables of numbers have the same template, as do all headings. By that alone, each of their
     windows would be paired with every such window of the benchmark.
     """
     plain_words = F.size(reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("template")))
     with_values = F.xxhash64("hash", F.lower(F.array_join("words", " ")))
-    signature = F.when(2 * plain_words > F.col("width"), F.col("hash")).otherwise(with_values)
+    signature = F.when(_is_telling(plain_words, F.col("width")), F.col("hash")).otherwise(with_values)
     return windows.withColumn("signature", signature)
 
 
+def _is_telling(plain_words: Column, words: Column) -> Column:
+    """Whether a template says anything without its values: five of its words are plain, or over a fifth."""
+    return (plain_words >= 5) | (5 * plain_words > words)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

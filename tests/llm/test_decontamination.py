@@ -66,6 +66,32 @@ def test_tables_of_numbers_meet_only_the_items_with_their_values(spark, checkpoi
     assert hits.count() == 20 - LeakRule().window + 1
 
 
+@pytest.mark.parametrize("broadcast_windows", [1000, 0])
+def test_questions_full_of_quantities_are_found_with_other_values(spark, as_if_large, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
+    train = "A train travels {} km in {} hours. How far does it go in {} hours?".format
+    purses = "{} has {} dollars, {} has {} dollars, {} has {} dollars. Total?".format
+    median = ("Given " + "{} " * 12 + "what is the median of these").format
+    table = ("the values " + "{} " * 12).format
+    items = [train(120, 2, 5), purses("Tom", 3, "Ada", 5, "Lev", 7), median(*range(12)), table(*range(20, 32))]
+    cases = {
+        items[0]: (0, 1.0, False),
+        train(90, 3, 7): (0, 1.0, True),
+        train(3, 3, 3): (None, None, None),
+        train(90, 3, 7).replace("How", "and then: How"): (0, 1.0, True),
+        items[1]: (1, 1.0, False),
+        purses("Mia", 4, "Kim", 6, "Raj", 8): (1, 1.0, True),
+        median(*range(50, 62)): (2, 1.0, True),
+        items[3]: (3, 1.0, False),
+        table(*range(50, 62)): (None, None, None),
+    }
+    docs = documents(spark, [(at, f"{prose(at, 30)} {text} {prose(-at, 30)}") for at, text in enumerate(cases)])
+    flagged = flag_contamination(docs, benchmark(spark, items))
+    rows = sorted(records(flagged), key=lambda row: row["doc_id"])
+    assert {text: (row["item_id"], row["coverage"], row["reparameterised"]) for text, row in zip(cases, rows)} == cases
+    assert runs_no_python(flagged)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (None, "clean"), (None, SHORT), (3, SHORT), (3, SHORT), (4, f"{prose(1, 200_000)} {SHORT}")
