@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import bisect
+import functools
 import itertools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,14 +30,10 @@ BASE_RULES = {
 # The kind of a finding that only its format gives away.
 LEARNED_KIND = "format"
 
-# Any run of credential characters of this length is scored. Shorter ones cannot be told from words.
-SHORTEST_CANDIDATE = 16
-
 # Longer secrets are found like any other, but are not among the examples that formats are fitted on.
 LONGEST_EXAMPLE = 1024
 
 _KINDS = [*BASE_RULES, LEARNED_KIND]
-_CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{SHORTEST_CANDIDATE - 1},}}(?<!\.)=*")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _EVIDENCE = pa.schema({"label": pa.string(), "credential": pa.string(), "pair": pa.int64(), "count": pa.int64()})
 
@@ -45,10 +42,17 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class CredentialFormats:
-    """An automaton for each label of credentials, and one for the corpus's ordinary text."""
+    """An automaton for each label of credentials, one for ordinary text, and the least length of a credential."""
 
     formats: dict[str, Automaton]
     ordinary: Automaton
+    shortest: int
+
+    def candidates(self, text: str) -> Iterator[re.Match]:
+        """Every run of credential characters that is long enough to be a credential."""
+        return re.finditer(
+            rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{self.shortest - 1},}}(?<!\.)=*", text
+        )
 
     def score(self, candidate: str) -> float:
         """How much likelier, in nats, a string is in its best format than as ordinary text.
@@ -67,6 +71,7 @@ def learn_formats(
 
     `credentials` may add known examples, as `label` and `credential`. Each label's automaton is
     fitted on at most `examples_per_label` distinct examples. Ordinary text is counted over all docs.
+    A credential may be as short as any base rule allows, or as the shortest of all examples.
     """
     schema = "label STRING, credential STRING, pair BIGINT, count BIGINT"
     with scratch_tables(docs.sparkSession, "secrets") as store:
@@ -78,19 +83,23 @@ def learn_formats(
         if credentials is not None:
             examples = examples.unionByName(credentials.select("label", "credential"))
         examples = examples.dropna().where(F.length("credential").between(1, LONGEST_EXAMPLE)).distinct()
+        # Like a candidate, an example is measured without its padding and outer dots.
+        length = F.greatest(F.length(F.btrim("credential", F.lit(".="))), F.lit(1))
+        lengths = dict(examples.groupBy("label").agg(F.min(length)).collect())
         formats = {}
-        for (label,) in sorted(examples.select("label").distinct().collect()):
+        for label in sorted(lengths):
             sample = bounded_sample(examples.where(F.col("label") == label), F.col("credential"), examples_per_label)
             formats[label] = Automaton.learn(row.credential for row in sample.collect())
-    return CredentialFormats(formats, Automaton.of_pairs(pair_counts))
+    shortest = min([*lengths.values(), *(least for _, least in BASE_RULES.values())])
+    return CredentialFormats(formats, Automaton.of_pairs(pair_counts), shortest)
 
 
 def scan_secrets(docs: DataFrame, formats: CredentialFormats | None = None, min_score: float = 15.0) -> DataFrame:
     """Add the `secrets` in each whole `text`, and the `redacted` text in which [SECRET] replaces them.
 
     A secret has a `kind`, and a `start` and exclusive `end` in code points; they are ordered by start
-    and then by kind. All base findings stay, also where they overlap. Every other long run of
-    credential characters but a plain number is added if its format scores at least `min_score`.
+    and then by kind. All base findings stay, also where they overlap. Every other candidate of the
+    `formats` but a plain number is added if its format scores at least `min_score`.
     `formats` are learned from `docs` unless given.
 
     Null and empty texts have no secrets and stay as they are, and long ones are scanned whole. Each row
@@ -105,8 +114,10 @@ def scan_secrets(docs: DataFrame, formats: CredentialFormats | None = None, min_
             for rows in text_chunks(batch):
                 texts = batch[rows].to_pylist()
                 found = _base_spans(batch[rows])
+                # Most candidates are words that recur, so each is scored once per chunk.
+                score = functools.cache(shared.value.score)
                 for text, spans in zip(texts, found):
-                    spans += _learned_spans(text, spans, shared.value, min_score)
+                    spans += _learned_spans(shared.value.candidates(text), spans, score, min_score)
                     spans.sort(key=_reading_order)
                 redacted = [_redact(text, spans) if spans else None for text, spans in zip(texts, found)]
                 columns = [pa.array(found, _SPANS), pa.array(redacted, pa.string())]
@@ -146,15 +157,17 @@ def _base_spans(texts: pa.Array) -> list[list[Span]]:
     return [sorted(spans, key=_reading_order) for spans in found]
 
 
-def _learned_spans(text: str, base: list[Span], formats: CredentialFormats, min_score: float) -> list[Span]:
+def _learned_spans(
+    candidates: Iterator[re.Match], base: list[Span], score: Callable[[str], float], min_score: float
+) -> list[Span]:
     starts = [start for _, start, _ in base]
     reached = [0, *itertools.accumulate((end for _, _, end in base), max)]
     return [
         (LEARNED_KIND, *match.span())
-        for match in _CANDIDATE.finditer(text)
+        for match in candidates
         if match.end() > reached[bisect.bisect_right(starts, match.start())]
         and not match[0].replace(".", "").replace("-", "").isdigit()
-        and formats.score(match[0]) >= min_score
+        and score(match[0]) >= min_score
     ]
 
 

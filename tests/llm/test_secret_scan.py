@@ -5,6 +5,8 @@ import random
 import re
 import string
 
+import pytest
+
 from rowtide.llm import queries
 from rowtide.llm.automata import Automaton, to_symbols
 from rowtide.llm.secret_scan import learn_formats, scan_secrets
@@ -55,6 +57,17 @@ def test_formats_learned_from_assignments_are_found_bare(spark):
     assert all(spans(row) == base_findings(row["text"]) for row in rows.values())
 
 
+@pytest.mark.parametrize("length", [6, 10])
+def test_short_formats_are_found_bare(spark, length):
+    assigned = [f"{prose(number, 600)} api_key: {key}" for number, key in enumerate(keys("svc_", MIXED, length, 400))]
+    (bare,) = keys("svc_", MIXED, length, 1, seed=1)
+    harmless = "service McDonald snake_case 20250316 notes.txt"
+    docs = documents(spark, [*enumerate(assigned), (-1, f"é {bare}. {harmless}")])
+    rows = {row["doc_id"]: row for row in records(scan_secrets(docs))}
+    assert rows.pop(-1)["redacted"] == f"é [SECRET]. {harmless}"
+    assert all(spans(row) == base_findings(row["text"]) for row in rows.values())
+
+
 def test_base_rules_on_odd_rows(spark):
     digest = "0123456789abcdef" * 2
     texts = [
