@@ -70,18 +70,18 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the base rules' findings as counts and a digest, and all spans with the learned ones."""
+    """Per document: the base rules' whole matches as counts and a digest, and all spans with the learned ones."""
     scanned = scan_secrets(load_table(spark, data_dir, "documents").select("doc_id", "text"))
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("matches", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    base = F.filter("secrets", lambda span: span.kind != LEARNED_KIND)
+    base = F.filter("matches", lambda span: span.kind != LEARNED_KIND)
     return scanned.select(
         "doc_id",
         *map(count, BASE_RULES),
         F.sha2(_listed(base), 256).alias("base_sha256"),
-        _listed(F.col("secrets")).alias("spans"),
+        _listed(F.col("matches")).alias("spans"),
         count(LEARNED_KIND),
     )
 

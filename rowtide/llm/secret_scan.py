@@ -35,6 +35,7 @@ LONGEST_EXAMPLE = 1024
 
 _KINDS = [*BASE_RULES, LEARNED_KIND]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS_DDL = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 _EVIDENCE = pa.schema({"label": pa.string(), "credential": pa.string(), "pair": pa.int64(), "count": pa.int64()})
 
 Span = tuple[str, int, int]
@@ -102,29 +103,39 @@ def scan_secrets(docs: DataFrame, formats: CredentialFormats | None = None, min_
     `formats` but a plain number is added if its format scores at least `min_score`.
     `formats` are learned from `docs` unless given.
 
+    The added `matches` are the same findings, in the same form, but each spans all that its rule matched.
+    So an assignment starts at its name there, whereas its secret is only the value.
+
     Null and empty texts have no secrets and stay as they are, and long ones are scanned whole. Each row
     is scanned by itself, repeated or not, and no rows give no rows. Other columns pass through unless
     named like a result.
     """
     shared = broadcast_model(docs.sparkSession, formats or learn_formats(docs))
 
-    @F.arrow_udf("spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, redacted STRING")
+    @F.arrow_udf(f"secrets {_SPANS_DDL}, matches {_SPANS_DDL}, redacted STRING")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in text_chunks(batch):
-                texts = batch[rows].to_pylist()
-                found = _base_spans(batch[rows])
+                secrets, matches, redacted = [], [], []
                 # Most candidates are words that recur, so each is scored once per chunk.
                 score = functools.cache(shared.value.score)
-                for text, spans in zip(texts, found):
-                    spans += _learned_spans(shared.value.candidates(text), spans, score, min_score)
-                    spans.sort(key=_reading_order)
-                redacted = [_redact(text, spans) if spans else None for text, spans in zip(texts, found)]
-                columns = [pa.array(found, _SPANS), pa.array(redacted, pa.string())]
-                yield pa.StructArray.from_arrays(columns, ["spans", "redacted"])
+                for text, found in zip(batch[rows].to_pylist(), _base_matches(batch[rows])):
+                    whole = [(kind, *match.span()) for kind, match in found]
+                    values = sorted(((kind, *match.span(match.lastindex)) for kind, match in found), key=_reading_order)
+                    learned = _learned_spans(shared.value.candidates(text), values, score, min_score)
+                    secrets.append(sorted(values + learned, key=_reading_order))
+                    matches.append(sorted(whole + learned, key=_reading_order))
+                    redacted.append(_redact(text, secrets[-1]) if secrets[-1] else None)
+                columns = [pa.array(secrets, _SPANS), pa.array(matches, _SPANS), pa.array(redacted, pa.string())]
+                yield pa.StructArray.from_arrays(columns, ["secrets", "matches", "redacted"])
 
     scanned = pack(docs, scan=scan(whole_text()))
-    return unpack(scanned, secrets=F.col("scan.spans"), redacted=F.coalesce("scan.redacted", "row.text"))
+    return unpack(
+        scanned,
+        secrets=F.col("scan.secrets"),
+        redacted=F.coalesce("scan.redacted", "row.text"),
+        matches=F.col("scan.matches"),
+    )
 
 
 def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +148,7 @@ def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             data, offsets = flat_bytes(texts)
             symbols = np.insert(symbol_of.take(data), offsets, END)
             counts += np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=len(counts))
-            with_spans = [(text.as_py(), spans) for text, spans in zip(texts, _base_spans(texts)) if spans]
-            found = {(kind, text[start:end]) for text, spans in with_spans for kind, start, end in spans}
+            found = {(kind, match[match.lastindex]) for matches in _base_matches(texts) for kind, match in matches}
             yield pa.RecordBatch.from_pylist([{"label": kind, "credential": value} for kind, value in found], _EVIDENCE)
     # Runs of other characters say nothing about how a string of credential characters begins.
     counts[END * SYMBOLS + END] = 0
@@ -146,15 +156,15 @@ def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pylist(seen, _EVIDENCE)
 
 
-def _base_spans(texts: pa.Array) -> list[list[Span]]:
-    """The base findings of each text. Arrow's fast matcher first tells which texts hold any."""
-    found: list[list[Span]] = [[] for _ in range(len(texts))]
+def _base_matches(texts: pa.Array) -> list[list[tuple[str, re.Match]]]:
+    """The base findings of each text, as kind and match. Arrow's fast matcher first tells which texts hold any."""
+    found: list[list[tuple[str, re.Match]]] = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in BASE_RULES.items():
         rule = re.compile(pattern, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (match.span(rule.groups) for match in rule.finditer(texts[row].as_py()))
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= shortest]
-    return [sorted(spans, key=_reading_order) for spans in found]
+            matches = rule.finditer(texts[row].as_py())
+            found[row] += [(kind, match) for match in matches if len(match[match.lastindex]) >= shortest]
+    return found
 
 
 def _learned_spans(

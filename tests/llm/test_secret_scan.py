@@ -20,12 +20,12 @@ def keys(prefix, alphabet, length, count, seed=0):
     return [prefix + "".join(draw.choices(alphabet, k=length)) for _ in range(count)]
 
 
-def base_findings(text):
+def base_findings(text, whole_matches=False):
     """The base rules, applied in the plainest way."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -90,10 +90,37 @@ def test_corpus_without_rows_or_credentials(spark):
     assert spans(records(scan_secrets(documents(spark, [(1, "incomprehensibilities")])))[0]) == []
 
 
+def test_a_match_holds_the_name_but_only_the_value_is_redacted(spark):
+    assigned = [f"{prose(number, 60)} api_key: {key}" for number, key in enumerate(keys("svc_", MIXED, 32, 150))]
+    (bare,) = keys("svc_", MIXED, 32, 1, seed=1)
+    formats = learn_formats(documents(spark, list(enumerate(assigned))))
+    (row,) = records(scan_secrets(documents(spark, [(1, f"{bare} passwd: 'qwerty'")]), formats))
+    assert [tuple(span.values()) for span in row["matches"]] == [("format", 0, 36), ("assign", 37, 52)]
+    assert spans(row) == [("format", 0, 36), ("assign", 46, 52)]
+    assert row["redacted"] == "[SECRET] passwd: '[SECRET]'"
+
+
+def test_findings_list_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        None: "",
+        "secret=short": "",
+        "token: token: abcdefgh": "",
+        "db_password=qwerty": "assign:3:18",
+        f'😀 {{"Api_Key" : "{"0a" * 12}"}}': "assign:4:40,hex:16:40",
+        f"AKIA{'X' * 11}TOKEN=AKIA{'7' * 24}": "access:0:20,assign:15:49,access:21:49,hex:25:49",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = records(queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("format")) == listed
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_findings_in_the_sample_tables(spark, sample_dir):
     found = {row["doc_id"]: row for row in records(queries.secret_findings(spark, sample_dir))}
     for doc in sample_table(sample_dir, "documents"):
-        row, expected = found[doc["doc_id"]], base_findings(doc["text"])
+        row, expected = found[doc["doc_id"]], base_findings(doc["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
