consumer_consistent_cut: shuffle events once for all groups

Symptom: Finding the cuts shuffled 123 MB for 0.04 GB of records, and more with every consumer group.
Evidence: Events were copied per group before two aggregations, so 533,945 records became 1,918,478 shuffled rows (47 MB) and then 1,731,175 (45 MB).
Fix: Shuffle events once by transaction, to a number of tasks that follows their size, and copy them per group afterwards. Transactions too large for one task, and positions too large to broadcast, keep the two aggregations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 433 s, shuffle 1.38 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 2659 -> 1267 s, shuffle 8.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 805 -> 117 MB; with hot keys, at 1 GB of input CPU 667 -> 359 s, shuffle 1.38 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from rowtide.functions.documents import integer
 from rowtide.operators.events import LSN, accepted_events
 from rowtide.operators.sequences import Sequences, first_after, max_before, sum_before
-from rowtide.operators.skew import Measured, last_per_key, lookup
+from rowtide.operators.skew import HotKeys, Measured, last_per_key, lookup, tasks_for
 from rowtide.schemas import PARTITION_COLUMNS, POSITION_COLUMNS
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import materialize, materialize_observing
 
 # The broker keeps records for 168 hours; those within a day of that are about to be lost.
 AT_RISK_AGE = timedelta(hours=144)
 
+# About what one group's copy of an event takes in a sort: two names, four values and a pointer.
+_COPY_BYTES = 128
+
 
 def group_positions(commits: DataFrame) -> DataFrame:
     """Each group's `next_offset` per partition. The latest commit counts, even if it rewinds."""
@@ -81,19 +84,7 @@ def consistent_cuts(commits: DataFrame, records: DataFrame) -> DataFrame:
     followed = Measured.of(
         positions.agg(F.expr("map_from_entries(collect_list(struct(partition_no, next_offset))) AS positions"))
     )
-    events = accepted_events(records, lsn=LSN, tx_id=integer("source.txId")).dropna(subset=["lsn", "tx_id"])
-    events = events.select(*POSITION_COLUMNS, "id", "lsn", "tx_id")
-    changes = (
-        lookup(events, followed, ["topic"], "inner", keys_from=records)
-        .groupBy("group_name", "tx_id", "topic", "id", "lsn")
-        .agg(F.expr("bool_or(log_offset < positions[partition_no]) <=> true AS is_read"))
-    )
-    transactions = changes.groupBy("group_name", "tx_id").agg(
-        F.expr("min(lsn) AS first_lsn"),
-        F.expr("max(lsn) AS last_lsn"),
-        F.expr("count_if(is_read) AS read"),
-        F.expr("count_if(NOT is_read) AS unread"),
-    )
+    transactions = _group_transactions(records, followed)
     scanned = Sequences.of(transactions, ["group_name"], ["first_lsn", "tx_id"]).scan(
         reached=max_before("last_lsn"),
         read_before=sum_before("read"),
@@ -112,3 +103,64 @@ def consistent_cuts(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
     groups = followed.rows.select("group_name").distinct()
     return groups.join(cuts, "group_name", "left").fillna(0, cuts.columns[2:])
+
+
+def _group_transactions(records: DataFrame, followed: Measured) -> DataFrame:
+    """Per group and transaction: `first_lsn`, `last_lsn`, and the numbers of `read` and `unread` changes.
+
+    Events are shuffled once, by transaction, and only then copied for the groups that follow their
+    topic. That takes a broadcast join, and leaves out transactions that are too large for one task.
+    """
+    if not followed.fits_broadcast():
+        return _tally_across_tasks(_copy_per_group(_transaction_events(records), followed, keys_from=records))
+    followers = followed.rows.groupBy("topic").agg(F.expr("count(*) AS followers"))
+    events, found = materialize_observing(
+        _transaction_events(lookup(records, followers, ["topic"], "inner"), "followers"),
+        count="count(*)",
+        copies="coalesce(sum(followers), 0)",
+    )
+    is_large = F.expr(HotKeys.find(events, ["tx_id"], count=found["count"]).is_hot())
+    tasks = tasks_for(records.sparkSession, found["copies"] * _COPY_BYTES)
+    ordinary = _copy_per_group(events.where(~is_large).repartition(tasks, "tx_id"), followed)
+    large = _copy_per_group(events.where(is_large), followed)
+    return _tally_within_tasks(ordinary).unionByName(_tally_across_tasks(large))
+
+
+def _transaction_events(records: DataFrame, *extra: str) -> DataFrame:
+    events = accepted_events(records, lsn=LSN, tx_id=integer("source.txId")).dropna(subset=["lsn", "tx_id"])
+    return events.select(*POSITION_COLUMNS, "id", "lsn", "tx_id", *extra)
+
+
+def _copy_per_group(events: DataFrame, followed: Measured, keys_from: DataFrame | None = None) -> DataFrame:
+    return lookup(events, followed, ["topic"], "inner", keys_from).selectExpr(
+        "group_name", "tx_id", "topic", "id", "lsn", "(log_offset < positions[partition_no]) <=> true AS is_read"
+    )
+
+
+def _tally_across_tasks(copies: DataFrame) -> DataFrame:
+    """Sum up transactions of any size, in two shuffles that each reduce their rows first."""
+    changes = copies.groupBy("group_name", "tx_id", "topic", "id", "lsn").agg(F.expr("bool_or(is_read) AS is_read"))
+    return changes.groupBy("group_name", "tx_id").agg(
+        F.expr("min(lsn) AS first_lsn"),
+        F.expr("max(lsn) AS last_lsn"),
+        F.expr("count_if(is_read) AS read"),
+        F.expr("count_if(NOT is_read) AS unread"),
+    )
+
+
+def _tally_within_tasks(copies: DataFrame) -> DataFrame:
+    """The same for rows that are partitioned by `tx_id`: one sort, where aggregates would keep four hash tables."""
+    change = "OVER (PARTITION BY tx_id, group_name, lsn, id, topic ORDER BY is_read DESC)"
+    changes = copies.selectExpr("*", f"row_number() {change} AS record_no").where("record_no = 1")
+    in_order = "PARTITION BY tx_id, group_name ORDER BY lsn"
+    transaction = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    tallied = changes.selectExpr(
+        "group_name",
+        "tx_id",
+        "lsn AS first_lsn",
+        f"max(lsn) {transaction} AS last_lsn",
+        f"count_if(is_read) {transaction} AS read",
+        f"count_if(NOT is_read) {transaction} AS unread",
+        f"row_number() OVER ({in_order}) AS change_no",
+    )
+    return tallied.where("change_no = 1").drop("change_no")

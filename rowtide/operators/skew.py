@@ -124,6 +124,13 @@ def split_by_key(rows: DataFrame, load: DataFrame, key: str) -> tuple[DataFrame,
     return marked.where("_loaded").select(*rows.columns), marked.where("_loaded IS NULL").select(*rows.columns)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks hold `size` bytes at the session's advisory partition size; at least one per core."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    per_task = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    return max(math.ceil(size / per_task), spark.sparkContext.defaultParallelism)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: str) -> DataFrame:
     """Each key's greatest row by the SQL expressions in `order`, nulls least.
 
