consumer_consistent_cut: sort only the transactions near the cut

Symptom: Finding the cuts still shuffled 39 MB for 0.04 GB of records, most of it growing with the number of consumer groups.
Evidence: The ordered scan took every transaction of every group: 1,309,184 rows and 28 MB, for a result of 6 rows.
Fix: Sum transactions up by stretch of the log and scan those first. Then scan singly only the transactions between the last cut found and the first one with an unread change. The stretches steer the work, never the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 433 s, shuffle 1.38 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 2659 -> 1267 s, shuffle 8.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 805 -> 117 MB; with hot keys, at 1 GB of input CPU 667 -> 359 s, shuffle 1.38 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -20,6 +20,9 @@ AT_RISK_AGE = timedelta(hours=144)
 # About what one group's copy of an event takes in a sort: two names, four values and a pointer.
 _COPY_BYTES = 128
 
+# The log is first searched for cuts in so many stretches. This steers the work, never the result.
+_STRETCHES = 64
+
 
 def group_positions(commits: DataFrame) -> DataFrame:
     """Each group's `next_offset` per partition. The latest commit counts, even if it rewinds."""
@@ -77,15 +80,61 @@ def consistent_cuts(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group: the greatest `safe_lsn` up to which it has read all changes, in whole transactions.
 
     Also counts its changes up to there, those read beyond it, those unread, and the transactions read
-    in part. Transactions are scanned by their first position; the log can be cut after one if nothing
-    so far is unread and none so far reaches the next one's start.
+    in part. A cut between whole stretches of the log is found first. A later one can only lie between
+    that and the first transaction with an unread change, so only those transactions are scanned singly.
     """
     positions = group_positions(commits).groupBy("group_name", "topic")
     followed = Measured.of(
         positions.agg(F.expr("map_from_entries(collect_list(struct(partition_no, next_offset))) AS positions"))
     )
-    transactions = _group_transactions(records, followed)
-    scanned = Sequences.of(transactions, ["group_name"], ["first_lsn", "tx_id"]).scan(
+    transactions, found = materialize_observing(_group_transactions(records, followed), count="count(*)")
+    rough = Measured.of(
+        _last_cuts(
+            _stretches(transactions, found["count"]),
+            ["first_lsn"],
+            "min(stop_lsn) AS stop_lsn",
+            "sum(read) AS read_changes",
+            "sum(unread) AS unread_changes",
+            "sum(torn) AS torn_transactions",
+        )
+    )
+    in_doubt = lookup(transactions, rough, ["group_name"], "inner").where(
+        "coalesce(first_lsn > safe_lsn, true) AND first_lsn <= stop_lsn"
+    )
+    further = _last_cuts(in_doubt.select(*transactions.columns), ["first_lsn", "tx_id"])
+    cuts = rough.rows.unionByName(further, allowMissingColumns=True).groupBy("group_name").agg(
+        F.expr("max(safe_lsn) AS safe_lsn"),
+        F.expr("sum(safe_changes) AS safe_changes"),
+        F.expr("sum(read_changes) - sum(safe_changes) AS held_changes"),
+        F.expr("sum(unread_changes) AS unread_changes"),
+        F.expr("sum(torn_transactions) AS torn_transactions"),
+    )
+    groups = followed.rows.select("group_name").distinct()
+    return groups.join(cuts, "group_name", "left").fillna(0, cuts.columns[2:])
+
+
+def _stretches(transactions: DataFrame, count: int) -> DataFrame:
+    """Take a group's transactions that start in the same stretch as one. That hides cuts, but adds none."""
+    # Sampled bounds, so that a stray position does not squeeze all others into one stretch.
+    bounds = [lsn for (lsn,) in HotKeys.find(transactions, [], ["first_lsn"], count).cuts] or [0]
+    stretch = F.width_bucket("first_lsn", F.lit(bounds[0]), F.lit(bounds[-1]), _STRETCHES)
+    return transactions.groupBy("group_name", stretch.alias("stretch")).agg(
+        F.expr("min(first_lsn) AS first_lsn"),
+        F.expr("max(last_lsn) AS last_lsn"),
+        F.expr("min(IF(unread > 0, first_lsn, NULL)) AS stop_lsn"),
+        F.expr("sum(read) AS read"),
+        F.expr("sum(unread) AS unread"),
+        F.expr("count_if(read > 0 AND unread > 0) AS torn"),
+    )
+
+
+def _last_cuts(transactions: DataFrame, order: list[str], *extra: str) -> DataFrame:
+    """Per group: `safe_lsn`, `safe_changes` and the `extra` aggregates.
+
+    Transactions are scanned by their first position; the log can be cut after one if nothing so far is
+    unread and none so far reaches the next one's start.
+    """
+    scanned = Sequences.of(transactions, ["group_name"], order).scan(
         reached=max_before("last_lsn"),
         read_before=sum_before("read"),
         unread_before=sum_before("unread"),
@@ -93,23 +142,19 @@ def consistent_cuts(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
     reach = "greatest(reached, last_lsn)"
     is_cut = f"unread_before + unread = 0 AND coalesce({reach} < next_lsn, true)"
-    safe_changes = f"max(IF({is_cut}, read_before + read, 0))"
-    cuts = scanned.rows.groupBy("group_name").agg(
+    return scanned.rows.groupBy("group_name").agg(
         F.expr(f"max(IF({is_cut}, {reach}, NULL)) AS safe_lsn"),
-        F.expr(f"{safe_changes} AS safe_changes"),
-        F.expr(f"sum(read) - {safe_changes} AS held_changes"),
-        F.expr("sum(unread) AS unread_changes"),
-        F.expr("count_if(read > 0 AND unread > 0) AS torn_transactions"),
+        F.expr(f"max(IF({is_cut}, read_before + read, 0)) AS safe_changes"),
+        *map(F.expr, extra),
     )
-    groups = followed.rows.select("group_name").distinct()
-    return groups.join(cuts, "group_name", "left").fillna(0, cuts.columns[2:])
 
 
 def _group_transactions(records: DataFrame, followed: Measured) -> DataFrame:
     """Per group and transaction: `first_lsn`, `last_lsn`, and the numbers of `read` and `unread` changes.
 
     Events are shuffled once, by transaction, and only then copied for the groups that follow their
-    topic. That takes a broadcast join, and leaves out transactions that are too large for one task.
+    topic. Where a transaction is too large for one task, or `followed` too large to broadcast, the
+    copies are shuffled instead.
     """
     if not followed.fits_broadcast():
         return _tally_across_tasks(_copy_per_group(_transaction_events(records), followed, keys_from=records))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from rowtide.operators.consumers import consistent_cuts
+from rowtide.operators.sequences import Sequences
 from rowtide.operators.skew import SPLIT_FROM_SETTING
 from tests.builders import (
     AS_IF_LARGE,
@@ -118,3 +119,18 @@ def test_a_bulk_transaction_is_spread_over_tasks_by_its_changes(spark, log, chec
     with session_settings(spark, SPLITTING):
         cuts_of(spark, log, standing_at(700, "g"))
     assert {"tx_id", "group_name, tx_id, topic, id, lsn"} <= {keys for keys, _ in shuffles(checkpointed)}
+
+
+def test_only_transactions_near_the_cut_are_scanned_singly(spark, monkeypatch):
+    scanned = []
+
+    def count_and_order(rows, *columns, order=Sequences.of):
+        scanned.append(rows.count())
+        return order(rows, *columns)
+
+    monkeypatch.setattr(Sequences, "of", count_and_order)
+    stray = ("a", 1, 0, 1, 2**62, -1)
+    log = [stray, *(("a", 0, lsn, 1, lsn, lsn // 2) for lsn in range(4000))]
+    with session_settings(spark, SPLITTING):
+        assert cuts_of(spark, log, {("g", "a", 0): 3001}) == {("g", 2999, 3000, 1, 1000, 1): 1}
+    assert sum(scanned) < 200
