@@ -18,14 +18,14 @@ from rowtide.operators.bronze import (
     missing_events,
     trim_history,
 )
-from rowtide.operators.events import rejected_records, to_bronze
+from rowtide.operators.events import Judged, rejected_records, to_bronze
 from rowtide.operators.records import repair_rejects
 from rowtide.operators.skew import Measured, lookup
 from rowtide.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, POSITION_COLUMNS
 from rowtide.sources.bronze import read_bronze
 from rowtide.storage.parquet import append_parquet, read_parquet, write_parquet
 from rowtide.storage.paths import SharedPath
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import materialize, short_lived_checkpoints
 from rowtide.storage.tables import VersionedTable
 from rowtide.streaming.archive import read_archive
 
@@ -85,11 +85,14 @@ def backfill_bronze(folder: str, records: DataFrame, other_folders: Sequence[str
 def replay_archive(spark: SparkSession, archive: str, output: str, rejects: str) -> DataFrame:
     """Rebuild bronze in a new folder from archived text, one value per line.
 
-    Lines that are no event go to `rejects` with their reason and the name of their file.
+    Lines that are no event go to `rejects` with their reason and the name of their file. Each line is
+    parsed once for both outputs.
     """
-    lines = read_archive(spark, archive).selectExpr("*", "CAST(line AS BINARY) AS msg_value")
-    write_parquet(rejected_records(lines).drop("msg_value"), rejects)
-    return write_parquet(to_bronze(lines), output)
+    with short_lived_checkpoints():
+        lines = Judged.of(read_archive(spark, archive).selectExpr("CAST(line AS BINARY) AS msg_value", "file_name"))
+        set_aside = rejected_records(lines).selectExpr("CAST(msg_value AS STRING) AS line", "file_name", "reason")
+        write_parquet(set_aside, rejects)
+        return write_parquet(to_bronze(lines), output)
 
 
 def redrive_rejects(rejects: DataFrame, bronze: VersionedTable, quarantine: VersionedTable) -> None:

@@ -2,11 +2,12 @@
 
 An event's envelope holds `before`, `after`, `source`, `op` and three times. It is either the value
 itself (flat) or the value's `payload` member (wrapped). All steps are narrow and built in, so they
-run unchanged on tables and streams.
+run unchanged on tables and streams. Only `Judged`, which stores its rows, needs a table.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
 
@@ -28,6 +29,7 @@ from rowtide.functions.documents import (
 from rowtide.functions.text import strict_text
 from rowtide.functions.tokens import shield, shield_mark, unshield
 from rowtide.schemas import BRONZE_COLUMNS
+from rowtide.storage.scratch import materialize
 
 IMAGES = ("before", "after", "source")
 TIMES = ("ts_ms", "ts_us", "ts_ns")
@@ -50,6 +52,37 @@ class Envelope(str, Enum):
     AUTO = "auto"
 
 
+@dataclass(frozen=True)
+class Judged:
+    """Records that were parsed once and materialized, for a job that needs their events and their rejects.
+
+    `rejected_records`, `accepted_events` and `to_bronze` take them in place of records, and parse nothing
+    again. Only rejects keep their `msg_value`, so that no event is stored twice.
+    """
+
+    _rows: DataFrame
+    _record_columns: list[str]
+    _envelope: Envelope
+    _key: str
+
+    @classmethod
+    def of(cls, records: DataFrame, envelope: Envelope = Envelope.AUTO, key: str = "id") -> Judged:
+        judged = judged_records(records.where("msg_value IS NOT NULL"), envelope, key)
+        rows = materialize(judged.withColumn("msg_value", F.expr("IF(reason IS NULL, NULL, msg_value)")))
+        return cls(rows, records.columns, envelope, key)
+
+    def rejects(self, envelope: Envelope, key: str) -> DataFrame:
+        return self._parsed_as(envelope, key, {}).where("reason IS NOT NULL").select(*self._record_columns, "reason")
+
+    def events(self, envelope: Envelope, key: str, members: dict[str, Member]) -> DataFrame:
+        return self._parsed_as(envelope, key, members).where("reason IS NULL").drop("msg_value", "reason")
+
+    def _parsed_as(self, envelope: Envelope, key: str, members: dict[str, Member]) -> DataFrame:
+        if members or (envelope, key) != (self._envelope, self._key):
+            raise ValueError("judged records cannot be read with another envelope or key, or for further members")
+        return self._rows
+
+
 def classify_records(
     records: DataFrame, envelope: Envelope = Envelope.AUTO, key: str = "id"
 ) -> DataFrame:
@@ -68,15 +101,17 @@ def classify_records(
 
 
 def rejected_records(
-    records: DataFrame, envelope: Envelope = Envelope.AUTO, key: str = "id"
+    records: DataFrame | Judged, envelope: Envelope = Envelope.AUTO, key: str = "id"
 ) -> DataFrame:
     """The records that are neither tombstones nor well-formed events, each with its `reason`."""
+    if isinstance(records, Judged):
+        return records.rejects(envelope, key)
     opened = _open_envelopes(records.where("msg_value IS NOT NULL"), envelope, key, {})
     return opened.where("reason IS NOT NULL").select(*records.columns, "reason")
 
 
 def accepted_events(
-    records: DataFrame, envelope: Envelope = Envelope.AUTO, key: str = "id", **members: Member
+    records: DataFrame | Judged, envelope: Envelope = Envelope.AUTO, key: str = "id", **members: Member
 ) -> DataFrame:
     """The well-formed events: the records' columns, `envelope`, the bronze columns and `members`.
 
@@ -84,6 +119,8 @@ def accepted_events(
     original member order. They need a second pass over the text, which Spark leaves out when they
     are not selected. `members` are paths within the envelope, such as `text("after.status")`.
     """
+    if isinstance(records, Judged):
+        return records.events(envelope, key, members)
     opened = _open_envelopes(records.where("msg_value IS NOT NULL"), envelope, key, members)
     return _event_columns(opened.where("reason IS NULL"), records.columns, envelope, key, members)
 
@@ -99,7 +136,7 @@ def judged_records(records: DataFrame, envelope: Envelope = Envelope.AUTO, key:
 
 
 def to_bronze(
-    records: DataFrame, *extra: str, envelope: Envelope = Envelope.AUTO, key: str = "id"
+    records: DataFrame | Judged, *extra: str, envelope: Envelope = Envelope.AUTO, key: str = "id"
 ) -> DataFrame:
     """The `extra` columns and the eight bronze columns of every well-formed event."""
     return accepted_events(records, envelope, key).selectExpr(*extra, *BRONZE_COLUMNS)

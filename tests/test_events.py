@@ -7,7 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.functions.documents import array_length, integer, text, with_members
-from rowtide.operators.events import Envelope, classify_records, may_have_op, rejected_records, to_bronze
+from rowtide.operators.events import (
+    Envelope,
+    Judged,
+    accepted_events,
+    classify_records,
+    may_have_op,
+    rejected_records,
+    to_bronze,
+)
 from rowtide.operators.records import decode_values, label_records, repair_rejects
 from rowtide.schemas import BRONZE_COLUMNS, CUSTOMERS_TOPIC
 from rowtide.sources.topics import FolderSource
@@ -70,6 +78,16 @@ def test_rejected_values_get_their_reason(spark):
     assert {bytes(row.msg_value): row.reason for row in rejects} == REJECTED
 
 
+def test_judged_records_give_the_same_events_and_rejects(spark):
+    records = topic_of(spark, None, *ACCEPTED, *REJECTED)
+    judged = Judged.of(records)
+    assert bag(to_bronze(judged, "log_offset")) == bag(to_bronze(records, "log_offset"))
+    assert bag(rejected_records(judged)) == bag(rejected_records(records))
+    for other_reading in ({"envelope": Envelope.FLAT}, {"key": "no"}, {"name": text("after.name")}):
+        with pytest.raises(ValueError, match="judged records"):
+            accepted_events(judged, **other_reading)
+
+
 def test_every_record_has_one_outcome(spark):
     records = topic_of(spark, None, b"", b"{}", b'{"payload":{}}')
     assert column(classify_records(records), "outcome") == ["flat", "rejected", "tombstone", "wrapped"]

@@ -16,7 +16,19 @@ from rowtide.sources.tables import load_table
 from rowtide.storage.folders import IDS_PER_BUCKET
 from rowtide.storage.parquet import write_parquet
 from rowtide.storage.tables import VersionedTable
-from tests.builders import CUSTOMERS, START, bag, bronze_of, column, compact, damage, event, frame, topic_of
+from tests.builders import (
+    CUSTOMERS,
+    START,
+    bag,
+    bronze_of,
+    column,
+    compact,
+    damage,
+    event,
+    frame,
+    physical_plan,
+    topic_of,
+)
 
 CUTOFF = START + timedelta(days=1)
 END_OF_TIME = START + timedelta(days=9999)
@@ -51,6 +63,50 @@ def test_a_backfill_fills_holes_once_and_leaves_files_alone(spark, tmp_path):
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
+def replay(spark, folder, **files):
+    """Replay an archive of the given files; returns bronze and the rejects as they are stored."""
+    (folder / "archive").mkdir()
+    for name, lines in files.items():
+        (folder / "archive" / name).write_bytes(b"".join(line + b"\n" for line in lines))
+    maintenance.replay_archive(spark, f"{folder}/archive", f"{folder}/bronze", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/bronze"), spark.read.parquet(f"{folder}/rejects")
+
+
+def test_a_replay_parses_the_archive_once(spark, tmp_path, checkpointed, monkeypatch):
+    written = []
+
+    def note_and_write(rows, folder):
+        written.append(rows)
+        return write_parquet(rows, folder)
+
+    monkeypatch.setattr(maintenance, "write_parquet", note_and_write)
+    replay(spark, tmp_path, a=[b"{}", b""])
+    steps = "".join(physical_plan(rows).split("Initial Plan")[-1] for rows in checkpointed + written)
+    assert len(written) == 2
+    # The other scan only looks for byte order marks.
+    assert (steps.count("parseJson"), steps.count("FileScan text")) == (1, 2)
+
+
+def test_a_replay_keeps_repeats_and_sets_odd_lines_aside_unchanged(spark, tmp_path):
+    # Made-up lines; all but `good` and the empty object are corrupted on purpose.
+    good = compact(event(1, 1)).encode()
+    marked = "\ufeff".encode() + good
+    bronze, rejects = replay(spark, tmp_path, a=[marked, good, b"", b""], b=[good + b"\r", b"{}", b"null", b"\xff"])
+    assert bag(bronze, "id", "op") == {(1, "u"): 2, (None, None): 1}
+    assert bag(rejects.selectExpr("BINARY(line)", "file_name", "reason")) == {
+        (marked, "a", "invalid_json"): 1,
+        (b"", "a", "invalid_json"): 2,
+        (b"null", "b", "invalid_envelope"): 1,
+        (b"\xff", "b", "invalid_utf8"): 1,
+    }
+
+
+def test_an_empty_archive_gives_both_outputs_with_their_columns(spark, tmp_path):
+    bronze, rejects = replay(spark, tmp_path)
+    assert (bronze.columns, rejects.columns) == (BRONZE_COLUMNS, ["line", "file_name", "reason"])
+    assert bronze.isEmpty() and rejects.isEmpty()
+
+
 def test_a_redrive_adds_each_repair_once(spark, tmp_path):
     # Made-up values: one in the wrong encoding, and one that is also cut off.
     rejects = rejected_records(topic_of(spark, compact(event(1, 1, name="Zoë")).encode("latin-1"), b'{"\xff'))
